@@ -23,6 +23,12 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def epoch_micros(moment: Column) -> Column:
+    """A ``timestamp_ntz`` as microseconds since 1970 on its own clock."""
+    seconds = (moment - wall_clock(datetime(1970, 1, 1))).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def hour_start(moment: Column) -> Column:
     """The start of a ``timestamp_ntz``'s clock hour. ``date_trunc`` would pass through the session's zone."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))

@@ -30,9 +30,8 @@ def is_finite(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """The value if it is finite, else null."""
-    number = F.nanvl(value, F.lit(None).cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    """The value if it is finite, else null. The remainder turns infinities into NaN, reading the value only once."""
+    return F.nanvl(value % math.inf, F.lit(None).cast("double"))
 
 
 def coerce_price(text: Column) -> Column:
@@ -46,15 +45,19 @@ def coerce_volume(text: Column) -> Column:
 
     The value never passes through a double, which would change volumes beyond 2^53.
     """
-    number = strip(text)
+    # The lambda keeps the rare notations out of generated code. Inlined next to five prices, they would make
+    # one method too long for the JVM to compile, and parsing would run several times slower.
+    unusual = F.transform(F.array(strip(text)), _exactly_whole)[0]
+    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).cast("bigint")).otherwise(unusual)
+
+
+def _exactly_whole(number: Column) -> Column:
+    """With at most 19 significant digits and a size of at least 1, the cast to decimal rounds nothing away."""
     size = F.abs(number.try_cast("double"))
     digits = F.btrim(F.regexp_replace(number, r"[eE][+-]?[0-9]+\z|[+.-]", ""), F.lit("0"))
     exact = number.try_cast("decimal(38,19)")
-    return (
-        F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).cast("bigint"))
-        .when((digits == "") & (size == 0), F.lit(0))
-        .when(digits.rlike(r"\A[0-9]{1,19}\z") & size.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint"))
-    )
+    whole = digits.rlike(r"\A[0-9]{1,19}\z") & size.between(1, 1e19) & (exact % 1 == 0)
+    return F.when((digits == "") & (size == 0), F.lit(0)).when(whole, exact.try_cast("bigint"))
 
 
 def whole_number(value: Column) -> Column:

@@ -18,6 +18,7 @@ from quotemill.functions.numbers import coerce_price, coerce_volume, finite, who
 from quotemill.functions.text import normalize_symbol
 from quotemill.operators.merging import keep_greatest
 from quotemill.schemas import BAR_KEY, MEASURES
+from quotemill.sources.scratch import cut_lineage
 
 REPORT_KEY = ("delivery_id", *BAR_KEY)
 
@@ -96,6 +97,11 @@ def clean_bars(typed: DataFrame, per_delivery: bool = False) -> DataFrame:
     return fill_adj_close(dedupe_bars(drop_incomplete(dated.drop("adj_given")), per_delivery), dated)
 
 
+def clean_quotes(quotes: DataFrame, per_delivery: bool = False) -> DataFrame:
+    """Type quotes and turn them into bars."""
+    return clean_bars(type_quotes(quotes), per_delivery)
+
+
 def discarded_quotes(quotes: DataFrame) -> DataFrame:
     """Every distinct quote that cleaning discards, as raw text, with the first ``reason`` that applies."""
     raw = quotes.withColumn("raw", F.struct("symbol", "ts", "close"))
@@ -112,8 +118,9 @@ def discarded_quotes(quotes: DataFrame) -> DataFrame:
         .when(F.col("close").isNull(), "bad_close")
         .when(F.col("seq") > F.col("first_seq"), "duplicate")
     )
-    judged = typed.join(contested, list(REPORT_KEY), "left").select("delivery_id", "seq", "raw.*", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull()).distinct()
+    # Once the contested bars are in files their size is known, and if they are few the feed is not shuffled again.
+    judged = typed.join(cut_lineage(contested), list(REPORT_KEY), "left").withColumn("reason", reason)
+    return judged.where(F.col("reason").isNotNull()).select("delivery_id", "seq", "raw.*", "reason").distinct()
 
 
 def _measure(name: str, data_type: str) -> Column:

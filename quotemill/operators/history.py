@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import row_key, wall_clock
@@ -18,13 +18,29 @@ from quotemill.functions.numbers import any_of, is_finite
 from quotemill.operators.cleaning import dedupe_bars, valid_quotes
 from quotemill.operators.indicators import indicator_rows
 from quotemill.operators.merging import keep_greatest, upsert
-from quotemill.operators.skew import SMALL_GROUP_ROWS, OrderedGroups
+from quotemill.operators.skew import SMALL_GROUP_ROWS, OrderedGroups, latest_covering
 from quotemill.schemas import BAR_KEY, CHECKED_MEASURES, HISTORY, MEASURES
 from quotemill.sources.scratch import cut_lineage
 
 RESTATEMENT_TOLERANCE = 0.000002
 
 
+def unsettled_prices(history: DataFrame, prices: DataFrame, checked: Sequence[str] = CHECKED_MEASURES) -> DataFrame:
+    """The price rows that lack an open version or differ from one. Only these can change the history.
+
+    They are few on a normal day, so finding them first spares the wide joins of :func:`snapshot_changes`.
+    """
+    summaries, agreements = [], []
+    for name in checked:
+        value, low, high, nulls = (F.col(f"{prefix}{name}") for prefix in ("", "low_", "high_", "null_"))
+        summaries += [F.min(value).alias(f"low_{name}"), F.max(value).alias(f"high_{name}")]
+        summaries += [F.bool_or(value.isNull()).alias(f"null_{name}")]
+        agreements += [value.eqNullSafe(low), value.eqNullSafe(high), value.isNull().eqNullSafe(nulls)]
+    states = history.where(F.col("valid_to").isNull()).groupBy(*BAR_KEY).agg(*summaries)
+    compared = prices.join(states, list(BAR_KEY), "left")
+    return compared.where(any_of(~agrees for agrees in agreements)).select(prices.columns)
+
+
 def snapshot_changes(
     history: DataFrame, prices: DataFrame, run_ts: datetime, checked: Sequence[str] = CHECKED_MEASURES
 ) -> DataFrame:
@@ -38,9 +54,9 @@ def snapshot_changes(
     same_bar = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in BAR_KEY]
     differs = _differs("old", "new", checked)
     closed = stored.join(current, [*same_bar, differs], "left_semi").withColumn("valid_to", now)
-    states = stored.select(*BAR_KEY, *checked).distinct().alias("old")
+    confirmed = stored.join(current, [*same_bar, ~differs], "left_semi").select(*BAR_KEY).distinct()
     key = row_key(F.col("symbol"), F.col("trade_date"))
-    opened = current.join(states, [*same_bar, ~differs], "left_anti").withColumns(
+    opened = prices.join(confirmed, list(BAR_KEY), "left_anti").withColumns(
         {
             "row_key": key,
             "version_id": F.md5(F.concat_ws("|", key, now.cast("string"))),
@@ -76,7 +92,8 @@ def known_at(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
 def faulty_versions(history: DataFrame, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """The versions that do not end exactly where the next begins, with their ``problem``."""
     groups = OrderedGroups.of(history, BAR_KEY, "valid_from", small_group_rows)
-    versions = groups.scan(history.select(*HISTORY.key, "valid_to").distinct(), following=["valid_from"])
+    distinct = groups.gathered(history.select(*HISTORY.key, "valid_to")).distinct()
+    versions = groups.scan(distinct, following=["valid_from"])
     end, next_start = F.col("valid_to"), F.col("following.valid_from")
     problem = (
         F.when(next_start.isNull(), F.when(end.isNotNull(), "last_closed"))
@@ -91,7 +108,8 @@ def faulty_versions(history: DataFrame, small_group_rows: int = SMALL_GROUP_ROWS
 def revisions(history: DataFrame, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """Every version that follows another: what ``changed``, and how many days after the trading day."""
     groups = OrderedGroups.of(history, BAR_KEY, "valid_from", small_group_rows)
-    versions = groups.scan(history.select(*HISTORY.key, *CHECKED_MEASURES).distinct(), previous=CHECKED_MEASURES)
+    distinct = groups.gathered(history.select(*HISTORY.key, *CHECKED_MEASURES)).distinct()
+    versions = groups.scan(distinct, previous=CHECKED_MEASURES)
     close, volume = (_differs("previous", "new", [name]) for name in ("close", "volume"))
     changed = F.when(close & volume, "both").when(close, "close").when(volume, "volume").otherwise("none")
     return (
@@ -190,8 +208,8 @@ def _spans_in_force(history: DataFrame, lookback_days: int, small_group_rows: in
     """Disjoint spans ``[since, until)`` during which each close was the known one and inside the lookback."""
     expiry = F.date_add("trade_date", lookback_days + 1).cast("timestamp_ntz")
     clipped = history.select(*HISTORY.key, "close", F.least("valid_to", expiry).alias("valid_to"))
-    holding = clipped.where(F.col("valid_from") < F.col("valid_to")).distinct()
     groups = OrderedGroups.of(history, BAR_KEY, "valid_from", small_group_rows)
+    holding = groups.gathered(clipped.where(F.col("valid_from") < F.col("valid_to"))).distinct()
     scanned = groups.scan(holding, following=["valid_from", "valid_to"])
     versions = cut_lineage(
         scanned.select(
@@ -200,28 +218,29 @@ def _spans_in_force(history: DataFrame, lookback_days: int, small_group_rows: in
             (F.col("valid_to") > F.col("following.valid_to")).alias("outlasts_next"),
         )
     )
-    own = versions.select(
-        *BAR_KEY, "close", F.col("valid_from").alias("since"), F.least("valid_to", "next_from").alias("until")
-    )
-    return own.unionByName(_resumed_spans(versions))
 
+    def spans(rows: DataFrame, since: str, until: Column) -> DataFrame:
+        return rows.select(*BAR_KEY, "close", F.col(since).alias("since"), until.alias("until"))
+
+    own = spans(versions, "valid_from", F.least("valid_to", "next_from"))
+    gaps = spans(versions.where(F.col("valid_to") < F.col("next_from")), "valid_to", F.col("next_from"))
+    lingering = spans(versions.where("outlasts_next"), "valid_from", F.col("valid_to"))
+    lingering = lingering.join(gaps.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
+    return own if lingering.isEmpty() else own.unionByName(_resumed_spans(gaps, lingering))
 
-def _resumed_spans(versions: DataFrame) -> DataFrame:
+
+def _resumed_spans(gaps: DataFrame, lingering: DataFrame) -> DataFrame:
     """Spans in which a version that outlasts its successor counts again, because a gap has opened after it.
 
-    Both sides of the join are faults, so it is empty for a sound history.
+    Within a gap, the version that counts can change only at the gap's start and where a lingering one ends.
     """
-    gaps = versions.where(F.col("valid_to") < F.col("next_from")).select(
-        *BAR_KEY, F.col("valid_to").alias("gap_from"), F.col("next_from").alias("gap_to")
-    )
-    reaching = (F.col("valid_from") < F.col("gap_from")) & (F.col("gap_from") < F.col("valid_to"))
-    fillers = versions.where("outlasts_next").join(gaps, list(BAR_KEY)).where(reaching)
-    newer = Window.partitionBy(*BAR_KEY, "gap_from").orderBy(F.desc("valid_from"))
-    hidden_until = F.max("valid_to").over(newer.rowsBetween(Window.unboundedPreceding, -1))
-    spans = fillers.select(
-        *BAR_KEY, "close", F.greatest("gap_from", hidden_until).alias("since"), F.least("valid_to", "gap_to").alias("until")
+    starts = gaps.select(*BAR_KEY, F.col("since").alias("moment"), F.col("until").alias("gap_end"))
+    ends = latest_covering(lingering.select(*BAR_KEY, F.col("until").alias("moment")), gaps, BAR_KEY)
+    turns = starts.unionByName(ends.select(*BAR_KEY, "moment", F.col("span.until").alias("gap_end")))
+    resumed = latest_covering(turns, lingering, BAR_KEY).groupBy(*BAR_KEY, "gap_end", "span")
+    return resumed.agg(F.min("moment").alias("since")).select(
+        *BAR_KEY, "span.close", "since", F.least("span.until", "gap_end").alias("until")
     )
-    return spans.where(F.col("since") < F.col("until"))
 
 
 def _differs(first: str, second: str, names: Sequence[str]) -> Column:

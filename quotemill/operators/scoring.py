@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import wall_clock
+from quotemill.functions.dates import epoch_micros
 from quotemill.functions.numbers import growth, is_finite
 from quotemill.operators.forecasting import tag_actuals, tag_forecasts
 from quotemill.operators.indicators import closes
@@ -79,7 +77,6 @@ def continued_series(prices: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One value for each symbol and date: the closes, and after the last of them the freshest forecast."""
     beyond = F.col("last_date").isNull() | (F.col("ts") > F.col("last_date"))
     ahead = forecasts.join(last_closes(prices), "symbol", "left").where(beyond)
-    # As an interval back from a fixed moment, the latest training sorts first, like the first model name.
-    age = (wall_clock(datetime(1970, 1, 1)) - F.col("trained_at")).alias("age")
+    age = (-epoch_micros(F.col("trained_at"))).alias("age")
     freshest = ahead.groupBy("symbol", "ts").agg(F.min(F.struct(age, "model_name", "predicted_close")).alias("best"))
     return tag_actuals(closes(prices)).unionByName(tag_forecasts(freshest.select("symbol", "ts", "best.*")))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import epoch_micros
 from quotemill.session import shuffle_partitions
 from quotemill.sources.scratch import cut_lineage
 
@@ -22,6 +23,8 @@ _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 100
 _BINS_PER_DOUBLING = 64
 _BINS_PER_ZOOM = 4096
+# Two cells of 2^58 microseconds cover the years 1 to 9999.
+_LARGEST_CELL = 58
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,10 @@ class OrderedGroups:
         most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
         return cls(tuple(keys), order, cuts, most_cuts) if most_cuts else whole
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each group together if none is large, so that deduplicating it and scanning it share one shuffle."""
+        return rows.repartition(*self.keys) if self.cuts is None else rows
+
     def scan(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = (), totals: Sequence[str] = ()
     ) -> DataFrame:
@@ -131,6 +138,30 @@ def salted_join(members: DataFrame, details: DataFrame, key: str, spread_by: str
     return joined.select(*members.columns, F.inline("_details"))
 
 
+def latest_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each distinct point, as ``span``, the last-started span of its key that covers its ``moment``.
+
+    Spans run from ``since`` until just before ``until`` and may overlap in any way; uncovered points drop out.
+    Pairing a key's points with its spans would be quadratic. So time is cut into cells of every power of two.
+    A point lies in one cell of each size, a span is covered by its first and last whole cell of each size,
+    and each cell keeps only its latest span. What is left is an equi-join with one match for each row.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(_LARGEST_CELL))).alias("_level")
+
+    def cell(moment: str, shift: int = 0) -> Column:
+        return F.call_function("shiftright", epoch_micros(F.col(moment)) + shift, F.col("_level"))
+
+    first, last = cell("span.since", -1) + 1, cell("span.until") - 1
+    cells = (
+        spans.select(*keys, F.struct(*spans.drop(*keys).columns).alias("span"), level)
+        .where(first <= last)
+        .withColumn("_cell", F.explode(F.array(first, last)))
+    )
+    cell_key, latest = [*keys, "_level", "_cell"], F.max_by("span", "span.since").alias("span")
+    probes = points.select("*", level).withColumn("_cell", cell("moment"))
+    return probes.join(cells.groupBy(*cell_key).agg(latest), cell_key).groupBy(*points.columns).agg(latest)
+
+
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, small_group_rows: int = SMALL_GROUP_ROWS
 ) -> DataFrame:

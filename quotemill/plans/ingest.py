@@ -61,18 +61,18 @@ def load_prices(
 
 def file_bars(files: DataFrame) -> DataFrame:
     """The clean bars of each comma-separated download."""
-    return cleaning.clean_bars(cleaning.type_quotes(reshaping.files_to_long(files)), per_delivery=True)
+    return cleaning.clean_quotes(reshaping.files_to_long(files), per_delivery=True)
 
 
 def wide_bars(wide: DataFrame, symbols: Sequence[str]) -> DataFrame:
     """The clean bars of each download of a table with a column for each symbol and measure."""
-    return cleaning.clean_bars(cleaning.type_quotes(reshaping.wide_to_long(wide, symbols)), per_delivery=True)
+    return cleaning.clean_quotes(reshaping.wide_to_long(wide, symbols), per_delivery=True)
 
 
 def nested_bars(nested: DataFrame) -> DataFrame:
     """The clean bars of a table with a struct for each symbol. The latest download wins."""
     quotes = reshaping.wide_to_long(reshaping.flatten_columns(nested), reshaping.struct_symbols(nested))
-    return cleaning.clean_bars(cleaning.type_quotes(quotes))
+    return cleaning.clean_quotes(quotes)
 
 
 def ingest_prices(

@@ -11,7 +11,7 @@ from quotemill import schemas
 from quotemill.functions.dates import wall_clock
 from quotemill.operators import indicators, smoothing
 from quotemill.operators.cleaning import dedupe_bars, valid_quotes
-from quotemill.operators.history import apply_changes, snapshot_changes
+from quotemill.operators.history import apply_changes, snapshot_changes, unsettled_prices
 from quotemill.operators.merging import stamp_load_ts
 from quotemill.schemas import BAR_KEY
 from quotemill.settings import PINNED_RUN, RunSettings
@@ -25,11 +25,13 @@ SWEEP_LENGTHS = (5, 10, 14, 20, 50, 200)
 
 def take_snapshot(prices: DataFrame, history: Table, run: RunSettings, label: str | None = None) -> None:
     """Bring the history table up to date. Closed and opened versions appear together or not at all."""
-    changes = snapshot_changes(history.ensure().read(), prices, run.run_ts)
-    merge_into(history, changes, apply_changes, label)
+    versions = history.ensure().read()
+    # Only a history taken over from elsewhere can hold repeated rows. Its first write drops them.
+    combine = None if history.is_split() else apply_changes
+    with staged(unsettled_prices(versions, prices)) as unsettled:
+        merge_into(history, snapshot_changes(versions, unsettled, run.run_ts), combine, label)
     if not history.is_split():
-        # Nothing changed, but a history taken over from elsewhere still has its repeated rows.
-        materialize_table(history.read().distinct(), history, label=label)
+        materialize_table(versions.distinct(), history, label=label)
 
 
 def rebuild_indicators(

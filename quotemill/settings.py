@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
+# What a run uses unless it is told otherwise.
+DEFAULT_SYMBOLS = ("AAPL", "MSFT", "TSLA")
 DEFAULT_LOOKBACK_DAYS = 365
 DEFAULT_HORIZON_DAYS = 14
 

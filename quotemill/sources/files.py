@@ -19,9 +19,14 @@ class Files:
         """The path with its scheme and root, so that another process finds the same file."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def is_file(self, path: str) -> bool:
-        """True for a plain file; false for a folder or a missing path."""
-        return self._fs.isFile(self._path(path))
+    def exists(self, path: str) -> bool:
+        """True for a file or a folder."""
+        return self._fs.exists(self._path(path))
+
+    def file_size(self, path: str) -> int | None:
+        """The bytes of a plain file; None for a folder or a missing path."""
+        target = self._path(path)
+        return self._fs.getFileStatus(target).getLen() if self._fs.isFile(target) else None
 
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""

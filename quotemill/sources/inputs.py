@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
+from quotemill.sources.files import Files
 from quotemill.sources.tables import Table, Warehouse
 
 # Reader options for each supported file format. A quoted CSV cell may hold a line break.
@@ -19,6 +20,9 @@ FORMATS = {
     "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
 }
 
+# Spark does not cut a file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def scan_table(
     spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"
@@ -27,9 +31,20 @@ def scan_table(
     return spark.read.load(path, format=file_format, schema=schema, **FORMATS[file_format])
 
 
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows of one file that is too small to occupy all cores. Parsing text costs far more than moving it."""
+    spark = rows.sparkSession
+    size, cores = Files(spark, path).file_size(path), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if size and 2**20 < size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input as a Parquet file or folder called ``<name>.parquet``. It is never changed."""
+    """A folder that holds each input as a Parquet file or folder called ``<name>.parquet``.
+
+    If the folder is also a warehouse, its price, history and forecast tables take the place of those inputs,
+    so every report can run on what the daily run wrote.
+    """
 
     spark: SparkSession
     folder: str
@@ -40,47 +55,61 @@ class Inputs:
 
     def quote_feed(self) -> DataFrame:
         """Landed quotes as text, one row for each delivery, symbol and day."""
-        return self._scan("quote_feed", schemas.QUOTE_FEED)
+        return self._text("quote_feed", schemas.QUOTE_FEED)
 
     def quote_files(self) -> DataFrame:
         """Downloads kept as comma-separated text, each with its own header."""
-        return self._scan("quote_files", schemas.QUOTE_FILES)
+        return self._text("quote_files", schemas.QUOTE_FILES)
 
     def wide_quotes(self) -> DataFrame:
         """Downloads with one column for each symbol and measure."""
-        return self._scan("quotes_wide")
+        return self._text("quotes_wide")
 
     def nested_quotes(self) -> DataFrame:
         """Downloads with one struct column for each symbol."""
-        return self._scan("quotes_nested")
+        return scan_table(self.spark, self.path("quotes_nested"))
+
+    def model_output(self) -> DataFrame:
+        """An outside forecaster's raw predictions."""
+        return scan_table(self.spark, self.path("model_output"), schemas.MODEL_OUTPUT)
+
+    def watchlist(self) -> DataFrame:
+        """The symbols of the daily run, as typed."""
+        return scan_table(self.spark, self.path("watchlist"), schemas.WATCHLIST)
+
+    def user_settings(self) -> DataFrame:
+        """Every user's symbols, lookback and horizon, as typed."""
+        return self._text("run_settings", schemas.USER_SETTINGS)
 
     def prices(self) -> DataFrame:
         """The stored bars."""
-        return self._scan("stock_prices", schemas.PRICES.schema)
+        return self._stored(schemas.PRICES)
 
     def history(self) -> DataFrame:
         """The stored change history of the bars."""
-        return self._scan("stock_snapshot", schemas.HISTORY.schema)
+        return self._stored(schemas.HISTORY)
 
     def forecasts(self) -> DataFrame:
         """The stored predictions of earlier runs."""
-        return self._scan("forecasts", schemas.FORECASTS.schema)
+        return self._stored(schemas.FORECASTS)
 
-    def model_output(self) -> DataFrame:
-        """An outside forecaster's raw predictions."""
-        return self._scan("model_output", schemas.MODEL_OUTPUT)
+    def stored_paths(self, spec: schemas.TableSpec) -> list[str]:
+        """The files or folders of a stored table; none if there is no such table yet."""
+        table, plain = Warehouse(self.spark, self.folder).table(spec).version(), self._plain_path(spec)
+        if table.number:
+            return list(table.folders.values())
+        return [plain] if Files(self.spark, plain).exists(plain) else []
 
-    def watchlist(self) -> DataFrame:
-        """The symbols of the daily run, as typed."""
-        return self._scan("watchlist", schemas.WATCHLIST)
+    def continued(self, spec: schemas.TableSpec, warehouse: Warehouse) -> Table:
+        """A warehouse table which, if it is new, starts with the stored rows. Those are never changed."""
+        return warehouse.table(spec).ensure(start_from=self.stored_paths(spec))
 
-    def user_settings(self) -> DataFrame:
-        """Every user's symbols, lookback and horizon, as typed."""
-        return self._scan("run_settings", schemas.USER_SETTINGS)
+    def _stored(self, spec: schemas.TableSpec) -> DataFrame:
+        table = Warehouse(self.spark, self.folder).table(spec)
+        return table.read() if table.version().number else scan_table(self.spark, self._plain_path(spec), spec.schema)
 
-    def continued(self, spec: schemas.TableSpec, warehouse: Warehouse) -> Table:
-        """A warehouse table which, if it is new, starts as the stored input of the same name."""
-        return warehouse.table(spec).ensure(start_from=self.path(posixpath.basename(spec.name)))
+    def _plain_path(self, spec: schemas.TableSpec) -> str:
+        return self.path(posixpath.basename(spec.name))
 
-    def _scan(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return scan_table(self.spark, self.path(name), schema)
+    def _text(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return spread_small_file(scan_table(self.spark, self.path(name), schema), self.path(name))

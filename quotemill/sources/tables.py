@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +24,6 @@ from quotemill.schemas import TableSpec
 from quotemill.sources.files import Files
 from quotemill.sources.scratch import new_folder
 
-_WHOLE = "all"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -45,16 +43,16 @@ class Table:
         self._files = Files(spark, path)
         self.path = self._files.absolute(path)
 
-    def version(self) -> Version:
-        """The current version. Its number is 0 if the table does not exist."""
-        name = self._files.last_name(f"{self.path}/_versions/[0-9]*.json")
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or an earlier one. Its number is 0 if the table does not exist."""
+        name = _file_name(number) if number else self._files.last_name(f"{self.path}/_versions/[0-9]*.json")
         return Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{name}"))) if name else Version()
 
-    def ensure(self, start_from: str | None = None) -> Table:
-        """Create the table if it is missing: empty, or pointing at existing Parquet data without copying it."""
+    def ensure(self, start_from: Sequence[str] = ()) -> Table:
+        """Create the table if it is missing: empty, or pointing at existing Parquet paths without copying them."""
         if self.version().number == 0:
-            folders = {_WHOLE: Files(self.spark, start_from).absolute(start_from)} if start_from else {}
-            self.publish(Version(1, folders))
+            adopted = {f"adopted-{i}": Files(self.spark, path).absolute(path) for i, path in enumerate(start_from)}
+            self.publish(Version(1, adopted))
         return self
 
     def partition(self) -> Column:
@@ -74,9 +72,17 @@ class Table:
             return self._scan(folder for value, folder in version.folders.items() if int(value) in partitions)
         return self._scan(version.folders.values()).where(self.partition().isin(list(partitions)))
 
+    def changed_since(self, number: int) -> set[int] | None:
+        """The partitions rewritten since an earlier version, or None if the table has to count as changed whole."""
+        then, now = self.version(number), self.version()
+        if not (number and self._follows_layout(then) and self._follows_layout(now)):
+            return None
+        return {int(value) for value, _ in then.folders.items() ^ now.folders.items()}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns, in its order and with its types."""
-        return rows.selectExpr(*[f"cast(`{f.name}` as {f.dataType.simpleString()}) `{f.name}`" for f in self.spec.schema])
+        types = {column.name: column.dataType.simpleString() for column in self.spec.schema}
+        return rows.selectExpr(*[f"cast(`{name}` as {data_type}) as `{name}`" for name, data_type in types.items()])
 
     def draft(self, rows: DataFrame, partitions: Collection[int] | None = None) -> Draft:
         """Write rows that are to replace the whole table, or some of its partitions, without publishing them."""
@@ -92,7 +98,7 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Make a version current. Raises if another writer has taken its number."""
-        self._files.create_text(f"{self.path}/_versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        self._files.create_text(f"{self.path}/_versions/{_file_name(version.number)}", json.dumps(asdict(version)))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not read, for a retention job to expire."""
@@ -107,7 +113,7 @@ class Table:
         key, layout = self.spec.key, self.spec.layout
         if layout is None:
             (rows.sortWithinPartitions(*key) if key else rows).write.parquet(folder)
-            return {_WHOLE: folder}
+            return {"all": folder}
         rows = rows.withColumn(layout.name, self.partition())
         if layout.gather:
             # Unlike repartition, a rebalance splits a large partition over many tasks.
@@ -146,3 +152,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes. It reads as empty until something is written."""
         return Table(self.spark, self._locations.get(spec.name, posixpath.join(self.root, spec.name)), spec)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

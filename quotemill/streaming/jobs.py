@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.schemas import BAR_COLUMNS
+from quotemill.schemas import BAR_COLUMNS, PRICES
 from quotemill.settings import PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import Warehouse
@@ -19,7 +19,7 @@ def stream_ingest_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Clean and upsert deliveries into the stored bars as they land, taking corrections however late they come."""
-    prices = LiveTables(Warehouse(spark, out_dir)).prices(start_from=Inputs(spark, data_dir).path("stock_prices"))
+    prices = LiveTables(Warehouse(spark, out_dir)).prices(start_from=Inputs(spark, data_dir).stored_paths(PRICES))
     prices.catch_up(_feed(spark, data_dir, files_per_batch))
     return prices.table.read().select(*BAR_COLUMNS)
 
@@ -40,7 +40,7 @@ def stream_rsi_alerts(
     """Keep a list of the symbols that are overbought or oversold now. An alert goes as soon as a bar ends it."""
     live = LiveTables(Warehouse(spark, out_dir))
     view = live.alerts()
-    closes = live.closes([view], start_from=Inputs(spark, data_dir).path("stock_prices"))
+    closes = live.closes([view], "all_closes", start_from=Inputs(spark, data_dir).stored_paths(PRICES))
     closes.catch_up(_feed(spark, data_dir, files_per_batch))
     return view.table.read()
 

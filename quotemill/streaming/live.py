@@ -9,7 +9,7 @@ lead to the same rows.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.schemas import QUOTE_FEED
 from quotemill.sources.files import Files
-from quotemill.sources.inputs import FORMATS
+from quotemill.sources.inputs import FORMATS, spread_small_file
 from quotemill.sources.sinks import Combine, merge_into
 from quotemill.sources.tables import Table
 
@@ -28,21 +28,34 @@ def read_feed_stream(
     spark: SparkSession, landing: str, files_per_batch: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Quotes as they land in a folder. Without ``files_per_batch``, a batch takes all that is waiting."""
-    if Files(spark, landing).is_file(landing):
-        # The file source takes folders and patterns, so a single file is named by a pattern.
-        landing = posixpath.join(posixpath.dirname(landing), "{" + posixpath.basename(landing) + "}")
+    folder, name = posixpath.split(landing)
+    # The file source takes folders and patterns, so a single file is named by a pattern.
+    pattern = landing if Files(spark, landing).file_size(landing) is None else posixpath.join(folder, f"{{{name}}}")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # By default Spark ignores a file that is a week older than the newest it has seen.
     options = {**FORMATS[file_format], **limit, "maxFileAge": "36500d"}
-    return spark.readStream.load(landing, format=file_format, schema=QUOTE_FEED, **options)
+    return spread_small_file(spark.readStream.load(pattern, format=file_format, schema=QUOTE_FEED, **options), landing)
 
 
 @dataclass(frozen=True)
 class View:
-    """A table derived from a live table. It has the same layout, and each partition depends only on its own."""
+    """A table derived from a live table. It has the same layout, and each partition depends only on its own.
+
+    ``settings`` stands for whatever else the rows depend on. When it changes, the view is rebuilt whole.
+    """
 
     table: Table
     derive: Step
+    settings: str = ""
+
+    def refresh(self, source: Table) -> None:
+        """Derive again the partitions that the source has rewritten since the version noted in the view's label."""
+        current = source.version().number
+        seen, _, settings = (self.table.version().label or "0").partition(" ")
+        usable = self.table.is_split() and settings == self.settings
+        if not (usable and int(seen) == current):
+            partitions = source.changed_since(int(seen)) if usable else None
+            self.table.draft(self.derive(source.read(partitions)), partitions).publish(f"{current} {self.settings}")
 
 
 @dataclass(frozen=True)
@@ -57,27 +70,26 @@ class LiveTable:
     table: Table
     parse: Step
     reduce: Step
-    combine: Combine | None = None
+    combine: Combine
     views: Sequence[View] = ()
 
     def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``1 minute``, or else until what has landed is processed."""
-        self._refresh([view for view in self.views if not view.table.is_split() and every], None)
         writer = self.parse(quotes).writeStream.foreachBatch(lambda rows, _: self.absorb(rows))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.table.path}/_checkpoint").start()
 
     def catch_up(self, quotes: DataFrame) -> None:
-        """Process whatever has landed since the last run, then stop."""
+        """Process whatever has landed since the last run, then stop. The views are current even if nothing had."""
         self.start(quotes).awaitTermination()
-        self._refresh([view for view in self.views if not view.table.is_split()], None)
+        self.refresh_views()
 
     def absorb(self, parsed: DataFrame) -> None:
         """Apply one micro-batch. Spark repeats a batch that was cut short, which is harmless."""
-        self._refresh(self.views, merge_into(self.table, self.reduce(parsed), self.combine).partitions)
+        merge_into(self.table, self.reduce(parsed), self.combine)
+        self.refresh_views()
 
-    def _refresh(self, views: Sequence[View], touched: Collection[int] | None) -> None:
-        for view in views:
-            partitions = touched if view.table.is_split() else None
-            if partitions is None or partitions:
-                view.table.draft(view.derive(self.table.read(partitions)), partitions).publish()
+    def refresh_views(self) -> None:
+        """Bring every view up to the table's current version."""
+        for view in self.views:
+            view.refresh(self.table)

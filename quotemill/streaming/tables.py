@@ -6,7 +6,8 @@ its symbols are rewritten. Changing their number is safe: the next batch rewrite
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from quotemill import schemas
 from quotemill.functions.dates import hour_start
 from quotemill.operators import cleaning, feed_health, forecasting
 from quotemill.operators.indicators import indicator_rows, latest_indicator_rows
 from quotemill.operators.scoring import forecast_errors
-from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BIGINT, DATE, DOUBLE, TEXT, TIME, TableSpec, by_day, by_symbol, columns
+from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BIGINT, DATE, DOUBLE, TEXT, TIME, Layout
 from quotemill.settings import RunSettings
 from quotemill.sources.sinks import Combine
 from quotemill.sources.tables import Table, Warehouse
@@ -29,6 +31,7 @@ DEFAULT_BUCKETS = 16
 # A stored bar remembers the row it came from, so that an older delivery which lands late loses to it.
 _ORIGIN = {"delivery_id": BIGINT, "seq": BIGINT}
 _CLOSE = {"trade_date": DATE, "symbol": TEXT, "close": DOUBLE}
+_BY_FETCH_DAY = schemas.by_day("hour_start")
 
 
 @dataclass(frozen=True)
@@ -38,24 +41,26 @@ class LiveTables:
     warehouse: Warehouse
     buckets: int = DEFAULT_BUCKETS
 
-    def prices(self, views: Sequence[View] = (), start_from: str | None = None) -> LiveTable:
+    def prices(self, views: Sequence[View] = (), start_from: Sequence[str] = ()) -> LiveTable:
         """The winning bar of every symbol and day. A delivery must arrive whole, such as in one file."""
-        table = self._table("prices", BAR_KEY, **BAR_COLUMNS, **_ORIGIN).ensure(start_from)
-        return LiveTable(table, cleaning.type_quotes, cleaning.clean_bars, _by_reducing(cleaning.dedupe_bars), views)
+        table = self._table("prices", BAR_COLUMNS | _ORIGIN, BAR_KEY).ensure(start_from)
+        # Cleaning reads a batch twice. Parsing after the stream lets each reading parse only what it needs.
+        return LiveTable(table, lambda quotes: quotes, cleaning.clean_quotes, _by_reducing(cleaning.dedupe_bars), views)
 
-    def closes(self, views: Sequence[View], start_from: str | None = None) -> LiveTable:
-        """Like :meth:`prices` but with the close alone, which is all that the views of it need."""
-        table = self._table("closes", BAR_KEY, **_CLOSE, **_ORIGIN).ensure(start_from)
+    def closes(self, views: Sequence[View], name: str = "closes", start_from: Sequence[str] = ()) -> LiveTable:
+        """Like :meth:`prices` but with the close alone, which is all that the views need."""
+        table = self._table(name, _CLOSE | _ORIGIN, BAR_KEY).ensure(start_from)
         return LiveTable(table, cleaning.valid_quotes, cleaning.dedupe_bars, _by_reducing(cleaning.dedupe_bars), views)
 
     def indicators(self) -> View:
         """A view of the bars: their indicators. A corrected bar restates the rows after it."""
-        table = self._table("indicators", BAR_KEY, **_CLOSE, ma_20=DOUBLE, price_momentum=DOUBLE, rsi_14=DOUBLE)
-        return View(table, indicator_rows)
+        types = _CLOSE | dict.fromkeys(("ma_20", "price_momentum", "rsi_14"), DOUBLE)
+        return View(self._table("indicators", types, BAR_KEY), indicator_rows)
 
     def alerts(self) -> View:
         """A view of the bars: the symbols whose last one is overbought or oversold."""
-        table = self._table("rsi_alerts", ["symbol"], symbol=TEXT, trade_date=DATE, close=DOUBLE, rsi_14=DOUBLE, zone=TEXT)
+        types = {"symbol": TEXT, "trade_date": DATE, "close": DOUBLE, "rsi_14": DOUBLE, "zone": TEXT}
+        table = self._table("rsi_alerts", types, ["symbol"])
         return View(table, lambda bars: latest_indicator_rows(bars).where(F.col("zone") != "neutral"))
 
     def trend_forecasts(self, run: RunSettings) -> View:
@@ -66,46 +71,52 @@ class LiveTables:
             models = forecasting.fit_forecaster(recent, forecasting.LINEAR_TREND, run.as_of)
             return forecasting.forecast(models, run.horizon_days)
 
-        return View(self._table("trend_forecasts", ["symbol", "ts"], symbol=TEXT, ts=DATE, predicted_close=DOUBLE), predict)
+        types = {"symbol": TEXT, "ts": DATE, "predicted_close": DOUBLE}
+        settings = f"{run.start_date} {run.horizon_days}"
+        return View(self._table("trend_forecasts", types, ["symbol", "ts"]), predict, settings)
 
     def scores(self, forecasts: DataFrame) -> View:
         """A view of the bars: the error of each stored forecast whose day has a close."""
-        numbers = dict.fromkeys(("predicted_close", "actual_close", "error"), DOUBLE)
-        table = self._table("forecast_errors", ["symbol", "ts", "model_name"], symbol=TEXT, ts=DATE, model_name=TEXT, **numbers)
-        return View(table, partial(forecast_errors, forecasts))
+        key = {"symbol": TEXT, "ts": DATE, "model_name": TEXT}
+        types = key | dict.fromkeys(("predicted_close", "actual_close", "error"), DOUBLE)
+        files = hashlib.sha256("\n".join(sorted(forecasts.inputFiles())).encode()).hexdigest()
+        return View(self._table("forecast_errors", types, list(key)), partial(forecast_errors, forecasts), files)
 
     def reports(self, views: Sequence[View]) -> LiveTable:
         """The close that each delivery reported for each bar."""
         first_rows = partial(cleaning.dedupe_bars, per_delivery=True)
-        table = self._table("reports", [*BAR_KEY, "delivery_id"], **_CLOSE, **_ORIGIN)
+        table = self._table("reports", _CLOSE | _ORIGIN, [*BAR_KEY, "delivery_id"])
         return LiveTable(table, cleaning.valid_quotes, first_rows, _by_reducing(first_rows), views)
 
     def corrections(self) -> View:
         """A view of the reports: the bars on which they disagree."""
-        counts = {"deliveries": BIGINT, "distinct_closes": BIGINT, "first_close": DOUBLE, "latest_close": DOUBLE}
-        return View(self._table("corrections", BAR_KEY, symbol=TEXT, trade_date=DATE, **counts), feed_health.disputed_closes)
+        types = {"symbol": TEXT, "trade_date": DATE, "deliveries": BIGINT, "distinct_closes": BIGINT}
+        types |= {"first_close": DOUBLE, "latest_close": DOUBLE}
+        return View(self._table("corrections", types, BAR_KEY), feed_health.disputed_closes)
 
     def sightings(self, views: Sequence[View]) -> LiveTable:
-        """Which rows each landed file held, by day of fetching. As the file is part of the key, a replay counts once."""
+        """Which rows each landed file held, by day of fetching. The file is in the key, so a replay counts once."""
 
         def parse(quotes: DataFrame) -> DataFrame:
             origin = {"hour_start": hour_start(F.col("fetched_at")), "file": F.xxhash64("_metadata.file_path")}
             return cleaning.type_quotes(quotes.withColumns(origin), ["close"], keep=list(origin))
 
         key = {"hour_start": TIME, "file": BIGINT, "delivery_id": BIGINT, "symbol": TEXT, "seq_word": BIGINT}
-        schema = columns(**key, seq_bits=BIGINT, received=BIGINT)
-        table = self.warehouse.table(TableSpec("live/sightings", schema, tuple(key), layout=by_day("hour_start")))
+        table = self._table("sightings", key | {"seq_bits": BIGINT, "received": BIGINT}, list(key), _BY_FETCH_DAY)
         reduce = partial(feed_health.row_sightings, by=["hour_start", "file"])
         return LiveTable(table, parse, reduce, _by_reducing(lambda rows: rows.distinct()), views)
 
     def hours(self) -> View:
         """A view of the sightings: the feed's health hour by hour."""
         counts = dict.fromkeys(("rows_received", "distinct_rows", "invalid_rows", "deliveries", "symbols"), BIGINT)
-        spec = TableSpec("live/feed_hours", columns(hour_start=TIME, **counts), ("hour_start",), layout=by_day("hour_start"))
-        return View(self.warehouse.table(spec), feed_health.hourly_counts)
-
-    def _table(self, name: str, key: Sequence[str], /, **types: DataType) -> Table:
-        return self.warehouse.table(TableSpec(f"live/{name}", columns(**types), tuple(key), layout=by_symbol(self.buckets)))
+        table = self._table("feed_hours", {"hour_start": TIME} | counts, ["hour_start"], _BY_FETCH_DAY)
+        return View(table, feed_health.hourly_counts)
+
+    def _table(
+        self, name: str, types: Mapping[str, DataType], key: Sequence[str], layout: Layout | None = None
+    ) -> Table:
+        layout = layout or schemas.by_symbol(self.buckets)
+        return self.warehouse.table(schemas.TableSpec(f"live/{name}", schemas.columns(**types), tuple(key), (), layout))
 
 
 def _by_reducing(reduce: Step) -> Combine:
