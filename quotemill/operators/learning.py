@@ -90,7 +90,8 @@ def train_direction(prices: DataFrame, cutoff: date) -> Weights:
 def predict_direction(prices: DataFrame, weights: Weights, since: date) -> DataFrame:
     """Each case from ``since`` on, with its outcome and the probability that the model gave a rise."""
     chance = 1 / (1 + F.exp(-_score(weights, DIRECTION_INPUTS)))
-    return direction_cases(prices).where(F.col("trade_date") >= since).select(*BAR_KEY, "went_up", chance.alias("prob_up"))
+    cases = direction_cases(prices).where(F.col("trade_date") >= since)
+    return cases.select(*BAR_KEY, "went_up", chance.alias("prob_up"))
 
 
 def interval_cases(prices: DataFrame, bars_ahead: int) -> DataFrame:
@@ -124,9 +125,9 @@ def calibrate_intervals(prices: DataFrame, cutoff: date, bars_ahead: int, covera
 
 def predict_intervals(prices: DataFrame, weights: Weights, since: date, bars_ahead: int) -> DataFrame:
     """Each case from ``since`` on, with the range given to its future close."""
-    bounds = [(F.col("close") * F.exp(weights[end] * F.col("scale"))).alias(f"{end}_bound") for end in ("lower", "upper")]
+    bounds = {f"{end}_bound": F.col("close") * F.exp(weights[end] * F.col("scale")) for end in ("lower", "upper")}
     cases = interval_cases(prices, bars_ahead).where(F.col("trade_date") >= since)
-    return cases.select(*BAR_KEY, "close", "future_close", *bounds)
+    return cases.withColumns(bounds).select(*BAR_KEY, "close", "future_close", *bounds)
 
 
 def _before(prices: DataFrame, cutoff: date) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Choosing between rows that share a key."""
+"""Putting rows together, and choosing between those that share a key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return stored.join(batch, list(keys), "left_anti").select(stored.columns).unionByName(batch)
 
 
+def concat_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+    """Append frames with the same columns, keeping repeats, and name each row's frame in the column ``tag``."""
+    tagged = [rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items()]
+    return reduce(lambda first, second: first.unionByName(second), tagged)
+
+
 def stamp_load_ts(rows: DataFrame, run_ts: datetime) -> DataFrame:
     """Record on every row when it was written."""
     return rows.withColumn("load_ts", wall_clock(run_ts))

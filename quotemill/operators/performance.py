@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.indicators import earlier, so_far
+from quotemill.functions.indicators import earlier, later, so_far
 from quotemill.functions.numbers import growth, is_finite, total_volume
 from quotemill.operators.indicators import closes
 from quotemill.operators.skew import salted_join
@@ -53,6 +53,19 @@ def return_and_risk(prices: DataFrame, start_date: date) -> DataFrame:
     )
 
 
+def adjustment_steps(prices: DataFrame, smallest: float) -> DataFrame:
+    """The bars on which the ratio of adjusted close to close steps by at least ``smallest``, and stays there.
+
+    The ratio must be steady over the two bars before and the bar after, which a bad tick never leaves it.
+    """
+    close, adjusted = F.col("close"), F.col("adj_close")
+    usable = prices.where((close > 0) & (adjusted > 0) & is_finite(close) & is_finite(adjusted))
+    factors = usable.select(*BAR_KEY, (adjusted / close).alias("factor"))
+    steps = factors.withColumn("step", growth(F.col("factor"), earlier("factor")))
+    steady = (F.abs(earlier("step")) < smallest) & (F.abs(later("step")) < smallest)
+    return steps.withColumn("steady", steady).where(F.col("steady") & (F.abs("step") >= smallest)).drop("steady")
+
+
 def list_returns(settings: DataFrame, prices: DataFrame) -> DataFrame:
     """For each setting and day: the equal-weighted return of its symbols, and how many of them rose.
 

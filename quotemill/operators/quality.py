@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.indicators import earlier, later
+from quotemill.functions.indicators import earlier, later, so_far
 from quotemill.functions.numbers import any_of, is_finite
 from quotemill.operators.indicators import closes
 from quotemill.operators.watchlists import watched_symbols
@@ -64,6 +64,35 @@ def with_spikes(bars: DataFrame, size: float = SPIKE_SIZE) -> DataFrame:
     return around.withColumn("likely_close", F.when(spiked, median))
 
 
+def frozen_stretches(prices: DataFrame, fewest_bars: int) -> DataFrame:
+    """Each run of at least ``fewest_bars`` successive bars with exactly the same close."""
+    bars = closes(prices).withColumns({"before": earlier("close"), "is_last": later("close").isNull()})
+    moved_on = F.when(~F.col("close").eqNullSafe(F.col("before")), F.col("trade_date"))
+    runs = bars.withColumn("start_date", F.max(moved_on).over(so_far())).groupBy("symbol", "start_date")
+    return runs.agg(
+        F.max("trade_date").alias("end_date"),
+        F.count("*").alias("bars"),
+        F.max("close").alias("close"),
+        F.bool_or("is_last").alias("ongoing"),
+    ).where(F.col("bars") >= fewest_bars)
+
+
+def source_conflicts(bars: DataFrame) -> DataFrame:
+    """The bars on whose close the sources disagree. Each ``source`` has at most one row for a bar."""
+    low, high = F.min(F.struct("close", "source")), F.max(F.struct("close", "source"))
+    return (
+        bars.groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("sources"),
+            low["close"].alias("low_close"),
+            low["source"].alias("low_source"),
+            high["close"].alias("high_close"),
+            high["source"].alias("high_source"),
+        )
+        .where(F.col("low_close") < F.col("high_close"))
+    )
+
+
 def session_gaps(prices: DataFrame) -> DataFrame:
     """The stretches of sessions missing between a symbol's bars. A session is a day on which any symbol traded."""
     bars = closes(prices).select(*BAR_KEY)
@@ -120,5 +149,5 @@ def load_effect(batch: DataFrame, prices: DataFrame) -> DataFrame:
         F.count_if(~known).alias("rows_inserted"),
         F.count_if(known & differs).alias("rows_corrected"),
     )
-    stored_rows = prices.select(F.count("*")).scalar()
-    return counts.withColumns({"total_rows": stored_rows + F.col("rows_inserted"), "skipped": F.col("rows_loaded") == 0})
+    total_rows = prices.select(F.count("*")).scalar() + F.col("rows_inserted")
+    return counts.withColumns({"total_rows": total_rows, "skipped": F.col("rows_loaded") == 0})

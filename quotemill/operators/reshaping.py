@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +24,6 @@ FIELD_LABELS = {
 LINES_PER_PIECE = 2_000
 
 
-def struct_symbols(nested: DataFrame) -> list[str]:
-    """The symbols of a download with two-level columns: the names of its struct columns."""
-    return [field.name for field in nested.schema if isinstance(field.dataType, StructType)]
-
-
 def flatten_columns(nested: DataFrame) -> DataFrame:
     """Replace each struct column with one ``<symbol>_<field>`` column for each of its fields."""
     flat = []
@@ -57,16 +51,34 @@ def wide_to_long(wide: DataFrame, symbols: Sequence[str], download: str = "frame
 
     Columns without a symbol prefix are used only when a single symbol is asked for.
     """
-    requested = list({symbol.strip().upper(): symbol.strip() for symbol in symbols if symbol.strip()}.values())
-    quotes = []
-    for symbol in requested or [""]:
-        resolved = resolve_columns(wide.columns, symbol, allow_bare=len(requested) == 1)
-        cells = [(_named(name) if name else F.lit(None)).alias(measure) for measure, name in resolved.items()]
-        quotes.append(F.struct(F.lit(symbol.upper()).alias("symbol"), *cells))
+    requested = {symbol.strip().upper(): symbol.strip() for symbol in symbols if symbol.strip()}
+    # Without any symbol, a blank one stands in to give the empty result its columns.
+    resolved = {
+        ticker: resolve_columns(wide.columns, typed, allow_bare=len(requested) == 1)
+        for ticker, typed in (requested or {"": ""}).items()
+    }
+    types = dict(wide.dtypes)
+
+    def cell(measure: str, name: str | None) -> Column:
+        """Where symbols hold a measure in different types, text is the type that can carry them all."""
+        mixed = len({types[columns[measure]] for columns in resolved.values() if columns[measure]}) > 1
+        value = _named(name) if name else F.lit(None)
+        return (value.cast("string") if mixed else value).alias(measure)
+
+    quotes = [
+        F.struct(F.lit(ticker).alias("symbol"), *[cell(measure, name) for measure, name in columns.items()])
+        for ticker, columns in resolved.items()
+    ]
     long = wide.select(F.col(download).alias("delivery_id"), "seq", "ts", F.inline(F.array(*quotes)))
     return long.where(F.lit(bool(requested)))
 
 
+def nested_to_long(nested: DataFrame) -> DataFrame:
+    """One quote for each row and struct column. The name of the column is the symbol."""
+    symbols = [field.name for field in nested.schema if isinstance(field.dataType, StructType)]
+    return wide_to_long(flatten_columns(nested), symbols)
+
+
 def files_to_long(files: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
     """One quote for each line and requested symbol of comma-separated downloads that each have a header.
 
@@ -99,12 +111,6 @@ def files_to_long(files: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> D
     )
 
 
-def concat_bars(sources: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
-    """Append frames with the same columns, keeping repeats, and name each row's frame in the column ``tag``."""
-    tagged = [rows.select(F.lit(name).alias(tag), "*") for name, rows in sources.items()]
-    return reduce(lambda first, second: first.unionByName(second), tagged)
-
-
 def _find_cells(symbol: Column) -> Column:
     """A symbol with the position in ``header`` of each of its measures, null where there is none."""
     places = []

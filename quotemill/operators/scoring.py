@@ -59,6 +59,21 @@ def best_models(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     return tied.groupBy("symbol").agg(first.alias("best")).select("symbol", "best.*")
 
 
+def gaps_between(own: DataFrame, outside: DataFrame) -> DataFrame:
+    """For each symbol and ``method`` of ``own``: how far it lies from the outside forecasts of the same days."""
+    theirs = finite_forecasts(outside).select("symbol", "ts", F.col("predicted_close").alias("outside"))
+    gap = F.col("predicted_close") - F.col("outside")
+    return (
+        own.join(theirs, ["symbol", "ts"])
+        .groupBy("symbol", "method")
+        .agg(
+            F.count("*").alias("days"),
+            F.avg(gap).alias("mean_gap"),
+            F.max(F.abs(F.try_divide(gap, "outside"))).alias("max_relative_gap"),
+        )
+    )
+
+
 def last_closes(prices: DataFrame) -> DataFrame:
     """Each symbol's ``last_date`` and ``last_close``."""
     return keep_greatest(closes(prices), ["symbol"], "trade_date").toDF("symbol", "last_date", "last_close")

@@ -44,13 +44,12 @@ def crossovers(prices: DataFrame) -> DataFrame:
 
 def zone_episodes(prices: DataFrame) -> DataFrame:
     """Each unbroken run of overbought or oversold bars, with its length and its most extreme RSI."""
-    bars = with_zones(prices).withColumns({"bar": I.bar_number(), "is_last": I.later("trade_date").isNull()})
-    # Successive bars keep the same distance between their place in the series and their place among those kept.
-    runs = bars.where(F.col("zone") != "neutral").withColumn("stretch", F.col("bar") - I.bar_number())
-    switched = (F.col("zone") != I.earlier("zone")).cast("int")
-    runs = runs.withColumn("switched", switched).withColumn("switches", F.count_if(F.col("switched") == 1).over(I.so_far()))
-    episodes = runs.groupBy("symbol", "stretch", "switches", "zone").agg(
-        F.min("trade_date").alias("start_date"),
+    numbered = closes(prices).withColumns({"bar": I.bar_number(), "is_last": I.later("trade_date").isNull()})
+    zoned = with_indicators(numbered).withColumn("zone", I.rsi_zone(F.col("rsi_14"))).where(F.col("zone") != "neutral")
+    continues = (I.earlier("bar") == F.col("bar") - 1) & (I.earlier("zone") == F.col("zone"))
+    marked = zoned.withColumn("begins", F.when(continues, None).otherwise(F.col("trade_date")))
+    runs = marked.withColumn("start_date", F.max("begins").over(I.so_far()))
+    episodes = runs.groupBy("symbol", "start_date", "zone").agg(
         F.max("trade_date").alias("end_date"),
         F.count("*").alias("bars"),
         F.when(F.col("zone") == "overbought", F.max("rsi_14")).otherwise(F.min("rsi_14")).alias("extreme_rsi"),
@@ -114,4 +113,4 @@ def monthly_rsi_spread(prices: DataFrame) -> DataFrame:
         .groupBy(F.trunc("trade_date", "month").alias("month_start"))
         .agg(F.count("*").alias("bars"), estimates.alias("estimates"))
     )
-    return months.select("month_start", "bars", *[F.col("estimates")[i].alias(name) for i, name in enumerate(quantiles)])
+    return months.withColumns({name: F.col("estimates")[i] for i, name in enumerate(quantiles)}).drop("estimates")

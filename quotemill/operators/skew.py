@@ -82,21 +82,20 @@ class OrderedGroups:
         """
         piece = [*self.keys] if self.cuts is None else [*self.keys, "_piece"]
         inside = Window.partitionBy(*piece).orderBy(self.order)
-        added = {f"total_{name}": F.sum(name).over(inside.rowsBetween(Window.unboundedPreceding, 0)) for name in totals}
+        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums, neighbours = {f"total_{name}": F.sum(name).over(so_far) for name in totals}, {}
         if previous:
-            added["previous"] = F.lag(F.struct(*previous)).over(inside)
+            neighbours["previous"] = F.lag(F.struct(*previous)).over(inside)
         if following:
-            added["following"] = F.lead(F.struct(*following)).over(inside)
+            neighbours["following"] = F.lead(F.struct(*following)).over(inside)
         if self.cuts is None:
-            return rows.withColumns(added)
+            return rows.withColumns(sums | neighbours)
 
         pieces = self._numbered(cut_lineage(rows))
         edges = self._edges(pieces.where(F.col("_cuts").isNotNull()), previous, following, totals)
-        stitched = {
-            name: value + F.coalesce(f"_{name}", F.lit(0)) if name.startswith("total_") else F.coalesce(value, f"_{name}")
-            for name, value in added.items()
-        }
-        return pieces.drop("_cuts").join(edges, piece, "left").withColumns(stitched).select(*rows.columns, *added)
+        stitched = {name: value + F.coalesce(f"_{name}", F.lit(0)) for name, value in sums.items()}
+        stitched |= {name: F.coalesce(value, f"_{name}") for name, value in neighbours.items()}
+        return pieces.drop("_cuts").join(edges, piece, "left").withColumns(stitched).select(*rows.columns, *stitched)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``_piece``, the number of the group's cuts at or before the row, found by binary search."""

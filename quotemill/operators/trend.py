@@ -41,8 +41,8 @@ def fit_lines(bars: DataFrame, as_of: date) -> DataFrame:
     aggregates = [value.alias(name) for name, value in least_squares(as_of).items()]
     fits = bars.groupBy("symbol").agg(*aggregates, (F.min("close") == F.max("close")).alias("flat"))
     enough = F.col("bars") >= FEWEST_TRAINING_BARS
-    slope = F.when(F.col("flat"), 0.0).otherwise(F.col("slope"))
-    return fits.withColumns({"slope": F.when(enough, slope), "intercept": F.when(enough, F.col("intercept"))}).drop("flat")
+    line = {"slope": F.when(F.col("flat"), 0.0).otherwise(F.col("slope")), "intercept": F.col("intercept")}
+    return fits.withColumns({name: F.when(enough, value) for name, value in line.items()}).drop("flat")
 
 
 def fit_lines_per_setting(settings: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
@@ -128,7 +128,7 @@ def fit_robust_lines(bars: DataFrame, as_of: date) -> DataFrame:
     day_zero = (as_of - date(1970, 1, 1)).days
 
     def kernel(block: SeriesBlock) -> np.ndarray:
-        days, prices = (np.split(values, block.starts[1:]) for values in (block.days() - day_zero, block.values("close")))
+        days, prices = (np.split(rows, block.starts[1:]) for rows in (block.days() - day_zero, block.values("close")))
         return np.array([_least_deviations(x, y)[:3] for x, y in zip(days, prices, strict=True)]).T
 
     fits = reduce_series(bars, kernel, ["slope", "intercept", "mae"])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.operators import feed_health, quality
+from quotemill.operators import feed_health, quality, reshaping
+from quotemill.operators.cleaning import dedupe_bars, valid_quotes
 from quotemill.operators.forecasting import actuals_and_forecasts
-from quotemill.operators.indicators import indicator_rows
-from quotemill.operators.reshaping import concat_bars
+from quotemill.operators.indicators import closes, indicator_rows
+from quotemill.operators.merging import concat_tagged
+from quotemill.settings import DEFAULT_BASKET
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.scratch import cut_lineage
 from quotemill.sources.sinks import DataQualityError
@@ -33,7 +37,7 @@ def check_not_null(spark: SparkSession, data_dir: str, strict: bool = False) ->
         "stock_prices": quality.null_counts(prices, schemas.PRICES.required),
         "indicators": quality.null_counts(indicator_rows(prices), schemas.INDICATORS.required),
     }
-    report = concat_bars(tables, tag="table_name")
+    report = concat_tagged(tables, "table_name")
     return require_passed(cut_lineage(report)) if strict else report
 
 
@@ -51,7 +55,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "final": actuals_and_forecasts(prices, forecasts, inputs.watchlist()).select("symbol", "ts", "source"),
     }
     names = ("symbol", "key_date", "detail")
-    return concat_bars({t: quality.repeated_keys(rows.toDF(*names), names) for t, rows in keys.items()}, tag="table_name")
+    repeats = {table: quality.repeated_keys(rows.toDF(*names), names) for table, rows in keys.items()}
+    return concat_tagged(repeats, "table_name")
 
 
 def check_bar_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +64,30 @@ def check_bar_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.impossible_bars(Inputs(spark, data_dir).prices())
 
 
+def price_spikes(spark: SparkSession, data_dir: str, size: float = quality.SPIKE_SIZE) -> DataFrame:
+    """List closes that jump away from both neighbours, such as a slipped decimal point, with a likely value."""
+    bars = quality.with_spikes(closes(Inputs(spark, data_dir).prices()), size)
+    return bars.where(F.col("likely_close").isNotNull())
+
+
+def frozen_prices(spark: SparkSession, data_dir: str, fewest_bars: int = 5) -> DataFrame:
+    """List stretches in which a close stood still. They suggest a halt or a stuck feed, and read as overbought."""
+    return quality.frozen_stretches(Inputs(spark, data_dir).prices(), fewest_bars)
+
+
+def compare_quote_sources(spark: SparkSession, data_dir: str, basket: Sequence[str] = DEFAULT_BASKET) -> DataFrame:
+    """List the bars whose latest close differs between the feed and the three kinds of download."""
+    inputs = Inputs(spark, data_dir)
+    sources = {
+        "feed": inputs.quote_feed(),
+        "files": reshaping.files_to_long(inputs.quote_files()),
+        "wide": reshaping.wide_to_long(inputs.wide_quotes(), basket),
+        "nested": reshaping.nested_to_long(inputs.nested_quotes()),
+    }
+    bars = {name: dedupe_bars(valid_quotes(quotes)) for name, quotes in sources.items()}
+    return quality.source_conflicts(concat_tagged(bars, "source"))
+
+
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trading days missing inside each series. Frames count bars, so every gap stretches them unseen."""
     return quality.session_gaps(Inputs(spark, data_dir).prices())

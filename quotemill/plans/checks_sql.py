@@ -1,6 +1,7 @@
 """What the data tests and health reports return, in DuckDB SQL."""
 
 from quotemill.plans import common_sql as sql
+from quotemill.plans.ingest_sql import FILE_QUOTES, NESTED_QUOTES, WIDE_QUOTES
 
 _TESTED_COLUMNS = {
     "stock_prices": ("trade_date", "symbol", "open", "high", "low", "close", "adj_close", "volume", "load_ts"),
@@ -39,6 +40,33 @@ UNION ALL SELECT symbol, trade_date, 'high_below_low' FROM usable WHERE h < l
 UNION ALL SELECT symbol, trade_date, 'outside_range' FROM usable WHERE l <= h AND (o < l OR o > h OR c < l OR c > h)
 UNION ALL SELECT symbol, trade_date, 'negative_volume' FROM usable WHERE volume < 0"""
 
+SPIKES = f"""
+SELECT *, list_sort([previous_close, close, next_close])[2] AS likely_close
+FROM (SELECT *, lag(close) OVER w AS previous_close, lead(close) OVER w AS next_close
+      FROM {sql.bars()} WINDOW w AS ({sql.SERIES}))
+WHERE previous_close IS NOT NULL AND next_close IS NOT NULL AND abs(close - likely_close) > 0.5 * abs(likely_close)"""
+
+FROZEN_STRETCHES = f"""
+WITH runs AS (
+    SELECT *, row_number() OVER ({sql.SERIES}) - row_number() OVER (PARTITION BY symbol, close ORDER BY trade_date)
+                  AS run,
+           trade_date = max(trade_date) OVER (PARTITION BY symbol) AS is_last
+    FROM {sql.bars()})
+SELECT symbol, min(trade_date) AS start_date, max(trade_date) AS end_date, count(*) AS bars, close,
+       bool_or(is_last) AS ongoing
+FROM runs GROUP BY symbol, close, run HAVING count(*) >= 5"""
+
+SOURCE_CONFLICTS = f"""
+WITH reported AS (
+    SELECT 'feed' AS source, symbol, trade_date, close FROM {sql.FEED_BARS}
+    UNION ALL SELECT 'files', symbol, trade_date, close FROM {sql.cleaned(sql.typed(FILE_QUOTES))}
+    UNION ALL SELECT 'wide', symbol, trade_date, close FROM {sql.cleaned(sql.typed(WIDE_QUOTES))}
+    UNION ALL SELECT 'nested', symbol, trade_date, close FROM {sql.cleaned(NESTED_QUOTES)})
+SELECT symbol, trade_date, count(*) AS sources,
+       min(close) AS low_close, first(source ORDER BY close, source) AS low_source,
+       max(close) AS high_close, last(source ORDER BY close, source) AS high_source
+FROM reported GROUP BY symbol, trade_date HAVING low_close < high_close"""
+
 SESSION_GAPS = f"""
 WITH pairs AS (SELECT symbol, lag(trade_date) OVER ({sql.SERIES}) AS since, trade_date FROM {sql.bars()}),
 sessions AS (SELECT DISTINCT trade_date AS day FROM pairs)

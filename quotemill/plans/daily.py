@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators.forecasting import LINEAR_TREND, training_data
-from quotemill.operators.reshaping import concat_bars
+from quotemill.operators.merging import concat_tagged
 from quotemill.operators.watchlists import watchlist_of
 from quotemill.plans.forecast import publish_final, store_forecasts
 from quotemill.plans.ingest import load_prices
@@ -76,7 +76,7 @@ def run_day(
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each table of the daily run."""
     counts = {step: warehouse.table(spec).read().agg(F.count("*").alias("row_count")) for step, spec in STEPS.items()}
-    return concat_bars(counts, tag="table_name")
+    return concat_tagged(counts, "table_name")
 
 
 def daily_run(

@@ -69,6 +69,11 @@ def lookback_performance(spark: SparkSession, data_dir: str, run: RunSettings =
     return performance.return_and_risk(Inputs(spark, data_dir).prices(), run.start_date)
 
 
+def adjustment_events(spark: SparkSession, data_dir: str, smallest: float = 0.002) -> DataFrame:
+    """The dividends and splits that adjusted closes imply, for charts to mark, as indicators use plain closes."""
+    return performance.adjustment_steps(Inputs(spark, data_dir).prices(), smallest)
+
+
 def rsi_zone_returns(spark: SparkSession, data_dir: str, bars_ahead: Sequence[int] = (1, 5, 10)) -> DataFrame:
     """What prices did in the bars after each RSI zone, which shows whether the signal is worth following."""
     return signals.returns_after_zones(Inputs(spark, data_dir).prices(), bars_ahead)

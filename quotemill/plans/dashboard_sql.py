@@ -58,6 +58,14 @@ SELECT symbol, count(*) AS bars, arg_max(adj_close, trade_date) / arg_min(adj_cl
        stddev_samp(daily_return) AS volatility, max(drawdown) AS max_drawdown
 FROM moves GROUP BY symbol"""
 
+ADJUSTMENT_STEPS = f"""
+WITH steps AS (
+    SELECT symbol, trade_date, adj_close / close AS factor,
+           adj_close / close / lag(adj_close / close) OVER ({sql.SERIES}) - 1 AS step
+    FROM stock_prices WHERE close > 0 AND adj_close > 0 AND isfinite(close) AND isfinite(adj_close))
+SELECT * FROM steps WINDOW w AS ({sql.SERIES})
+QUALIFY abs(step) >= 0.002 AND abs(lag(step) OVER w) < 0.002 AND abs(lead(step) OVER w) < 0.002"""
+
 _CASES = " UNION ALL ".join(
     f"SELECT zone, {n} AS bars_ahead, close, lead(close, {n}) OVER ({sql.SERIES}) AS later FROM zoned"
     for n in (1, 5, 10)

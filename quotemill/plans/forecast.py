@@ -28,7 +28,8 @@ def store_forecasts(
     trained = models.draft(forecasting.fit_forecaster(bars, method, run.as_of))
     predictions = forecasting.forecast(trained.rows, run.horizon_days)
     if predictions.isEmpty():
-        log.warning("forecast skipped: %s", "no training rows" if trained.rows.isEmpty() else "no series could be trained")
+        reason = "no training rows" if trained.rows.isEmpty() else "no series could be trained"
+        log.warning("forecast skipped: %s", reason)
         return 0
     trained.publish(label)
     labelled = forecasting.label_forecasts(predictions, method, run.horizon_days, run.run_ts)

@@ -15,16 +15,13 @@ from quotemill.operators import cleaning, reshaping
 from quotemill.operators.merging import stamp_load_ts
 from quotemill.operators.quality import load_effect
 from quotemill.operators.watchlists import watchlist_join
-from quotemill.settings import PINNED_RUN, RunSettings
+from quotemill.settings import DEFAULT_BASKET, PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.sinks import materialize_table, merge_into
 from quotemill.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The symbols requested from wide downloads unless the caller names others.
-DEFAULT_BASKET = ("ZUNDEX", "QORVAJ", "VELQOZ", "XANTUQ", "JUVROQ")
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -71,8 +68,7 @@ def wide_bars(wide: DataFrame, symbols: Sequence[str]) -> DataFrame:
 
 def nested_bars(nested: DataFrame) -> DataFrame:
     """The clean bars of a table with a struct for each symbol. The latest download wins."""
-    quotes = reshaping.wide_to_long(reshaping.flatten_columns(nested), reshaping.struct_symbols(nested))
-    return cleaning.clean_quotes(quotes)
+    return cleaning.clean_quotes(reshaping.nested_to_long(nested))
 
 
 def ingest_prices(

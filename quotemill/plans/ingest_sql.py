@@ -8,7 +8,7 @@ MERGED_PRICES = f"SELECT * FROM {sql.LOADED_PRICES}"
 
 REPLACED_PRICES = f"SELECT * FROM {sql.DAILY_BATCH}"
 
-_FILE_QUOTES = f"""(
+FILE_QUOTES = f"""(
     WITH split AS (
         SELECT file_id, symbols, string_split_regex(body, '\\r?\\n|\\r$') AS lines FROM quote_files),
     asked AS (
@@ -32,9 +32,9 @@ _FILE_QUOTES = f"""(
 
 FILE_BARS = f"""
 SELECT delivery_id AS file_id, trade_date, symbol, {sql.MEASURES}
-FROM {sql.cleaned(sql.typed(_FILE_QUOTES), _PER_DOWNLOAD)}"""
+FROM {sql.cleaned(sql.typed(FILE_QUOTES), _PER_DOWNLOAD)}"""
 
-_WIDE_QUOTES = """(
+WIDE_QUOTES = """(
     SELECT frame_id AS delivery_id, seq, ts, 'ZUNDEX' AS symbol, zundex_open AS open, zundex_high AS high,
            zundex_low AS low, zundex_close AS close, zundex_adj_close AS adj_close, zundex_volume AS volume
     FROM quotes_wide
@@ -47,9 +47,9 @@ _WIDE_QUOTES = """(
 
 WIDE_BARS = f"""
 SELECT delivery_id AS frame_id, trade_date, symbol, {sql.MEASURES}
-FROM {sql.cleaned(sql.typed(_WIDE_QUOTES), _PER_DOWNLOAD)}"""
+FROM {sql.cleaned(sql.typed(WIDE_QUOTES), _PER_DOWNLOAD)}"""
 
-_NESTED_QUOTES = """(
+NESTED_QUOTES = """(
     SELECT frame_id AS delivery_id, seq, ts::DATE AS trade_date, upper(ticker) AS symbol,
            if(isfinite(bar.open), bar.open, NULL) AS open, if(isfinite(bar.high), bar.high, NULL) AS high,
            if(isfinite(bar.low), bar.low, NULL) AS low, if(isfinite(bar.close), bar.close, NULL) AS close,
@@ -58,7 +58,7 @@ _NESTED_QUOTES = """(
            coalesce(isfinite(bar.adj_close), false) AS adj_given
     FROM (UNPIVOT quotes_nested ON COLUMNS(* EXCLUDE (frame_id, seq, ts)) INTO NAME ticker VALUE bar))"""
 
-NESTED_BARS = f"SELECT trade_date, symbol, {sql.MEASURES}, delivery_id AS frame_id FROM {sql.cleaned(_NESTED_QUOTES)}"
+NESTED_BARS = f"SELECT trade_date, symbol, {sql.MEASURES}, delivery_id AS frame_id FROM {sql.cleaned(NESTED_QUOTES)}"
 
 TYPED_QUOTES = f"SELECT delivery_id, seq, trade_date, symbol, {sql.MEASURES} FROM {sql.DAILY_QUOTES}"
 

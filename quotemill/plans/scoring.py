@@ -7,7 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import scoring
+from quotemill.operators import forecasting, scoring
+from quotemill.operators.merging import concat_tagged
 from quotemill.operators.trend import backtest_lines
 from quotemill.operators.watchlists import watchlist_join
 from quotemill.settings import PINNED_RUN, RunSettings
@@ -35,6 +36,21 @@ def best_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.best_models(inputs.forecasts(), inputs.prices())
 
 
+def forecast_migration_gap(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN) -> DataFrame:
+    """How far each watched symbol's published forecast would shift on moving from an outside forecaster to each method.
+
+    A hosted model cannot be reproduced from its output, so this measures the difference instead of hiding it.
+    """
+    inputs = Inputs(spark, data_dir)
+    bars = forecasting.training_data(inputs.prices(), inputs.watchlist(), run.start_date)
+    own = {
+        method: forecasting.forecast(forecasting.fit_forecaster(bars, method, run.as_of), run.horizon_days)
+        for method in forecasting.METHODS
+    }
+    outside = forecasting.label_model_output(inputs.model_output(), "outside")
+    return scoring.gaps_between(concat_tagged(own, "method"), outside)
+
+
 def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each watched symbol and model: where the furthest forecast stands against the latest close."""
     inputs = Inputs(spark, data_dir)

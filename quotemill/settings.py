@@ -9,6 +9,8 @@ from datetime import date, datetime, timedelta
 DEFAULT_SYMBOLS = ("AAPL", "MSFT", "TSLA")
 DEFAULT_LOOKBACK_DAYS = 365
 DEFAULT_HORIZON_DAYS = 14
+# The symbols requested from wide downloads.
+DEFAULT_BASKET = ("ZUNDEX", "QORVAJ", "VELQOZ", "XANTUQ", "JUVROQ")
 
 
 @dataclass(frozen=True)

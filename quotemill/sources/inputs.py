@@ -6,6 +6,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
@@ -22,6 +23,7 @@ FORMATS = {
 
 # Spark does not cut a file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_WORTH_A_SHUFFLE_BYTES = 2**19
 
 
 def scan_table(
@@ -31,11 +33,16 @@ def scan_table(
     return spark.read.load(path, format=file_format, schema=schema, **FORMATS[file_format])
 
 
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Spread the rows of one file that is too small to occupy all cores. Parsing text costs far more than moving it."""
-    spark = rows.sparkSession
+def spread_small_file(quotes: DataFrame, path: str, download: str = "delivery_id") -> DataFrame:
+    """Spread the quotes of a lone file that is too small to occupy all cores, in runs of neighbouring rows.
+
+    Parsing text costs far more than moving it. Folders and large files are left as Spark splits them.
+    """
+    spark = quotes.sparkSession
     size, cores = Files(spark, path).file_size(path), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size and 2**20 < size < cores * _SMALLEST_SPLIT_BYTES else rows
+    if size is None or not _WORTH_A_SHUFFLE_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
+        return quotes
+    return quotes.repartition(cores, download, F.shiftright("seq", 10))
 
 
 @dataclass(frozen=True)
@@ -55,15 +62,17 @@ class Inputs:
 
     def quote_feed(self) -> DataFrame:
         """Landed quotes as text, one row for each delivery, symbol and day."""
-        return self._text("quote_feed", schemas.QUOTE_FEED)
+        path = self.path("quote_feed")
+        return spread_small_file(scan_table(self.spark, path, schemas.QUOTE_FEED), path)
 
     def quote_files(self) -> DataFrame:
         """Downloads kept as comma-separated text, each with its own header."""
-        return self._text("quote_files", schemas.QUOTE_FILES)
+        return scan_table(self.spark, self.path("quote_files"), schemas.QUOTE_FILES)
 
     def wide_quotes(self) -> DataFrame:
         """Downloads with one column for each symbol and measure."""
-        return self._text("quotes_wide")
+        path = self.path("quotes_wide")
+        return spread_small_file(scan_table(self.spark, path), path, "frame_id")
 
     def nested_quotes(self) -> DataFrame:
         """Downloads with one struct column for each symbol."""
@@ -79,7 +88,7 @@ class Inputs:
 
     def user_settings(self) -> DataFrame:
         """Every user's symbols, lookback and horizon, as typed."""
-        return self._text("run_settings", schemas.USER_SETTINGS)
+        return scan_table(self.spark, self.path("run_settings"), schemas.USER_SETTINGS)
 
     def prices(self) -> DataFrame:
         """The stored bars."""
@@ -110,6 +119,3 @@ class Inputs:
 
     def _plain_path(self, spec: schemas.TableSpec) -> str:
         return self.path(posixpath.basename(spec.name))
-
-    def _text(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return spread_small_file(scan_table(self.spark, self.path(name), schema), self.path(name))

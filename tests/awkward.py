@@ -8,9 +8,10 @@ from quotemill.schemas import MEASURES, PRICE_MEASURES
 from tests.support import NESTED_SYMBOLS, WIDE_MEASURES
 
 SYMBOLS = ("AAA", "BRK.B", "^IDX", "ÖL-A", "FLAT", "ONE", "VOID", "aaa", " AAA", "")
-SPELLINGS = ("AAA", " aaa\t", " AAA ", "brk.b\n", "^IDX", "öl-a", "FLAT", "NEW", "OFF", "", " ", None)
-JUNK_NUMBERS = (None, "", "NaN", "nan", "inf", "-Infinity", "1,204.50", "1e999", "12d", "1f", "0x1p3", "1_0", "١٢", ".")
-ODD_NUMBERS = ("0", "-0.0", "-3.5", " 12.5 ", " 7\t", "+.5", "5.", "1.25e1", "1E2", "240.0", "0.5")
+SPELLINGS = ("AAA", " aaa\t", "\u00a0AAA\u2003", "brk.b\n", "^IDX", "öl-a", "FLAT", "NEW", "OFF", "", " ", None)
+JUNK_NUMBERS = (None, "", ".", "NaN", "nan", "inf", "-Infinity", "1e999")
+JUNK_NUMBERS += ("1,204.50", "12d", "1f", "0x1p3", "1_0", "\u0661\u0662")
+ODD_NUMBERS = ("0", "-0.0", "-3.5", " 12.5 ", "\u00a07\t", "+.5", "5.", "1.25e1", "1E2", "240.0", "0.5")
 ODD_VOLUMES = ("9223372036854775807", "9223372036854775808", "-9223372036854775808", "9007199254740993.0", "1e18")
 JUNK_DATES = (None, "", "Date", "2025-02-30", "0000-01-01", "2025-9-1", " 2025-09-01", "20250901", "2025-13-04")
 TIME_SUFFIXES = ("", " 00:00:00+09:00", "T23:30:00-05:00", "T00:00:00Z", "junk")

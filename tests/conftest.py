@@ -3,6 +3,7 @@ import os
 import pytest
 
 from quotemill import build_session
+from quotemill.sources.tables import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
 
@@ -10,13 +11,18 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any code that lets the session's zone move a date or a time.
-    config = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=6g pyspark-shell")
+    config = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "8"}
+    config["spark.driver.memory"] = "6g"
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

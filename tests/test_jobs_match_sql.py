@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is held to that SQL: on sample data, on awkward rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quotemill.plans import (
@@ -26,7 +28,7 @@ from quotemill.plans import (
 )
 from quotemill.streaming import jobs as streams
 from quotemill.streaming import jobs_sql as streams_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 JOBS = [
     (ingest.ingest_prices, ingest_sql.MERGED_PRICES),
@@ -55,6 +57,9 @@ JOBS = [
     (checks.check_not_null, checks_sql.NULL_COUNTS),
     (checks.check_unique_keys, checks_sql.REPEATED_KEYS),
     (checks.check_bar_sanity, checks_sql.IMPOSSIBLE_BARS),
+    (checks.price_spikes, checks_sql.SPIKES),
+    (checks.frozen_prices, checks_sql.FROZEN_STRETCHES),
+    (checks.compare_quote_sources, checks_sql.SOURCE_CONFLICTS),
     (checks.missing_sessions, checks_sql.SESSION_GAPS),
     (checks.watchlist_freshness, checks_sql.FRESHNESS),
     (checks.delivery_report, checks_sql.DELIVERY_COUNTS),
@@ -69,6 +74,7 @@ JOBS = [
     (dashboard.momentum_leaders, dashboard_sql.STRONGEST_SYMBOLS),
     (dashboard.resample_bars, dashboard_sql.RESAMPLED_BARS),
     (dashboard.lookback_performance, dashboard_sql.RETURN_AND_RISK),
+    (dashboard.adjustment_events, dashboard_sql.ADJUSTMENT_STEPS),
     (dashboard.rsi_zone_returns, dashboard_sql.RETURNS_AFTER_ZONES),
     (history.prices_as_of, history_sql.BARS_AS_KNOWN),
     (history.price_revisions, history_sql.REVISIONS),
@@ -101,19 +107,33 @@ JOBS = [
     (streams.stream_feed_monitor, streams_sql.HOURLY_COUNTS),
 ]
 
-every_job = pytest.mark.parametrize(("job", "statement"), JOBS, ids=[job.__name__ for job, _ in JOBS])
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side. On inputs this small a job mostly waits."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(job, statement, folder):
+        return assert_matches_sql(job(spark, folder), statement, folder)
 
-@every_job
-def test_on_sample_data(spark, sample_dir, job, statement):
-    assert assert_matches_sql(job(spark, sample_dir), statement, sample_dir) > 0
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            (case["job"], case["inputs"]): pool.submit(
+                compare, case["job"], case["statement"], request.getfixturevalue(case["inputs"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_awkward_rows(spark, awkward_dir, job, statement):
-    assert assert_matches_sql(job(spark, awkward_dir), statement, awkward_dir) > 0
+@pytest.mark.parametrize(("job", "statement"), JOBS, ids=[job.__name__ for job, _ in JOBS])
+@pytest.mark.parametrize("inputs", ["awkward_dir", "sample_dir", "empty_dir"])
+def test_job_matches_sql(comparisons, inputs, job, statement):
+    rows = comparisons[job, inputs].result()
+    assert rows > 0 or inputs == "empty_dir"
 
 
-@every_job
-def test_on_empty_inputs(spark, empty_dir, job, statement):
-    assert_matches_sql(job(spark, empty_dir), statement, empty_dir)
+def test_comparison_notices_small_differences():
+    for found in ([("a", 1.0)], [("a", None), ("b", 2.0)], [("a", 1.000001), ("b", 2.0)], [("a", 1.0), ("c", 2.0)]):
+        with pytest.raises(AssertionError):
+            assert_same_rows(found, [("a", 1.0), ("b", 2.0)])
