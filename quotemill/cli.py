@@ -48,6 +48,9 @@ def _daily(options: argparse.Namespace) -> None:
     locations = {daily.STEPS[step].name: path for step, path in options.table}
     warehouse = Warehouse(spark, options.warehouse, locations)
     daily.run_day(quotes, symbols, warehouse, _run(options), options.method, options.replace, options.stop_after)
+    if options.register:
+        for spec in daily.STEPS.values():
+            warehouse.table(spec).register()
     daily.row_counts(warehouse).show()
 
 
@@ -129,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--watchlist", help="Parquet with a symbol column, instead of --symbols")
     day.add_argument("--method", choices=METHODS, default=LINEAR_TREND)
     day.add_argument("--replace", action="store_true", help="keep only the lookback in the price table")
+    day.add_argument("--register", action="store_true", help="point catalog views at the tables afterwards")
     day.add_argument("--stop-after", choices=daily.STEPS, default="final")
     day.add_argument("--table", type=_pair, action="append", default=[], metavar="STEP=PATH", help="move one table")
 

@@ -225,8 +225,11 @@ def _spans_in_force(history: DataFrame, lookback_days: int, small_group_rows: in
     own = spans(versions, "valid_from", F.least("valid_to", "next_from"))
     gaps = spans(versions.where(F.col("valid_to") < F.col("next_from")), "valid_to", F.col("next_from"))
     lingering = spans(versions.where("outlasts_next"), "valid_from", F.col("valid_to"))
-    lingering = lingering.join(gaps.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
-    return own if lingering.isEmpty() else own.unionByName(_resumed_spans(gaps, lingering))
+    tangled = cut_lineage(gaps.select(*BAR_KEY).distinct().join(lingering.select(*BAR_KEY).distinct(), list(BAR_KEY)))
+    if tangled.isEmpty():
+        return own
+    gaps, lingering = (rows.join(tangled, list(BAR_KEY), "left_semi") for rows in (gaps, lingering))
+    return own.unionByName(_resumed_spans(gaps, lingering))
 
 
 def _resumed_spans(gaps: DataFrame, lingering: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ from quotemill.session import shuffle_partitions
 from quotemill.sources.scratch import cut_lineage
 
 # A group up to this size is never worth splitting.
-SMALL_GROUP_ROWS = 250_000
+SMALL_GROUP_ROWS = 50_000
 
+# A table of fewer pieces than this is scanned sooner than it is sampled.
+_FEWEST_PIECES = 8
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 100
 _BINS_PER_DOUBLING = 64
@@ -57,7 +59,7 @@ class OrderedGroups:
         """
         whole = cls(tuple(keys), order)
         total = source.count()
-        if total <= small_group_rows:
+        if total <= _FEWEST_PIECES * small_group_rows:
             return whole
         piece_rows = max(small_group_rows, total // (_PIECES_PER_PARTITION * shuffle_partitions(source.sparkSession)))
         step = min(_SAMPLES_PER_PIECE, piece_rows)
@@ -145,20 +147,26 @@ def latest_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
     A point lies in one cell of each size, a span is covered by its first and last whole cell of each size,
     and each cell keeps only its latest span. What is left is an equi-join with one match for each row.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(_LARGEST_CELL))).alias("_level")
 
-    def cell(moment: str, shift: int = 0) -> Column:
-        return F.call_function("shiftright", epoch_micros(F.col(moment)) + shift, F.col("_level"))
+    def at_every_level(rows: DataFrame, **micros: Column) -> DataFrame:
+        spread = rows.withColumns(micros).repartition(shuffle_partitions(rows.sparkSession), *keys, *micros)
+        return spread.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_LARGEST_CELL))))
 
-    first, last = cell("span.since", -1) + 1, cell("span.until") - 1
+    def cell(micros: Column) -> Column:
+        return F.call_function("shiftright", micros, F.col("_level"))
+
+    packed = spans.select(*keys, F.struct(*spans.drop(*keys).columns).alias("span"))
+    first, last = cell(F.col("_since") - 1) + 1, cell(F.col("_until")) - 1
     cells = (
-        spans.select(*keys, F.struct(*spans.drop(*keys).columns).alias("span"), level)
+        at_every_level(packed, _since=epoch_micros(F.col("span.since")), _until=epoch_micros(F.col("span.until")))
         .where(first <= last)
         .withColumn("_cell", F.explode(F.array(first, last)))
     )
+    probes = at_every_level(points, _at=epoch_micros(F.col("moment"))).withColumn("_cell", cell(F.col("_at")))
     cell_key, latest = [*keys, "_level", "_cell"], F.max_by("span", "span.since").alias("span")
-    probes = points.select("*", level).withColumn("_cell", cell("moment"))
-    return probes.join(cells.groupBy(*cell_key).agg(latest), cell_key).groupBy(*points.columns).agg(latest)
+    # Spark's size estimate ignores that every row was multiplied, so it must not choose a broadcast from it.
+    winners = cells.groupBy(*cell_key).agg(latest).hint("merge")
+    return probes.join(winners, cell_key).groupBy(*points.columns).agg(latest)
 
 
 def exact_median(

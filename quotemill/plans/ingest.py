@@ -139,9 +139,11 @@ def load_summary(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_R
 def rewrite_prices_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay the stored bars out in sorted monthly folders, and describe each month as it reads back.
 
-    A merge into that layout rewrites only the months that its batch touches.
+    Later merges keep that layout, and rewrite only the months that their batch touches.
     """
-    written = materialize_table(Inputs(spark, data_dir).prices(), Warehouse(spark, out_dir).table(schemas.PRICES))
+    table = Warehouse(spark, out_dir).table(schemas.PRICES)
+    table.draft(Inputs(spark, data_dir).prices(), schemas.by_month("trade_date")).publish()
+    written = table.read()
     return written.groupBy(F.trunc("trade_date", "month").alias("month_start")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("symbol").alias("symbols"),

@@ -27,22 +27,23 @@ def columns(**types: T.DataType) -> T.StructType:
 class Layout:
     """How a table is split into folders named ``<name>=<value>``, by an integer SQL expression.
 
-    ``gather`` shuffles each folder's rows together before writing. Layouts with few folders can do without.
+    Every task writes a file into each folder that it has rows for. Where a write spans many folders, ``gather``
+    shuffles each folder's rows together first, so that the files do not become tiny.
     """
 
     name: str
     expression: str
-    gather: bool = True
+    gather: bool = False
 
 
 def by_year(column: str) -> Layout:
-    """One folder for each year."""
-    return Layout("year", f"year({column})", gather=False)
+    """One folder for each year. The first and last also take all outlying dates, which bounds their number."""
+    return Layout("year", f"least(greatest(year({column}), 2000), 2100)")
 
 
 def by_month(column: str) -> Layout:
     """One folder for each month, such as ``month=202509``."""
-    return Layout("month", f"year({column}) * 100 + month({column})")
+    return Layout("month", f"year({column}) * 100 + month({column})", gather=True)
 
 
 def by_day(column: str) -> Layout:
@@ -52,12 +53,15 @@ def by_day(column: str) -> Layout:
 
 def by_symbol(buckets: int) -> Layout:
     """A fixed number of folders, each holding whole series."""
-    return Layout("bucket", f"pmod(hash(symbol), {buckets})")
+    return Layout("bucket", f"pmod(hash(symbol), {buckets})", gather=buckets > 16)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A written table. Files are sorted by ``key``, and a null in a ``required`` column is refused."""
+    """A written table. Files are sorted by ``key``, and a null in a ``required`` column is refused.
+
+    ``layout`` is how the table is split until it is rewritten in another way.
+    """
 
     name: str
     schema: T.StructType
@@ -83,14 +87,14 @@ PRICES = TableSpec(
     columns(**BAR_COLUMNS, load_ts=TIME),
     key=BAR_KEY,
     required=BAR_KEY,
-    layout=by_month("trade_date"),
+    layout=by_year("trade_date"),
 )
 HISTORY = TableSpec(
     "snapshots/stock_snapshot",
     columns(**BAR_COLUMNS, load_ts=TIME, row_key=TEXT, version_id=TEXT, valid_from=TIME, valid_to=TIME),
     key=(*BAR_KEY, "valid_from"),
     required=(*BAR_KEY, "row_key", "version_id", "valid_from"),
-    layout=by_month("trade_date"),
+    layout=by_year("trade_date"),
 )
 INDICATORS = TableSpec(
     "analytics/stock_analytics",
@@ -113,7 +117,7 @@ FORECASTS = TableSpec(
     ),
     key=("symbol", "ts", "model_name"),
     required=("symbol", "ts", "predicted_close", "model_name", "trained_at", "horizon_d"),
-    layout=by_month("ts"),
+    layout=by_year("ts"),
 )
 FINAL = TableSpec(
     "analytics/final_prices_forecast",

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,10 +82,10 @@ def merge_into(table: Table, batch: DataFrame, combine: Combine | None = None, l
 def merge_staged(table: Table, batch: DataFrame, combine: Combine | None = None, label: str | None = None) -> Audit:
     """Merge a batch that is already in files. Only its partitions are rewritten; an empty batch changes nothing."""
     audit = enforce_required(batch, table)
-    if audit.rows:
-        partitions = audit.partitions if table.is_split() else None
-        stored = table.read(partitions)
-        merged = combine(stored, batch) if combine else upsert(stored, batch, table.spec.key)
-        table.draft(merged, partitions).publish(label)
+    combine = combine or partial(upsert, keys=table.spec.key)
+    if audit.rows and table.is_split():
+        table.patch(combine(table.read(audit.partitions), batch), audit.partitions).publish(label)
+    elif audit.rows:
+        table.draft(combine(table.read(), batch)).publish(label)
     log.info("%s: merged %d rows into %d partitions", table.spec.name, audit.rows, len(audit.partitions))
     return audit

@@ -4,7 +4,7 @@ Overwriting Parquet in place loses the old rows before the new ones are safe. So
 folder, and a small version file then names the folders that make up the table::
 
     <table>/_versions/0000000002.json
-    <table>/data-<id>/month=202509/part-....parquet
+    <table>/data-<id>/year=2025/part-....parquet
 
 Until that file appears, readers see the old rows. Nothing is deleted. A table has one writer at a time.
 """
@@ -20,23 +20,23 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.schemas import TableSpec
+from quotemill.schemas import Layout, TableSpec
 from quotemill.sources.files import Files
 from quotemill.sources.scratch import new_folder
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folder of each partition, the expression they were split by, and the writer's label."""
+    """The folder of each partition, the layout that they follow, and the writer's label."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
-    split_by: str | None = None
+    layout: Layout | None = None
     label: str | None = None
 
 
 class Table:
-    """A table at ``path`` with the columns, key and layout of ``spec``."""
+    """A table at ``path`` with the columns and key of ``spec``."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark, self.spec = spark, spec
@@ -46,7 +46,10 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Its number is 0 if the table does not exist."""
         name = _file_name(number) if number else self._files.last_name(f"{self.path}/_versions/[0-9]*.json")
-        return Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{name}"))) if name else Version()
+        if name is None:
+            return Version()
+        saved = json.loads(self._files.read_text(f"{self.path}/_versions/{name}"))
+        return Version(**{**saved, "layout": saved["layout"] and Layout(**saved["layout"])})
 
     def ensure(self, start_from: Sequence[str] = ()) -> Table:
         """Create the table if it is missing: empty, or pointing at existing Parquet paths without copying them."""
@@ -55,27 +58,28 @@ class Table:
             self.publish(Version(1, adopted))
         return self
 
+    def is_split(self) -> bool:
+        """True once the rows lie in partitions, which can then be read and replaced singly."""
+        return self.version().layout is not None
+
+    def layout(self) -> Layout | None:
+        """How the table is split, or will be by its first write."""
+        return self.version().layout or self.spec.layout
+
     def partition(self) -> Column:
         """The partition that a row belongs to."""
-        return F.expr(self.spec.layout.expression) if self.spec.layout else F.lit(0)
-
-    def is_split(self) -> bool:
-        """True once the rows lie in the declared layout, so that single partitions can be read and replaced."""
-        return self._follows_layout(self.version())
+        layout = self.layout()
+        return F.expr(layout.expression) if layout else F.lit(0)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or some. Later writes do not change what the result holds."""
-        version = self.version()
-        if partitions is None:
-            return self._scan(version.folders.values())
-        if self._follows_layout(version):
-            return self._scan(folder for value, folder in version.folders.items() if int(value) in partitions)
-        return self._scan(version.folders.values()).where(self.partition().isin(list(partitions)))
+        """The current rows, or some partitions of a split table. Later writes do not change what the result holds."""
+        folders = self.version().folders.items()
+        return self._scan(folder for value, folder in folders if partitions is None or int(value) in partitions)
 
     def changed_since(self, number: int) -> set[int] | None:
         """The partitions rewritten since an earlier version, or None if the table has to count as changed whole."""
         then, now = self.version(number), self.version()
-        if not (number and self._follows_layout(then) and self._follows_layout(now)):
+        if not (number and now.layout and then.layout == now.layout):
             return None
         return {int(value) for value, _ in then.folders.items() ^ now.folders.items()}
 
@@ -84,37 +88,51 @@ class Table:
         types = {column.name: column.dataType.simpleString() for column in self.spec.schema}
         return rows.selectExpr(*[f"cast(`{name}` as {data_type}) as `{name}`" for name, data_type in types.items()])
 
-    def draft(self, rows: DataFrame, partitions: Collection[int] | None = None) -> Draft:
-        """Write rows that are to replace the whole table, or some of its partitions, without publishing them."""
-        base, layout = self.version(), self.spec.layout
-        if partitions is not None and not self._follows_layout(base):
-            raise ValueError(f"{self.spec.name} is not split into its partitions yet; replace it whole")
-        written = self._write(self.conform(rows), f"{self.path}/data-{uuid.uuid4().hex}")
-        kept = {} if partitions is None else {v: f for v, f in base.folders.items() if int(v) not in partitions}
+    def draft(self, rows: DataFrame, layout: Layout | None = None) -> Draft:
+        """Write rows that are to replace the whole table, in a new layout if one is given, without publishing them."""
+        base = self.version()
+        layout = layout or base.layout or self.spec.layout
+        written = self._write(rows, layout)
+        return Draft(self, Version(base.number + 1, written, layout), self._scan(written.values()))
+
+    def patch(self, rows: DataFrame, partitions: Collection[int]) -> Draft:
+        """Write rows that are to replace some partitions of a split table, without publishing them."""
+        base = self.version()
+        kept = {value: folder for value, folder in base.folders.items() if int(value) not in partitions}
+        written = self._write(rows, base.layout)
         if kept.keys() & written.keys():
             raise ValueError(f"rows for {self.spec.name} lie outside the partitions that they replace")
-        version = Version(base.number + 1, {**kept, **written}, layout.expression if layout else None)
-        return Draft(self, version, self._scan(written.values()))
+        return Draft(self, Version(base.number + 1, kept | written, base.layout), self._scan(written.values()))
 
     def publish(self, version: Version) -> None:
         """Make a version current. Raises if another writer has taken its number."""
         self._files.create_text(f"{self.path}/_versions/{_file_name(version.number)}", json.dumps(asdict(version)))
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not read, for a retention job to expire."""
-        used = self.version().folders.values()
-        folders = [f"{self.path}/{name}" for name in self._files.names(f"{self.path}/data-*")]
-        return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
-
-    def _follows_layout(self, version: Version) -> bool:
-        return self.spec.layout is not None and version.split_by == self.spec.layout.expression
+    def register(self) -> None:
+        """Point a catalog view, such as ``raw.stock_prices``, at the current rows, for SQL and dashboards to read."""
+        database, name = self.spec.name.split("/")
+        columns = ", ".join(f"`{column}`" for column in self.spec.schema.names)
+        nulls = ", ".join(f"cast(null as {column.dataType.simpleString()})" for column in self.spec.schema)
+        scans = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in self.version().folders.values()]
+        rows = " UNION ALL ".join(scans) or f"SELECT * FROM VALUES ({nulls}) AS none({columns}) WHERE false"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {rows}")
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        key, layout = self.spec.key, self.spec.layout
+    def unused_folders(self) -> list[str]:
+        """The written folders that the current version does not read, for a retention job to expire."""
+        used, unused = set(self.version().folders.values()), []
+        for name in self._files.names(f"{self.path}/data-*"):
+            folder = f"{self.path}/{name}"
+            parts = {f"{folder}/{part}" for part in self._files.names(f"{folder}/*=*")}
+            unused += sorted(parts - used) if used & {folder, *parts} else [folder]
+        return unused
+
+    def _write(self, rows: DataFrame, layout: Layout | None) -> dict[str, str]:
+        rows, key, folder = self.conform(rows), self.spec.key, f"{self.path}/data-{uuid.uuid4().hex}"
         if layout is None:
             (rows.sortWithinPartitions(*key) if key else rows).write.parquet(folder)
             return {"all": folder}
-        rows = rows.withColumn(layout.name, self.partition())
+        rows = rows.withColumn(layout.name, F.expr(layout.expression))
         if layout.gather:
             # Unlike repartition, a rebalance splits a large partition over many tasks.
             rows = rows.hint("rebalance", layout.name)

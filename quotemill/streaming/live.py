@@ -39,7 +39,7 @@ def read_feed_stream(
 
 @dataclass(frozen=True)
 class View:
-    """A table derived from a live table. It has the same layout, and each partition depends only on its own.
+    """A table derived from a live table. It takes on the same layout, and each partition depends only on its own.
 
     ``settings`` stands for whatever else the rows depend on. When it changes, the view is rebuilt whole.
     """
@@ -53,9 +53,14 @@ class View:
         current = source.version().number
         seen, _, settings = (self.table.version().label or "0").partition(" ")
         usable = self.table.is_split() and settings == self.settings
-        if not (usable and int(seen) == current):
-            partitions = source.changed_since(int(seen)) if usable else None
-            self.table.draft(self.derive(source.read(partitions)), partitions).publish(f"{current} {self.settings}")
+        if usable and int(seen) == current:
+            return
+        changed = source.changed_since(int(seen)) if usable else None
+        if changed is None:
+            draft = self.table.draft(self.derive(source.read()), source.layout())
+        else:
+            draft = self.table.patch(self.derive(source.read(changed)), changed)
+        draft.publish(f"{current} {self.settings}")
 
 
 @dataclass(frozen=True)

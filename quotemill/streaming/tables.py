@@ -1,7 +1,7 @@
 """The live tables, and the views that can be attached to them.
 
 Most are split into buckets of whole series. More buckets make a small batch cheaper, since only the buckets of
-its symbols are rewritten. Changing their number is safe: the next batch rewrites the tables once.
+its symbols are rewritten. The number applies to new tables; views follow when one is rewritten with another.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from quotemill.sources.sinks import Combine
 from quotemill.sources.tables import Table, Warehouse
 from quotemill.streaming.live import LiveTable, Step, View
 
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 8
 
 # A stored bar remembers the row it came from, so that an older delivery which lands late loses to it.
 _ORIGIN = {"delivery_id": BIGINT, "seq": BIGINT}

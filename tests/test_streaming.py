@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill import RunSettings, cli
-from quotemill.schemas import QUOTE_FEED
+from quotemill.schemas import QUOTE_FEED, by_symbol
 from quotemill.streaming import jobs, jobs_sql
 from quotemill.streaming.live import read_feed_stream
 from quotemill.streaming.tables import LiveTables
@@ -100,7 +100,9 @@ def test_views_catch_up_after_absence_new_settings_and_new_buckets(spark, wareho
     assert run_with(live, 2) == {"AAA": 2, "BBB": 2}
     assert run_with(live, 3) == {"AAA": 3, "BBB": 3}
     land(landing, [quote(3, n, "CCC", day(n), str(n)) for n in (1, 2)])
-    assert run_with(LiveTables(warehouse, buckets=3), 3) == {"AAA": 3, "BBB": 3, "CCC": 3}
+    bars = live.closes([]).table
+    bars.draft(bars.read(), by_symbol(3)).publish()
+    assert run_with(live, 3) == {"AAA": 3, "BBB": 3, "CCC": 3}
 
 
 def test_stored_bars_raise_alerts_before_anything_lands(spark, tmp_path):

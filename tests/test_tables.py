@@ -14,7 +14,7 @@ from quotemill.operators.history import snapshot_scd2
 from quotemill.operators.quality import null_counts, repeated_keys
 from quotemill.operators.watchlists import watchlist_of
 from quotemill.plans import checks, ingest, transform
-from quotemill.schemas import BAR_KEY, HISTORY, INDICATORS, PRICES
+from quotemill.schemas import BAR_KEY, HISTORY, INDICATORS, PRICES, by_month
 from quotemill.sources import scratch
 from quotemill.sources.sinks import DataQualityError, materialize_table, merge_into
 from tests.support import assert_same_rows, day, frame, quote, series, values
@@ -29,9 +29,9 @@ def load(spark, table, rows, run_ts, **options):
 
 @pytest.fixture
 def stored(spark, warehouse):
-    """A price table with bars in January, February and March."""
+    """A price table in monthly folders, with bars in January, February and March."""
     table = warehouse.table(PRICES)
-    materialize_table(frame(spark, "stock_prices", series("AAA", [1.0] * 70)), table)
+    table.draft(frame(spark, "stock_prices", series("AAA", [1.0] * 70)), by_month("trade_date")).publish()
     return table
 
 
@@ -63,7 +63,14 @@ def test_merge_rewrites_only_the_months_it_touches(spark, stored):
     merge_into(stored, frame(spark, "stock_prices", series("AAA", [2.0], 40) + series("BBB", [3.0], 100)))
     assert stored.changed_since(before.number) == {202402, 202404}
     assert stored.read().agg(F.count("*"), F.sum("close")).first() == (71, 74.0)
-    assert stored.unused_folders() == []
+    assert stored.unused_folders() == [before.folders["202402"]]
+
+
+def test_outlying_dates_share_the_first_and_last_yearly_folder(spark, warehouse):
+    table, rows = warehouse.table(PRICES), [series("AAA", [1.0], n)[0] for n in (-700_000, -9_999, 1, 2_000_000)]
+    for batch in (rows[::2], rows[1::2]):
+        merge_into(table, frame(spark, "stock_prices", batch))
+    assert (sorted(table.version().folders), table.read().count()) == (["2000", "2024", "2100"], 4)
 
 
 @pytest.mark.parametrize("write", [merge_into, lambda table, rows: materialize_table(rows, table, unique=True)])
@@ -78,6 +85,17 @@ def test_bad_or_failed_writes_keep_the_old_rows(spark, stored, write):
     assert values(stored.read()) == before
 
 
+def test_catalog_view_shows_the_rows_as_last_registered(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS raw LOCATION '{tmp_path / 'catalog'}'")
+    table = warehouse.table(PRICES)
+    for days in ((), (1, 400), (2,)):
+        merge_into(table, frame(spark, "stock_prices", [series("AAA", [1.0], n)[0] for n in days]))
+        table.register()
+        view = spark.sql("SELECT * FROM raw.stock_prices")
+        assert (view.dtypes, values(view)) == (table.read().dtypes, values(table.read()))
+    assert view.count() == 3
+
+
 def test_a_draft_is_unseen_and_loses_to_an_earlier_publish(spark, stored):
     slow, fast = (stored.draft(frame(spark, "stock_prices", series(symbol, [1.0]))) for symbol in ("SLOW", "FAST"))
     assert stored.read().count() == 70
