@@ -82,11 +82,17 @@ def snapshot_scd2(
 
 def known_at(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """Each bar as it was known at each of the moments, with the ``valid_from`` of that version."""
-    asked = history.withColumn("known_at", F.explode(F.array(*[wall_clock(moment) for moment in moments])))
-    moment, valid_to = F.col("known_at"), F.col("valid_to")
-    holding = asked.where((F.col("valid_from") <= moment) & (valid_to.isNull() | (valid_to > moment)))
-    versions = holding.select("known_at", *BAR_KEY, *MEASURES, "valid_from")
-    return keep_greatest(versions, ("known_at", *BAR_KEY), "valid_from")
+    stamps = [wall_clock(moment) for moment in moments]
+
+    def holds_at(moment: Column) -> Column:
+        return (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+
+    versions = history.where(any_of(map(holds_at, stamps))).select(*BAR_KEY, *MEASURES, "valid_from", "valid_to")
+    if len(stamps) > 1:
+        # Where no bar is hot, a version is shuffled once rather than once for each moment.
+        versions = OrderedGroups.of(history, BAR_KEY, "valid_from").gathered(versions)
+    holding = versions.select(F.explode(F.array(*stamps)).alias("known_at"), "*").where(holds_at(F.col("known_at")))
+    return keep_greatest(holding.drop("valid_to"), ("known_at", *BAR_KEY), "valid_from")
 
 
 def faulty_versions(history: DataFrame, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:

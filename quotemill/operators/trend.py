@@ -49,7 +49,8 @@ def fit_lines_per_setting(settings: DataFrame, prices: DataFrame, as_of: date) -
     """A line for each valid setting and each of its symbols, over that setting's own lookback.
 
     Settings are never paired with bars. Each series is read once from its newest bar backwards, keeping a
-    running fit, and every distinct lookback picks up that fit as its first day goes by.
+    running fit, and every distinct lookback picks up that fit as its first day goes by. So however many users
+    follow a symbol, its window holds at most two rows for each day.
     """
     entries = explode_symbols(resolve_settings(settings, as_of).where("is_valid"))
     requests = entries.select("symbol", "start_date").distinct()

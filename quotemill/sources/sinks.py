@@ -67,13 +67,17 @@ def materialize_table(rows: DataFrame, table: Table, unique: bool = False, label
 
 
 def merge_into(table: Table, batch: DataFrame, combine: Combine | None = None, label: str | None = None) -> Audit:
-    """Stage a batch, test it and merge it into a table, by default as an upsert on the table's key."""
+    """Stage a batch, test it and merge it into a table.
+
+    By default this is an upsert on the table's key, which refuses a batch that repeats a key. A caller that
+    brings its own ``combine`` answers for the batch's keys itself.
+    """
     if table.version().folders:
         with stage_batch(batch, table) as rows:
             return merge_staged(table, rows, combine, label)
     # With nothing to merge with, the draft can serve as the staged copy.
     draft = table.draft(batch)
-    audit = enforce_required(draft.rows, table)
+    audit = enforce_required(draft.rows, table, unique=combine is None)
     if audit.rows:
         draft.publish(label)
     return audit
@@ -81,7 +85,7 @@ def merge_into(table: Table, batch: DataFrame, combine: Combine | None = None, l
 
 def merge_staged(table: Table, batch: DataFrame, combine: Combine | None = None, label: str | None = None) -> Audit:
     """Merge a batch that is already in files. Only its partitions are rewritten; an empty batch changes nothing."""
-    audit = enforce_required(batch, table)
+    audit = enforce_required(batch, table, unique=combine is None)
     combine = combine or partial(upsert, keys=table.spec.key)
     if audit.rows and table.is_split():
         table.patch(combine(table.read(audit.partitions), batch), audit.partitions).publish(label)
