@@ -7,7 +7,7 @@ cleans every source.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,24 +23,22 @@ from quotemill.sources.scratch import cut_lineage
 REPORT_KEY = ("delivery_id", *BAR_KEY)
 
 
+def read_measures(quotes: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Turn measures, given as text or as numbers, into finite prices and whole volumes, or null."""
+    types = dict(quotes.dtypes)
+    return quotes.withColumns({name: _measure(name, types[name]) for name in measures})
+
+
 def type_quotes(quotes: DataFrame, measures: Sequence[str] = MEASURES, keep: Sequence[str] = ()) -> DataFrame:
     """Give every quote a clean symbol, a trade date and numeric measures; what cannot be read becomes null.
 
-    No row is dropped. With ``adj_close`` comes ``adj_given``: whether the source put anything in that
-    cell, even junk. Columns may be text or already typed. Those named in ``keep`` pass through.
+    No row is dropped. Columns named in ``keep`` pass through as they are.
     """
-    types = dict(quotes.dtypes)
     ts = F.col("ts")
-    typed = {
-        "trade_date": parse_trade_date(ts) if types["ts"] == "string" else ts.cast("date"),
-        "symbol": normalize_symbol(F.col("symbol")),
-        **{name: _measure(name, types[name]) for name in measures},
-    }
-    if "adj_close" in measures:
-        cell = F.nullif(F.col("adj_close"), F.lit("NaN")) if types["adj_close"] == "string" else typed["adj_close"]
-        typed["adj_given"] = cell.isNotNull()
-    rows = quotes.select("delivery_id", "seq", *keep, *[column.alias(name) for name, column in typed.items()])
-    return _parsed_once(rows, BAR_KEY)
+    trade_date = parse_trade_date(ts) if dict(quotes.dtypes)["ts"] == "string" else ts.cast("date")
+    keyed = quotes.withColumns({"trade_date": trade_date, "symbol": normalize_symbol(F.col("symbol"))})
+    rows = keyed.select("delivery_id", "seq", "trade_date", "symbol", *measures, *keep)
+    return read_measures(_parsed_once(rows, BAR_KEY), measures)
 
 
 def dated_between(typed: DataFrame, start: date, end: date) -> DataFrame:
@@ -84,22 +82,27 @@ def fill_adj_close(bars: DataFrame, dated: DataFrame) -> DataFrame:
     """Use the close as adjusted close where a delivery gave the symbol no adjusted value on any dated row.
 
     The rule is all or nothing: filling single gaps would mix adjusted and unadjusted prices in one series.
+    ``dated`` holds the cells as delivered, since junk text still shows that the source adjusts.
     """
-    series = ["delivery_id", "symbol"]
-    unadjusted = dated.groupBy(*series).agg((~F.bool_or("adj_given")).alias("unadjusted")).where("unadjusted")
-    filled = F.when(F.col("unadjusted"), F.col("close")).otherwise(F.col("adj_close"))
+    cell, series = F.col("adj_close"), ["delivery_id", "symbol"]
+    given = F.nullif(cell, F.lit("NaN")) if dict(dated.dtypes)["adj_close"] == "string" else finite(cell.cast("double"))
+    unadjusted = dated.groupBy(*series).agg((F.count(given) == 0).alias("unadjusted")).where("unadjusted")
+    filled = F.when(F.col("unadjusted"), F.col("close")).otherwise(cell)
     return bars.join(unadjusted, series, "left").withColumn("adj_close", filled).select(bars.columns)
 
 
-def clean_bars(typed: DataFrame, per_delivery: bool = False) -> DataFrame:
-    """Turn typed quotes into bars, each with the ``delivery_id`` and ``seq`` that it came from."""
-    dated = drop_bad_dates(typed)
-    return fill_adj_close(dedupe_bars(drop_incomplete(dated.drop("adj_given")), per_delivery), dated)
-
+def clean_quotes(
+    quotes: DataFrame, per_delivery: bool = False, wanted: Callable[[DataFrame], DataFrame] = drop_bad_dates
+) -> DataFrame:
+    """Turn quotes into bars that keep their ``delivery_id`` and ``seq``.
 
-def clean_quotes(quotes: DataFrame, per_delivery: bool = False) -> DataFrame:
-    """Type quotes and turn them into bars."""
-    return clean_bars(type_quotes(quotes), per_delivery)
+    ``wanted`` picks, by clean symbol and trade date, the dated quotes that count. By default all do.
+    """
+    # Across deliveries most quotes lose, so only the close is parsed before the winners are known.
+    first = MEASURES if per_delivery else ("close",)
+    rest = [name for name in MEASURES if name not in first]
+    winners = dedupe_bars(drop_incomplete(wanted(type_quotes(quotes, first, keep=rest))), per_delivery)
+    return fill_adj_close(read_measures(winners, rest), wanted(type_quotes(quotes, measures=(), keep=["adj_close"])))
 
 
 def discarded_quotes(quotes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from quotemill.operators.indicators import closes
 from quotemill.operators.skew import salted_join
 from quotemill.operators.watchlists import explode_symbols
 from quotemill.schemas import BAR_KEY
+from quotemill.sources.scratch import cut_lineage
 
 
 def resample(prices: DataFrame, grains: Sequence[str]) -> DataFrame:
@@ -72,7 +73,7 @@ def list_returns(settings: DataFrame, prices: DataFrame) -> DataFrame:
     Returns are computed once for each symbol. An index fund can be on most lists, so the join is salted.
     """
     moves = closes(prices).select(*BAR_KEY, growth(F.col("close"), earlier("close")).alias("move"))
-    members = explode_symbols(settings).select("setting_id", "symbol")
+    members = cut_lineage(explode_symbols(settings).select("setting_id", "symbol"))
     return (
         salted_join(members, moves.where(F.col("move").isNotNull()), "symbol", spread_by="setting_id")
         .groupBy("setting_id", "trade_date")

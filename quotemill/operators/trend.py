@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.indicators import closes
 from quotemill.operators.series import SeriesBlock, reduce_series
 from quotemill.operators.watchlists import explode_symbols, resolve_settings
+from quotemill.sources.scratch import cut_lineage
 
 FEWEST_TRAINING_BARS = 2
 
@@ -52,7 +53,8 @@ def fit_lines_per_setting(settings: DataFrame, prices: DataFrame, as_of: date) -
     running fit, and every distinct lookback picks up that fit as its first day goes by. So however many users
     follow a symbol, its window holds at most two rows for each day.
     """
-    entries = explode_symbols(resolve_settings(settings, as_of).where("is_valid"))
+    listed = explode_symbols(resolve_settings(settings, as_of).where("is_valid"))
+    entries = cut_lineage(listed.select("setting_id", "symbol", "start_date", "horizon_days"))
     requests = entries.select("symbol", "start_date").distinct()
     bars = closes(prices).join(requests.select("symbol").distinct(), "symbol", "left_semi")
     timeline = bars.unionByName(requests, allowMissingColumns=True)
@@ -64,7 +66,7 @@ def fit_lines_per_setting(settings: DataFrame, prices: DataFrame, as_of: date) -
     )
     running = [value.over(backwards).alias(name) for name, value in least_squares(as_of).items()]
     fits = timeline.select("symbol", "start_date", *running).where(F.col("start_date").isNotNull())
-    return entries.select("setting_id", "symbol", "start_date", "horizon_days").join(fits, ["symbol", "start_date"])
+    return entries.join(fits, ["symbol", "start_date"])
 
 
 def forecast_per_setting(settings: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:

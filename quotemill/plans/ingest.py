@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from quotemill.functions.numbers import total_volume
 from quotemill.operators import cleaning, reshaping
 from quotemill.operators.merging import stamp_load_ts
 from quotemill.operators.quality import load_effect
-from quotemill.operators.watchlists import watchlist_join
+from quotemill.operators.watchlists import fits_broadcast, watchlist_join
 from quotemill.settings import DEFAULT_BASKET, PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.sinks import materialize_table, merge_into
@@ -43,9 +43,8 @@ def load_prices(
 
     An empty batch leaves the table alone. With ``replace``, the batch becomes the whole table instead.
     """
-    recent = cleaning.dated_between(cleaning.type_quotes(quotes), run.start_date, run.as_of)
-    # Filtering after cleaning joins one row for each bar, however often the feed repeats a symbol.
-    batch = stamp_load_ts(watchlist_join(cleaning.clean_bars(recent), watchlist), run.run_ts)
+    bars = cleaning.clean_quotes(quotes, wanted=_early_filter(watchlist, run))
+    batch = stamp_load_ts(watchlist_join(bars, watchlist), run.run_ts)
     prices.ensure()
     if replace:
         rows = materialize_table(batch, prices, unique=True, label=label).count()
@@ -131,9 +130,9 @@ def quarantine_quotes(spark: SparkSession, data_dir: str, out_dir: str | None =
 def load_summary(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN) -> DataFrame:
     """A dry run of the daily load: the rows it would load, insert and correct, and the total afterwards."""
     inputs = Inputs(spark, data_dir)
-    valid = cleaning.valid_quotes(inputs.quote_feed(), schemas.CHECKED_MEASURES)
-    bars = cleaning.dedupe_bars(cleaning.dated_between(valid, run.start_date, run.as_of))
-    return load_effect(watchlist_join(bars, inputs.watchlist()), inputs.prices())
+    watchlist, typed = inputs.watchlist(), cleaning.type_quotes(inputs.quote_feed(), schemas.CHECKED_MEASURES)
+    bars = cleaning.dedupe_bars(cleaning.drop_incomplete(typed.transform(_early_filter(watchlist, run))))
+    return load_effect(watchlist_join(bars, watchlist), inputs.prices())
 
 
 def rewrite_prices_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -152,3 +151,18 @@ def rewrite_prices_by_month(spark: SparkSession, data_dir: str, out_dir: str | N
         F.max("trade_date").alias("last_date"),
         total_volume(F.col("volume")).alias("total_volume"),
     )
+
+
+def _early_filter(watchlist: DataFrame, run: RunSettings) -> Callable[[DataFrame], DataFrame]:
+    """Drop the typed quotes that a load does not want, as far as that is possible without a shuffle.
+
+    Joining the raw feed by symbol would send an index fund's quotes to one task. So a watchlist that is too large
+    to broadcast is left for after cleaning, when one row remains for each bar.
+    """
+    small = fits_broadcast(watchlist)
+
+    def wanted(typed: DataFrame) -> DataFrame:
+        recent = cleaning.dated_between(typed, run.start_date, run.as_of)
+        return watchlist_join(recent, F.broadcast(watchlist)) if small else recent
+
+    return wanted
