@@ -19,7 +19,7 @@ from quotemill.sources.inputs import FORMATS, scan_table
 from quotemill.sources.tables import Warehouse
 from quotemill.streaming import jobs as streams
 from quotemill.streaming.live import read_feed_stream
-from quotemill.streaming.tables import DEFAULT_BUCKETS, LiveTables
+from quotemill.streaming.tables import LiveTables
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -140,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     live.set_defaults(command=_live)
     live.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
     live.add_argument("--files-per-batch", type=int)
-    live.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS)
+    live.add_argument("--buckets", type=int, help="folders of a new table; by default one for each core")
 
     job = commands.add_parser("job", parents=[run], help="run one job")
     job.set_defaults(command=_job)

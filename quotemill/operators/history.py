@@ -14,15 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import row_key, wall_clock
-from quotemill.functions.numbers import any_of, is_finite
+from quotemill.functions.numbers import any_of
 from quotemill.operators.cleaning import dedupe_bars, valid_quotes
-from quotemill.operators.indicators import indicator_rows
 from quotemill.operators.merging import keep_greatest, upsert
-from quotemill.operators.skew import SMALL_GROUP_ROWS, OrderedGroups, latest_covering
+from quotemill.operators.skew import SMALL_GROUP_ROWS, OrderedGroups
 from quotemill.schemas import BAR_KEY, CHECKED_MEASURES, HISTORY, MEASURES
-from quotemill.sources.scratch import cut_lineage
-
-RESTATEMENT_TOLERANCE = 0.000002
 
 
 def unsettled_prices(history: DataFrame, prices: DataFrame, checked: Sequence[str] = CHECKED_MEASURES) -> DataFrame:
@@ -80,21 +76,6 @@ def snapshot_scd2(
     return apply_changes(history, snapshot_changes(history, prices, run_ts, checked))
 
 
-def known_at(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
-    """Each bar as it was known at each of the moments, with the ``valid_from`` of that version."""
-    stamps = [wall_clock(moment) for moment in moments]
-
-    def holds_at(moment: Column) -> Column:
-        return (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
-
-    versions = history.where(any_of(map(holds_at, stamps))).select(*BAR_KEY, *MEASURES, "valid_from", "valid_to")
-    if len(stamps) > 1:
-        # Where no bar is hot, a version is shuffled once rather than once for each moment.
-        versions = OrderedGroups.of(history, BAR_KEY, "valid_from").gathered(versions)
-    holding = versions.select(F.explode(F.array(*stamps)).alias("known_at"), "*").where(holds_at(F.col("known_at")))
-    return keep_greatest(holding.drop("valid_to"), ("known_at", *BAR_KEY), "valid_from")
-
-
 def faulty_versions(history: DataFrame, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """The versions that do not end exactly where the next begins, with their ``problem``."""
     groups = OrderedGroups.of(history, BAR_KEY, "valid_from", small_group_rows)
@@ -165,93 +146,6 @@ def history_from_deliveries(quotes: DataFrame, small_group_rows: int = SMALL_GRO
     )
 
 
-def restated_indicators(history: DataFrame, prices: DataFrame, published_at: datetime) -> DataFrame:
-    """The bars whose average or RSI now differs from what the data known at ``published_at`` gave."""
-    names = ("ma_20", "rsi_14")
-    old, new = (
-        indicator_rows(rows).select(*BAR_KEY, *[F.col(name).alias(f"{age}_{name}") for name in names])
-        for age, rows in (("old", known_at(history, [published_at])), ("new", prices))
-    )
-    moved = any_of(F.abs(F.col(f"old_{name}") - F.col(f"new_{name}")) > RESTATEMENT_TOLERANCE for name in names)
-    restated = old.join(new, list(BAR_KEY)).where(moved)
-    return restated.select(*BAR_KEY, "old_ma_20", "new_ma_20", "old_rsi_14", "new_rsi_14")
-
-
-def trainings_on_revised_data(
-    forecasts: DataFrame,
-    history: DataFrame,
-    prices: DataFrame,
-    lookback_days: int,
-    small_group_rows: int = SMALL_GROUP_ROWS,
-) -> DataFrame:
-    """For each training of each symbol: the closes it could see, and how many of them have changed since.
-
-    Trainings are never paired with bars. Each close adds one to its symbol's count when it becomes known,
-    and takes it off when it is replaced or leaves the lookback. A training reads the running count.
-    """
-    spans = _spans_in_force(history, lookback_days, small_group_rows).where(is_finite(F.col("close")))
-    judged = spans.join(prices.select(*BAR_KEY, F.col("close").alias("close_now")), list(BAR_KEY), "left")
-    revised = (~F.col("close").eqNullSafe(F.col("close_now"))).cast("int")
-    ends = [
-        F.struct(F.col(moment).alias("moment"), F.lit(sign).alias("known"), (revised * sign).alias("revised"))
-        for moment, sign in (("since", 1), ("until", -1))
-    ]
-    trainings = forecasts.select("symbol", "model_name", F.col("trained_at").alias("moment")).distinct()
-    readings = trainings.select("symbol", "moment", F.lit(0).alias("known"), F.lit(0).alias("revised"))
-    events = judged.select("symbol", F.inline(F.array(*ends))).unionByName(readings)
-    steps = cut_lineage(events.groupBy("symbol", "moment").agg(*[F.sum(c).alias(c) for c in ("known", "revised")]))
-    counts = OrderedGroups.of(steps, ["symbol"], "moment", small_group_rows).scan(steps, totals=["known", "revised"])
-    return trainings.join(counts, ["symbol", "moment"]).select(
-        "symbol",
-        "model_name",
-        F.col("moment").alias("trained_at"),
-        F.col("total_known").alias("training_bars"),
-        F.col("total_revised").alias("revised_bars"),
-    )
-
-
-def _spans_in_force(history: DataFrame, lookback_days: int, small_group_rows: int) -> DataFrame:
-    """Disjoint spans ``[since, until)`` during which each close was the known one and inside the lookback."""
-    expiry = F.date_add("trade_date", lookback_days + 1).cast("timestamp_ntz")
-    clipped = history.select(*HISTORY.key, "close", F.least("valid_to", expiry).alias("valid_to"))
-    groups = OrderedGroups.of(history, BAR_KEY, "valid_from", small_group_rows)
-    holding = groups.gathered(clipped.where(F.col("valid_from") < F.col("valid_to"))).distinct()
-    scanned = groups.scan(holding, following=["valid_from", "valid_to"])
-    versions = cut_lineage(
-        scanned.select(
-            *holding.columns,
-            F.coalesce("following.valid_from", expiry).alias("next_from"),
-            (F.col("valid_to") > F.col("following.valid_to")).alias("outlasts_next"),
-        )
-    )
-
-    def spans(rows: DataFrame, since: str, until: Column) -> DataFrame:
-        return rows.select(*BAR_KEY, "close", F.col(since).alias("since"), until.alias("until"))
-
-    own = spans(versions, "valid_from", F.least("valid_to", "next_from"))
-    gaps = spans(versions.where(F.col("valid_to") < F.col("next_from")), "valid_to", F.col("next_from"))
-    lingering = spans(versions.where("outlasts_next"), "valid_from", F.col("valid_to"))
-    tangled = cut_lineage(gaps.select(*BAR_KEY).distinct().join(lingering.select(*BAR_KEY).distinct(), list(BAR_KEY)))
-    if tangled.isEmpty():
-        return own
-    gaps, lingering = (rows.join(tangled, list(BAR_KEY), "left_semi") for rows in (gaps, lingering))
-    return own.unionByName(_resumed_spans(gaps, lingering))
-
-
-def _resumed_spans(gaps: DataFrame, lingering: DataFrame) -> DataFrame:
-    """Spans in which a version that outlasts its successor counts again, because a gap has opened after it.
-
-    Within a gap, the version that counts can change only at the gap's start and where a lingering one ends.
-    """
-    starts = gaps.select(*BAR_KEY, F.col("since").alias("moment"), F.col("until").alias("gap_end"))
-    ends = latest_covering(lingering.select(*BAR_KEY, F.col("until").alias("moment")), gaps, BAR_KEY)
-    turns = starts.unionByName(ends.select(*BAR_KEY, "moment", F.col("span.until").alias("gap_end")))
-    resumed = latest_covering(turns, lingering, BAR_KEY).groupBy(*BAR_KEY, "gap_end", "span")
-    return resumed.agg(F.min("moment").alias("since")).select(
-        *BAR_KEY, "span.close", "since", F.least("span.until", "gap_end").alias("until")
-    )
-
-
 def _differs(first: str, second: str, names: Sequence[str]) -> Column:
     """Whether two aliased frames or structs differ in a column. Null equals null, and NaN equals NaN."""
     return any_of(~F.col(f"{first}.{name}").eqNullSafe(F.col(f"{second}.{name}")) for name in names)

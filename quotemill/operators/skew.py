@@ -18,7 +18,9 @@ from quotemill.sources.scratch import cut_lineage
 
 # A group up to this size is never worth splitting.
 SMALL_GROUP_ROWS = 50_000
+LARGEST_BROADCAST_BYTES = 64 * 2**20
 
+_OVERHEAD_BYTES_PER_ROW = 64
 # A table of fewer pieces than this is scanned sooner than it is sampled.
 _FEWEST_PIECES = 8
 _PIECES_PER_PARTITION = 4
@@ -29,6 +31,13 @@ _BINS_PER_ZOOM = 4096
 _LARGEST_CELL = 58
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether some keys, as measured now, are few enough to send to every task."""
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in keys.columns])
+    size = keys.agg(F.sum(F.octet_length(text) + _OVERHEAD_BYTES_PER_ROW)).first()[0]
+    return (size or 0) <= LARGEST_BROADCAST_BYTES
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """``lag``, ``lead`` and running sums within groups, with large groups cut into ranges of ``order``.

@@ -13,9 +13,6 @@ from quotemill.functions.numbers import day_count
 from quotemill.functions.text import json_strings, normalize_symbol, normalize_symbols, split_symbols
 from quotemill.settings import DEFAULT_HORIZON_DAYS, DEFAULT_LOOKBACK_DAYS
 
-LARGEST_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 64
-
 
 def watchlist_of(spark: SparkSession, symbols: str | Sequence[str]) -> DataFrame:
     """A watchlist from a list of tickers, or from text that holds a JSON array or a comma-separated list."""
@@ -39,12 +36,6 @@ def watchlist_join(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return rows.join(_clean_entries(watchlist), "symbol", "left_semi").select(rows.columns)
 
 
-def fits_broadcast(watchlist: DataFrame) -> bool:
-    """Whether the watchlist, as measured now, is small enough to send to every task."""
-    size = watchlist.agg(F.sum(F.octet_length("symbol") + _BYTES_PER_ENTRY)).first()[0]
-    return (size or 0) <= LARGEST_BROADCAST_BYTES
-
-
 def explode_symbols(settings: DataFrame) -> DataFrame:
     """One row for each setting and clean symbol, numbered from 1 in ``list_position``."""
     others = [name for name in settings.columns if name != "stock_symbols"]

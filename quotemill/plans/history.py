@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
-from quotemill.operators import history
+from quotemill.operators import hindsight, history
 from quotemill.settings import PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.sinks import materialize_table
@@ -19,7 +19,7 @@ MONTH_STARTS = (datetime(2025, 7, 1), datetime(2025, 8, 1), datetime(2025, 9, 1)
 
 def prices_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
     """The bars as they were known at past moments, for research that must not see later corrections."""
-    return history.known_at(Inputs(spark, data_dir).history(), moments)
+    return hindsight.known_at(Inputs(spark, data_dir).history(), moments)
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +47,10 @@ def backfill_price_history(spark: SparkSession, data_dir: str, out_dir: str | No
 def indicator_restatements(spark: SparkSession, data_dir: str, published_at: datetime = MONTH_STARTS[-1]) -> DataFrame:
     """The averages and RSI values that readers saw at a past moment and that later data has changed."""
     inputs = Inputs(spark, data_dir)
-    return history.restated_indicators(inputs.history(), inputs.prices(), published_at)
+    return hindsight.restated_indicators(inputs.history(), inputs.prices(), published_at)
 
 
 def forecasts_on_revised_data(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN) -> DataFrame:
     """For each stored training: how many of its closes have since been corrected, to decide what to retrain."""
     inputs = Inputs(spark, data_dir)
-    return history.trainings_on_revised_data(inputs.forecasts(), inputs.history(), inputs.prices(), run.lookback_days)
+    return hindsight.trainings_on_revised_data(inputs.forecasts(), inputs.history(), inputs.prices(), run.lookback_days)

@@ -14,7 +14,8 @@ from quotemill.functions.numbers import total_volume
 from quotemill.operators import cleaning, reshaping
 from quotemill.operators.merging import stamp_load_ts
 from quotemill.operators.quality import load_effect
-from quotemill.operators.watchlists import fits_broadcast, watchlist_join
+from quotemill.operators.skew import fits_broadcast
+from quotemill.operators.watchlists import watchlist_join
 from quotemill.settings import DEFAULT_BASKET, PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.sinks import materialize_table, merge_into

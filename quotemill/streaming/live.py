@@ -11,14 +11,17 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.operators.skew import fits_broadcast
 from quotemill.schemas import QUOTE_FEED
 from quotemill.sources.files import Files
 from quotemill.sources.inputs import FORMATS, spread_small_file
-from quotemill.sources.sinks import Combine, merge_into
+from quotemill.sources.sinks import merge_into, merge_staged, stage_batch
 from quotemill.sources.tables import Table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -39,7 +42,7 @@ def read_feed_stream(
 
 @dataclass(frozen=True)
 class View:
-    """A table derived from a live table. It takes on the same layout, and each partition depends only on its own.
+    """A table derived from a live table, in the same layout. Its rows of a scope depend only on that scope's.
 
     ``settings`` stands for whatever else the rows depend on. When it changes, the view is rebuilt whole.
     """
@@ -48,8 +51,11 @@ class View:
     derive: Step
     settings: str = ""
 
-    def refresh(self, source: Table) -> None:
-        """Derive again the partitions that the source has rewritten since the version noted in the view's label."""
+    def refresh(self, source: Table, touched: DataFrame | None = None) -> None:
+        """Catch up with the source from the version noted in the view's label.
+
+        The partitions rewritten since then are derived again, or only their ``touched`` scopes if those are given.
+        """
         current = source.version().number
         seen, _, settings = (self.table.version().label or "0").partition(" ")
         usable = self.table.is_split() and settings == self.settings
@@ -59,7 +65,8 @@ class View:
         if changed is None:
             draft = self.table.draft(self.derive(source.read()), source.layout())
         else:
-            draft = self.table.patch(self.derive(source.read(changed)), changed)
+            rows = _redo(self.table.read(changed), source.read(changed), self.derive, touched)
+            draft = self.table.patch(rows, changed)
         draft.publish(f"{current} {self.settings}")
 
 
@@ -68,14 +75,15 @@ class LiveTable:
     """A table fed by the stream.
 
     ``parse`` runs row by row inside the stream, ``reduce`` leaves one row for each key of a micro-batch, and
-    ``combine`` merges those with the stored rows. Only the partitions that a batch touches are rewritten,
-    in the table and in its views.
+    ``settle`` chooses between stored and new rows. ``scope`` names the columns, such as the symbol, beyond
+    which a new row has no effect. A batch rewrites only the partitions that it touches.
     """
 
     table: Table
+    scope: Sequence[str]
     parse: Step
     reduce: Step
-    combine: Combine
+    settle: Step
     views: Sequence[View] = ()
 
     def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -91,10 +99,33 @@ class LiveTable:
 
     def absorb(self, parsed: DataFrame) -> None:
         """Apply one micro-batch. Spark repeats a batch that was cut short, which is harmless."""
-        merge_into(self.table, self.reduce(parsed), self.combine)
+        if not self.table.is_split():
+            merge_into(self.table, self.reduce(parsed), partial(self._combine, touched=None))
+            self.refresh_views()
+            return
+        # A view that has fallen behind must catch up first, as only this batch's scopes are redone below.
         self.refresh_views()
+        with stage_batch(self.reduce(parsed), self.table) as batch:
+            scopes = batch.select(*self.scope).distinct()
+            touched = F.broadcast(scopes) if fits_broadcast(scopes) else None
+            merge_staged(self.table, batch, partial(self._combine, touched=touched))
+            self.refresh_views(touched)
 
-    def refresh_views(self) -> None:
+    def refresh_views(self, touched: DataFrame | None = None) -> None:
         """Bring every view up to the table's current version."""
         for view in self.views:
-            view.refresh(self.table)
+            view.refresh(self.table, touched)
+
+    def _combine(self, stored: DataFrame, batch: DataFrame, touched: DataFrame | None) -> DataFrame:
+        return _redo(stored, stored.unionByName(batch), self.settle, touched)
+
+
+def _redo(existing: DataFrame, source: DataFrame, derive: Step, touched: DataFrame | None) -> DataFrame:
+    """Derive the ``touched`` scopes again, and pass the other existing rows through without a shuffle.
+
+    Without ``touched``, as when a batch has too many scopes to broadcast, everything is derived again.
+    """
+    if touched is None:
+        return derive(source)
+    fresh = derive(source.join(touched, touched.columns, "left_semi")).select(existing.columns)
+    return existing.join(touched, touched.columns, "left_anti").unionByName(fresh)

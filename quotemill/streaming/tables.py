@@ -22,11 +22,8 @@ from quotemill.operators.indicators import indicator_rows, latest_indicator_rows
 from quotemill.operators.scoring import forecast_errors
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BIGINT, DATE, DOUBLE, TEXT, TIME, Layout
 from quotemill.settings import RunSettings
-from quotemill.sources.sinks import Combine
 from quotemill.sources.tables import Table, Warehouse
-from quotemill.streaming.live import LiveTable, Step, View
-
-DEFAULT_BUCKETS = 8
+from quotemill.streaming.live import LiveTable, View
 
 # A stored bar remembers the row it came from, so that an older delivery which lands late loses to it.
 _ORIGIN = {"delivery_id": BIGINT, "seq": BIGINT}
@@ -36,21 +33,21 @@ _BY_FETCH_DAY = schemas.by_day("hour_start")
 
 @dataclass(frozen=True)
 class LiveTables:
-    """Builds live tables and views under ``live/`` in a warehouse, all with the same number of buckets."""
+    """Builds live tables and views under ``live/`` in a warehouse. By default there is a bucket for each core."""
 
     warehouse: Warehouse
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int | None = None
 
     def prices(self, views: Sequence[View] = (), start_from: Sequence[str] = ()) -> LiveTable:
         """The winning bar of every symbol and day. A delivery must arrive whole, such as in one file."""
         table = self._table("prices", BAR_COLUMNS | _ORIGIN, BAR_KEY).ensure(start_from)
         # Cleaning reads a batch twice. Parsing after the stream lets each reading parse only what it needs.
-        return LiveTable(table, lambda quotes: quotes, cleaning.clean_quotes, _by_reducing(cleaning.dedupe_bars), views)
+        return LiveTable(table, ["symbol"], lambda quotes: quotes, cleaning.clean_quotes, cleaning.dedupe_bars, views)
 
     def closes(self, views: Sequence[View], name: str = "closes", start_from: Sequence[str] = ()) -> LiveTable:
         """Like :meth:`prices` but with the close alone, which is all that the views need."""
         table = self._table(name, _CLOSE | _ORIGIN, BAR_KEY).ensure(start_from)
-        return LiveTable(table, cleaning.valid_quotes, cleaning.dedupe_bars, _by_reducing(cleaning.dedupe_bars), views)
+        return LiveTable(table, ["symbol"], cleaning.valid_quotes, cleaning.dedupe_bars, cleaning.dedupe_bars, views)
 
     def indicators(self) -> View:
         """A view of the bars: their indicators. A corrected bar restates the rows after it."""
@@ -86,7 +83,7 @@ class LiveTables:
         """The close that each delivery reported for each bar."""
         first_rows = partial(cleaning.dedupe_bars, per_delivery=True)
         table = self._table("reports", _CLOSE | _ORIGIN, [*BAR_KEY, "delivery_id"])
-        return LiveTable(table, cleaning.valid_quotes, first_rows, _by_reducing(first_rows), views)
+        return LiveTable(table, BAR_KEY, cleaning.valid_quotes, first_rows, first_rows, views)
 
     def corrections(self) -> View:
         """A view of the reports: the bars on which they disagree."""
@@ -104,7 +101,7 @@ class LiveTables:
         key = {"hour_start": TIME, "file": BIGINT, "delivery_id": BIGINT, "symbol": TEXT, "seq_word": BIGINT}
         table = self._table("sightings", key | {"seq_bits": BIGINT, "received": BIGINT}, list(key), _BY_FETCH_DAY)
         reduce = partial(feed_health.row_sightings, by=["hour_start", "file"])
-        return LiveTable(table, parse, reduce, _by_reducing(lambda rows: rows.distinct()), views)
+        return LiveTable(table, ["hour_start"], parse, reduce, lambda rows: rows.distinct(), views)
 
     def hours(self) -> View:
         """A view of the sightings: the feed's health hour by hour."""
@@ -115,9 +112,5 @@ class LiveTables:
     def _table(
         self, name: str, types: Mapping[str, DataType], key: Sequence[str], layout: Layout | None = None
     ) -> Table:
-        layout = layout or schemas.by_symbol(self.buckets)
+        layout = layout or schemas.by_symbol(self.buckets or self.warehouse.spark.sparkContext.defaultParallelism)
         return self.warehouse.table(schemas.TableSpec(f"live/{name}", schemas.columns(**types), tuple(key), (), layout))
-
-
-def _by_reducing(reduce: Step) -> Combine:
-    return lambda stored, batch: reduce(stored.unionByName(batch))

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import cleaning, history, indicators, signals, smoothing
+from quotemill.operators import cleaning, hindsight, history, indicators, signals, smoothing
 from quotemill.operators.skew import OrderedGroups, exact_median, latest_covering, salted_join
 from quotemill.plans import history_sql
 from quotemill.sources.inputs import Inputs
@@ -49,7 +49,7 @@ def test_even_groups_are_not_cut(spark):
 def test_history_results_are_the_same_when_their_groups_are_cut(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("quotemill.operators.skew.shuffle_partitions", lambda _: 10_000)
     inputs = Inputs(spark, awkward_dir)
-    trainings = history.trainings_on_revised_data(inputs.forecasts(), inputs.history(), inputs.prices(), 365, 2)
+    trainings = hindsight.trainings_on_revised_data(inputs.forecasts(), inputs.history(), inputs.prices(), 365, 2)
     for result, statement in (
         (history.revisions(inputs.history(), 2), history_sql.REVISIONS),
         (history.faulty_versions(inputs.history(), 2), history_sql.FAULTY_VERSIONS),

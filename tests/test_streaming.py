@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill import RunSettings, cli
+from quotemill.operators.indicators import indicator_rows
 from quotemill.schemas import QUOTE_FEED, by_symbol
 from quotemill.streaming import jobs, jobs_sql
 from quotemill.streaming.live import read_feed_stream
@@ -41,7 +42,9 @@ def land(landing, rows):
     return path
 
 
-def test_every_stream_is_current_after_each_run_of_late_and_resent_deliveries(spark, tmp_path, landing):
+@pytest.mark.parametrize("largest_broadcast", [0, 2**20])
+def test_streams_stay_current_with_late_and_resent_deliveries(spark, tmp_path, landing, monkeypatch, largest_broadcast):
+    monkeypatch.setattr("quotemill.operators.skew.LARGEST_BROADCAST_BYTES", largest_broadcast)
     tables = awkward_tables(seed=1)
     feed = tables.pop("quote_feed")
     for name, rows in tables.items():
@@ -86,6 +89,15 @@ def test_correction_withdraws_an_alert_and_touches_only_its_bucket(spark, wareho
     assert len(alerts.table.changed_since(before)) == 1
 
 
+def test_only_the_symbols_of_a_batch_are_derived_again(spark, warehouse, landing):
+    live = LiveTables(warehouse, buckets=1)
+    for run_number, symbols in enumerate((["AAA", "BBB"], ["BBB"])):
+        view = replace(live.indicators(), derive=lambda bars, n=run_number: indicator_rows(bars).fillna(float(n)))
+        land(landing, [quote(run_number, seq, symbol, day(1), "1") for seq, symbol in enumerate(symbols)])
+        live.closes([view]).catch_up(read_feed_stream(spark, str(landing)))
+    assert values(view.table.read(), "symbol", "price_momentum") == [("AAA", 0), ("BBB", 1)]
+
+
 def test_views_catch_up_after_absence_new_settings_and_new_buckets(spark, warehouse, landing):
     def run_with(tables, horizon_days):
         view = tables.trend_forecasts(RunSettings(datetime(2024, 2, 1), horizon_days=horizon_days))
@@ -97,6 +109,7 @@ def test_views_catch_up_after_absence_new_settings_and_new_buckets(spark, wareho
     assert run_with(live, 2) == {"AAA": 2}
     land(landing, [quote(2, n, "BBB", day(n), str(n)) for n in (1, 2)])
     live.closes([]).catch_up(read_feed_stream(spark, str(landing)))
+    land(landing, [quote(4, 1, "AAA", day(3), "3")])
     assert run_with(live, 2) == {"AAA": 2, "BBB": 2}
     assert run_with(live, 3) == {"AAA": 3, "BBB": 3}
     land(landing, [quote(3, n, "CCC", day(n), str(n)) for n in (1, 2)])

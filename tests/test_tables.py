@@ -52,7 +52,7 @@ def test_upsert_overwrites_matches_even_with_nulls(spark, warehouse):
 
 @pytest.mark.parametrize("largest_broadcast", [0, 2**20])
 def test_load_takes_only_watched_symbols_of_the_lookback(spark, warehouse, monkeypatch, largest_broadcast):
-    monkeypatch.setattr("quotemill.operators.watchlists.LARGEST_BROADCAST_BYTES", largest_broadcast)
+    monkeypatch.setattr("quotemill.operators.skew.LARGEST_BROADCAST_BYTES", largest_broadcast)
     too_old = quote(1, 3, "AAA", day(-400), "3", adj_close="2.5")
     load(spark, warehouse.table(PRICES), [quote(1, 1, "aaa", day(1), "1"), quote(1, 2, "X", day(1), "2"), too_old], T1)
     assert values(warehouse.table(PRICES).read(), "symbol", "close", "adj_close") == [("AAA", 1.0, 1.0)]
