@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -37,17 +38,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure, such as a failed data test, ends the process with an error."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "run_ts" in options:
+        try:
+            options.run = RunSettings(options.run_ts, options.lookback_days, options.horizon_days)
+        except ValueError as error:
+            parser.error(str(error))
     options.command(options)
 
 
 def _daily(options: argparse.Namespace) -> None:
     spark = build_session()
-    quotes = scan_table(spark, options.feed, schemas.QUOTE_FEED, options.format)
+    quotes = partial(scan_table, spark, options.feed, schemas.QUOTE_FEED, options.format)
     symbols = scan_table(spark, options.watchlist, schemas.WATCHLIST) if options.watchlist else options.symbols
-    locations = {daily.STEPS[step].name: path for step, path in options.table}
-    warehouse = Warehouse(spark, options.warehouse, locations)
-    daily.run_day(quotes, symbols, warehouse, _run(options), options.method, options.replace, options.stop_after)
+    warehouse = Warehouse(spark, options.warehouse, dict(options.table))
+    daily.run_day(quotes, symbols, warehouse, options.run, options.method, options.replace, options.stop_after)
     if options.register:
         for spec in daily.STEPS.values():
             warehouse.table(spec).register()
@@ -62,7 +68,7 @@ def _live(options: argparse.Namespace) -> None:
     stored = list(warehouse.table(schemas.PRICES).version().folders.values())
     queries = []
     for table in (
-        live.prices([live.indicators(), live.alerts(), live.trend_forecasts(_run(options)), scores], stored),
+        live.prices([live.indicators(), live.alerts(), live.trend_forecasts(options.run), scores], stored),
         live.reports([live.corrections()]),
         live.sightings([live.hours()]),
     ):
@@ -76,7 +82,7 @@ def _live(options: argparse.Namespace) -> None:
 def _job(options: argparse.Namespace) -> None:
     job = jobs()[options.name]
     parameters = inspect.signature(job).parameters
-    shared = {"run": _run(options), "out_dir": options.warehouse}
+    shared = {"run": options.run, "out_dir": options.warehouse}
     chosen = {name: value for name, value in shared.items() if name in parameters}
     for name, text in options.set:
         if name not in list(parameters)[2:] or name in shared:
@@ -94,17 +100,15 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(options: argparse.Namespace) -> RunSettings:
-    return RunSettings(options.run_ts, options.lookback_days, options.horizon_days)
-
-
 def _like(default: object, text: str) -> object:
-    """Read text as a value of the same kind as a parameter's default."""
+    """Read text as a value of the same kind as a parameter's default. Those that default to None are counts."""
     if isinstance(default, tuple):
         return tuple(_like(default[0], item) for item in text.split(","))
     if isinstance(default, date):
         return type(default).fromisoformat(text)
-    return text.lower() == "true" if isinstance(default, bool) else type(default)(text)
+    if isinstance(default, bool):
+        return text.lower() == "true"
+    return int(text) if default is None else type(default)(text)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -112,6 +116,13 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _location(text: str) -> tuple[str, str]:
+    step, path = _pair(text)
+    if step not in daily.STEPS:
+        raise argparse.ArgumentTypeError(f"choose a step from {', '.join(daily.STEPS)}")
+    return daily.STEPS[step].name, path
+
+
 def _parser() -> argparse.ArgumentParser:
     run = argparse.ArgumentParser(add_help=False)
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
@@ -134,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--replace", action="store_true", help="keep only the lookback in the price table")
     day.add_argument("--register", action="store_true", help="point catalog views at the tables afterwards")
     day.add_argument("--stop-after", choices=daily.STEPS, default="final")
-    day.add_argument("--table", type=_pair, action="append", default=[], metavar="STEP=PATH", help="move one table")
+    day.add_argument("--table", type=_location, action="append", default=[], metavar="STEP=PATH", help="move one table")
 
     live = commands.add_parser("live", parents=[feed, run], help="keep the live tables current")
     live.set_defaults(command=_live)

@@ -82,19 +82,17 @@ def nested_to_long(nested: DataFrame) -> DataFrame:
 def files_to_long(files: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
     """One quote for each line and requested symbol of comma-separated downloads that each have a header.
 
-    A header is searched once for each file. Bodies are then cut into pieces and spread over the cluster,
-    so one very long file does not hold up a task. ``delivery_id`` is the file, and ``seq`` the line.
+    Bodies are cut into pieces and spread over the cluster, so one very long file does not hold up a task. The
+    header is searched once for each piece. ``delivery_id`` is the file, and ``seq`` the line.
     """
     split = files.select("file_id", "symbols", F.split("body", r"\r?\n|\r\z").alias("lines"))
-    headed = split.withColumn("header", F.split(F.get("lines", 0), ","))
-    located = headed.select(
-        "file_id", "lines", F.transform(normalize_symbols(F.col("symbols")), _find_cells).alias("places")
-    )
     offsets = F.sequence(F.lit(1), F.greatest(F.size("lines") - 1, F.lit(1)), F.lit(lines_per_piece))
     pieces = (
-        located.withColumn("offset", F.explode(offsets))
-        .withColumn("lines", F.slice("lines", F.col("offset") + 1, lines_per_piece))
+        split.withColumn("offset", F.explode(offsets))
+        .withColumns({"header": F.get("lines", 0), "lines": F.slice("lines", F.col("offset") + 1, lines_per_piece)})
         .repartition("file_id", "offset")
+        .withColumn("header", F.split("header", ","))
+        .withColumn("places", F.transform(normalize_symbols(F.col("symbols")), _find_cells))
     )
     lines = pieces.select("file_id", "places", "offset", F.posexplode_outer("lines").alias("index", "line")).select(
         F.col("file_id").alias("delivery_id"),

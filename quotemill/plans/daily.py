@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Callable, Sequence
 
@@ -33,7 +34,7 @@ STEPS = {
 
 
 def run_day(
-    quotes: DataFrame,
+    quotes: DataFrame | Callable[[], DataFrame],
     symbols: DataFrame | Sequence[str] | str,
     warehouse: Warehouse,
     run: RunSettings,
@@ -45,6 +46,8 @@ def run_day(
 
     Each table records the run time that last wrote it, as part of that same write. A restart for the same
     run time therefore skips what is finished. A failed data test raises before any forecast is made.
+
+    A failed load is tried once more. If ``quotes`` is a function that reads them, the retry lists the files afresh.
     """
     if stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; choose from {', '.join(STEPS)}")
@@ -52,8 +55,9 @@ def run_day(
     tables = {step: warehouse.table(spec).ensure() for step, spec in STEPS.items()}
     prices, history, indicators, forecasts, final = tables.values()
     models, label = warehouse.table(schemas.MODELS), f"daily run {run.run_ts.isoformat()}"
+    read_quotes = quotes if callable(quotes) else lambda: quotes
     actions = {
-        "prices": lambda: _retried_once(lambda: load_prices(quotes, watchlist, prices, run, replace, label)),
+        "prices": lambda: _retried_once(lambda: load_prices(read_quotes(), watchlist, prices, run, replace, label)),
         "history": lambda: take_snapshot(prices.read(), history, run, label),
         "indicators": lambda: rebuild_indicators(prices.read(), indicators, run, label=label),
         "forecasts": lambda: store_forecasts(
@@ -85,19 +89,25 @@ def daily_run(
     """Run the whole day on top of the stored tables, forecasting by linear trend, and return the published table."""
     inputs = Inputs(spark, data_dir)
     warehouse = _continued(inputs, out_dir)
-    run_day(inputs.quote_feed(), inputs.watchlist(), warehouse, run)
+    run_day(inputs.quote_feed, inputs.watchlist(), warehouse, run)
     return warehouse.table(schemas.FINAL).read()
 
 
 def daily_run_resume(
     spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
 ) -> DataFrame:
-    """A recovery drill: stop the day once the history is written, restart it, and count each table's rows."""
-    inputs = Inputs(spark, data_dir)
+    """A recovery drill: fail the load once, stop the day after the history, restart it, and count each table's rows."""
+    inputs, attempts = Inputs(spark, data_dir), itertools.count()
+
+    def feed_after_an_outage() -> DataFrame:
+        if next(attempts) == 0:
+            raise OSError("drill: the feed is out of reach")
+        return inputs.quote_feed()
+
     stopped = _continued(inputs, out_dir)
-    run_day(inputs.quote_feed(), inputs.watchlist(), stopped, run, stop_after="history")
+    run_day(feed_after_an_outage, inputs.watchlist(), stopped, run, stop_after="history")
     restarted = Warehouse(spark, stopped.root)
-    run_day(inputs.quote_feed(), inputs.watchlist(), restarted, run)
+    run_day(inputs.quote_feed, inputs.watchlist(), restarted, run)
     return row_counts(restarted)
 
 
@@ -114,6 +124,6 @@ def _retried_once(action: Callable[[], object]) -> None:
         action()
     except DataQualityError:
         raise
-    except Exception:
-        log.warning("the load failed; trying once more", exc_info=True)
+    except Exception as error:
+        log.warning("the load failed, trying once more: %s", error)
         action()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import RunSettings, schemas
-from quotemill.operators import forecasting, learning, trend
+from quotemill.operators import feed_health, forecasting, learning, trend
 from quotemill.operators.indicators import closes
 from quotemill.plans import checks, checks_sql, dashboard, dashboard_sql, forecast, models, models_sql, scoring
 from quotemill.settings import PINNED_RUN
@@ -217,3 +217,10 @@ def test_estimated_coverage_is_near_the_true_counts(spark, request, inputs):
     found, exact = (table.to_pandas().set_index("fetch_date").sort_index().astype(float) for table in tables)
     pd.testing.assert_frame_equal(found, exact, rtol=0.03)
     assert found.valid_rows.equals(exact.valid_rows)
+
+
+def test_coverage_estimates_ignore_spelling_order_and_resent_rows(spark, large_dir):
+    feed = Inputs(spark, large_dir).quote_feed()
+    noisy = feed.union(feed.withColumn("symbol", F.concat(F.lower("symbol"), F.lit(" ")))).repartition(3)
+    plain, resent = (values(feed_health.daily_coverage(rows).drop("valid_rows")) for rows in (feed, noisy))
+    assert plain == resent
