@@ -138,11 +138,13 @@ def salted_join(members: DataFrame, details: DataFrame, key: str, spread_by: str
     large. Here each key's members are spread over salts of about ``per_salt`` rows, by the hash of
     ``spread_by``, and its details are copied once for each salt. Keys with few members are not copied.
     """
-    salts = members.groupBy(key).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
+    tasks = shuffle_partitions(members.sparkSession)
+    # A few salts for each task already occupy them all; more would only make more copies.
+    needed = F.least(F.ceil(F.count("*") / per_salt), F.lit(_PIECES_PER_PARTITION * tasks))
+    salts = members.groupBy(key).agg(needed.alias("_salts"))
     left = members.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.col("_salts")))
     copies = salts.select(key, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
     packed = details.groupBy(key).agg(F.collect_list(F.struct(*details.drop(key).columns)).alias("_details"))
-    tasks = shuffle_partitions(members.sparkSession)
     right = copies.join(packed, key).repartition(tasks, key, "_salt")
     joined = left.repartition(tasks, key, "_salt").join(right, [key, "_salt"])
     return joined.select(*members.columns, F.inline("_details"))

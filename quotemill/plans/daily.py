@@ -93,6 +93,19 @@ def daily_run(
     return warehouse.table(schemas.FINAL).read()
 
 
+def daily_run_replace(
+    spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
+) -> DataFrame:
+    """Run the whole day on a price table cut back to the lookback, and return the published table.
+
+    Older bars then survive only in the history, which keeps the other tables at a steady size.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = _continued(inputs, out_dir)
+    run_day(inputs.quote_feed, inputs.watchlist(), warehouse, run, replace=True)
+    return warehouse.table(schemas.FINAL).read()
+
+
 def daily_run_resume(
     spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
 ) -> DataFrame:

@@ -3,14 +3,24 @@
 from quotemill.plans import common_sql as sql
 from quotemill.plans.transform_sql import snapshot
 
-_TABLES = f"""
-WITH loaded AS {sql.LOADED_PRICES},
-predicted AS (SELECT *, 'linear_trend' AS model_name FROM {sql.trend_forecast(sql.watched("loaded"))}),
-stored AS {sql.merged("forecasts", "predicted", "symbol, ts, model_name, predicted_close", "symbol, ts, model_name")}"""
+_FORECAST_KEY = "symbol, ts, model_name"
 
-PUBLISHED_TABLE = f"{_TABLES} SELECT *, {sql.RUN_TS} AS load_ts FROM {sql.published('loaded', 'stored')}"
 
-TABLE_SIZES = f"""{_TABLES}
+def _tables(prices: str) -> str:
+    """The price table after the load, as ``loaded``, and the forecast table after training on it, as ``stored``."""
+    return f"""
+        WITH loaded AS {prices},
+        predicted AS (SELECT *, 'linear_trend' AS model_name FROM {sql.trend_forecast(sql.watched("loaded"))}),
+        stored AS {sql.merged("forecasts", "predicted", f"{_FORECAST_KEY}, predicted_close", _FORECAST_KEY)}"""
+
+
+_PUBLISHED = f"SELECT *, {sql.RUN_TS} AS load_ts FROM {sql.published('loaded', 'stored')}"
+
+PUBLISHED_TABLE = f"{_tables(sql.LOADED_PRICES)} {_PUBLISHED}"
+
+PUBLISHED_LOOKBACK = f"{_tables(sql.DAILY_BATCH)} {_PUBLISHED}"
+
+TABLE_SIZES = f"""{_tables(sql.LOADED_PRICES)}
 SELECT 'prices' AS table_name, count(*) AS row_count FROM loaded
 UNION ALL SELECT 'history', count(*) FROM {snapshot("loaded")}
 UNION ALL SELECT 'indicators', count(*) FROM {sql.bars("loaded")}

@@ -34,13 +34,13 @@ def scan_table(
 
 
 def spread_small_file(quotes: DataFrame, path: str, download: str = "delivery_id") -> DataFrame:
-    """Spread the quotes of a lone file that is too small to occupy all cores, in runs of neighbouring rows.
+    """Spread the quotes of a lone file that is too small to occupy half the cores, in runs of neighbouring rows.
 
     Parsing text costs far more than moving it. Folders and large files are left as Spark splits them.
     """
     spark = quotes.sparkSession
     size, cores = Files(spark, path).file_size(path), spark.sparkContext.defaultParallelism
-    if size is None or not _WORTH_A_SHUFFLE_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
+    if size is None or not _WORTH_A_SHUFFLE_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2:
         return quotes
     return quotes.repartition(cores, download, F.shiftright("seq", 10))
 

@@ -11,7 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import bit_mask, bit_word
 from quotemill.operators.merging import upsert
+from quotemill.schemas import DATE, TableSpec
 from quotemill.sources.scratch import staged
 from quotemill.sources.tables import Table
 
@@ -36,22 +38,34 @@ class Audit:
 def enforce_required(rows: DataFrame, table: Table, unique: bool = True) -> Audit:
     """Raise if a required column holds a null or, with ``unique``, a key repeats. It takes one pass."""
     spec = table.spec
-    counts = {f"null {name}": F.col(name).isNull().cast("bigint") for name in spec.required}
-    tally = rows.withColumns({**counts, "rows": F.lit(1), "partition": table.partition()})
+    counts = {f"null {name}": F.count_if(F.col(name).isNull()) for name in spec.required}
+    groups = [table.partition().cast("int").alias("partition")]
     if unique and spec.key:
-        sums = [F.sum(name).alias(name) for name in (*counts, "rows")]
-        tally = tally.groupBy(*spec.key).agg(*sums, F.max("partition").alias("partition"))
-    found = tally.agg(
-        *[F.sum(name).alias(name) for name in (*counts, "rows")],
-        F.count_if(F.col("rows") > 1).alias("repeated keys"),
-        F.collect_set("partition").alias("partitions"),
-    ).first()
-    faults = [f"{found[name]} {name}" for name in (*counts, "repeated keys") if found[name]]
+        keys, distinct = _distinct_keys(spec)
+        groups += keys
+        counts["repeated keys"] = F.count("*") - distinct
+    tally = rows.groupBy(*groups).agg(F.count("*").alias("rows"), *[n.alias(name) for name, n in counts.items()])
+    sums = [F.sum(name).alias(name) for name in ("rows", *counts)]
+    found = tally.agg(*sums, F.collect_set("partition").alias("partitions")).first()
+    faults = [f"{found[name]} {name}" for name in counts if found[name]]
     if faults:
         raise DataQualityError(f"refused to write {spec.name}: {', '.join(faults)}")
     return Audit(found["rows"] or 0, frozenset(found["partitions"]))
 
 
+def _distinct_keys(spec: TableSpec) -> tuple[list[Column], Column]:
+    """What to group by, and the aggregate that counts the distinct keys in each group.
+
+    A date in the key is counted as a bit set, so sorted bars fold to one row for 64 days before the shuffle.
+    """
+    dated = next((name for name in spec.key if spec.schema[name].dataType == DATE), None)
+    others = [F.col(name) for name in spec.key if name != dated]
+    if dated is None:
+        return others, F.lit(1)
+    day = F.unix_date(dated)
+    return [*others, bit_word(day)], F.bit_count(F.bit_or(bit_mask(day)))
+
+
 def stage_batch(batch: DataFrame, table: Table) -> AbstractContextManager[DataFrame]:
     """Hold a batch in scratch space, shaped like the table, so that testing and merging compute it once."""
     return staged(table.conform(batch))

@@ -53,6 +53,7 @@ JOBS = [
     (forecast.upsert_model_output, forecast_sql.MERGED_MODEL_OUTPUT),
     (forecast.enforce_required_columns, forecast_sql.RUN_ACCEPTANCE),
     (daily.daily_run, daily_sql.PUBLISHED_TABLE),
+    (daily.daily_run_replace, daily_sql.PUBLISHED_LOOKBACK),
     (daily.daily_run_resume, daily_sql.TABLE_SIZES),
     (checks.check_not_null, checks_sql.NULL_COUNTS),
     (checks.check_unique_keys, checks_sql.REPEATED_KEYS),

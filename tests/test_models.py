@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import statistics
 from datetime import date, datetime
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import RunSettings, schemas
-from quotemill.operators import feed_health, forecasting, learning, trend
+from quotemill.operators import feed_health, forecasting, holt, learning, trend
 from quotemill.operators.indicators import closes
 from quotemill.plans import checks, checks_sql, dashboard, dashboard_sql, forecast, models, models_sql, scoring
 from quotemill.settings import PINNED_RUN
@@ -54,6 +55,37 @@ def test_automatic_model_follows_lines_and_ignores_bad_ticks(spark):
     assert predicted["TICK"] == pytest.approx([5.0] * 14)
 
 
+def automatic_by_hand(points):
+    """Level, trend and damping of one series' automatic model, a number at a time."""
+    x, raw = [(when - points[-1][0]).days for when, _ in points], [close for _, close in points]
+    y = list(raw)
+    for i in range(1, len(y) - 1):
+        median = sorted(raw[i - 1 : i + 2])[1]
+        y[i] = median if abs(raw[i] - median) > 0.5 * abs(median) else raw[i]
+    tried = []
+    for alpha, beta, phi in holt.SMOOTHING_GRID:
+        level, slope, squares = y[0], 0.0, 0.0
+        for close in y[1:]:
+            error = close - level - phi * slope
+            level, slope = level + phi * slope + alpha * error, phi * slope + alpha * beta * error
+            squares += error**2
+        tried.append((math.sqrt(squares / (len(y) - 1)), level, slope, phi))
+    best = next(fit for fit in tried if fit[0] <= min(tried)[0] + 1e-9)
+    slope, level = statistics.linear_regression(x, y)
+    squares = sum((close - level - slope * days) ** 2 for days, close in zip(x, y))
+    return (level, slope, 1.0) if len(y) >= 10 and math.sqrt(squares / (len(y) - 2)) < best[0] - 1e-9 else best[1:]
+
+
+def test_automatic_model_matches_a_plain_loop(spark, awkward_dir):
+    bars = closes(Inputs(spark, awkward_dir).prices())
+    grouped = itertools.groupby(sorted(bars.collect()), key=lambda row: row.symbol)
+    histories = {symbol: [row[1:] for row in rows] for symbol, rows in grouped}
+    expected = [(symbol, *automatic_by_hand(points)) for symbol, points in histories.items() if len(points) > 1]
+    fitted = forecasting.skip_failed_series(forecasting.fit_forecaster(bars, forecasting.AUTOMATIC, day(1)))
+    assert_same_rows(values(fitted, "symbol", "level", "trend", "phi"), expected)
+    assert len(set(values(fitted, "method"))) == 2
+
+
 def test_automatic_model_on_held_out_days(spark, large_dir):
     bars, origin = closes(Inputs(spark, large_dir).prices()), date(2025, 9, 1)
     known = bars.where(F.col("trade_date") < origin)
@@ -174,6 +206,20 @@ def test_pooled_predictions_never_see_later_closes(spark, awkward_dir):
     assert all(original) and original == outputs(altered)
 
 
+def test_next_close_model_recovers_a_planted_pattern_despite_bad_ticks(spark):
+    rng, rows = random.Random(0), []
+    for number in range(20):
+        price, move, prices = 10.0 ** (number % 4), 0.0, []
+        for _ in range(300):
+            move = 0.5 * move + rng.gauss(0, 0.02)
+            price *= math.exp(move)
+            prices.append(price)
+        prices[100], prices[200] = None, rng.choice((0.0, -1.0, math.nan, prices[200] * 10))
+        rows += series(str(number), prices)
+    weights = learning.train_next_close(frame(spark, "stock_prices", rows), day(400))
+    assert weights == pytest.approx({"intercept": 0, "last_move": 0.5, "week_move": 0, "month_move": 0}, abs=0.08)
+
+
 def test_next_close_model_on_held_out_days(spark, large_dir):
     rows = models.pooled_forecast_model(spark, large_dir).toPandas().query("close > 0 and previous_close > 0")
     miss = {name: (rows[name] / rows.close - 1).abs().median() for name in ("predicted_close", "previous_close")}
