@@ -134,8 +134,8 @@ class Table:
             return {"all": folder}
         rows = rows.withColumn(layout.name, F.expr(layout.expression))
         if layout.gather:
-            # Unlike repartition, a rebalance splits a large partition over many tasks.
-            rows = rows.hint("rebalance", layout.name)
+            # Ranges keep tasks even however large one partition is, and give each file its own span of keys.
+            rows = rows.repartitionByRange(layout.name, *key)
         rows.sortWithinPartitions(layout.name, *key).write.partitionBy(layout.name).parquet(folder)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self._files.names(f"{folder}/{layout.name}=*")}
 
