@@ -187,6 +187,21 @@ def test_pooled_models_give_every_case_finite_values(spark, awkward_dir, tmp_pat
         assert all(math.isfinite(value) for row in values(result, *outputs) for value in row)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        *(job for job, *_ in POOLED),
+        models.robust_trend_models,
+        forecast.forecast_prices,
+        scoring.forecast_migration_gap,
+        dashboard.approx_rsi_quantiles,
+        checks.approx_feed_coverage,
+    ],
+)
+def test_empty_inputs_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []
+
+
 def test_pooled_predictions_never_see_later_closes(spark, awkward_dir):
     prices, cutoff, turn = Inputs(spark, awkward_dir).prices(), models.HOLDOUT_START, date(2025, 8, 1)
     close, when = F.col("close"), F.col("trade_date")

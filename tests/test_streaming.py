@@ -16,7 +16,17 @@ from quotemill.streaming import jobs, jobs_sql
 from quotemill.streaming.live import read_feed_stream
 from quotemill.streaming.tables import LiveTables
 from tests.awkward import awkward_tables
-from tests.support import INPUT_SCHEMAS, arrow_table, assert_matches_sql, day, quote, series, values, write_inputs
+from tests.support import (
+    INPUT_SCHEMAS,
+    arrow_table,
+    assert_matches_sql,
+    day,
+    frame,
+    quote,
+    series,
+    values,
+    write_inputs,
+)
 
 STREAMS = {
     jobs.stream_ingest_prices: jobs_sql.LIVE_PRICES,
@@ -118,6 +128,19 @@ def test_views_catch_up_after_absence_new_settings_and_new_buckets(spark, wareho
     assert run_with(live, 3) == {"AAA": 3, "BBB": 3, "CCC": 3}
 
 
+def test_a_running_stream_picks_up_text_files_as_they_land(spark, warehouse, landing):
+    prices = LiveTables(warehouse, buckets=20).prices()
+    query = prices.start(read_feed_stream(spark, str(landing), file_format="csv"), every="100 milliseconds")
+    try:
+        for delivery_id, close, winner in ((2, "10", 10.0), (1, "9", 10.0), (3, "11", 11.0)):
+            rows = frame(spark, "quote_feed", [quote(delivery_id, 1, "aaa", day(1), close)])
+            rows.coalesce(1).write.csv(str(landing), mode="append", header=True)
+            query.processAllAvailable()
+            assert values(prices.table.read(), "symbol", "close", "adj_close") == [("AAA", winner, winner)]
+    finally:
+        query.stop()
+
+
 def test_stored_bars_raise_alerts_before_anything_lands(spark, tmp_path):
     folder = write_inputs(tmp_path, stock_prices=series("DOWN", [3.0, 2.0]))
     assert values(jobs.stream_rsi_alerts(spark, folder), "symbol", "zone") == [("DOWN", "oversold")]
