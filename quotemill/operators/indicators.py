@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,14 +55,21 @@ def indicator_rows(prices: DataFrame) -> DataFrame:
     return with_indicators(closes(prices)).select(*INDICATOR_COLUMNS)
 
 
-def latest_indicator_rows(prices: DataFrame) -> DataFrame:
-    """Each symbol's last row of indicators, with its RSI ``zone``.
-
-    Every task keeps only the last few bars it has of a symbol, so little more than those is shuffled.
-    """
+def last_bars(bars: DataFrame, count: int) -> DataFrame:
+    """Each symbol's last bars, with their ``age`` from 1. Tasks drop their older bars before the shuffle."""
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
-    recent = closes(prices).withColumn("age", age).where(F.col("age") <= REACH)
-    latest = with_indicators(recent).where(F.col("age") == 1)
+    return bars.withColumn("age", age).where(F.col("age") <= count)
+
+
+def closes_since(prices: DataFrame, start: date, warm_up: int = REACH) -> DataFrame:
+    """The bars from ``start`` on, and just enough earlier ones, however old, to fill their frames."""
+    bars, early = closes(prices), F.col("trade_date") < start
+    return last_bars(bars.where(early), warm_up).drop("age").unionByName(bars.where(~early))
+
+
+def latest_indicator_rows(prices: DataFrame) -> DataFrame:
+    """Each symbol's last row of indicators, with its RSI ``zone``."""
+    latest = with_indicators(last_bars(closes(prices), REACH)).where(F.col("age") == 1)
     return latest.select(*INDICATOR_COLUMNS, I.rsi_zone(F.col("rsi_14")).alias("zone"))
 
 

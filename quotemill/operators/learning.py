@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import indicators as I
-from quotemill.operators.indicators import closes, with_indicators
+from quotemill.operators.indicators import closes, closes_since, with_indicators
 from quotemill.schemas import BAR_KEY
 from quotemill.sources.scratch import staged
 
@@ -56,7 +56,8 @@ def train_next_close(prices: DataFrame, cutoff: date) -> Weights:
 def predict_next_close(prices: DataFrame, weights: Weights, since: date) -> DataFrame:
     """Each close from ``since`` on, beside what the bars before it predicted."""
     predicted = F.col("previous_close") * F.exp(_score(weights, NEXT_CLOSE_INPUTS))
-    cases = next_close_cases(prices).where(F.col("trade_date") >= since)
+    # The oldest move of the warm-up needs the close before it too.
+    cases = next_close_cases(closes_since(prices, since, WARM_UP_BARS + 1)).where(F.col("trade_date") >= since)
     return cases.select(*BAR_KEY, "close", "previous_close", predicted.alias("predicted_close"))
 
 
@@ -90,7 +91,7 @@ def train_direction(prices: DataFrame, cutoff: date) -> Weights:
 def predict_direction(prices: DataFrame, weights: Weights, since: date) -> DataFrame:
     """Each case from ``since`` on, with its outcome and the probability that the model gave a rise."""
     chance = 1 / (1 + F.exp(-_score(weights, DIRECTION_INPUTS)))
-    cases = direction_cases(prices).where(F.col("trade_date") >= since)
+    cases = direction_cases(closes_since(prices, since)).where(F.col("trade_date") >= since)
     return cases.select(*BAR_KEY, "went_up", chance.alias("prob_up"))
 
 
@@ -126,7 +127,7 @@ def calibrate_intervals(prices: DataFrame, cutoff: date, bars_ahead: int, covera
 def predict_intervals(prices: DataFrame, weights: Weights, since: date, bars_ahead: int) -> DataFrame:
     """Each case from ``since`` on, with the range given to its future close."""
     bounds = {f"{end}_bound": F.col("close") * F.exp(weights[end] * F.col("scale")) for end in ("lower", "upper")}
-    cases = interval_cases(prices, bars_ahead).where(F.col("trade_date") >= since)
+    cases = interval_cases(closes_since(prices, since, WARM_UP_BARS), bars_ahead).where(F.col("trade_date") >= since)
     return cases.withColumns(bounds).select(*BAR_KEY, "close", "future_close", *bounds)
 
 

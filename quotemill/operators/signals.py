@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import indicators as I
 from quotemill.functions.numbers import growth, side
-from quotemill.operators.indicators import closes, indicator_rows, with_indicators
+from quotemill.operators.indicators import closes, closes_since, indicator_rows, with_indicators
 from quotemill.operators.skew import exact_median
 from quotemill.operators.watchlists import watchlist_join
 from quotemill.schemas import BAR_KEY
@@ -28,10 +28,10 @@ def with_zones(prices: DataFrame, high: float = I.OVERBOUGHT, low: float = I.OVE
 def filter_symbol_dates(prices: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
     """The indicator rows of some symbols from ``start`` through ``end``.
 
-    Other symbols and later bars are dropped at the scan. Earlier bars feed the frames, so they go last.
+    Other symbols and later bars are dropped at the scan. Of the earlier bars, only those in a frame are shuffled.
     """
     wanted = watchlist_join(prices.where(F.col("trade_date") <= end), watchlist)
-    return indicator_rows(wanted).where(F.col("trade_date") >= start)
+    return indicator_rows(closes_since(wanted, start)).where(F.col("trade_date") >= start)
 
 
 def crossovers(prices: DataFrame) -> DataFrame:

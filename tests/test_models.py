@@ -5,6 +5,7 @@ import math
 import random
 import statistics
 from datetime import date, datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -221,6 +222,15 @@ def test_pooled_predictions_never_see_later_closes(spark, awkward_dir):
     assert all(original) and original == outputs(altered)
 
 
+def test_a_later_start_does_not_change_pooled_predictions(spark, awkward_dir):
+    prices, start = Inputs(spark, awkward_dir).prices(), models.HOLDOUT_START
+    terms = ["intercept", "lower", "upper", *learning.NEXT_CLOSE_INPUTS, *learning.DIRECTION_INPUTS]
+    weights, ranges = dict.fromkeys(terms, 0.5), partial(learning.predict_intervals, bars_ahead=10)
+    for predict in (learning.predict_next_close, learning.predict_direction, ranges):
+        whole = predict(prices, weights, day(1)).where(F.col("trade_date") >= start)
+        assert values(predict(prices, weights, start)) == values(whole)
+
+
 def test_next_close_model_recovers_a_planted_pattern_despite_bad_ticks(spark):
     rng, rows = random.Random(0), []
     for number in range(20):
