@@ -32,8 +32,6 @@ DEFAULT_SMOOTHING = Smoothing(alpha=0.8, beta=0.1, phi=0.9)
 SMOOTHING_GRID = tuple(Smoothing(*c) for c in product((0.2, 0.5, 0.8, 1.0), (0.05, 0.1, 0.3), (0.8, 0.9, 0.98)))
 
 _TIE = 1e-9
-# A line passes close to any few points, so it competes only on longer series.
-_FEWEST_BARS_FOR_A_LINE = 10
 
 
 def fit_damped_holt(bars: DataFrame, candidates: Sequence[Smoothing] = (DEFAULT_SMOOTHING,)) -> DataFrame:
@@ -46,10 +44,10 @@ def fit_damped_holt(bars: DataFrame, candidates: Sequence[Smoothing] = (DEFAULT_
 
 
 def fit_automatic(bars: DataFrame) -> DataFrame:
-    """For each series: tuned smoothing or a straight line, whichever leaves the smaller error.
+    """For each series: tuned smoothing or a straight line, whichever predicts each next close better.
 
-    Isolated bad ticks are first replaced by the nearer neighbouring close, as one of them would otherwise
-    decide the choice. A line is stored as a trend that is not damped.
+    Isolated bad ticks are first replaced by the median around them, as one of them would otherwise decide the
+    choice. Ties are relative, so the choice does not depend on the price level. A line is stored as an undamped trend.
     """
     steadied = with_spikes(bars).select(*BAR_KEY, F.coalesce("likely_close", "close").alias("close"))
     kernel = partial(_choose, grid=np.array(sorted(SMOOTHING_GRID)))
@@ -57,7 +55,7 @@ def fit_automatic(bars: DataFrame) -> DataFrame:
     return fits.withColumn("method", F.when(F.col("phi") == 1, "linear_trend").otherwise("damped_holt"))
 
 
-def _smooth(block: SeriesBlock, grid: np.ndarray) -> list[np.ndarray]:
+def _smooth(block: SeriesBlock, grid: np.ndarray, relative_tie: bool = False) -> list[np.ndarray]:
     """The state arrays have one row for each series and one column for each candidate."""
     alpha, beta, phi = grid.T
     close = block.values("close")
@@ -71,24 +69,34 @@ def _smooth(block: SeriesBlock, grid: np.ndarray) -> list[np.ndarray]:
         trend[running] = damped + alpha * beta * error
         squares[running] += error * error
     rmse = np.sqrt(squares / (block.lengths[:, None] - 1))
-    best = np.argmax(rmse <= np.fmin.reduce(rmse, axis=1, keepdims=True) + _TIE, axis=1)
+    least = np.fmin.reduce(rmse, axis=1, keepdims=True)
+    best = np.argmax(rmse <= least + _TIE * (least if relative_tie else 1), axis=1)
     chosen = np.arange(len(best)), best
     return [*grid[best].T, rmse[chosen], level[chosen], trend[chosen]]
 
 
 def _choose(block: SeriesBlock, grid: np.ndarray) -> list[np.ndarray]:
-    _, _, phi, rmse, level, trend = _smooth(block, grid)
+    _, _, phi, rmse, level, trend = _smooth(block, grid, relative_tie=True)
     line_rmse, line_level, slope = _line(block)
-    straight = (block.lengths >= _FEWEST_BARS_FOR_A_LINE) & (line_rmse < rmse - _TIE)
+    straight = line_rmse < rmse * (1 - _TIE)
     return [np.where(straight, line_level, level), np.where(straight, slope, trend), np.where(straight, 1.0, phi)]
 
 
 def _line(block: SeriesBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each series' least-squares line: its residual standard error, its value on the last day, and its slope."""
-    total, spread = partial(np.add.reduceat, indices=block.starts), partial(np.repeat, repeats=block.lengths)
+    """Each series' least-squares line: its one-step ``rmse``, its value on the last day, and its slope.
+
+    Each close is predicted by the line through the closes before it, which starts out flat, as smoothing does.
+    """
     day, close = block.days(), block.values("close")
-    mean = total(close) / block.lengths
-    x, y = day - spread(total(day) / block.lengths), close - spread(mean)
-    slope = total(x * y) / total(x * x)
-    error = np.sqrt(total((y - spread(slope) * x) ** 2) / (block.lengths - 2))
-    return error, mean + slope * x[block.starts + block.lengths - 1], slope
+    mean_day, mean_close = day[block.starts], close[block.starts]
+    slope, spread, products, squares = np.zeros((4, len(block.starts)))
+    for seen, running, rows in block.steps():
+        x, y = day[rows] - mean_day[running], close[rows] - mean_close[running]
+        squares[running] += (y - slope[running] * x) ** 2
+        mean_day[running] += x / (seen + 1)
+        mean_close[running] += y / (seen + 1)
+        spread[running] += x * x * seen / (seen + 1)
+        products[running] += x * y * seen / (seen + 1)
+        slope[running] = products[running] / spread[running]
+    level = mean_close + slope * (day[block.starts + block.lengths - 1] - mean_day)
+    return np.sqrt(squares / (block.lengths - 1)), level, slope

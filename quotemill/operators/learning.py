@@ -6,7 +6,7 @@ predicts from the trained weights. A case's inputs never use a close later than
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 import numpy as np
@@ -24,9 +24,8 @@ from quotemill.sources.scratch import staged
 Weights = Mapping[str, float]
 
 WARM_UP_BARS = 20
-# Each model's inputs, with the width of the cells that cases are merged into for training.
-NEXT_CLOSE_INPUTS = {"last_move": 0.005, "week_move": 0.02, "month_move": 0.05}
-DIRECTION_INPUTS = {"gap_to_average": 0.005, "relative_momentum": 0.01, "rsi_lean": 0.1, "standing_still": 1.0}
+NEXT_CLOSE_INPUTS = ("last_move", "week_move", "month_move")
+DIRECTION_INPUTS = ("gap_to_average", "relative_momentum", "rsi_lean", "standing_still")
 
 # Log returns and ratios are clipped to this size, so that bad ticks cannot outweigh ordinary days.
 _LARGEST_MOVE = 0.1
@@ -147,23 +146,13 @@ def _clipped(value: Column, size: float) -> Column:
     return F.greatest(F.least(value, F.lit(size)), F.lit(-size))
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, cases: DataFrame, inputs: Mapping[str, float]) -> Weights:
-    """Train a linear model on all cases. Without any, every weight is 0, which predicts no change.
-
-    Cases with nearly equal inputs are first merged into their mean, weighted by their number. The inputs are
-    clipped, so the number of such cells is bounded: the data is read once, however often the solver iterates.
-    """
+def _fit(estimator: LinearRegression | LogisticRegression, cases: DataFrame, inputs: Sequence[str]) -> Weights:
+    """Train a linear model on all cases. Without any, every weight is 0, which predicts no change."""
     terms = ["intercept", *inputs]
-    cell = [F.rint(F.col(name) / width) for name, width in inputs.items()]
-    if isinstance(estimator, LogisticRegression):
-        cell.append(F.col("label") > 0)
-    means = [F.avg(name).alias(name) for name in (*inputs, "label")]
-    merged = cases.groupBy(*cell).agg(*means, F.count("*").alias("cases"))
-    with staged(merged.select(*inputs, "label", "cases")) as cells:
-        if cells.isEmpty():
+    with staged(cases.select(*inputs, "label")) as rows:
+        if rows.isEmpty():
             return dict.fromkeys(terms, 0.0)
-        features = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(cells)
-        model = estimator.setWeightCol("cases").fit(features)
+        model = estimator.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows))
     weights = [model.intercept, *model.coefficients.toArray()]
     return {term: round(float(weight), _WEIGHT_DECIMALS) for term, weight in zip(terms, weights, strict=True)}
 
