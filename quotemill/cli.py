@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -16,11 +17,12 @@ from quotemill.operators.forecasting import LINEAR_TREND, METHODS
 from quotemill.plans import checks, daily, dashboard, forecast, history, ingest, models, scoring, transform, users
 from quotemill.session import build_session
 from quotemill.settings import DEFAULT_HORIZON_DAYS, DEFAULT_LOOKBACK_DAYS, DEFAULT_SYMBOLS, RunSettings
-from quotemill.sources.inputs import FORMATS, scan_table
+from quotemill.sources.inputs import FORMATS, Inputs, scan_table
 from quotemill.sources.tables import Warehouse
 from quotemill.streaming import jobs as streams
 from quotemill.streaming.live import read_feed_stream
 from quotemill.streaming.tables import LiveTables
+from quotemill.streaming.views import View
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -42,18 +44,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if "run_ts" in options:
         try:
-            options.run = RunSettings(options.run_ts, options.lookback_days, options.horizon_days)
+            options.run = RunSettings(options.run_ts or _now(), options.lookback_days, options.horizon_days)
         except ValueError as error:
             parser.error(str(error))
     options.command(options)
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def _daily(options: argparse.Namespace) -> None:
     spark = build_session()
     quotes = partial(scan_table, spark, options.feed, schemas.QUOTE_FEED, options.format)
     symbols = scan_table(spark, options.watchlist, schemas.WATCHLIST) if options.watchlist else options.symbols
     warehouse = Warehouse(spark, options.warehouse, dict(options.table))
-    daily.run_day(quotes, symbols, warehouse, options.run, options.method, options.replace, options.stop_after)
+    if options.stream:
+        landed = read_feed_stream(spark, options.feed, file_format=options.format)
+        LiveTables(warehouse).stored_prices().catch_up(landed)
+        daily.DailyRun(symbols, warehouse, options.run, options.method).finish(options.stop_after)
+    else:
+        daily.run_day(quotes, symbols, warehouse, options.run, options.method, options.replace, options.stop_after)
     if options.register:
         for spec in daily.STEPS.values():
             warehouse.table(spec).register()
@@ -63,12 +74,16 @@ def _daily(options: argparse.Namespace) -> None:
 def _live(options: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse)
-    live = LiveTables(warehouse, options.buckets)
-    scores = live.scores(warehouse.table(schemas.FORECASTS).read())
-    stored = list(warehouse.table(schemas.PRICES).version().folders.values())
+    live, stored = LiveTables(warehouse, options.buckets), Inputs(spark, options.warehouse)
+
+    def price_views() -> list[View]:
+        """Asked for at every batch, so that the lookback moves with the clock and newly stored forecasts are scored."""
+        run = replace(options.run, run_ts=options.run_ts or _now())
+        return [live.indicators(), live.alerts(), live.trend_forecasts(run), live.scores(stored)]
+
     queries = []
     for table in (
-        live.prices([live.indicators(), live.alerts(), live.trend_forecasts(options.run), scores], stored),
+        live.prices(price_views, stored.stored_paths(schemas.PRICES)),
         live.reports([live.corrections()]),
         live.sightings([live.hours()]),
     ):
@@ -125,8 +140,7 @@ def _location(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     run = argparse.ArgumentParser(add_help=False)
-    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    run.add_argument("--run-ts", type=datetime.fromisoformat, default=now, help="UTC; repeat it to resume a run")
+    run.add_argument("--run-ts", type=datetime.fromisoformat, help="UTC, by default now; repeat it to resume a run")
     run.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS)
     run.add_argument("--horizon-days", type=int, default=DEFAULT_HORIZON_DAYS)
     feed = argparse.ArgumentParser(add_help=False)
@@ -142,8 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--symbols", default=DEFAULT_SYMBOLS, help="a JSON array or a comma-separated list")
     day.add_argument("--watchlist", help="Parquet with a symbol column, instead of --symbols")
     day.add_argument("--method", choices=METHODS, default=LINEAR_TREND)
-    day.add_argument("--replace", action="store_true", help="keep only the lookback in the price table")
-    day.add_argument("--register", action="store_true", help="point catalog views at the tables afterwards")
+    load = day.add_mutually_exclusive_group()
+    load.add_argument("--replace", action="store_true", help="keep only the lookback in the price table")
+    load.add_argument("--stream", action="store_true", help="load only the files that are new, for all symbols")
+    day.add_argument("--register", action="store_true", help="name the tables in the catalog; once is enough")
     day.add_argument("--stop-after", choices=daily.STEPS, default="final")
     day.add_argument("--table", type=_location, action="append", default=[], metavar="STEP=PATH", help="move one table")
 
@@ -151,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     live.set_defaults(command=_live)
     live.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
     live.add_argument("--files-per-batch", type=int)
-    live.add_argument("--buckets", type=int, help="folders of a new table; by default one for each core")
+    live.add_argument("--buckets", type=int, help="folders of a new view by symbol; by default one for each core")
 
     job = commands.add_parser("job", parents=[run], help="run one job")
     job.set_defaults(command=_job)

@@ -18,6 +18,11 @@ def parse_trade_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
+def calendar_day(day: date) -> Column:
+    """A date as a literal. Unlike ``lit``, this also takes the years before 1000, which a bad feed can name."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def wall_clock(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal. ``lit`` alone would read the moment in the local zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

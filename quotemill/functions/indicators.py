@@ -76,6 +76,24 @@ def rsi(gains: Column, losses: Column) -> Column:
     return F.when(losses == 0, 100.0).otherwise(100.0 * (gains / (gains + losses)))
 
 
+def of_frame(closes: Column) -> dict[str, Column]:
+    """A bar's close and indicators from an array of its own close and the earlier ones, newest first."""
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    averaged = F.slice(closes, 1, AVERAGE_BARS)
+    changes = F.zip_with(F.slice(closes, 1, RSI_BARS), F.slice(closes, 2, RSI_BARS), lambda new, old: new - old)
+    gains = total(F.transform(changes, lambda change: gain_loss(change)[0]))
+    losses = total(F.transform(changes, lambda change: gain_loss(change)[1]))
+    return {
+        "close": closes[0],
+        "ma_20": total(averaged) / F.size(averaged),
+        "price_momentum": closes[0] - F.get(closes, MOMENTUM_BARS),
+        "rsi_14": rsi(gains, losses),
+    }
+
+
 def rsi_zone(strength: Column, high: float = OVERBOUGHT, low: float = OVERSOLD) -> Column:
     """``overbought`` strictly above ``high``, ``oversold`` strictly below ``low``, else ``neutral``."""
     above, below = side(strength - high) > 0, side(strength - low) < 0

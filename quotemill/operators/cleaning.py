@@ -92,16 +92,19 @@ def fill_adj_close(bars: DataFrame, dated: DataFrame) -> DataFrame:
 
 
 def clean_quotes(
-    quotes: DataFrame, per_delivery: bool = False, wanted: Callable[[DataFrame], DataFrame] = drop_bad_dates
+    quotes: DataFrame,
+    per_delivery: bool = False,
+    wanted: Callable[[DataFrame], DataFrame] = drop_bad_dates,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn quotes into bars that keep their ``delivery_id`` and ``seq``.
+    """Turn quotes into bars that keep their ``delivery_id`` and ``seq``, and the columns named in ``keep``.
 
     ``wanted`` picks, by clean symbol and trade date, the dated quotes that count. By default all do.
     """
     # Across deliveries most quotes lose, so only the close is parsed before the winners are known.
     first = MEASURES if per_delivery else ("close",)
     rest = [name for name in MEASURES if name not in first]
-    winners = dedupe_bars(drop_incomplete(wanted(type_quotes(quotes, first, keep=rest))), per_delivery)
+    winners = dedupe_bars(drop_incomplete(wanted(type_quotes(quotes, first, keep=[*rest, *keep]))), per_delivery)
     return fill_adj_close(read_measures(winners, rest), wanted(type_quotes(quotes, measures=(), keep=["adj_close"])))
 
 

@@ -7,6 +7,7 @@ Every method yields the same kind of model, one row for each symbol: a ``level``
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from quotemill.operators.merging import keep_greatest
 from quotemill.operators.trend import FEWEST_TRAINING_BARS, fit_lines, line_at
 from quotemill.operators.watchlists import watchlist_join
 from quotemill.schemas import ACCEPTED_OUTPUT, MODELS
+from quotemill.settings import RunSettings
 
 LINEAR_TREND, DAMPED_HOLT, AUTOMATIC = "linear_trend", "damped_holt", "auto_ml"
 METHODS = (LINEAR_TREND, DAMPED_HOLT, AUTOMATIC)
@@ -93,6 +95,17 @@ def label_forecasts(predictions: DataFrame, model_name: str, horizon_days: int,
     return predictions.select("symbol", "ts", "predicted_close").withColumns(labels)
 
 
+def retrained(pairs: DataFrame, bars: DataFrame, run: RunSettings) -> DataFrame:
+    """New forecast rows for pairs of ``symbol`` and ``model_name``. Unknown models get the automatic method."""
+    name, parts = F.col("model_name"), []
+    for method in METHODS:
+        own = pairs.where(F.when(name.isin(*METHODS), name).otherwise(AUTOMATIC) == method)
+        models = fit_forecaster(bars.join(own, "symbol", "left_semi"), method, run.as_of)
+        rows = label_forecasts(forecast(models, run.horizon_days), method, run.horizon_days, run.run_ts)
+        parts.append(rows.drop("model_name").join(own, "symbol"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def complete_runs(output: DataFrame) -> DataFrame:
     """An outside forecaster's rows, without the runs that have a null in a required column on any row."""
     faulty = output.where(any_of(F.col(name).isNull() for name in ACCEPTED_OUTPUT.required))

@@ -11,12 +11,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions import indicators as I
 from quotemill.functions.dates import wall_clock
 from quotemill.functions.numbers import any_of, is_finite
-from quotemill.operators.indicators import indicator_rows
+from quotemill.operators.indicators import REACH, indicator_rows
 from quotemill.operators.merging import keep_greatest
 from quotemill.operators.skew import SMALL_GROUP_ROWS, OrderedGroups, latest_covering
 from quotemill.schemas import BAR_KEY, HISTORY, MEASURES
+from quotemill.session import shuffle_partitions
 from quotemill.sources.scratch import cut_lineage
 
 RESTATEMENT_TOLERANCE = 0.000002
@@ -49,6 +51,42 @@ def restated_indicators(history: DataFrame, prices: DataFrame, published_at: dat
     return restated.select(*BAR_KEY, "old_ma_20", "new_ma_20", "old_rsi_14", "new_rsi_14")
 
 
+def first_known_indicators(history: DataFrame, most_versions: int = 64) -> DataFrame:
+    """Each bar's close and indicators as they read at ``known_at``, the moment that its first version opened.
+
+    A symbol's bars are gathered into one row, which the calendar bounds, and each reads the ones before it at its own
+    moment. A bar with over ``most_versions`` versions is first cut down to those that count at one of the moments.
+    """
+    never = wall_clock(datetime.max)
+    versions = history.select(*BAR_KEY, "valid_from", F.coalesce("valid_to", never), "close")
+    versions = versions.toDF(*BAR_KEY, "since", "until", "close")
+    keys = cut_lineage(versions.groupBy(*BAR_KEY).agg(F.min("since").alias("known_at"), F.count("*").alias("versions")))
+    crowded = keys.where(F.col("versions") > most_versions).select(*BAR_KEY)
+    if not crowded.isEmpty():
+        points = crowded.join(keys.select("symbol", F.col("known_at").alias("moment")).distinct(), "symbol")
+        counting = latest_covering(points, versions.join(crowded, list(BAR_KEY), "left_semi"), BAR_KEY)
+        few = counting.select(*BAR_KEY, "span.*").distinct()
+        versions = versions.join(crowded, list(BAR_KEY), "left_anti").unionByName(few)
+    newest_first = F.sort_array(F.collect_list(F.struct("since", "until", "close")), asc=False)
+    bars = keys.join(versions.groupBy(*BAR_KEY).agg(newest_first.alias("spans")), list(BAR_KEY))
+    in_order = F.sort_array(F.collect_list(F.struct("trade_date", "known_at", "spans")))
+    series = bars.repartition(shuffle_partitions(history.sparkSession), "symbol").groupBy("symbol")
+
+    def framed(bar: Column, place: Column) -> Column:
+        def closes_in(first: Column) -> Column:
+            earlier = F.slice("series", first + 1, place - first + 1)
+            return F.reverse(F.filter(F.transform(earlier, lambda other: _close_at(other, bar.known_at)), is_finite))
+
+        # The frame nearly always lies among the last few bars. Only otherwise is the whole series read.
+        nearby = F.array(closes_in(F.greatest(place - 2 * REACH, F.lit(0))))
+        found = F.transform(nearby, lambda near: F.when(F.size(near) < REACH, closes_in(F.lit(0))).otherwise(near))[0]
+        frame = F.when(is_finite(_close_at(bar, bar.known_at)), F.slice(found, 1, REACH))
+        return F.struct(bar.trade_date.alias("trade_date"), bar.known_at.alias("known_at"), frame.alias("frame"))
+
+    frames = series.agg(in_order.alias("series")).select("symbol", F.inline(F.transform("series", framed)))
+    return frames.where(F.col("frame").isNotNull()).withColumns(I.of_frame(F.col("frame"))).drop("frame")
+
+
 def trainings_on_revised_data(
     forecasts: DataFrame,
     history: DataFrame,
@@ -82,6 +120,10 @@ def trainings_on_revised_data(
     )
 
 
+def _close_at(bar: Column, moment: Column) -> Column:
+    return F.get(F.filter(bar.spans, lambda span: (span.since <= moment) & (span.until > moment)), 0).close
+
+
 def _spans_in_force(history: DataFrame, lookback_days: int, small_group_rows: int) -> DataFrame:
     """Disjoint spans ``[since, until)`` during which each close was the known one and inside the lookback."""
     expiry = F.date_add("trade_date", lookback_days + 1).cast("timestamp_ntz")

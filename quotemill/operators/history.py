@@ -69,13 +69,6 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(history.distinct(), changes, HISTORY.key)
 
 
-def snapshot_scd2(
-    history: DataFrame, prices: DataFrame, run_ts: datetime, checked: Sequence[str] = CHECKED_MEASURES
-) -> DataFrame:
-    """The whole history after a snapshot of ``prices`` at ``run_ts``."""
-    return apply_changes(history, snapshot_changes(history, prices, run_ts, checked))
-
-
 def faulty_versions(history: DataFrame, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """The versions that do not end exactly where the next begins, with their ``problem``."""
     groups = OrderedGroups.of(history, BAR_KEY, "valid_from", small_group_rows)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions import indicators as I
+from quotemill.functions.dates import calendar_day
 from quotemill.functions.numbers import is_finite
 from quotemill.operators.merging import upsert
 from quotemill.schemas import BAR_KEY
@@ -63,7 +64,7 @@ def last_bars(bars: DataFrame, count: int) -> DataFrame:
 
 def closes_since(prices: DataFrame, start: date, warm_up: int = REACH) -> DataFrame:
     """The bars from ``start`` on, and just enough earlier ones, however old, to fill their frames."""
-    bars, early = closes(prices), F.col("trade_date") < start
+    bars, early = closes(prices), F.col("trade_date") < calendar_day(start)
     return last_bars(bars.where(early), warm_up).drop("age").unionByName(bars.where(~early))
 
 
@@ -78,6 +79,12 @@ def changed_closes(prices: DataFrame, loaded: DataFrame) -> DataFrame:
     return closes(loaded).join(prices, [*BAR_KEY, "close"], "left_anti")
 
 
+def differing_closes(built: DataFrame, bars: DataFrame) -> DataFrame:
+    """The bars whose close an analytics table lacks, and with a null close those that only it still has."""
+    both = bars.join(built.select(*BAR_KEY, F.col("close").alias("built")), list(BAR_KEY), "full")
+    return both.where(~F.col("close").eqNullSafe(F.col("built"))).drop("built")
+
+
 def affected_indicator_rows(prices: DataFrame, changed: DataFrame) -> DataFrame:
     """Indicators for each ``changed`` bar and the bars after it that it reaches, once it is merged into ``prices``.
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.indicators import earlier, later, so_far
+from quotemill.functions.indicators import earlier, later, series, so_far
 from quotemill.functions.numbers import any_of, is_finite
 from quotemill.operators.indicators import closes
 from quotemill.operators.watchlists import watched_symbols
-from quotemill.schemas import BAR_KEY, CHECKED_MEASURES, PRICE_MEASURES
+from quotemill.schemas import BAR_KEY, CHECKED_MEASURES, INDICATORS, PRICE_MEASURES
 
 SPIKE_SIZE = 0.5
 
@@ -36,6 +36,37 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
+def analytics_tests(analytics: DataFrame, prices: DataFrame) -> DataFrame:
+    """Test an analytics table: for each ``test_name``, its ``failures``, their ``symbols``, and whether it ``passed``.
+
+    Required columns must have no null, no key may repeat, every bar must have a row (``complete``), and every row of
+    a bar must show its close (``current_close``). Rows are counted by key and close before they meet the bars.
+    """
+    nulls = {f"not_null_{name}": F.count_if(F.col(name).isNull()) for name in INDICATORS.required}
+    counts = [count.alias(name) for name, count in (nulls | {"rows": F.count("*")}).items()]
+    bars = closes(prices).withColumnRenamed("close", "bar_close")
+    both = analytics.groupBy(*BAR_KEY, "close").agg(*counts).join(bars, list(BAR_KEY), "left")
+    both = both.unionByName(bars.select(*BAR_KEY), allowMissingColumns=True)
+    is_outdated = F.col("bar_close").isNotNull() & ~F.col("close").eqNullSafe(F.col("bar_close"))
+    per_key = {name: F.sum(name) for name in nulls} | {
+        "unique_key": F.sum("rows") > 1,
+        "complete": F.count("rows") == 0,
+        "current_close": F.sum(F.when(is_outdated, F.col("rows"))),
+    }
+    keys = both.groupBy(*BAR_KEY).agg(*[failures.cast("long").alias(name) for name, failures in per_key.items()])
+    symbols = keys.groupBy("symbol").agg(*[F.sum(name).alias(name) for name in per_key])
+    tests = [
+        F.struct(
+            F.lit(name).alias("test_name"),
+            F.coalesce(F.sum(name), F.lit(0)).alias("failures"),
+            F.count_if(F.col(name) > 0).alias("symbols"),
+        )
+        for name in per_key
+    ]
+    report = symbols.agg(F.array(*tests).alias("tests")).select(F.inline("tests"))
+    return report.withColumn("passed", F.col("failures") == 0)
+
+
 def impossible_bars(prices: DataFrame) -> DataFrame:
     """One row for each bar and each ``problem`` that its own values show."""
     price = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in PRICE_MEASURES}
@@ -54,14 +85,17 @@ def impossible_bars(prices: DataFrame) -> DataFrame:
 def with_spikes(bars: DataFrame, size: float = SPIKE_SIZE) -> DataFrame:
     """Add the neighbouring closes and, on isolated bad ticks only, a ``likely_close``.
 
-    A bad tick is off by more than ``size``, as a fraction, from the median of itself and its two neighbours.
-    A lasting jump, such as a split, is its own median and so is left alone, as are a series' first and last bar.
+    A bad tick is off by more than ``size``, as a fraction, from the median of the five bars around it. Where only
+    four exist, the nearer of the middle two counts. A lasting jump, such as a split, is its own median and so is left
+    alone, as are a series' first and last bar.
     """
-    around = bars.withColumns({"previous_close": earlier("close"), "next_close": later("close")})
+    five = F.sort_array(F.collect_list("close").over(series().rowsBetween(-2, 2)))
+    around = bars.withColumns({"previous_close": earlier("close"), "next_close": later("close"), "_five": five})
     before, close, after = F.col("previous_close"), F.col("close"), F.col("next_close")
-    median = F.greatest(F.least(before, after), F.least(close, F.greatest(before, after)))
+    lower, upper = (F.get("_five", F.shiftright(F.size("_five") - odd, 1)) for odd in (1, 0))
+    median = F.greatest(lower, F.least(close, upper))
     spiked = before.isNotNull() & after.isNotNull() & (F.abs(close - median) > size * F.abs(median))
-    return around.withColumn("likely_close", F.when(spiked, median))
+    return around.withColumn("likely_close", F.when(spiked, median)).drop("_five")
 
 
 def frozen_stretches(prices: DataFrame, fewest_bars: int) -> DataFrame:

@@ -46,6 +46,12 @@ def resolve_columns(columns: Sequence[str], symbol: str, allow_bare: bool = Fals
     return resolved
 
 
+def wide_symbols(columns: Sequence[str]) -> list[str]:
+    """The symbols for which a wide table has a column of closes."""
+    labels = [name.lower() for name in columns if not name.lower().endswith("adj_close")]
+    return [label.removesuffix("_close") for label in labels if label.endswith("_close")]
+
+
 def wide_to_long(wide: DataFrame, symbols: Sequence[str], download: str = "frame_id") -> DataFrame:
     """One quote for each row and symbol, in one pass. A measure without a column is null.
 

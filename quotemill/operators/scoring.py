@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import epoch_micros
@@ -45,16 +45,19 @@ def accuracy_by_lead(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
 
 def best_models(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """Each symbol's model with the least mean absolute error, over the days that all its models predicted."""
-    models = finite_forecasts(forecasts).groupBy("symbol").agg(F.count_distinct("model_name").alias("models"))
-    errors = forecast_errors(forecasts, prices)
-    common = errors.groupBy("symbol", "ts").agg(F.count("*").alias("models")).join(models, ["symbol", "models"])
+    actuals = closes(prices).withColumnRenamed("trade_date", "ts")
+    scored = finite_forecasts(forecasts).join(actuals, ["symbol", "ts"], "left").repartition("symbol")
+    of_symbol = Window.partitionBy("symbol")
+    numbered = scored.withColumn("number", F.dense_rank().over(of_symbol.orderBy("model_name")).cast("long"))
+    counted = numbered.withColumns(
+        {"models": F.max("number").over(of_symbol), "scored": F.count("close").over(Window.partitionBy("symbol", "ts"))}
+    )
     scores = (
-        errors.join(common, ["symbol", "ts"])
+        counted.where("scored = models")
         .groupBy("symbol", "models", "model_name")
-        .agg(F.avg(F.abs("error")).alias("mae"), F.count("*").alias("common_days"))
+        .agg(F.avg(F.abs(F.col("predicted_close") - F.col("close"))).alias("mae"), F.count("*").alias("common_days"))
     )
-    least = scores.groupBy("symbol").agg(F.min("mae").alias("least"), F.min("common_days").alias("common_days"))
-    tied = scores.join(least, ["symbol", "common_days"]).where(F.col("mae") <= F.col("least") + _TIE)
+    tied = scores.withColumn("least", F.min("mae").over(of_symbol)).where(F.col("mae") <= F.col("least") + _TIE)
     first = F.min(F.struct("model_name", "mae", "models", "common_days"))
     return tied.groupBy("symbol").agg(first.alias("best")).select("symbol", "best.*")
 

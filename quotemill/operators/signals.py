@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions import indicators as I
+from quotemill.functions.dates import lookback_bounds
 from quotemill.functions.numbers import growth, side
 from quotemill.operators.indicators import closes, closes_since, indicator_rows, with_indicators
 from quotemill.operators.skew import exact_median
-from quotemill.operators.watchlists import watchlist_join
+from quotemill.operators.watchlists import aggregate_since, explode_symbols, resolve_settings, watchlist_join
 from quotemill.schemas import BAR_KEY
 from quotemill.sources.scratch import cut_lineage, staged
 
@@ -58,6 +59,35 @@ def zone_episodes(prices: DataFrame) -> DataFrame:
     return episodes.select("symbol", "start_date", "end_date", "zone", "bars", "extreme_rsi", "ongoing")
 
 
+def rsi_trades(prices: DataFrame) -> DataFrame:
+    """The trades made by buying when oversold and selling when overbought, each at the next bar's positive close.
+
+    A symbol is held exactly if its last usable signal was a buy, so the trades are where the signal turns.
+    """
+    ahead = {"bar": I.bar_number(), "entry_date": I.later("trade_date"), "entry_close": I.later("close")}
+    zoned = with_indicators(closes(prices).withColumns(ahead)).withColumn("zone", I.rsi_zone(F.col("rsi_14")))
+    signals = zoned.where((F.col("zone") != "neutral") & (F.col("entry_close") > 0))
+    turns = signals.withColumn("before", F.coalesce(I.earlier("zone"), F.lit("overbought"))).where("zone != before")
+    sale = {"exit_date": I.later("entry_date"), "exit_close": I.later("entry_close")}
+    trades = turns.withColumns(sale | {"bars_held": (I.later("bar") - F.col("bar")).cast("long")})
+    gain = (F.col("exit_close") / F.col("entry_close") - 1).alias("trade_return")
+    return trades.where("zone = 'oversold'").select("symbol", "entry_date", "entry_close", *sale, "bars_held", gain)
+
+
+def chart_summaries(settings: DataFrame, analytics: Callable[[date], DataFrame], as_of: date) -> DataFrame:
+    """What each setting's charts show for each of its symbols. ``analytics`` gives the stored rows from a day on."""
+    usable = resolve_settings(settings, as_of).where(F.col("lookback_days") >= 1)
+    start, _ = lookback_bounds(as_of, F.col("lookback_days"))
+    summaries = {
+        "points": F.count("trade_date"),
+        "last_date": F.max("trade_date"),
+        "above_ma": F.count_if(side(F.col("close") - F.col("ma_20")) > 0),
+        **{name: F.count_if(I.rsi_zone(F.col("rsi_14")) == name) for name in ("overbought", "oversold")},
+    }
+    entries = explode_symbols(usable).select("setting_id", "symbol", start.alias("start_date"))
+    return aggregate_since(entries, analytics, summaries).where("points > 0").select("setting_id", "symbol", *summaries)
+
+
 def breadth(prices: DataFrame) -> DataFrame:
     """For each day: how many symbols rose, fell, stand above their average, or are in an RSI zone."""
     return (
@@ -104,13 +134,11 @@ def returns_after_zones(prices: DataFrame, bars_ahead: Sequence[int]) -> DataFra
         return cut_lineage(report.select(*keys, "cases", "mean_return", "median_return", "up_share"))
 
 
-def monthly_rsi_spread(prices: DataFrame) -> DataFrame:
+def monthly_rsi_spread(analytics: DataFrame) -> DataFrame:
     """For each month: its bars, and estimates of the 5th, 50th and 95th percentile of their RSI."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimates = F.percentile_approx("rsi_14", list(quantiles.values()), _QUANTILE_ACCURACY)
-    months = (
-        indicator_rows(prices)
-        .groupBy(F.trunc("trade_date", "month").alias("month_start"))
-        .agg(F.count("*").alias("bars"), estimates.alias("estimates"))
+    months = analytics.groupBy(F.trunc("trade_date", "month").alias("month_start")).agg(
+        F.count("*").alias("bars"), estimates.alias("estimates")
     )
     return months.withColumns({name: F.col("estimates")[i] for i, name in enumerate(quantiles)}).drop("estimates")

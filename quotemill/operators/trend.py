@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.indicators import closes
 from quotemill.operators.series import SeriesBlock, reduce_series
-from quotemill.operators.watchlists import explode_symbols, resolve_settings
-from quotemill.sources.scratch import cut_lineage
+from quotemill.operators.watchlists import aggregate_since, explode_symbols, resolve_settings
 
 FEWEST_TRAINING_BARS = 2
 
@@ -47,26 +46,10 @@ def fit_lines(bars: DataFrame, as_of: date) -> DataFrame:
 
 
 def fit_lines_per_setting(settings: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
-    """A line for each valid setting and each of its symbols, over that setting's own lookback.
-
-    Settings are never paired with bars. Each series is read once from its newest bar backwards, keeping a
-    running fit, and every distinct lookback picks up that fit as its first day goes by. So however many users
-    follow a symbol, its window holds at most two rows for each day.
-    """
+    """A line for each valid setting and each of its symbols, over that setting's own lookback."""
     listed = explode_symbols(resolve_settings(settings, as_of).where("is_valid"))
-    entries = cut_lineage(listed.select("setting_id", "symbol", "start_date", "horizon_days"))
-    requests = entries.select("symbol", "start_date").distinct()
-    bars = closes(prices).join(requests.select("symbol").distinct(), "symbol", "left_semi")
-    timeline = bars.unionByName(requests, allowMissingColumns=True)
-    # A lookback includes its first day, so on that day the bar comes before the request.
-    backwards = (
-        Window.partitionBy("symbol")
-        .orderBy(F.coalesce("trade_date", "start_date").desc(), F.col("start_date").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = [value.over(backwards).alias(name) for name, value in least_squares(as_of).items()]
-    fits = timeline.select("symbol", "start_date", *running).where(F.col("start_date").isNotNull())
-    return entries.join(fits, ["symbol", "start_date"])
+    entries = listed.select("setting_id", "symbol", "start_date", "horizon_days")
+    return aggregate_since(entries, lambda day: closes(prices).where(F.col("trade_date") >= day), least_squares(as_of))
 
 
 def forecast_per_setting(settings: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
@@ -108,16 +91,20 @@ def readiness_per_setting(settings: DataFrame, prices: DataFrame, as_of: date) -
 
 def backtest_lines(prices: DataFrame, origins: Sequence[date], lookback_days: int, horizon_days: int) -> DataFrame:
     """Refit the trend before each origin, and score it and the last known close on the days from the origin on."""
-    age = F.datediff("origin", "trade_date")
-    bars = closes(prices).withColumn("origin", F.explode(F.lit(sorted(set(origins)))))
+
+    def bars_aged(youngest: int, oldest: int) -> DataFrame:
+        reach = F.col("trade_date").between(min(origins) - timedelta(oldest), max(origins) - timedelta(youngest))
+        paired = closes(prices).where(reach).withColumn("origin", F.explode(F.lit(sorted(set(origins)))))
+        return paired.where(F.datediff("origin", "trade_date").between(youngest, oldest))
+
     aggregates = [value.alias(name) for name, value in least_squares(origins[0]).items()]
     fits = (
-        bars.where(age.between(1, lookback_days))
+        bars_aged(1, lookback_days)
         .groupBy("symbol", "origin")
         .agg(*aggregates, F.max_by("close", "trade_date").alias("last_close"))
         .where(F.col("bars") >= FEWEST_TRAINING_BARS)
     )
-    tests = bars.where(age.between(1 - horizon_days, 0)).join(fits, ["symbol", "origin"])
+    tests = bars_aged(1 - horizon_days, 0).join(fits, ["symbol", "origin"])
     return tests.groupBy("symbol", "origin").agg(
         F.max("bars").alias("training_bars"),
         F.count("*").alias("test_bars"),

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import lookback_bounds
 from quotemill.functions.numbers import day_count
 from quotemill.functions.text import json_strings, normalize_symbol, normalize_symbols, split_symbols
 from quotemill.settings import DEFAULT_HORIZON_DAYS, DEFAULT_LOOKBACK_DAYS
+from quotemill.sources.scratch import cut_lineage
 
 
 def watchlist_of(spark: SparkSession, symbols: str | Sequence[str]) -> DataFrame:
@@ -56,6 +57,31 @@ def resolve_settings(settings: DataFrame, as_of: date) -> DataFrame:
     return numbers.withColumns({"is_valid": valid, "start_date": F.when(valid, start), "end_date": F.when(valid, end)})
 
 
+def aggregate_since(
+    entries: DataFrame, bars_from: Callable[[date], DataFrame], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Add to each entry some aggregates over the bars of its ``symbol`` from its ``start_date`` on.
+
+    Entries are never paired with bars. Each series is read once, from its newest bar back to the earliest date asked
+    for, and every distinct start picks up the running aggregates as its day goes by. So however many users follow a
+    symbol, its window holds at most two rows for each day. The aggregates must ignore rows of nulls.
+    """
+    entries = cut_lineage(entries)
+    requests = entries.select("symbol", "start_date").distinct()
+    earliest = requests.groupBy("symbol").agg(F.min("start_date").alias("earliest"))
+    bars = bars_from(entries.agg(F.min("start_date")).first()[0] or date.max).join(earliest, "symbol")
+    timeline = bars.where("trade_date >= earliest").unionByName(requests, allowMissingColumns=True)
+    # A lookback includes its first day, so on that day the bar comes before the request.
+    backwards = (
+        Window.partitionBy("symbol")
+        .orderBy(F.coalesce("trade_date", "start_date").desc(), F.col("start_date").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = [value.over(backwards).alias(name) for name, value in aggregates.items()]
+    answers = timeline.select("symbol", "start_date", *running).where(F.col("start_date").isNotNull())
+    return entries.join(answers, ["symbol", "start_date"])
+
+
 def audit_symbol_lists(settings: DataFrame, prices: DataFrame) -> DataFrame:
     """Count, for each setting, the entries that trip a reader which takes only JSON and cleans nothing."""
     listed = json_strings(F.col("stock_symbols"))

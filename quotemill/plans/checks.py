@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,14 @@ from quotemill import schemas
 from quotemill.operators import feed_health, quality, reshaping
 from quotemill.operators.cleaning import dedupe_bars, valid_quotes
 from quotemill.operators.forecasting import actuals_and_forecasts
-from quotemill.operators.indicators import closes, indicator_rows
+from quotemill.operators.indicators import INDICATOR_COLUMNS, closes
 from quotemill.operators.merging import concat_tagged
-from quotemill.settings import DEFAULT_BASKET
+from quotemill.plans.transform import ensure_analytics
+from quotemill.settings import PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.scratch import cut_lineage
-from quotemill.sources.sinks import DataQualityError
+from quotemill.sources.sinks import DataQualityError, DataQualityWarning
+from quotemill.sources.tables import Warehouse
 
 
 def require_passed(report: DataFrame) -> DataFrame:
@@ -27,20 +29,42 @@ def require_passed(report: DataFrame) -> DataFrame:
     return report
 
 
-def check_not_null(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Count each column's nulls in the bars and in the indicators built from them.
+def audit_analytics(analytics: DataFrame, prices: DataFrame) -> DataFrame:
+    """Run all data tests on a stored analytics table and return the report, with a warning if any failed."""
+    report = cut_lineage(quality.analytics_tests(analytics, prices))
+    if failed := [row.test_name for row in report.where(~F.col("passed")).collect()]:
+        warnings.warn(f"the analytics table failed {', '.join(failed)}", DataQualityWarning, stacklevel=2)
+    return report
+
+
+def check_not_null(
+    spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None, strict: bool = True
+) -> DataFrame:
+    """Count each column's nulls in the bars and in the stored analytics table, which is built only if there is none.
 
-    A required column with nulls has ``passed`` false; with ``strict`` it raises instead.
+    A required column with nulls raises, or without ``strict`` has ``passed`` false.
     """
-    prices = Inputs(spark, data_dir).prices()
+    inputs = Inputs(spark, data_dir)
+    analytics = _stored_analytics(inputs, run, out_dir).select(*INDICATOR_COLUMNS)
     tables = {
-        "stock_prices": quality.null_counts(prices, schemas.PRICES.required),
-        "indicators": quality.null_counts(indicator_rows(prices), schemas.INDICATORS.required),
+        "stock_prices": quality.null_counts(inputs.prices(), schemas.PRICES.required),
+        "indicators": quality.null_counts(analytics, schemas.INDICATORS.required),
     }
     report = concat_tagged(tables, "table_name")
     return require_passed(cut_lineage(report)) if strict else report
 
 
+def check_stored_analytics(
+    spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
+) -> DataFrame:
+    """Test the stored analytics table as it is: required columns, unique key, and agreement with the bars.
+
+    It is built only if there is none.
+    """
+    inputs = Inputs(spark, data_dir)
+    return audit_analytics(_stored_analytics(inputs, run, out_dir), inputs.prices())
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that repeat in the bars, the history's open versions, the forecasts and the published table.
 
@@ -65,7 +89,7 @@ def check_bar_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_spikes(spark: SparkSession, data_dir: str, size: float = quality.SPIKE_SIZE) -> DataFrame:
-    """List closes that jump away from both neighbours, such as a slipped decimal point, with a likely value."""
+    """List closes that jump away from the bars around them, such as a slipped decimal point, with a likely value."""
     bars = quality.with_spikes(closes(Inputs(spark, data_dir).prices()), size)
     return bars.where(F.col("likely_close").isNotNull())
 
@@ -75,13 +99,14 @@ def frozen_prices(spark: SparkSession, data_dir: str, fewest_bars: int = 5) -> D
     return quality.frozen_stretches(Inputs(spark, data_dir).prices(), fewest_bars)
 
 
-def compare_quote_sources(spark: SparkSession, data_dir: str, basket: Sequence[str] = DEFAULT_BASKET) -> DataFrame:
+def compare_quote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bars whose latest close differs between the feed and the three kinds of download."""
     inputs = Inputs(spark, data_dir)
+    wide = inputs.wide_quotes()
     sources = {
         "feed": inputs.quote_feed(),
         "files": reshaping.files_to_long(inputs.quote_files()),
-        "wide": reshaping.wide_to_long(inputs.wide_quotes(), basket),
+        "wide": reshaping.wide_to_long(wide, reshaping.wide_symbols(wide.columns)),
         "nested": reshaping.nested_to_long(inputs.nested_quotes()),
     }
     bars = {name: dedupe_bars(valid_quotes(quotes)) for name, quotes in sources.items()}
@@ -112,3 +137,11 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_symbols(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Name the symbols that take up most of the feed, where fewer repeated downloads would save the most."""
     return feed_health.most_fetched(Inputs(spark, data_dir).quote_feed(), top)
+
+
+def _stored_analytics(inputs: Inputs, run: RunSettings, out_dir: str | None) -> DataFrame:
+    """The analytics table in ``out_dir`` or else beside the inputs, current or not."""
+    warehouse = Warehouse(inputs.spark, out_dir)
+    tables = (place.table(schemas.INDICATORS) for place in (warehouse, Warehouse(inputs.spark, inputs.folder)))
+    stored = next((table for table in tables if table.is_split()), None)
+    return (stored or ensure_analytics(inputs, warehouse, run)).read()

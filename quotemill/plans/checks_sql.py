@@ -40,9 +40,13 @@ UNION ALL SELECT symbol, trade_date, 'high_below_low' FROM usable WHERE h < l
 UNION ALL SELECT symbol, trade_date, 'outside_range' FROM usable WHERE l <= h AND (o < l OR o > h OR c < l OR c > h)
 UNION ALL SELECT symbol, trade_date, 'negative_volume' FROM usable WHERE volume < 0"""
 
+ANALYTICS_TESTS = f"""
+WITH analytics AS {sql.indicators()}, bars AS {sql.bars()} {sql.ANALYTICS_TEST_REPORT}"""
+
 SPIKES = f"""
-SELECT *, list_sort([previous_close, close, next_close])[2] AS likely_close
-FROM (SELECT *, lag(close) OVER w AS previous_close, lead(close) OVER w AS next_close
+SELECT * EXCLUDE (five), list_sort([five[(len(five) + 1) // 2], close, five[len(five) // 2 + 1]])[2] AS likely_close
+FROM (SELECT *, lag(close) OVER w AS previous_close, lead(close) OVER w AS next_close,
+             list_sort(list(close) OVER (w ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)) AS five
       FROM {sql.bars()} WINDOW w AS ({sql.SERIES}))
 WHERE previous_close IS NOT NULL AND next_close IS NOT NULL AND abs(close - likely_close) > 0.5 * abs(likely_close)"""
 

@@ -107,11 +107,11 @@ LINE = f"""count(*) AS bars, max(trade_date) AS last_date, regr_slope(close, tra
            regr_intercept(close, trade_date - {AS_OF}) AS intercept"""
 
 
-def trend_forecast(prices: str) -> str:
+def trend_forecast(prices: str, start_date: str = START_DATE) -> str:
     """Each series' least-squares line over the lookback, continued for the horizon."""
     return f"""(
         WITH lines AS (
-            SELECT symbol, {LINE} FROM {bars(prices)} WHERE trade_date >= {START_DATE} GROUP BY symbol),
+            SELECT symbol, {LINE} FROM {bars(prices)} WHERE trade_date >= {start_date} GROUP BY symbol),
         steps AS (SELECT *, unnest(range(1, {PINNED_RUN.horizon_days + 1}))::INT AS step FROM lines WHERE bars >= 2)
         SELECT symbol, last_date + step AS ts, step, intercept + slope * (last_date + step - {AS_OF}) AS predicted_close
         FROM steps)"""
@@ -139,3 +139,16 @@ FEED_REPORTS = cleaned(TYPED_FEED, key="delivery_id, symbol, trade_date")
 DAILY_QUOTES = f"(SELECT * FROM {watched(TYPED_FEED)} WHERE trade_date >= {START_DATE} AND trade_date < {AS_OF})"
 DAILY_BATCH = f"(SELECT trade_date, symbol, {MEASURES}, {RUN_TS} AS load_ts FROM {cleaned(DAILY_QUOTES)})"
 LOADED_PRICES = merged("stock_prices", DAILY_BATCH, f"trade_date, symbol, {MEASURES}, load_ts")
+
+# The data tests of a relation called ``analytics`` against one called ``bars``.
+_FAILURES = {
+    **{f"not_null_{name}": f"analytics WHERE {name} IS NULL" for name in ("trade_date", "symbol", "ma_20", "rsi_14")},
+    "unique_key": "(SELECT symbol FROM analytics GROUP BY symbol, trade_date HAVING count(*) > 1)",
+    "complete": "bars ANTI JOIN analytics USING (symbol, trade_date)",
+    "current_close": "analytics a JOIN bars b USING (symbol, trade_date) WHERE a.close IS DISTINCT FROM b.close",
+}
+ANALYTICS_TEST_REPORT = " UNION ALL ".join(
+    f"""SELECT '{name}' AS test_name, count(*) AS failures, count(DISTINCT symbol) AS symbols, count(*) = 0 AS passed
+        FROM {failures}"""
+    for name, failures in _FAILURES.items()
+)

@@ -5,21 +5,23 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.functions.numbers import finite
 from quotemill.operators.forecasting import LINEAR_TREND, training_data
 from quotemill.operators.merging import concat_tagged
-from quotemill.operators.watchlists import watchlist_of
+from quotemill.operators.watchlists import watched_symbols, watchlist_of
 from quotemill.plans.forecast import publish_final, store_forecasts
 from quotemill.plans.ingest import load_prices
 from quotemill.plans.transform import rebuild_indicators, take_snapshot
 from quotemill.settings import PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.sinks import DataQualityError
-from quotemill.sources.tables import Warehouse
+from quotemill.sources.tables import Label, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,50 +33,96 @@ STEPS = {
     "forecasts": schemas.FORECASTS,
     "final": schemas.FINAL,
 }
+# These steps add to their tables, so an earlier attempt has to be taken back before they are done again.
+_CUMULATIVE = ("history", "forecasts")
+
+Symbols = DataFrame | Sequence[str] | str
+
+
+@dataclass(frozen=True)
+class RunReport:
+    """The steps that had to be run, and whether the final table now shows this run."""
+
+    ran: list[str]
+    published: bool
+
+
+class DailyRun:
+    """One run on one warehouse.
+
+    Each write records, as part of itself, the run's settings and the state of what it read. A step is skipped only if
+    its table shows the same of both. So a restart skips what is finished, while a feed that has landed since, or any
+    changed setting, reruns all that depends on it.
+    """
+
+    def __init__(self, symbols: Symbols, warehouse: Warehouse, run: RunSettings, method: str = LINEAR_TREND) -> None:
+        self._watchlist = symbols if isinstance(symbols, DataFrame) else watchlist_of(warehouse.spark, symbols)
+        self._tables = {step: warehouse.table(spec).ensure() for step, spec in STEPS.items()}
+        self._models, self._run, self._method = warehouse.table(schemas.MODELS), run, method
+        watched = _content_digest(watched_symbols(self._watchlist))
+        self._settings = f"{run.run_ts.isoformat()} {run.lookback_days} {run.horizon_days} {method} {watched}"
+        self._ran: list[str] = []
+
+    def load(self, quotes: DataFrame, replace: bool = False) -> None:
+        """Load the watched symbols' quotes into the price table."""
+
+        def write(prices: Table, label: Label) -> None:
+            load_prices(quotes, self._watchlist, prices, self._run, replace, label)
+
+        self._step("prices", write, feed=_content_digest(quotes.select("delivery_id", "seq")), replace=str(replace))
+
+    def finish(self, stop_after: str = "final") -> RunReport:
+        """Take the price table, however it was loaded, through to the published table.
+
+        A failed data test raises before any forecast is made. Without any prediction, nothing is published.
+        """
+        prices, forecasts, run = self._tables["prices"], self._tables["forecasts"], self._run
+        bars, state = prices.read(), prices.state()
+        recent = training_data(prices.read(start=run.start_date), self._watchlist, run.start_date)
+        writes = {
+            "history": lambda table, label: take_snapshot(bars, table, run, label),
+            "indicators": lambda table, label: rebuild_indicators(bars, table, run, label=label),
+            "forecasts": lambda table, label: store_forecasts(recent, self._models, table, run, self._method, label),
+            "final": lambda table, label: publish_final(bars, forecasts.read(), self._watchlist, table, run, label),
+        }
+        for step in list(writes)[: _position(stop_after)]:
+            read = {"forecasts": forecasts.state()} if step == "final" else {}
+            if not self._step(step, writes[step], prices=state, **read) and step == "forecasts":
+                log.warning("publishing skipped: there are no new predictions")
+                return RunReport(self._ran, published=False)
+        return RunReport(self._ran, published=stop_after == "final")
+
+    def _step(self, step: str, write: Callable[[Table, Label], object], **inputs: str) -> bool:
+        """Run a step unless it is finished, and say whether its table holds a write from these inputs."""
+        table, wanted = self._tables[step], {"run": self._settings, **inputs}
+        current = table.version()
+        if wanted.items() <= current.label.items():
+            log.info("%s: already written by this run", step)
+            return True
+        if step in _CUMULATIVE and current.label.get("run") == self._settings:
+            table.restore(int(current.label["after"]))
+        write(table, wanted | {"after": str(table.version().number)})
+        self._ran.append(step)
+        return wanted.items() <= table.version().label.items()
 
 
 def run_day(
     quotes: DataFrame | Callable[[], DataFrame],
-    symbols: DataFrame | Sequence[str] | str,
+    symbols: Symbols,
     warehouse: Warehouse,
     run: RunSettings,
     method: str = LINEAR_TREND,
     replace: bool = False,
     stop_after: str = "final",
-) -> list[str]:
-    """Take landed quotes through to the published table, and return the steps that had to be run.
-
-    Each table records the run time that last wrote it, as part of that same write. A restart for the same
-    run time therefore skips what is finished. A failed data test raises before any forecast is made.
+) -> RunReport:
+    """Take landed quotes through to the published table. Called again, it does only what is left or has changed.
 
     A failed load is tried once more. If ``quotes`` is a function that reads them, the retry lists the files afresh.
     """
-    if stop_after not in STEPS:
-        raise ValueError(f"unknown step {stop_after!r}; choose from {', '.join(STEPS)}")
-    watchlist = symbols if isinstance(symbols, DataFrame) else watchlist_of(warehouse.spark, symbols)
-    tables = {step: warehouse.table(spec).ensure() for step, spec in STEPS.items()}
-    prices, history, indicators, forecasts, final = tables.values()
-    models, label = warehouse.table(schemas.MODELS), f"daily run {run.run_ts.isoformat()}"
-    read_quotes = quotes if callable(quotes) else lambda: quotes
-    actions = {
-        "prices": lambda: _retried_once(lambda: load_prices(read_quotes(), watchlist, prices, run, replace, label)),
-        "history": lambda: take_snapshot(prices.read(), history, run, label),
-        "indicators": lambda: rebuild_indicators(prices.read(), indicators, run, label=label),
-        "forecasts": lambda: store_forecasts(
-            training_data(prices.read(), watchlist, run.start_date), models, forecasts, run, method, label
-        ),
-        "final": lambda: publish_final(prices.read(), forecasts.read(), watchlist, final, run, label),
-    }
-    ran = []
-    for step, action in actions.items():
-        if tables[step].version().label == label:
-            log.info("%s: already written by this run", step)
-        else:
-            action()
-            ran.append(step)
-        if step == stop_after:
-            break
-    return ran
+    _position(stop_after)
+    day = DailyRun(symbols, warehouse, run, method)
+    _retried_once(lambda: day.load(quotes() if callable(quotes) else quotes, replace))
+    return day.finish(stop_after)
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
@@ -86,11 +134,11 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
 def daily_run(
     spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole day on top of the stored tables, forecasting by linear trend, and return the published table."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = _continued(inputs, out_dir)
-    run_day(inputs.quote_feed, inputs.watchlist(), warehouse, run)
-    return warehouse.table(schemas.FINAL).read()
+    """Run the whole day on top of the stored tables, forecasting by linear trend, and return the published table.
+
+    If no series can be trained, nothing is published and no rows are returned.
+    """
+    return _published(Inputs(spark, data_dir), run, out_dir, replace=False)
 
 
 def daily_run_replace(
@@ -100,10 +148,7 @@ def daily_run_replace(
 
     Older bars then survive only in the history, which keeps the other tables at a steady size.
     """
-    inputs = Inputs(spark, data_dir)
-    warehouse = _continued(inputs, out_dir)
-    run_day(inputs.quote_feed, inputs.watchlist(), warehouse, run, replace=True)
-    return warehouse.table(schemas.FINAL).read()
+    return _published(Inputs(spark, data_dir), run, out_dir, replace=True)
 
 
 def daily_run_resume(
@@ -117,20 +162,74 @@ def daily_run_resume(
             raise OSError("drill: the feed is out of reach")
         return inputs.quote_feed()
 
-    stopped = _continued(inputs, out_dir)
+    stopped = continued_warehouse(inputs, out_dir)
     run_day(feed_after_an_outage, inputs.watchlist(), stopped, run, stop_after="history")
     restarted = Warehouse(spark, stopped.root)
     run_day(inputs.quote_feed, inputs.watchlist(), restarted, run)
     return row_counts(restarted)
 
 
-def _continued(inputs: Inputs, out_dir: str | None) -> Warehouse:
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
+) -> DataFrame:
+    """Name the tables for SQL and dashboard clients, load the feed, and describe what the names show before and after.
+
+    The names, such as ``raw.stock_prices``, are given once and follow every later write.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse, watchlist = continued_warehouse(inputs, out_dir), inputs.watchlist()
+    tables = [warehouse.table(spec).ensure() for spec in STEPS.values() if spec is not schemas.HISTORY]
+    prices, analytics, forecasts, final = tables
+
+    def rebuild_and_describe() -> DataFrame:
+        rebuild_indicators(prices.read(), analytics, run, label={"prices": prices.state()})
+        publish_final(prices.read(), forecasts.read(), watchlist, final, run)
+        return concat_tagged({table.name: _described_by_name(table) for table in tables}, "table_name")
+
+    for table in tables:
+        table.register()
+    before = rebuild_and_describe()
+    load_prices(inputs.quote_feed(), watchlist, prices, run)
+    return concat_tagged({"before": before, "after": rebuild_and_describe()}, "phase")
+
+
+def continued_warehouse(inputs: Inputs, out_dir: str | None) -> Warehouse:
+    """A warehouse whose price, history and forecast tables, where they are new, start with the stored rows."""
     warehouse = Warehouse(inputs.spark, out_dir)
     for spec in (schemas.PRICES, schemas.HISTORY, schemas.FORECASTS):
         inputs.continued(spec, warehouse)
     return warehouse
 
 
+def _published(inputs: Inputs, run: RunSettings, out_dir: str | None, replace: bool) -> DataFrame:
+    warehouse = continued_warehouse(inputs, out_dir)
+    report = run_day(inputs.quote_feed, inputs.watchlist(), warehouse, run, replace=replace)
+    return warehouse.table(schemas.FINAL).read().where(F.lit(report.published))
+
+
+def _described_by_name(table: Table) -> DataFrame:
+    """Each symbol's rows as a client sees them now through the catalog."""
+    rows = table.spark.table(table.name)
+    close = F.col("close" if "close" in rows.columns else "predicted_close")
+    return rows.groupBy("symbol").agg(
+        F.count("*").alias("row_count"),
+        F.max(table.spec.dated_by).alias("last_date"),
+        F.avg(finite(close)).alias("mean_close"),
+    )
+
+
+def _position(step: str) -> int:
+    if step not in STEPS:
+        raise ValueError(f"unknown step {step!r}; choose from {', '.join(STEPS)}")
+    return list(STEPS).index(step)
+
+
+def _content_digest(rows: DataFrame) -> str:
+    """Text that stands for a set of rows, in any order."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return f"{count}:{total}"
+
+
 def _retried_once(action: Callable[[], object]) -> None:
     """Landed files may be briefly out of reach. Bad data would only fail again, so it is not retried."""
     try:

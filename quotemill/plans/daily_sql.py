@@ -14,7 +14,8 @@ def _tables(prices: str) -> str:
         stored AS {sql.merged("forecasts", "predicted", f"{_FORECAST_KEY}, predicted_close", _FORECAST_KEY)}"""
 
 
-_PUBLISHED = f"SELECT *, {sql.RUN_TS} AS load_ts FROM {sql.published('loaded', 'stored')}"
+_PUBLISHED = f"""
+SELECT *, {sql.RUN_TS} AS load_ts FROM {sql.published("loaded", "stored")} WHERE EXISTS (FROM predicted)"""
 
 PUBLISHED_TABLE = f"{_tables(sql.LOADED_PRICES)} {_PUBLISHED}"
 
@@ -25,4 +26,19 @@ SELECT 'prices' AS table_name, count(*) AS row_count FROM loaded
 UNION ALL SELECT 'history', count(*) FROM {snapshot("loaded")}
 UNION ALL SELECT 'indicators', count(*) FROM {sql.bars("loaded")}
 UNION ALL SELECT 'forecasts', count(*) FROM stored
-UNION ALL SELECT 'final', count(*) FROM {sql.published("loaded", "stored")}"""
+UNION ALL SELECT 'final', count(*) FROM ({_PUBLISHED})"""
+
+
+def _named_tables(phase: str, prices: str) -> str:
+    return f"""
+        SELECT '{phase}' AS phase, 'raw.stock_prices' AS table_name, symbol, trade_date AS day, close FROM {prices}
+        UNION ALL SELECT '{phase}', 'analytics.stock_analytics', symbol, trade_date, close FROM {sql.bars(prices)}
+        UNION ALL SELECT '{phase}', 'model.forecasts', symbol, ts, predicted_close FROM forecasts
+        UNION ALL SELECT '{phase}', 'analytics.final_prices_forecast', symbol, ts, close FROM {sql.published(prices)}"""
+
+
+NAMED_TABLE_CONTENTS = f"""
+WITH loaded AS {sql.LOADED_PRICES}
+SELECT phase, table_name, symbol, count(*) AS row_count, max(day) AS last_date,
+       avg(close) FILTER (isfinite(close)) AS mean_close
+FROM ({_named_tables("before", "stock_prices")} UNION ALL {_named_tables("after", "loaded")}) GROUP BY ALL"""

@@ -1,4 +1,7 @@
-"""The queries behind charts and screeners."""
+"""The queries behind charts and screeners.
+
+On a warehouse whose analytics table is current, the charts read it. Otherwise they compute the same rows from the bars.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotemill.functions.indicators import rsi_zone
 from quotemill.operators import performance, signals
-from quotemill.operators.indicators import indicator_rows, latest_indicator_rows
+from quotemill.operators.indicators import INDICATOR_COLUMNS, indicator_rows, latest_indicator_rows
+from quotemill.operators.merging import keep_greatest
 from quotemill.operators.watchlists import watchlist_join
 from quotemill.schemas import BAR_KEY
 from quotemill.settings import PINNED_RUN, RunSettings
@@ -18,12 +24,12 @@ from quotemill.sources.inputs import Inputs
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price chart: every watched symbol's closes beside their 20-bar average."""
     inputs = Inputs(spark, data_dir)
-    return indicator_rows(watchlist_join(inputs.prices(), inputs.watchlist())).select(*BAR_KEY, "close", "ma_20")
+    return watchlist_join(_indicators(inputs), inputs.watchlist()).select(*BAR_KEY, "close", "ma_20")
 
 
 def rsi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The momentum chart: every bar's RSI, marked overbought above 70, oversold below 30, or neutral."""
-    return signals.with_zones(Inputs(spark, data_dir).prices()).select(*BAR_KEY, "rsi_14", "zone")
+    return _indicators(Inputs(spark, data_dir)).select(*BAR_KEY, "rsi_14", rsi_zone(F.col("rsi_14")).alias("zone"))
 
 
 def dashboard_filter(
@@ -31,12 +37,18 @@ def dashboard_filter(
 ) -> DataFrame:
     """The watched symbols' indicators over a range of dates. Narrowing the range never changes a value."""
     inputs = Inputs(spark, data_dir)
-    return signals.filter_symbol_dates(inputs.prices(), inputs.watchlist(), start, end)
+    if table := inputs.current_analytics():
+        return watchlist_join(table.read(start=start, end=end), inputs.watchlist()).select(*INDICATOR_COLUMNS)
+    return signals.filter_symbol_dates(inputs.prices(end=end), inputs.watchlist(), start, end)
 
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """A screener: each symbol's last close, however old, with its indicators and RSI zone."""
-    return latest_indicator_rows(Inputs(spark, data_dir).prices())
+    inputs = Inputs(spark, data_dir)
+    if table := inputs.current_analytics():
+        latest = keep_greatest(table.read().select(*INDICATOR_COLUMNS), ["symbol"], "trade_date")
+        return latest.withColumn("zone", rsi_zone(F.col("rsi_14")))
+    return latest_indicator_rows(inputs.prices())
 
 
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +78,7 @@ def resample_bars(spark: SparkSession, data_dir: str, grains: Sequence[str] = ("
 
 def lookback_performance(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN) -> DataFrame:
     """Each symbol's return, volatility and deepest fall over the lookback, from adjusted closes."""
-    return performance.return_and_risk(Inputs(spark, data_dir).prices(), run.start_date)
+    return performance.return_and_risk(Inputs(spark, data_dir).prices(run.start_date), run.start_date)
 
 
 def adjustment_events(spark: SparkSession, data_dir: str, smallest: float = 0.002) -> DataFrame:
@@ -79,6 +91,16 @@ def rsi_zone_returns(spark: SparkSession, data_dir: str, bars_ahead: Sequence[in
     return signals.returns_after_zones(Inputs(spark, data_dir).prices(), bars_ahead)
 
 
+def rsi_trade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade, with its return, that buying when oversold and selling when overbought would have made."""
+    return signals.rsi_trades(Inputs(spark, data_dir).prices())
+
+
 def approx_rsi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's estimated spread of RSI over all symbols, which shows how rare 30 and 70 are."""
-    return signals.monthly_rsi_spread(Inputs(spark, data_dir).prices())
+    return signals.monthly_rsi_spread(_indicators(Inputs(spark, data_dir)))
+
+
+def _indicators(inputs: Inputs) -> DataFrame:
+    table = inputs.current_analytics()
+    return table.read() if table else indicator_rows(inputs.prices())

@@ -80,3 +80,13 @@ FROM ({_CASES}) WHERE close > 0 AND later IS NOT NULL GROUP BY zone, bars_ahead"
 # Every value of each month, from which the job only estimates quantiles.
 MONTHLY_RSI_VALUES = f"""
 SELECT date_trunc('month', trade_date)::DATE AS month_start, list(rsi_14) AS rsi FROM {sql.indicators()} GROUP BY 1"""
+
+RSI_TRADES = f"""
+WITH orders AS (
+    SELECT symbol, zone, row_number() OVER w AS bar, lead(trade_date) OVER w AS day, lead(close) OVER w AS price
+    FROM {sql.indicators()} WINDOW w AS ({sql.SERIES}) QUALIFY price > 0),
+buys AS (FROM orders WHERE zone = 'oversold'), sales AS (FROM orders WHERE zone = 'overbought')
+SELECT b.symbol, b.day AS entry_date, b.price AS entry_close, s.day AS exit_date, s.price AS exit_close,
+       s.bar - b.bar AS bars_held, s.price / b.price - 1 AS trade_return
+FROM buys b ASOF LEFT JOIN sales s ON b.symbol = s.symbol AND b.bar < s.bar
+QUALIFY row_number() OVER (PARTITION BY b.symbol, s.bar ORDER BY b.bar) = 1"""

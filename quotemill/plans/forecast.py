@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators import forecasting
+from quotemill.operators.hindsight import trainings_on_revised_data
 from quotemill.operators.merging import stamp_load_ts
 from quotemill.settings import PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
+from quotemill.sources.scratch import staged
 from quotemill.sources.sinks import materialize_table, merge_into, merge_staged
-from quotemill.sources.tables import Table, Warehouse
+from quotemill.sources.tables import Label, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def store_forecasts(
-    bars: DataFrame, models: Table, forecasts: Table, run: RunSettings, method: str, label: str | None = None
+    bars: DataFrame, models: Table, forecasts: Table, run: RunSettings, method: str, label: Label | None = None
 ) -> int:
     """Train on the bars, replace the saved models, and upsert their predictions under the method's name.
 
@@ -42,7 +44,7 @@ def publish_final(
     watchlist: DataFrame,
     final: Table,
     run: RunSettings,
-    label: str | None = None,
+    label: Label | None = None,
 ) -> DataFrame:
     """Reload the table that dashboards read."""
     rows = stamp_load_ts(forecasting.actuals_and_forecasts(prices, forecasts, watchlist), run.run_ts)
@@ -61,11 +63,28 @@ def forecast_prices(
     Returns the forecast table, which is never pruned, so that old predictions can be scored later.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    prices, watchlist = inputs.prices(), inputs.watchlist()
+    watchlist = inputs.watchlist()
     forecasts, final = inputs.continued(schemas.FORECASTS, warehouse), warehouse.table(schemas.FINAL).ensure()
-    bars = forecasting.training_data(prices, watchlist, run.start_date)
+    bars = forecasting.training_data(inputs.prices(run.start_date), watchlist, run.start_date)
     if store_forecasts(bars, warehouse.table(schemas.MODELS), forecasts, run, method):
-        publish_final(prices, forecasts.read(), watchlist, final, run)
+        publish_final(inputs.prices(), forecasts.read(), watchlist, final, run)
+    return forecasts.read()
+
+
+def retrain_on_revised_data(
+    spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
+) -> DataFrame:
+    """Retrain only the models that saw a close which has since been corrected, and return the forecast table.
+
+    A symbol's model is stale if any of its stored trainings saw such a close. Its new predictions are upserted.
+    """
+    inputs = Inputs(spark, data_dir)
+    forecasts = inputs.continued(schemas.FORECASTS, Warehouse(spark, out_dir))
+    trainings = trainings_on_revised_data(forecasts.read(), inputs.history(), inputs.prices(), run.lookback_days)
+    with staged(trainings.where(F.col("revised_bars") > 0).select("symbol", "model_name").distinct()) as stale:
+        bars = forecasting.lookback_filter(inputs.prices(run.start_date), run.start_date)
+        if not merge_into(forecasts, stamp_load_ts(forecasting.retrained(stale, bars, run), run.run_ts)).rows:
+            log.warning("retraining skipped: nothing is stale, or no stale series could be trained")
     return forecasts.read()
 
 
@@ -80,7 +99,7 @@ def publish_prices_forecast(
 def forecast_training_data(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN) -> DataFrame:
     """The watchlist's closes of the lookback, in the shape that an outside forecaster takes."""
     inputs = Inputs(spark, data_dir)
-    bars = forecasting.training_data(inputs.prices(), inputs.watchlist(), run.start_date)
+    bars = forecasting.training_data(inputs.prices(run.start_date), inputs.watchlist(), run.start_date)
     if bars.isEmpty():
         log.warning("training skipped: no watched symbol has a close since %s", run.start_date)
     return forecasting.cast_series_keys(bars)

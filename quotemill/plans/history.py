@@ -50,6 +50,11 @@ def indicator_restatements(spark: SparkSession, data_dir: str, published_at: dat
     return hindsight.restated_indicators(inputs.history(), inputs.prices(), published_at)
 
 
+def point_in_time_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bar's indicators read when it first arrived, for backtests that must not see later corrections."""
+    return hindsight.first_known_indicators(Inputs(spark, data_dir).history())
+
+
 def forecasts_on_revised_data(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN) -> DataFrame:
     """For each stored training: how many of its closes have since been corrected, to decide what to retrain."""
     inputs = Inputs(spark, data_dir)

@@ -70,3 +70,15 @@ SELECT symbol, model_name, trained_at, count(*) FILTER (isfinite(close_then)) AS
        count(*) FILTER (isfinite(close_then) AND close_then IS DISTINCT FROM close) AS revised_bars
 FROM trainings LEFT JOIN seen USING (symbol, model_name, trained_at) LEFT JOIN stock_prices USING (symbol, trade_date)
 GROUP BY ALL"""
+
+FIRST_KNOWN_INDICATORS = f"""
+WITH firsts AS (SELECT symbol, trade_date, min(valid_from) AS known_at FROM stock_snapshot GROUP BY ALL),
+readings AS (
+    SELECT {{'ticker': symbol, 'moment': known_at}} AS symbol, trade_date, close
+    FROM (SELECT symbol, known_at, trade_date, close
+          FROM (SELECT DISTINCT symbol, known_at FROM firsts) JOIN stock_snapshot USING (symbol)
+          WHERE valid_from <= known_at AND (valid_to IS NULL OR valid_to > known_at)
+          QUALIFY row_number() OVER (PARTITION BY symbol, known_at, trade_date ORDER BY valid_from DESC) = 1))
+SELECT f.*, close, ma_20, price_momentum, rsi_14
+FROM firsts f JOIN {sql.indicators("readings")} i
+  ON i.symbol.ticker = f.symbol AND i.symbol.moment = f.known_at AND i.trade_date = f.trade_date"""

@@ -19,7 +19,7 @@ from quotemill.operators.watchlists import watchlist_join
 from quotemill.settings import DEFAULT_BASKET, PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.sinks import materialize_table, merge_into
-from quotemill.sources.tables import Table, Warehouse
+from quotemill.sources.tables import Label, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def load_prices(
     prices: Table,
     run: RunSettings,
     replace: bool = False,
-    label: str | None = None,
+    label: Label | None = None,
 ) -> LoadReport:
     """Clean the watched symbols' quotes of the lookback, and upsert them into the price table.
 
@@ -139,10 +139,10 @@ def load_summary(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_R
 def rewrite_prices_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay the stored bars out in sorted monthly folders, and describe each month as it reads back.
 
-    Later merges keep that layout, and rewrite only the months that their batch touches.
+    Even outlying dates get a folder of their own. Later merges rewrite only the months that their batch touches.
     """
     table = Warehouse(spark, out_dir).table(schemas.PRICES)
-    table.draft(Inputs(spark, data_dir).prices(), schemas.by_month("trade_date")).publish()
+    table.draft(Inputs(spark, data_dir).prices(), schemas.by_month("trade_date", bounded=False)).publish()
     written = table.read()
     return written.groupBy(F.trunc("trade_date", "month").alias("month_start")).agg(
         F.count("*").alias("row_count"),

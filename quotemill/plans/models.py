@@ -35,7 +35,8 @@ def fit_trend_models(
 ) -> DataFrame:
     """Fit and save a line for every watched symbol, with a status that says which had too little data."""
     inputs = Inputs(spark, data_dir)
-    lines = trend.fit_lines(forecasting.lookback_filter(inputs.prices(), run.start_date), run.as_of)
+    bars = forecasting.training_data(inputs.prices(run.start_date), inputs.watchlist(), run.start_date)
+    lines = trend.fit_lines(bars, run.as_of)
     watched = watched_symbols(inputs.watchlist()).join(lines, "symbol", "left").fillna(0, ["bars"])
     models = watched.withColumn("status", forecasting.training_status("slope", "intercept"))
     return materialize_table(models, Warehouse(spark, out_dir).table(schemas.TREND_MODELS))
@@ -53,14 +54,14 @@ def robust_trend_models(
     spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
 ) -> DataFrame:
     """Fit and save every symbol's line of least absolute deviations, which a bad tick cannot bend."""
-    bars = forecasting.lookback_filter(Inputs(spark, data_dir).prices(), run.start_date)
+    bars = forecasting.lookback_filter(Inputs(spark, data_dir).prices(run.start_date), run.start_date)
     table = Warehouse(spark, out_dir).table(schemas.ROBUST_MODELS)
     return materialize_table(trend.fit_robust_lines(bars, run.as_of), table)
 
 
 def damped_holt_forecast(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN) -> DataFrame:
     """Forecast every symbol from its recent level and a fading trend, which follows turns that a line misses."""
-    bars = forecasting.lookback_filter(Inputs(spark, data_dir).prices(), run.start_date)
+    bars = forecasting.lookback_filter(Inputs(spark, data_dir).prices(run.start_date), run.start_date)
     return forecasting.forecast(forecasting.fit_forecaster(bars, forecasting.DAMPED_HOLT, run.as_of), run.horizon_days)
 
 
@@ -68,7 +69,7 @@ def tune_damped_holt(
     spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
 ) -> DataFrame:
     """Choose and save, for every symbol, the smoothing parameters with the least one-step error."""
-    bars = forecasting.lookback_filter(Inputs(spark, data_dir).prices(), run.start_date)
+    bars = forecasting.lookback_filter(Inputs(spark, data_dir).prices(run.start_date), run.start_date)
     tuned = holt.fit_damped_holt(bars, holt.SMOOTHING_GRID).where(F.col("bars") >= trend.FEWEST_TRAINING_BARS)
     return materialize_table(tuned, Warehouse(spark, out_dir).table(schemas.HOLT_PARAMETERS))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,8 @@ def forecast_backtest(
     spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, origins: Sequence[date] = BACKTEST_ORIGINS
 ) -> DataFrame:
     """Replay the trend forecast at past dates, to see whether it beats repeating the last close."""
-    return backtest_lines(Inputs(spark, data_dir).prices(), origins, run.lookback_days, run.horizon_days)
+    first, last = min(origins) - timedelta(run.lookback_days), max(origins) + timedelta(run.horizon_days)
+    return backtest_lines(Inputs(spark, data_dir).prices(first, last), origins, run.lookback_days, run.horizon_days)
 
 
 def best_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def forecast_migration_gap(spark: SparkSession, data_dir: str, run: RunSettings
     A hosted model cannot be reproduced from its output, so this measures the difference instead of hiding it.
     """
     inputs = Inputs(spark, data_dir)
-    bars = forecasting.training_data(inputs.prices(), inputs.watchlist(), run.start_date)
+    bars = forecasting.training_data(inputs.prices(run.start_date), inputs.watchlist(), run.start_date)
     own = {
         method: forecasting.forecast(forecasting.fit_forecaster(bars, method, run.as_of), run.horizon_days)
         for method in forecasting.METHODS

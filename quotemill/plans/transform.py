@@ -8,40 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.functions.dates import wall_clock
 from quotemill.operators import indicators, smoothing
 from quotemill.operators.cleaning import dedupe_bars, valid_quotes
 from quotemill.operators.history import apply_changes, snapshot_changes, unsettled_prices
-from quotemill.operators.merging import stamp_load_ts
+from quotemill.operators.merging import stamp_load_ts, upsert
 from quotemill.schemas import BAR_KEY
 from quotemill.settings import PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.scratch import cut_lineage, staged
-from quotemill.sources.sinks import materialize_table, merge_into, merge_staged
-from quotemill.sources.tables import Table, Warehouse
+from quotemill.sources.sinks import materialize_table, merge_staged
+from quotemill.sources.tables import Label, Table, Warehouse
 
 SWEEP_LENGTHS = (5, 10, 14, 20, 50, 200)
 
 
-def take_snapshot(prices: DataFrame, history: Table, run: RunSettings, label: str | None = None) -> None:
-    """Bring the history table up to date. Closed and opened versions appear together or not at all."""
+def take_snapshot(prices: DataFrame, history: Table, run: RunSettings, label: Label | None = None) -> DataFrame:
+    """Bring the history table up to date, and return the versions that were closed or opened.
+
+    They appear together or not at all. The whole history is read twice: to find the unsettled bars, and to fetch
+    their open versions. After that only the months that change are read.
+    """
     versions = history.ensure().read()
-    # Only a history taken over from elsewhere can hold repeated rows. Its first write drops them.
-    combine = None if history.is_split() else apply_changes
     with staged(unsettled_prices(versions, prices)) as unsettled:
-        merge_into(history, snapshot_changes(versions, unsettled, run.run_ts), combine, label)
+        still_open = versions.where(F.col("valid_to").isNull()).join(unsettled, list(BAR_KEY), "left_semi")
+        with staged(still_open) as at_stake:
+            changes = cut_lineage(history.conform(snapshot_changes(at_stake, unsettled, run.run_ts)))
+    # Only a history taken over from elsewhere can hold repeated rows. Its first write drops them.
+    merge_staged(history, changes, None if history.is_split() else apply_changes, label)
     if not history.is_split():
         materialize_table(versions.distinct(), history, label=label)
+    return changes
 
 
 def rebuild_indicators(
-    prices: DataFrame, table: Table, run: RunSettings, test_keys: bool = True, label: str | None = None
+    prices: DataFrame, table: Table, run: RunSettings, test_keys: bool = True, label: Label | None = None
 ) -> DataFrame:
     """Rebuild the analytics table. A null in a required column or a repeated key raises, and nothing is published."""
     rows = stamp_load_ts(indicators.indicator_rows(prices), run.run_ts)
     return materialize_table(rows, table, unique=test_keys, label=label)
 
 
+def ensure_analytics(inputs: Inputs, warehouse: Warehouse, run: RunSettings) -> Table:
+    """A current analytics table: the one beside the inputs, or else the warehouse's, rebuilt if it has to be."""
+    table = inputs.current_analytics() or inputs.current_analytics(warehouse)
+    if table is None:
+        table = warehouse.table(schemas.INDICATORS)
+        rebuild_indicators(inputs.prices(), table, run, test_keys=False, label=inputs.price_label())
+    return table
+
+
 def snapshot_prices(
     spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
 ) -> DataFrame:
@@ -56,8 +71,8 @@ def daily_indicators(
     spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the analytics table: each bar's 20-bar average, 10-bar momentum and 14-bar RSI."""
-    table = Warehouse(spark, out_dir).table(schemas.INDICATORS)
-    return rebuild_indicators(Inputs(spark, data_dir).prices(), table, run, test_keys=False)
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, out_dir).table(schemas.INDICATORS)
+    return rebuild_indicators(inputs.prices(), table, run, test_keys=False, label=inputs.price_label())
 
 
 def transform_run(
@@ -69,34 +84,41 @@ def transform_run(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     prices, history = inputs.prices(), inputs.continued(schemas.HISTORY, warehouse)
-    before = history.read()
-    take_snapshot(prices, history, run)
-    analytics = rebuild_indicators(prices, warehouse.table(schemas.INDICATORS), run)
-
-    report = prices.select("symbol").distinct()
-    for name, stamp in (("versions_closed", "valid_to"), ("versions_opened", "valid_from")):
-        now, earlier = (rows.where(F.col(stamp) == wall_clock(run.run_ts)) for rows in (history.read(), before))
-        stamped = now.join(earlier, list(schemas.HISTORY.key), "left_anti")
-        report = report.join(stamped.groupBy("symbol").agg(F.count("*").alias(name)), "symbol", "left")
+    changes = take_snapshot(prices, history, run)
+    analytics = rebuild_indicators(prices, warehouse.table(schemas.INDICATORS), run, label=inputs.price_label())
+
+    versions = changes.groupBy("symbol").agg(
+        F.count("valid_to").alias("versions_closed"), F.count_if(F.col("valid_to").isNull()).alias("versions_opened")
+    )
     latest = [F.max_by(name, "trade_date").alias(name) for name in ("ma_20", "price_momentum", "rsi_14")]
     built = analytics.groupBy("symbol").agg(F.count("*").alias("indicator_rows"), *latest)
-    return report.join(built, "symbol", "left").fillna(0, ["versions_closed", "versions_opened", "indicator_rows"])
+    report = prices.select("symbol").distinct().join(versions, "symbol", "left").join(built, "symbol", "left")
+    return report.fillna(0, ["versions_closed", "versions_opened", "indicator_rows"])
 
 
 def refresh_indicators(
     spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
 ) -> DataFrame:
-    """Recompute only the indicator rows that the feed's new and corrected bars reach, merge them in, and return them.
+    """Recompute only the indicator rows that new and corrected bars reach, merge them in, and return them.
 
-    The analytics table is built from the stored bars if it is missing. Afterwards it equals a full rebuild.
+    The stored bars, with the feed's on top, are compared with the closes that the analytics table was built from, so
+    this works before a load and after it. The table is built first if it is missing, and again if bars have been
+    taken away. Afterwards it equals a full rebuild.
     """
     inputs = Inputs(spark, data_dir)
     prices, table = inputs.prices(), Warehouse(spark, out_dir).table(schemas.INDICATORS)
     if not table.is_split():
         rebuild_indicators(prices, table, run, test_keys=False)
-    with staged(indicators.changed_closes(prices, dedupe_bars(valid_quotes(inputs.quote_feed())))) as changed:
-        affected = cut_lineage(indicators.affected_indicator_rows(prices, changed))
-    merge_staged(table, stamp_load_ts(affected, run.run_ts))
+    with staged(indicators.changed_closes(prices, dedupe_bars(valid_quotes(inputs.quote_feed())))) as unloaded:
+        bars, built = upsert(indicators.closes(prices), unloaded, BAR_KEY), table.read()
+        with staged(indicators.differing_closes(built, bars)) as differing:
+            affected = cut_lineage(indicators.affected_indicator_rows(bars, indicators.closes(differing)))
+            if differing.where(F.col("close").isNull()).isEmpty():
+                merge_staged(table, stamp_load_ts(affected, run.run_ts))
+            else:
+                rebuild_indicators(bars, table, run, test_keys=False)
+        if unloaded.isEmpty():
+            table.relabel(inputs.price_label())
     return affected
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import performance, trend, watchlists
+from quotemill.operators import performance, signals, trend, watchlists
+from quotemill.plans.transform import ensure_analytics
 from quotemill.settings import PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
+from quotemill.sources.tables import Warehouse
 
 
 def parse_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,15 @@ def watchlist_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.list_returns(inputs.user_settings(), inputs.prices())
 
 
+def serve_dashboards(
+    spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN, out_dir: str | None = None
+) -> DataFrame:
+    """What every user's price and momentum charts show, read from the analytics table, which is built if need be."""
+    inputs = Inputs(spark, data_dir)
+    table = ensure_analytics(inputs, Warehouse(spark, out_dir), run)
+    return signals.chart_summaries(inputs.user_settings(), lambda day: table.read(start=day), run.as_of)
+
+
 def forecasts_per_setting(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RUN) -> DataFrame:
     """Every user's own trend forecast. Users who share a symbol and a lookback share one fit."""
     inputs = Inputs(spark, data_dir)

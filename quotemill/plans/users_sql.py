@@ -70,3 +70,10 @@ SELECT setting_id,
             WHEN usable = 0 THEN 'no_forecast' ELSE 'ready' END AS status,
        if(is_valid, bars_found, NULL) AS training_rows, if(is_valid, usable, NULL) AS trainable_series
 FROM found"""
+
+CHART_SUMMARIES = f"""
+SELECT setting_id, symbol, count(*) AS points, max(trade_date) AS last_date,
+       count(*) FILTER (round(close - ma_20, 6) > 0) AS above_ma,
+       count(*) FILTER (zone = 'overbought') AS overbought, count(*) FILTER (zone = 'oversold') AS oversold
+FROM {_RESOLVED} JOIN {_ENTRIES} USING (setting_id) JOIN {sql.indicators()} USING (symbol)
+WHERE lookback_days >= 1 AND trade_date >= {sql.AS_OF} - lookback_days GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import types as T
 
@@ -17,6 +18,9 @@ CHECKED_MEASURES = ("close", "volume")
 
 BAR_COLUMNS = {"trade_date": DATE, "symbol": TEXT, **dict.fromkeys(PRICE_MEASURES, DOUBLE), "volume": BIGINT}
 
+# The monthly folders that also take all earlier and all later dates.
+FIRST_MONTH, LAST_MONTH = 197001, 209912
+
 
 def columns(**types: T.DataType) -> T.StructType:
     """A schema from names and types."""
@@ -35,15 +39,16 @@ class Layout:
     expression: str
     gather: bool = False
 
-
-def by_year(column: str) -> Layout:
-    """One folder for each year. The first and last also take all outlying dates, which bounds their number."""
-    return Layout("year", f"least(greatest(year({column}), 2000), 2100)")
+    def may_hold(self, value: int, start: date | None, end: date | None) -> bool:
+        """Whether a folder can have rows dated from ``start`` through ``end``."""
+        first, last = (day.year * 100 + day.month for day in (start or date.min, end or date.max))
+        return self.name != "month" or min(first, LAST_MONTH) <= value <= max(last, FIRST_MONTH)
 
 
-def by_month(column: str) -> Layout:
-    """One folder for each month, such as ``month=202509``."""
-    return Layout("month", f"year({column}) * 100 + month({column})", gather=True)
+def by_month(column: str, bounded: bool = True) -> Layout:
+    """One folder for each month, such as ``month=202509``. If ``bounded``, outlying dates share two folders."""
+    month = f"year({column}) * 100 + month({column})"
+    return Layout("month", f"least(greatest({month}, {FIRST_MONTH}), {LAST_MONTH})" if bounded else month, gather=True)
 
 
 def by_day(column: str) -> Layout:
@@ -69,6 +74,11 @@ class TableSpec:
     required: tuple[str, ...] = ()
     layout: Layout | None = None
 
+    @property
+    def dated_by(self) -> str | None:
+        """The date column of the key, if it has one."""
+        return next((name for name in self.key if self.schema[name].dataType == DATE), None)
+
 
 # Inputs
 
@@ -87,14 +97,14 @@ PRICES = TableSpec(
     columns(**BAR_COLUMNS, load_ts=TIME),
     key=BAR_KEY,
     required=BAR_KEY,
-    layout=by_year("trade_date"),
+    layout=by_month("trade_date"),
 )
 HISTORY = TableSpec(
     "snapshots/stock_snapshot",
     columns(**BAR_COLUMNS, load_ts=TIME, row_key=TEXT, version_id=TEXT, valid_from=TIME, valid_to=TIME),
     key=(*BAR_KEY, "valid_from"),
     required=(*BAR_KEY, "row_key", "version_id", "valid_from"),
-    layout=by_year("trade_date"),
+    layout=by_month("trade_date"),
 )
 INDICATORS = TableSpec(
     "analytics/stock_analytics",
@@ -103,7 +113,7 @@ INDICATORS = TableSpec(
     ),
     key=BAR_KEY,
     required=("trade_date", "symbol", "ma_20", "rsi_14"),
-    layout=by_year("trade_date"),
+    layout=by_month("trade_date"),
 )
 MODELS = TableSpec(
     "model/price_models",
@@ -117,7 +127,7 @@ FORECASTS = TableSpec(
     ),
     key=("symbol", "ts", "model_name"),
     required=("symbol", "ts", "predicted_close", "model_name", "trained_at", "horizon_d"),
-    layout=by_year("ts"),
+    layout=by_month("ts"),
 )
 FINAL = TableSpec(
     "analytics/final_prices_forecast",

@@ -28,6 +28,12 @@ class Files:
         target = self._path(path)
         return self._fs.getFileStatus(target).getLen() if self._fs.isFile(target) else None
 
+    def signature(self, path: str) -> str:
+        """Text that changes when a file, or the set of files in a folder, is replaced."""
+        target = self._path(path)
+        size = self._fs.getContentSummary(target).getLength()
+        return f"{size} bytes at {self._fs.getFileStatus(target).getModificationTime()}"
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or ()]

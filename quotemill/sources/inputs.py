@@ -4,45 +4,31 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
 from quotemill.sources.files import Files
-from quotemill.sources.tables import Table, Warehouse
+from quotemill.sources.tables import Label, Table, Warehouse, digest, within_dates
 
-# Reader options for each supported file format. A quoted CSV cell may hold a line break.
+_CSV = {"format": "csv", "mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'}
+# Reader options for each supported kind of file. A CSV file with line breaks in its cells cannot be split over tasks.
 FORMATS = {
-    "parquet": {},
-    "orc": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
+    "parquet": {"format": "parquet"},
+    "orc": {"format": "orc"},
+    "json": {"format": "json", "mode": "FAILFAST"},
+    "csv": _CSV,
+    "multiline_csv": {**_CSV, "multiLine": "true"},
 }
 
-# Spark does not cut a file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_A_SHUFFLE_BYTES = 2**19
-
 
 def scan_table(
     spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a file or folder. Without a schema, the columns are whatever the files hold."""
-    return spark.read.load(path, format=file_format, schema=schema, **FORMATS[file_format])
-
-
-def spread_small_file(quotes: DataFrame, path: str, download: str = "delivery_id") -> DataFrame:
-    """Spread the quotes of a lone file that is too small to occupy half the cores, in runs of neighbouring rows.
-
-    Parsing text costs far more than moving it. Folders and large files are left as Spark splits them.
-    """
-    spark = quotes.sparkSession
-    size, cores = Files(spark, path).file_size(path), spark.sparkContext.defaultParallelism
-    if size is None or not _WORTH_A_SHUFFLE_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return quotes
-    return quotes.repartition(cores, download, F.shiftright("seq", 10))
+    return spark.read.load(path, schema=schema, **FORMATS[file_format])
 
 
 @dataclass(frozen=True)
@@ -62,8 +48,7 @@ class Inputs:
 
     def quote_feed(self) -> DataFrame:
         """Landed quotes as text, one row for each delivery, symbol and day."""
-        path = self.path("quote_feed")
-        return spread_small_file(scan_table(self.spark, path, schemas.QUOTE_FEED), path)
+        return scan_table(self.spark, self.path("quote_feed"), schemas.QUOTE_FEED)
 
     def quote_files(self) -> DataFrame:
         """Downloads kept as comma-separated text, each with its own header."""
@@ -71,8 +56,7 @@ class Inputs:
 
     def wide_quotes(self) -> DataFrame:
         """Downloads with one column for each symbol and measure."""
-        path = self.path("quotes_wide")
-        return spread_small_file(scan_table(self.spark, path), path, "frame_id")
+        return scan_table(self.spark, self.path("quotes_wide"))
 
     def nested_quotes(self) -> DataFrame:
         """Downloads with one struct column for each symbol."""
@@ -90,17 +74,34 @@ class Inputs:
         """Every user's symbols, lookback and horizon, as typed."""
         return scan_table(self.spark, self.path("run_settings"), schemas.USER_SETTINGS)
 
-    def prices(self) -> DataFrame:
-        """The stored bars."""
-        return self._stored(schemas.PRICES)
+    def prices(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The stored bars, or those from ``start`` through ``end``, for which only their months are opened."""
+        return self._stored(schemas.PRICES, start, end)
+
+    def price_label(self) -> Label:
+        """The label of a table that is built from the stored bars as they are now."""
+        return {"prices": self.state(schemas.PRICES)}
+
+    def current_analytics(self, warehouse: Warehouse | None = None) -> Table | None:
+        """The analytics table of a warehouse, by default this folder, if it was built from the bars as they are now."""
+        table = (warehouse or Warehouse(self.spark, self.folder)).table(schemas.INDICATORS)
+        label = table.version().label
+        return table if label and self.price_label().items() <= label.items() else None
 
     def history(self) -> DataFrame:
         """The stored change history of the bars."""
         return self._stored(schemas.HISTORY)
 
-    def forecasts(self) -> DataFrame:
-        """The stored predictions of earlier runs."""
-        return self._stored(schemas.FORECASTS)
+    def forecasts(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The stored predictions of earlier runs, or those for the days from ``start`` through ``end``."""
+        return self._stored(schemas.FORECASTS, start, end)
+
+    def state(self, spec: schemas.TableSpec) -> str:
+        """A digest that changes whenever a stored table does."""
+        table = Warehouse(self.spark, self.folder).table(spec)
+        if table.version().number:
+            return table.state()
+        return digest(Files(self.spark, path).signature(path) for path in self.stored_paths(spec))
 
     def stored_paths(self, spec: schemas.TableSpec) -> list[str]:
         """The files or folders of a stored table; none if there is no such table yet."""
@@ -113,9 +114,11 @@ class Inputs:
         """A warehouse table which, if it is new, starts with the stored rows. Those are never changed."""
         return warehouse.table(spec).ensure(start_from=self.stored_paths(spec))
 
-    def _stored(self, spec: schemas.TableSpec) -> DataFrame:
+    def _stored(self, spec: schemas.TableSpec, start: date | None = None, end: date | None = None) -> DataFrame:
         table = Warehouse(self.spark, self.folder).table(spec)
-        return table.read() if table.version().number else scan_table(self.spark, self._plain_path(spec), spec.schema)
+        if table.version().number:
+            return table.read(start=start, end=end)
+        return within_dates(scan_table(self.spark, self._plain_path(spec), spec.schema), spec, start, end)
 
     def _plain_path(self, spec: schemas.TableSpec) -> str:
         return self.path(posixpath.basename(spec.name))

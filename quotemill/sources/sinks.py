@@ -8,14 +8,14 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import bit_mask, bit_word
 from quotemill.operators.merging import upsert
-from quotemill.schemas import DATE, TableSpec
+from quotemill.schemas import TableSpec
 from quotemill.sources.scratch import staged
-from quotemill.sources.tables import Table
+from quotemill.sources.tables import Label, Table
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,10 @@ class DataQualityError(ValueError):
     """Rows broke a table's rules. The table still holds what it held before."""
 
 
+class DataQualityWarning(UserWarning):
+    """A stored table failed a test whose report is returned all the same."""
+
+
 @dataclass(frozen=True)
 class Audit:
     """How many rows a tested batch has, and which of the table's partitions they fall into."""
@@ -58,11 +62,10 @@ def _distinct_keys(spec: TableSpec) -> tuple[list[Column], Column]:
 
     A date in the key is counted as a bit set, so sorted bars fold to one row for 64 days before the shuffle.
     """
-    dated = next((name for name in spec.key if spec.schema[name].dataType == DATE), None)
-    others = [F.col(name) for name in spec.key if name != dated]
-    if dated is None:
+    others = [F.col(name) for name in spec.key if name != spec.dated_by]
+    if spec.dated_by is None:
         return others, F.lit(1)
-    day = F.unix_date(dated)
+    day = F.unix_date(spec.dated_by)
     return [*others, bit_word(day)], F.bit_count(F.bit_or(bit_mask(day)))
 
 
@@ -71,7 +74,7 @@ def stage_batch(batch: DataFrame, table: Table) -> AbstractContextManager[DataFr
     return staged(table.conform(batch))
 
 
-def materialize_table(rows: DataFrame, table: Table, unique: bool = False, label: str | None = None) -> DataFrame:
+def materialize_table(rows: DataFrame, table: Table, unique: bool = False, label: Label | None = None) -> DataFrame:
     """Replace all of a table's rows, keeping its declared schema, and return what it now holds."""
     draft = table.draft(rows)
     if table.spec.required or unique:
@@ -80,7 +83,7 @@ def materialize_table(rows: DataFrame, table: Table, unique: bool = False, label
     return draft.rows
 
 
-def merge_into(table: Table, batch: DataFrame, combine: Combine | None = None, label: str | None = None) -> Audit:
+def merge_into(table: Table, batch: DataFrame, combine: Combine | None = None, label: Label | None = None) -> Audit:
     """Stage a batch, test it and merge it into a table.
 
     By default this is an upsert on the table's key, which refuses a batch that repeats a key. A caller that
@@ -97,7 +100,7 @@ def merge_into(table: Table, batch: DataFrame, combine: Combine | None = None, l
     return audit
 
 
-def merge_staged(table: Table, batch: DataFrame, combine: Combine | None = None, label: str | None = None) -> Audit:
+def merge_staged(table: Table, batch: DataFrame, combine: Combine | None = None, label: Label | None = None) -> Audit:
     """Merge a batch that is already in files. Only its partitions are rewritten; an empty batch changes nothing."""
     audit = enforce_required(batch, table, unique=combine is None)
     combine = combine or partial(upsert, keys=table.spec.key)

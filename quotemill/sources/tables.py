@@ -4,26 +4,37 @@ Overwriting Parquet in place loses the old rows before the new ones are safe. So
 folder, and a small version file then names the folders that make up the table::
 
     <table>/_versions/0000000002.json
-    <table>/data-<id>/year=2025/part-....parquet
+    <table>/write=<id>/month=202509/part-....parquet
 
-Until that file appears, readers see the old rows. Nothing is deleted. A table has one writer at a time.
+The folders are ordinary partitions, which Spark discovers and prunes. Until the version file appears, readers see
+the old rows. Nothing is deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotemill.schemas import Layout, TableSpec
+from quotemill.functions.dates import calendar_day
+from quotemill.schemas import INT, TEXT, Layout, TableSpec
 from quotemill.sources.files import Files
 from quotemill.sources.scratch import new_folder
 
+# What a write was made from, such as the state of its inputs.
+Label = Mapping[str, str]
+
+# Spark reads a path with one of these as a pattern.
+_PATTERN_CHARACTERS = "*?[]{}\\"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -32,7 +43,7 @@ class Version:
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     layout: Layout | None = None
-    label: str | None = None
+    label: Label = field(default_factory=dict)
 
 
 class Table:
@@ -42,6 +53,8 @@ class Table:
         self.spark, self.spec = spark, spec
         self._files = Files(spark, path)
         self.path = self._files.absolute(path)
+        if set(self.path) & set(_PATTERN_CHARACTERS):
+            raise ValueError(f"a table's path must not hold any of {_PATTERN_CHARACTERS}: {self.path}")
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Its number is 0 if the table does not exist."""
@@ -49,7 +62,14 @@ class Table:
         if name is None:
             return Version()
         saved = json.loads(self._files.read_text(f"{self.path}/_versions/{name}"))
-        return Version(**{**saved, "layout": saved["layout"] and Layout(**saved["layout"])})
+        # The table's own folders are saved as relative paths, so that a copy of it reads its own files.
+        folders = {value: path if ":/" in path else f"{self.path}/{path}" for value, path in saved["folders"].items()}
+        return Version(saved["number"], folders, saved["layout"] and Layout(**saved["layout"]), saved["label"])
+
+    def state(self) -> str:
+        """A digest that changes whenever rows are written, by which a derived table knows that it is current."""
+        own, adopted = self._own_and_adopted()
+        return digest([*own, *[Files(self.spark, path).signature(path) for path in adopted]])
 
     def ensure(self, start_from: Sequence[str] = ()) -> Table:
         """Create the table if it is missing: empty, or pointing at existing Parquet paths without copying them."""
@@ -71,10 +91,25 @@ class Table:
         layout = self.layout()
         return F.expr(layout.expression) if layout else F.lit(0)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or some partitions of a split table. Later writes do not change what the result holds."""
-        folders = self.version().folders.items()
-        return self._scan(folder for value, folder in folders if partitions is None or int(value) in partitions)
+    def scan(self) -> DataFrame:
+        """The current rows with their partition column, such as ``month``. A filter on it prunes folders."""
+        version = self.version()
+        return self._scan(version.folders.values(), version.layout)
+
+    def read(
+        self, partitions: Collection[int] | None = None, start: date | None = None, end: date | None = None
+    ) -> DataFrame:
+        """The current rows: all, those of some partitions, or those dated from ``start`` through ``end``.
+
+        Other folders are not even listed. Later writes do not change what the result holds.
+        """
+        version = self.version()
+
+        def is_needed(value: int) -> bool:
+            return (partitions is None or value in partitions) and version.layout.may_hold(value, start, end)
+
+        folders = [folder for value, folder in version.folders.items() if not version.layout or is_needed(int(value))]
+        return within_dates(self._rows(folders, version.layout), self.spec, start, end)
 
     def changed_since(self, number: int) -> set[int] | None:
         """The partitions rewritten since an earlier version, or None if the table has to count as changed whole."""
@@ -93,7 +128,7 @@ class Table:
         base = self.version()
         layout = layout or base.layout or self.spec.layout
         written = self._write(rows, layout)
-        return Draft(self, Version(base.number + 1, written, layout), self._scan(written.values()))
+        return Draft(self, Version(base.number + 1, written, layout), self._rows(written.values(), layout))
 
     def patch(self, rows: DataFrame, partitions: Collection[int]) -> Draft:
         """Write rows that are to replace some partitions of a split table, without publishing them."""
@@ -102,45 +137,85 @@ class Table:
         written = self._write(rows, base.layout)
         if kept.keys() & written.keys():
             raise ValueError(f"rows for {self.spec.name} lie outside the partitions that they replace")
-        return Draft(self, Version(base.number + 1, kept | written, base.layout), self._scan(written.values()))
+        version = Version(base.number + 1, kept | written, base.layout)
+        return Draft(self, version, self._rows(written.values(), base.layout))
 
     def publish(self, version: Version) -> None:
-        """Make a version current. Raises if another writer has taken its number."""
-        self._files.create_text(f"{self.path}/_versions/{_file_name(version.number)}", json.dumps(asdict(version)))
+        """Make a version current, also under the table's name. Raises if another writer has taken its number."""
+        folders = {value: folder.removeprefix(f"{self.path}/") for value, folder in version.folders.items()}
+        saved = json.dumps(asdict(replace(version, folders=folders)))
+        self._files.create_text(f"{self.path}/_versions/{_file_name(version.number)}", saved)
+        if self._files.exists(f"{self.path}/_registered"):
+            catalog = self.spark.catalog
+            if catalog.tableExists(self.name) and catalog.getTable(self.name).description == self.path:
+                self.register()
+
+    def restore(self, number: int) -> None:
+        """Make the rows of an earlier version current again."""
+        self.publish(replace(self.version(number), number=self.version().number + 1))
+
+    def relabel(self, label: Label) -> None:
+        """Note that the rows, as they are, also follow from other inputs."""
+        current = self.version()
+        self.publish(replace(current, number=current.number + 1, label=dict(label)))
+
+    @property
+    def name(self) -> str:
+        """The table's name in a catalog, such as ``raw.stock_prices``."""
+        return self.spec.name.replace("/", ".")
 
     def register(self) -> None:
-        """Point a catalog view, such as ``raw.stock_prices``, at the current rows, for SQL and dashboards to read."""
-        database, name = self.spec.name.split("/")
+        """Give the table its name in the session's catalog. Every later write keeps that view current."""
         columns = ", ".join(f"`{column}`" for column in self.spec.schema.names)
         nulls = ", ".join(f"cast(null as {column.dataType.simpleString()})" for column in self.spec.schema)
-        scans = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in self.version().folders.values()]
+        own, paths = self._own_and_adopted()
+        paths += [f"{self.path}/{{{','.join(own)}}}"] if own else []
+        scans = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths]
         rows = " UNION ALL ".join(scans) or f"SELECT * FROM VALUES ({nulls}) AS none({columns}) WHERE false"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {rows}")
+        owner = self.path.replace("'", "\\'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {posixpath.dirname(self.spec.name)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{owner}' AS {rows}")
+        if not self._files.exists(f"{self.path}/_registered"):
+            self._files.create_text(f"{self.path}/_registered", self.name)
 
     def unused_folders(self) -> list[str]:
         """The written folders that the current version does not read, for a retention job to expire."""
         used, unused = set(self.version().folders.values()), []
-        for name in self._files.names(f"{self.path}/data-*"):
+        for name in self._files.names(f"{self.path}/write=*"):
             folder = f"{self.path}/{name}"
             parts = {f"{folder}/{part}" for part in self._files.names(f"{folder}/*=*")}
             unused += sorted(parts - used) if used & {folder, *parts} else [folder]
         return unused
 
+    def _own_and_adopted(self) -> tuple[list[str], list[str]]:
+        """The current folders: those that the table wrote, relative to it, and those that it only points at."""
+        folders, prefix = sorted(self.version().folders.values()), f"{self.path}/"
+        own = [folder.removeprefix(prefix) for folder in folders if folder.startswith(prefix)]
+        return own, [folder for folder in folders if not folder.startswith(prefix)]
+
     def _write(self, rows: DataFrame, layout: Layout | None) -> dict[str, str]:
-        rows, key, folder = self.conform(rows), self.spec.key, f"{self.path}/data-{uuid.uuid4().hex}"
+        rows, key, folder = self.conform(rows), self.spec.key, f"{self.path}/write={uuid.uuid4().hex}"
         if layout is None:
             (rows.sortWithinPartitions(*key) if key else rows).write.parquet(folder)
             return {"all": folder}
         rows = rows.withColumn(layout.name, F.expr(layout.expression))
         if layout.gather:
-            # Ranges keep tasks even however large one partition is, and give each file its own span of keys.
-            rows = rows.repartitionByRange(layout.name, *key)
+            # Adaptive execution then splits large partitions over several tasks and joins small ones.
+            rows = rows.hint("rebalance", layout.name)
         rows.sortWithinPartitions(layout.name, *key).write.partitionBy(layout.name).parquet(folder)
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._files.names(f"{folder}/{layout.name}=*")}
+        found = {file.split("/")[-2] for file in self._scan([folder], layout).inputFiles()}
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in sorted(found)}
+
+    def _scan(self, folders: Collection[str], layout: Layout | None) -> DataFrame:
+        if layout is None:
+            return self.spark.read.schema(self.spec.schema).parquet(*folders)
+        schema = StructType(list(self.spec.schema)).add("write", TEXT).add(layout.name, INT)
+        options = {"basePath": self.path} if folders else {}
+        return self.spark.read.schema(schema).options(**options).parquet(*folders).drop("write")
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(*folders)
+    def _rows(self, folders: Collection[str], layout: Layout | None) -> DataFrame:
+        rows = self._scan(folders, layout)
+        return rows.drop(layout.name) if layout else rows
 
 
 @dataclass(frozen=True)
@@ -151,9 +226,9 @@ class Draft:
     version: Version
     rows: DataFrame
 
-    def publish(self, label: str | None = None) -> None:
+    def publish(self, label: Label | None = None) -> None:
         """Switch readers to the new rows. A restarted run recognises its finished writes by ``label``."""
-        self.table.publish(replace(self.version, label=label))
+        self.table.publish(replace(self.version, label=dict(label or {})))
 
 
 class Warehouse:
@@ -172,5 +247,17 @@ class Warehouse:
         return Table(self.spark, self._locations.get(spec.name, posixpath.join(self.root, spec.name)), spec)
 
 
+def digest(parts: Iterable[str]) -> str:
+    """A short text that stands for some others."""
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+
+
+def within_dates(rows: DataFrame, spec: TableSpec, start: date | None, end: date | None) -> DataFrame:
+    """A table's rows dated from ``start`` through ``end``. Either may be left open."""
+    if start:
+        rows = rows.where(F.col(spec.dated_by) >= calendar_day(start))
+    return rows.where(F.col(spec.dated_by) <= calendar_day(end)) if end else rows
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

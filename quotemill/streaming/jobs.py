@@ -5,9 +5,15 @@ Called again with the same ``out_dir``, a job carries on from where it stopped.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.schemas import BAR_COLUMNS, PRICES
+from quotemill.functions.dates import wall_clock
+from quotemill.plans.daily import DailyRun, continued_warehouse
+from quotemill.schemas import BAR_COLUMNS, FORECASTS, PRICES
 from quotemill.settings import PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import Warehouse
@@ -24,6 +30,33 @@ def stream_ingest_prices(
     return prices.table.read().select(*BAR_COLUMNS)
 
 
+def stream_to_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    run: RunSettings = PINNED_RUN,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    missed_nights: int = 2,
+) -> DataFrame:
+    """Stream quotes into the price table, then snapshot, test, forecast and publish from it. Returns the forecasts.
+
+    The nights missed before ``run`` are made up first, each from the quotes that had been fetched by then. A night
+    is not gone back to once a later one has begun, as the prices have moved on.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = continued_warehouse(inputs, out_dir)
+    prices, feed = LiveTables(warehouse).stored_prices(), _feed(spark, data_dir, files_per_batch)
+    nights = [(run, "", feed)]
+    while len(nights) <= missed_nights and not prices.has_started(nights[0][1]):
+        moment = run.run_ts - timedelta(days=len(nights))
+        fetched = feed.where(F.col("fetched_at") <= wall_clock(moment))
+        nights.insert(0, (replace(run, run_ts=moment), f"-{moment:%Y%m%d%H%M%S}", fetched))
+    for night, reader, quotes in nights:
+        prices.catch_up(quotes, reader)
+        DailyRun(inputs.watchlist(), warehouse, night).finish()
+    return warehouse.table(FORECASTS).read().drop("load_ts")
+
+
 def stream_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -64,7 +97,7 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Score each stored forecast once its day's close has landed, and again if that close is corrected."""
     live = LiveTables(Warehouse(spark, out_dir))
-    view = live.scores(Inputs(spark, data_dir).forecasts())
+    view = live.scores(Inputs(spark, data_dir))
     live.closes([view]).catch_up(_feed(spark, data_dir, files_per_batch))
     return view.table.read()
 

@@ -30,3 +30,19 @@ SELECT date_trunc('hour', fetched_at) AS hour_start, count(*) AS rows_received,
        count(DISTINCT (delivery_id, seq)) FILTER (NOT ok) AS invalid_rows,
        count(DISTINCT delivery_id) AS deliveries, count(DISTINCT symbol) FILTER (ok) AS symbols
 FROM (SELECT *, {sql.VALID} AS ok FROM {sql.TYPED_FEED}) GROUP BY 1"""
+
+
+def _night(days_ago: int) -> str:
+    moment = f"{sql.RUN_TS} - INTERVAL {days_ago} DAY"
+    fetched = f"(FROM quote_feed WHERE {days_ago} = 0 OR fetched_at <= {moment})"
+    prices = sql.merged("stock_prices", sql.cleaned(sql.typed(fetched)), "trade_date, symbol, close")
+    predictions = sql.trend_forecast(sql.watched(prices), f"{sql.START_DATE} - {days_ago}")
+    return f"SELECT *, {moment} AS trained_at FROM {predictions}"
+
+
+NIGHTLY_FORECASTS = f"""
+WITH predicted AS (
+    SELECT symbol, ts, predicted_close, 'linear_trend' AS model_name, trained_at, 14 AS horizon_d
+    FROM ({_night(2)} UNION ALL {_night(1)} UNION ALL {_night(0)})
+    QUALIFY trained_at = max(trained_at) OVER (PARTITION BY symbol, ts))
+SELECT * EXCLUDE (load_ts) FROM forecasts ANTI JOIN predicted USING (symbol, ts, model_name) UNION ALL FROM predicted"""

@@ -20,11 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.operators.skew import fits_broadcast
 from quotemill.schemas import QUOTE_FEED
 from quotemill.sources.files import Files
-from quotemill.sources.inputs import FORMATS, spread_small_file
+from quotemill.sources.inputs import FORMATS
 from quotemill.sources.sinks import merge_into, merge_staged, stage_batch
 from quotemill.sources.tables import Table
+from quotemill.streaming.views import Step, View
 
-Step = Callable[[DataFrame], DataFrame]
+# The views of a live table, or a function that gives them afresh for each batch, as their settings may move on.
+Views = Sequence[View] | Callable[[], Sequence[View]]
 
 
 def read_feed_stream(
@@ -37,37 +39,7 @@ def read_feed_stream(
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # By default Spark ignores a file that is a week older than the newest it has seen.
     options = {**FORMATS[file_format], **limit, "maxFileAge": "36500d"}
-    return spread_small_file(spark.readStream.load(pattern, format=file_format, schema=QUOTE_FEED, **options), landing)
-
-
-@dataclass(frozen=True)
-class View:
-    """A table derived from a live table, in the same layout. Its rows of a scope depend only on that scope's.
-
-    ``settings`` stands for whatever else the rows depend on. When it changes, the view is rebuilt whole.
-    """
-
-    table: Table
-    derive: Step
-    settings: str = ""
-
-    def refresh(self, source: Table, touched: DataFrame | None = None) -> None:
-        """Catch up with the source from the version noted in the view's label.
-
-        The partitions rewritten since then are derived again, or only their ``touched`` scopes if those are given.
-        """
-        current = source.version().number
-        seen, _, settings = (self.table.version().label or "0").partition(" ")
-        usable = self.table.is_split() and settings == self.settings
-        if usable and int(seen) == current:
-            return
-        changed = source.changed_since(int(seen)) if usable else None
-        if changed is None:
-            draft = self.table.draft(self.derive(source.read()), source.layout())
-        else:
-            rows = _redo(self.table.read(changed), source.read(changed), self.derive, touched)
-            draft = self.table.patch(rows, changed)
-        draft.publish(f"{current} {self.settings}")
+    return spark.readStream.load(pattern, schema=QUOTE_FEED, **options)
 
 
 @dataclass(frozen=True)
@@ -84,17 +56,24 @@ class LiveTable:
     parse: Step
     reduce: Step
     settle: Step
-    views: Sequence[View] = ()
+    views: Views = ()
+
+    def start(self, quotes: DataFrame, every: str | None = None, reader: str = "") -> StreamingQuery:
+        """Follow the stream at an interval such as ``1 minute``, or else until what has landed is processed.
 
-    def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream at an interval such as ``1 minute``, or else until what has landed is processed."""
+        Each ``reader`` keeps its own record of the files that it has seen.
+        """
         writer = self.parse(quotes).writeStream.foreachBatch(lambda rows, _: self.absorb(rows))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.table.path}/_checkpoint").start()
+        return writer.option("checkpointLocation", self._checkpoint(reader)).start()
 
-    def catch_up(self, quotes: DataFrame) -> None:
+    def has_started(self, reader: str = "") -> bool:
+        """Whether a reader has ever fed the table."""
+        return Files(self.table.spark, self.table.path).exists(self._checkpoint(reader))
+
+    def catch_up(self, quotes: DataFrame, reader: str = "") -> None:
         """Process whatever has landed since the last run, then stop. The views are current even if nothing had."""
-        self.start(quotes).awaitTermination()
+        self.start(quotes, reader=reader).awaitTermination()
         self.refresh_views()
 
     def absorb(self, parsed: DataFrame) -> None:
@@ -103,29 +82,25 @@ class LiveTable:
             merge_into(self.table, self.reduce(parsed), partial(self._combine, touched=None))
             self.refresh_views()
             return
-        # A view that has fallen behind must catch up first, as only this batch's scopes are redone below.
+        # A view that has fallen behind must catch up first, as only this batch's changes are passed on below.
         self.refresh_views()
         with stage_batch(self.reduce(parsed), self.table) as batch:
             scopes = batch.select(*self.scope).distinct()
             touched = F.broadcast(scopes) if fits_broadcast(scopes) else None
             merge_staged(self.table, batch, partial(self._combine, touched=touched))
-            self.refresh_views(touched)
+            self.refresh_views(batch)
 
-    def refresh_views(self, touched: DataFrame | None = None) -> None:
+    def refresh_views(self, batch: DataFrame | None = None) -> None:
         """Bring every view up to the table's current version."""
-        for view in self.views:
-            view.refresh(self.table, touched)
+        for view in self.views() if callable(self.views) else self.views:
+            view.refresh(self.table, batch)
 
-    def _combine(self, stored: DataFrame, batch: DataFrame, touched: DataFrame | None) -> DataFrame:
-        return _redo(stored, stored.unionByName(batch), self.settle, touched)
+    def _checkpoint(self, reader: str) -> str:
+        return f"{self.table.path}/_checkpoint{reader}"
 
-
-def _redo(existing: DataFrame, source: DataFrame, derive: Step, touched: DataFrame | None) -> DataFrame:
-    """Derive the ``touched`` scopes again, and pass the other existing rows through without a shuffle.
-
-    Without ``touched``, as when a batch has too many scopes to broadcast, everything is derived again.
-    """
-    if touched is None:
-        return derive(source)
-    fresh = derive(source.join(touched, touched.columns, "left_semi")).select(existing.columns)
-    return existing.join(touched, touched.columns, "left_anti").unionByName(fresh)
+    def _combine(self, stored: DataFrame, batch: DataFrame, touched: DataFrame | None) -> DataFrame:
+        """Settle the ``touched`` scopes, or all rows if the batch has too many scopes to broadcast."""
+        if touched is None:
+            return self.settle(stored.unionByName(batch))
+        settled = self.settle(stored.join(touched, touched.columns, "left_semi").unionByName(batch))
+        return stored.join(touched, touched.columns, "left_anti").unionByName(settled)

@@ -1,14 +1,13 @@
 """The live tables, and the views that can be attached to them.
 
-Most are split into buckets of whole series. More buckets make a small batch cheaper, since only the buckets of
-its symbols are rewritten. The number applies to new tables; views follow when one is rewritten with another.
+Tables of bars are split by month, so a batch rewrites only the months that it reaches. Views with a few rows for each
+symbol are split into buckets of symbols instead.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,16 +17,18 @@ from pyspark.sql.types import DataType
 from quotemill import schemas
 from quotemill.functions.dates import hour_start
 from quotemill.operators import cleaning, feed_health, forecasting
-from quotemill.operators.indicators import indicator_rows, latest_indicator_rows
-from quotemill.operators.scoring import forecast_errors
+from quotemill.operators.indicators import closes, indicator_rows, latest_indicator_rows
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BIGINT, DATE, DOUBLE, TEXT, TIME, Layout
 from quotemill.settings import RunSettings
+from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import Table, Warehouse
-from quotemill.streaming.live import LiveTable, View
+from quotemill.streaming.live import LiveTable, Views
+from quotemill.streaming.views import FrameView, ScoreView, SymbolView, View
 
 # A stored bar remembers the row it came from, so that an older delivery which lands late loses to it.
 _ORIGIN = {"delivery_id": BIGINT, "seq": BIGINT}
 _CLOSE = {"trade_date": DATE, "symbol": TEXT, "close": DOUBLE}
+_BY_MONTH = schemas.by_month("trade_date")
 _BY_FETCH_DAY = schemas.by_day("hour_start")
 
 
@@ -38,13 +39,26 @@ class LiveTables:
     warehouse: Warehouse
     buckets: int | None = None
 
-    def prices(self, views: Sequence[View] = (), start_from: Sequence[str] = ()) -> LiveTable:
+    def prices(self, views: Views = (), start_from: Sequence[str] = ()) -> LiveTable:
         """The winning bar of every symbol and day. A delivery must arrive whole, such as in one file."""
         table = self._table("prices", BAR_COLUMNS | _ORIGIN, BAR_KEY).ensure(start_from)
         # Cleaning reads a batch twice. Parsing after the stream lets each reading parse only what it needs.
         return LiveTable(table, ["symbol"], lambda quotes: quotes, cleaning.clean_quotes, cleaning.dedupe_bars, views)
 
-    def closes(self, views: Sequence[View], name: str = "closes", start_from: Sequence[str] = ()) -> LiveTable:
+    def stored_prices(self, views: Views = ()) -> LiveTable:
+        """Like :meth:`prices`, but fed straight into the price table that the snapshot and the forecasts read.
+
+        A streamed bar's ``load_ts`` is the time of its fetch. The stream must then be that table's only writer.
+        """
+
+        def reduce(quotes: DataFrame) -> DataFrame:
+            return cleaning.clean_quotes(quotes, keep=["fetched_at"]).withColumnRenamed("fetched_at", "load_ts")
+
+        spec = replace(schemas.PRICES, schema=schemas.columns(**BAR_COLUMNS, load_ts=TIME, **_ORIGIN))
+        table = self.warehouse.table(spec).ensure()
+        return LiveTable(table, ["symbol"], lambda quotes: quotes, reduce, cleaning.dedupe_bars, views)
+
+    def closes(self, views: Views, name: str = "closes", start_from: Sequence[str] = ()) -> LiveTable:
         """Like :meth:`prices` but with the close alone, which is all that the views need."""
         table = self._table(name, _CLOSE | _ORIGIN, BAR_KEY).ensure(start_from)
         return LiveTable(table, ["symbol"], cleaning.valid_quotes, cleaning.dedupe_bars, cleaning.dedupe_bars, views)
@@ -52,13 +66,13 @@ class LiveTables:
     def indicators(self) -> View:
         """A view of the bars: their indicators. A corrected bar restates the rows after it."""
         types = _CLOSE | dict.fromkeys(("ma_20", "price_momentum", "rsi_14"), DOUBLE)
-        return View(self._table("indicators", types, BAR_KEY), indicator_rows)
+        return FrameView(self._table("indicators", types, BAR_KEY), indicator_rows)
 
     def alerts(self) -> View:
         """A view of the bars: the symbols whose last one is overbought or oversold."""
         types = {"symbol": TEXT, "trade_date": DATE, "close": DOUBLE, "rsi_14": DOUBLE, "zone": TEXT}
-        table = self._table("rsi_alerts", types, ["symbol"])
-        return View(table, lambda bars: latest_indicator_rows(bars).where(F.col("zone") != "neutral"))
+        table = self._table("rsi_alerts", types, ["symbol"], self._by_symbol())
+        return SymbolView(table, lambda bars: latest_indicator_rows(bars).where(F.col("zone") != "neutral"))
 
     def trend_forecasts(self, run: RunSettings) -> View:
         """A view of the bars: each symbol's current trend forecast."""
@@ -69,17 +83,17 @@ class LiveTables:
             return forecasting.forecast(models, run.horizon_days)
 
         types = {"symbol": TEXT, "ts": DATE, "predicted_close": DOUBLE}
-        settings = f"{run.start_date} {run.horizon_days}"
-        return View(self._table("trend_forecasts", types, ["symbol", "ts"]), predict, settings)
+        table = self._table("trend_forecasts", types, ["symbol", "ts"], self._by_symbol())
+        return SymbolView(table, predict, f"{run.start_date} {run.horizon_days}", since=run.start_date)
 
-    def scores(self, forecasts: DataFrame) -> View:
+    def scores(self, stored: Inputs) -> View:
         """A view of the bars: the error of each stored forecast whose day has a close."""
         key = {"symbol": TEXT, "ts": DATE, "model_name": TEXT}
         types = key | dict.fromkeys(("predicted_close", "actual_close", "error"), DOUBLE)
-        files = hashlib.sha256("\n".join(sorted(forecasts.inputFiles())).encode()).hexdigest()
-        return View(self._table("forecast_errors", types, list(key)), partial(forecast_errors, forecasts), files)
+        table = self._table("forecast_errors", types, list(key), schemas.by_month("ts"))
+        return ScoreView(table, closes, stored.state(schemas.FORECASTS), forecasts=stored.forecasts)
 
-    def reports(self, views: Sequence[View]) -> LiveTable:
+    def reports(self, views: Views) -> LiveTable:
         """The close that each delivery reported for each bar."""
         first_rows = partial(cleaning.dedupe_bars, per_delivery=True)
         table = self._table("reports", _CLOSE | _ORIGIN, [*BAR_KEY, "delivery_id"])
@@ -91,7 +105,7 @@ class LiveTables:
         types |= {"first_close": DOUBLE, "latest_close": DOUBLE}
         return View(self._table("corrections", types, BAR_KEY), feed_health.disputed_closes)
 
-    def sightings(self, views: Sequence[View]) -> LiveTable:
+    def sightings(self, views: Views) -> LiveTable:
         """Which rows each landed file held, by day of fetching. The file is in the key, so a replay counts once."""
 
         def parse(quotes: DataFrame) -> DataFrame:
@@ -109,8 +123,8 @@ class LiveTables:
         table = self._table("feed_hours", {"hour_start": TIME} | counts, ["hour_start"], _BY_FETCH_DAY)
         return View(table, feed_health.hourly_counts)
 
-    def _table(
-        self, name: str, types: Mapping[str, DataType], key: Sequence[str], layout: Layout | None = None
-    ) -> Table:
-        layout = layout or schemas.by_symbol(self.buckets or self.warehouse.spark.sparkContext.defaultParallelism)
+    def _by_symbol(self) -> Layout:
+        return schemas.by_symbol(self.buckets or self.warehouse.spark.sparkContext.defaultParallelism)
+
+    def _table(self, name: str, types: Mapping[str, DataType], key: Sequence[str], layout: Layout = _BY_MONTH) -> Table:
         return self.warehouse.table(schemas.TableSpec(f"live/{name}", schemas.columns(**types), tuple(key), (), layout))

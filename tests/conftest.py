@@ -9,10 +9,10 @@ from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving shows up any code that lets the session's zone move a date or a time.
     config = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "8"}
-    config["spark.driver.memory"] = "6g"
+    config |= {"spark.driver.memory": "6g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session

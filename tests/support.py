@@ -77,9 +77,8 @@ def values(rows, *names):
 def run_sql(statement, folder):
     """A statement's result over a folder of inputs, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
 
 

@@ -1,5 +1,8 @@
 """The daily run end to end: restarts, retries, failed tests and the command line."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
@@ -8,9 +11,9 @@ from pyspark.sql import functions as F
 from quotemill import RunSettings, cli, schemas
 from quotemill.operators import indicators
 from quotemill.plans import daily
-from quotemill.sources.sinks import DataQualityError
+from quotemill.sources.sinks import DataQualityError, merge_into
 from quotemill.sources.tables import Warehouse
-from tests.support import assert_same_rows, day, frame, quote, values
+from tests.support import assert_same_rows, day, frame, quote, series, values
 
 RISING = [quote(1, n, "LIN", day(n), str(8 + 2 * n)) for n in range(1, 7)] + [quote(1, 9, "ONE", day(1), "5")]
 SIXTH, SEVENTH = (RunSettings(datetime(2024, 1, number, 23), horizon_days=3) for number in (6, 7))
@@ -18,7 +21,8 @@ SIXTH, SEVENTH = (RunSettings(datetime(2024, 1, number, 23), horizon_days=3) for
 
 def test_next_day_updates_forecasts_and_keeps_old_ones(spark, warehouse):
     for run in (SIXTH, SEVENTH):
-        assert daily.run_day(frame(spark, "quote_feed", RISING), ["lin", "one"], warehouse, run) == list(daily.STEPS)
+        report = daily.run_day(frame(spark, "quote_feed", RISING), ["lin", "one"], warehouse, run)
+        assert report == daily.RunReport(list(daily.STEPS), published=True)
     forecasts = values(warehouse.table(schemas.FORECASTS).read(), "symbol", "ts", "predicted_close", "trained_at")
     expected = [("LIN", day(n), 8.0 + 2 * n, (SIXTH if n == 6 else SEVENTH).run_ts) for n in (6, 7, 8, 9)]
     assert_same_rows(forecasts, expected)
@@ -39,6 +43,45 @@ def test_failed_load_and_restart_end_like_an_unbroken_run(spark, awkward_dir, tm
         assert_same_rows(values(broken.table(spec).read()), values(unbroken.table(spec).read()))
 
 
+def test_a_feed_that_lands_after_any_step_ends_like_an_unbroken_run(spark, warehouse, tmp_path):
+    daily.run_day(frame(spark, "quote_feed", RISING[:3]), "LIN", warehouse, SIXTH)
+    # A stray correction, which the late feed undoes, and a bar that moves the first attempt's forecasts.
+    merge_into(warehouse.table(schemas.PRICES), frame(spark, "stock_prices", series("LIN", [99.0, 16.0], 3)))
+    nothing, landed = frame(spark, "quote_feed", []), frame(spark, "quote_feed", RISING)
+
+    def tables_after_stopping_at(step):
+        copy = Warehouse(spark, shutil.copytree(warehouse.root, str(tmp_path / str(step))))
+        if step:
+            daily.run_day(nothing, "LIN", copy, SEVENTH, stop_after=step)
+        assert daily.run_day(landed, "LIN", copy, SEVENTH).ran == list(daily.STEPS)
+        assert daily.run_day(landed, "LIN", copy, SEVENTH) == daily.RunReport([], published=True)
+        return [values(copy.table(spec).read()) for spec in daily.STEPS.values()]
+
+    with ThreadPoolExecutor() as pool:
+        unbroken, *restarted = pool.map(tables_after_stopping_at, [None, *daily.STEPS])
+    for tables in restarted:
+        for found, expected in zip(tables, unbroken, strict=True):
+            assert_same_rows(found, expected)
+
+
+def test_changed_settings_rerun_the_day(spark, warehouse):
+    quotes = frame(spark, "quote_feed", RISING + [quote(1, 10 + n, "NEW", day(n), "7") for n in (1, 2)])
+    daily.run_day(quotes, "LIN", warehouse, SIXTH)
+    report = daily.run_day(quotes, "NEW", warehouse, replace(SIXTH, horizon_days=1), "damped_holt", replace=True)
+    assert report.ran == list(daily.STEPS)
+    assert values(warehouse.table(schemas.FINAL).read(), "symbol", "ts", "model_name") == [
+        ("NEW", day(1), None),
+        ("NEW", day(2), None),
+        ("NEW", day(3), "damped_holt"),
+    ]
+
+
+def test_without_predictions_nothing_is_published(spark, warehouse):
+    assert not daily.run_day(frame(spark, "quote_feed", RISING), "ONE", warehouse, SIXTH).published
+    counts = {"prices": 1, "history": 1, "indicators": 1, "forecasts": 0, "final": 0}
+    assert dict(values(daily.row_counts(warehouse))) == counts
+
+
 @pytest.mark.parametrize(("error", "tries"), [(OSError, 2), (DataQualityError, 1)])
 def test_load_is_retried_once_and_not_for_bad_data(spark, warehouse, monkeypatch, error, tries):
     attempts = []
@@ -62,7 +105,7 @@ def test_failed_data_test_stops_the_forecast(spark, warehouse, monkeypatch):
     counts = {"prices": 5, "history": 5, "indicators": 0, "forecasts": 0, "final": 0}
     assert dict(values(daily.row_counts(warehouse))) == counts
     monkeypatch.undo()
-    assert daily.run_day(quotes, "LIN", warehouse, SIXTH) == ["indicators", "forecasts", "final"]
+    assert daily.run_day(quotes, "LIN", warehouse, SIXTH).ran == ["indicators", "forecasts", "final"]
 
 
 @pytest.mark.parametrize("wrong", [{"horizon_days": 0}, {"lookback_days": -1}, {"run_ts": datetime.now(UTC)}])

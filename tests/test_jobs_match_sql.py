@@ -55,7 +55,9 @@ JOBS = [
     (daily.daily_run, daily_sql.PUBLISHED_TABLE),
     (daily.daily_run_replace, daily_sql.PUBLISHED_LOOKBACK),
     (daily.daily_run_resume, daily_sql.TABLE_SIZES),
+    (daily.publish_named_tables, daily_sql.NAMED_TABLE_CONTENTS),
     (checks.check_not_null, checks_sql.NULL_COUNTS),
+    (checks.check_stored_analytics, checks_sql.ANALYTICS_TESTS),
     (checks.check_unique_keys, checks_sql.REPEATED_KEYS),
     (checks.check_bar_sanity, checks_sql.IMPOSSIBLE_BARS),
     (checks.price_spikes, checks_sql.SPIKES),
@@ -77,17 +79,20 @@ JOBS = [
     (dashboard.lookback_performance, dashboard_sql.RETURN_AND_RISK),
     (dashboard.adjustment_events, dashboard_sql.ADJUSTMENT_STEPS),
     (dashboard.rsi_zone_returns, dashboard_sql.RETURNS_AFTER_ZONES),
+    (dashboard.rsi_trade_backtest, dashboard_sql.RSI_TRADES),
     (history.prices_as_of, history_sql.BARS_AS_KNOWN),
     (history.price_revisions, history_sql.REVISIONS),
     (history.check_snapshot_integrity, history_sql.FAULTY_VERSIONS),
     (history.reconcile_snapshot, history_sql.HISTORY_DRIFT),
     (history.backfill_price_history, history_sql.HISTORY_FROM_DELIVERIES),
     (history.indicator_restatements, history_sql.RESTATED_INDICATORS),
+    (history.point_in_time_indicators, history_sql.FIRST_KNOWN_INDICATORS),
     (history.forecasts_on_revised_data, history_sql.TRAININGS_ON_REVISED_DATA),
     (users.parse_watchlists, users_sql.LISTED_SYMBOLS),
     (users.resolve_run_settings, users_sql.RESOLVED_SETTINGS),
     (users.check_watchlist_settings, users_sql.SYMBOL_LIST_AUDIT),
     (users.watchlist_daily_returns, users_sql.LIST_RETURNS),
+    (users.serve_dashboards, users_sql.CHART_SUMMARIES),
     (users.forecasts_per_setting, users_sql.FORECASTS_PER_SETTING),
     (users.forecast_run_status, users_sql.READINESS),
     (scoring.forecast_accuracy, scoring_sql.ACCURACY_BY_LEAD),
@@ -100,6 +105,7 @@ JOBS = [
     (models.damped_holt_forecast, models_sql.DAMPED_FORECAST),
     (models.tune_damped_holt, models_sql.TUNED_SMOOTHING),
     (streams.stream_ingest_prices, streams_sql.LIVE_PRICES),
+    (streams.stream_to_forecasts, streams_sql.NIGHTLY_FORECASTS),
     (streams.stream_indicators, streams_sql.LIVE_INDICATORS),
     (streams.stream_rsi_alerts, streams_sql.RSI_ALERTS),
     (streams.stream_trend_forecasts, streams_sql.LIVE_TREND_FORECASTS),

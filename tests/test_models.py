@@ -61,7 +61,8 @@ def automatic_by_hand(points):
     x, raw = [(when - points[-1][0]).days for when, _ in points], [close for _, close in points]
     y = list(raw)
     for i in range(1, len(y) - 1):
-        median = sorted(raw[i - 1 : i + 2])[1]
+        around = raw[max(i - 2, 0) : i + 3]
+        median = sorted([statistics.median_low(around), raw[i], statistics.median_high(around)])[1]
         y[i] = median if abs(raw[i] - median) > 0.5 * abs(median) else raw[i]
     tried = []
     for alpha, beta, phi in holt.SMOOTHING_GRID:
@@ -71,10 +72,35 @@ def automatic_by_hand(points):
             level, slope = level + phi * slope + alpha * error, phi * slope + alpha * beta * error
             squares += error**2
         tried.append((math.sqrt(squares / (len(y) - 1)), level, slope, phi))
-    best = next(fit for fit in tried if fit[0] <= min(tried)[0] + 1e-9)
-    slope, level = statistics.linear_regression(x, y)
-    squares = sum((close - level - slope * days) ** 2 for days, close in zip(x, y))
-    return (level, slope, 1.0) if len(y) >= 10 and math.sqrt(squares / (len(y) - 2)) < best[0] - 1e-9 else best[1:]
+    best = next(fit for fit in tried if fit[0] <= min(tried)[0] * (1 + 1e-9))
+    lines = [(0.0, y[0])] + [statistics.linear_regression(x[:seen], y[:seen]) for seen in range(2, len(y) + 1)]
+    squares = sum((close - level - slope * days) ** 2 for (slope, level), days, close in zip(lines, x[1:], y[1:]))
+    slope, level = lines[-1]
+    return (level, slope, 1.0) if math.sqrt(squares / (len(y) - 1)) < best[0] * (1 - 1e-9) else best[1:]
+
+
+def test_a_rising_line_predicts_above_its_last_close_at_any_price_level(spark, tmp_path):
+    lines = {f"E{power}": [10.0**power * (1 + step / 100) for step in range(40)] for power in range(-8, 9, 2)}
+    rows = [row for symbol, line in lines.items() for row in series(symbol, line, first_day=500)]
+    folder = write_inputs(tmp_path, stock_prices=rows, watchlist=[{"symbol": symbol} for symbol in lines])
+    lowest = dict(values(forecast.forecast_prices(spark, folder).groupBy("symbol").min("predicted_close")))
+    assert lowest.keys() == lines.keys() and all(lowest[symbol] > line[-1] for symbol, line in lines.items())
+
+
+def test_only_models_that_saw_a_corrected_close_are_retrained(spark, tmp_path):
+    seen, trained = datetime(2025, 6, 1), datetime(2025, 6, 2)
+    prices = series("FIXED", [4.0, 4.0], 500) + series("SAME", [1.0, 2.0], 500)
+    versions = [row | {"valid_from": seen} for row in series("FIXED", [4.0, 40.0], 500) + prices[2:]]
+    stored = {"ts": day(502), "predicted_close": 99.0, "trained_at": trained, "horizon_d": 1}
+    pairs = [("SAME", "linear_trend"), *[("FIXED", name) for name in (*forecasting.METHODS, "bought_in")]]
+    rows = [stored | {"symbol": symbol, "model_name": name} for symbol, name in pairs]
+    rows.append(stored | {"symbol": "FIXED", "model_name": "earlier", "trained_at": datetime(2025, 5, 1)})
+    folder = write_inputs(tmp_path / "inputs", stock_prices=prices, stock_snapshot=versions, forecasts=rows)
+    expected = [(*pair, day(n), 4.0, 14) for pair in pairs[1:] for n in range(502, 516)]
+    expected += [("SAME", "linear_trend", day(502), 99.0, 1), ("FIXED", "earlier", day(502), 99.0, 1)]
+    for _ in range(2):
+        table = forecast.retrain_on_revised_data(spark, folder, out_dir=str(tmp_path / "tables"))
+        assert_same_rows(values(table, "symbol", "model_name", "ts", "predicted_close", "horizon_d"), expected)
 
 
 def test_automatic_model_matches_a_plain_loop(spark, awkward_dir):

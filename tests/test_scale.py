@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import cleaning, hindsight, history, indicators, signals, smoothing
 from quotemill.operators.skew import OrderedGroups, exact_median, latest_covering, salted_join
-from quotemill.plans import history_sql
+from quotemill.plans import history_sql, scoring, transform
 from quotemill.sources.inputs import Inputs
 from tests.support import assert_matches_sql, values
 
@@ -109,6 +109,28 @@ def test_series_work_takes_one_shuffle_and_one_sort_of_three_columns(inputs, pla
     assert "ReadSchema: struct<trade_date:date,symbol:string,close:double>" in text
 
 
+def test_first_known_indicators_stay_the_same_when_crowded_bars_are_cut_down(spark, awkward_dir):
+    rows = hindsight.first_known_indicators(Inputs(spark, awkward_dir).history(), most_versions=2)
+    assert_matches_sql(rows, history_sql.FIRST_KNOWN_INDICATORS, awkward_dir)
+
+
+def test_best_models_take_one_scan_of_each_table_and_one_join(spark, sample_dir, plan):
+    text = plan(scoring.best_model_per_symbol(spark, sample_dir))
+    assert (text.count("FileScan"), text.count("Join")) == (2, 1)
+
+
+def test_the_transform_report_does_not_read_the_history(spark, sample_dir, plan):
+    report = transform.transform_run(spark, sample_dir)
+    assert plan(report).count("FileScan") == 3
+    assert not any("stock_snapshot" in file for file in report.inputFiles())
+
+
+def test_backtest_dates_reach_the_scan(spark, sample_dir, plan):
+    text = plan(scoring.forecast_backtest(spark, sample_dir), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trade_date,2025-01-01\)", text)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(trade_date,2025-08-31\)", text)
+
+
 def test_dashboard_filter_reaches_the_scan(inputs, plan):
     rows = signals.filter_symbol_dates(inputs.prices(), inputs.watchlist(), date(2025, 1, 1), date(2025, 2, 1))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(trade_date,2025-02-01\)", plan(rows, "formatted"))

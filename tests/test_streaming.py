@@ -11,7 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from quotemill import RunSettings, cli
 from quotemill.operators.indicators import indicator_rows
-from quotemill.schemas import QUOTE_FEED, by_symbol
+from quotemill.plans import daily
+from quotemill.schemas import FINAL, FORECASTS, HISTORY, QUOTE_FEED, by_symbol
+from quotemill.sources.inputs import Inputs
+from quotemill.sources.sinks import merge_into
 from quotemill.streaming import jobs, jobs_sql
 from quotemill.streaming.live import read_feed_stream
 from quotemill.streaming.tables import LiveTables
@@ -20,6 +23,7 @@ from tests.support import (
     INPUT_SCHEMAS,
     arrow_table,
     assert_matches_sql,
+    assert_same_rows,
     day,
     frame,
     quote,
@@ -99,6 +103,66 @@ def test_correction_withdraws_an_alert_and_touches_only_its_bucket(spark, wareho
     assert len(alerts.table.changed_since(before)) == 1
 
 
+def test_a_batch_rewrites_only_the_months_that_it_reaches(spark, warehouse, landing):
+    def deliver(delivery_id, bars):
+        land(landing, [quote(delivery_id, i, s, day(n), str(i % 7 + delivery_id)) for i, (s, n) in enumerate(bars)])
+        before = [table.version().number for table in tables]
+        prices.catch_up(read_feed_stream(spark, str(landing)))
+        assert_same_rows(values(view.table.read()), values(indicator_rows(prices.table.read())))
+        return [table.changed_since(number) for table, number in zip(tables, before)]
+
+    live, symbols = LiveTables(warehouse), [f"S{n}" for n in range(20)]
+    view = live.indicators()
+    prices = live.prices([view])
+    tables = (prices.table, view.table)
+    deliver(1, [(s, n) for s in symbols for n in range(-1000, 70)] + [("THIN", n) for n in range(-1000, 0, 90)])
+    assert deliver(20, [(symbol, 70) for symbol in (*symbols, "THIN", "NEW")]) == [{202403}, {202403}]
+    assert deliver(30, [("S1", -340)]) == [{202301}, {202301, 202302}]
+
+
+def test_a_running_stream_scores_a_forecast_stored_after_it_started(spark, warehouse, landing):
+    live, stored = LiveTables(warehouse), Inputs(spark, warehouse.root)
+    query = live.closes(lambda: [live.scores(stored)]).start(read_feed_stream(spark, str(landing)), "100 milliseconds")
+    forecast = {"symbol": "AAA", "ts": day(2), "predicted_close": 12.5, "model_name": "linear_trend", "horizon_d": 1}
+    try:
+        for number in (1, 2):
+            rows = frame(spark, "quote_feed", [quote(number, 1, "AAA", day(number), "10")])
+            rows.coalesce(1).write.parquet(str(landing), mode="append")
+            query.processAllAvailable()
+            if number == 1:
+                stamped = frame(spark, "forecasts", [forecast | {"trained_at": datetime(2024, 1, 1)}])
+                merge_into(warehouse.table(FORECASTS), stamped)
+    finally:
+        query.stop()
+    assert values(live.scores(stored).table.read(), "ts", "error") == [(day(2), 2.5)]
+
+
+def test_nightly_runs_resume_after_a_stop_without_seeing_later_quotes(spark, tmp_path, monkeypatch):
+    def fetch(number, close):
+        return quote(number, 1, "AAA", f"2025-09-{number}", close, fetched_at=datetime(2025, 9, number, 22))
+
+    def fails_on_the_second_night(*arguments):
+        if arguments[-2].run_ts.day == 30:
+            raise OSError("stopped midway")
+
+    late = quote(40, 1, "AAA", "2025-09-28", "5", fetched_at=datetime(2025, 10, 5))
+    feed = [fetch(28, "1"), fetch(29, "2"), fetch(30, "9"), late]
+    folder = write_inputs(tmp_path / "inputs", quote_feed=feed, watchlist=[{"symbol": "AAA"}])
+    monkeypatch.setattr(daily, "publish_final", fails_on_the_second_night)
+    with pytest.raises(OSError, match="stopped midway"):
+        jobs.stream_to_forecasts(spark, folder, out_dir=str(tmp_path / "tables"))
+    monkeypatch.undo()
+    resumed = jobs.stream_to_forecasts(spark, folder, out_dir=str(tmp_path / "tables"))
+    assert assert_matches_sql(resumed, jobs_sql.NIGHTLY_FORECASTS, folder) == 15
+
+
+def test_command_line_runs_the_day_from_the_stream(warehouse, landing):
+    land(landing, [quote(1, n, "AAA", day(n), str(n)) for n in (1, 2)])
+    places = ["--feed", str(landing), "--warehouse", warehouse.root]
+    cli.main(["daily", "--stream", *places, "--symbols", "AAA", "--run-ts", "2024-02-01"])
+    assert [warehouse.table(spec).read().count() for spec in (HISTORY, FINAL)] == [2, 16]
+
+
 def test_only_the_symbols_of_a_batch_are_derived_again(spark, warehouse, landing):
     live = LiveTables(warehouse, buckets=1)
     for run_number, symbols in enumerate((["AAA", "BBB"], ["BBB"])):

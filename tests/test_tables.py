@@ -1,6 +1,8 @@
 """Loads and snapshots through real files: what they change, and what they must leave alone."""
 
 import math
+import re
+import shutil
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -10,13 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import RunSettings
-from quotemill.operators.history import snapshot_scd2
+from quotemill.operators.history import apply_changes, snapshot_changes
 from quotemill.operators.quality import null_counts, repeated_keys
 from quotemill.operators.watchlists import watchlist_of
 from quotemill.plans import checks, ingest, transform
-from quotemill.schemas import BAR_KEY, HISTORY, INDICATORS, PRICES, by_month
+from quotemill.schemas import BAR_KEY, HISTORY, INDICATORS, PRICES
 from quotemill.sources import scratch
+from quotemill.sources.inputs import Inputs
 from quotemill.sources.sinks import DataQualityError, materialize_table, merge_into
+from quotemill.sources.tables import Warehouse
 from tests.support import assert_same_rows, day, frame, quote, series, values
 
 T1, T2, T3 = (datetime(2024, 6, number) for number in (1, 2, 3))
@@ -27,11 +31,19 @@ def load(spark, table, rows, run_ts, **options):
     return ingest.load_prices(quotes, watchlist_of(spark, "AAA,BBB"), table, RunSettings(run_ts), **options)
 
 
+def snapshot_scd2(history, prices, run_ts):
+    return apply_changes(history, snapshot_changes(history, prices, run_ts))
+
+
+def months_opened(rows):
+    return {int(re.search(r"month=(\d+)", file)[1]) for file in rows.inputFiles()}
+
+
 @pytest.fixture
 def stored(spark, warehouse):
     """A price table in monthly folders, with bars in January, February and March."""
     table = warehouse.table(PRICES)
-    table.draft(frame(spark, "stock_prices", series("AAA", [1.0] * 70)), by_month("trade_date")).publish()
+    table.draft(frame(spark, "stock_prices", series("AAA", [1.0] * 70))).publish()
     return table
 
 
@@ -74,11 +86,36 @@ def test_merge_rewrites_only_the_months_it_touches(spark, stored):
     assert stored.unused_folders() == [before.folders["202402"]]
 
 
-def test_outlying_dates_share_the_first_and_last_yearly_folder(spark, warehouse):
-    table, rows = warehouse.table(PRICES), [series("AAA", [1.0], n)[0] for n in (-700_000, -9_999, 1, 2_000_000)]
+def test_outlying_dates_share_the_first_and_last_monthly_folder(spark, warehouse):
+    table, rows = warehouse.table(PRICES), [series("AAA", [1.0], n)[0] for n in (-700_000, -29_999, 1, 2_000_000)]
     for batch in (rows[::2], rows[1::2]):
         merge_into(table, frame(spark, "stock_prices", batch))
-    assert (sorted(table.version().folders), table.read().count()) == (["2000", "2024", "2100"], 4)
+    assert (sorted(table.version().folders), table.read().count()) == (["197001", "202401", "209912"], 4)
+    assert (table.read(end=day(-600_000)).count(), table.read(start=day(1_000_000)).count()) == (1, 1)
+
+
+def test_a_lookback_opens_only_its_months(spark, warehouse, stored):
+    recent = Inputs(spark, warehouse.root).prices(start=day(40))
+    assert (months_opened(recent), recent.count()) == ({202402, 202403}, 31)
+    assert months_opened(stored.read(start=day(40), end=day(45))) == {202402}
+
+
+def test_spark_prunes_by_the_partition_column(stored):
+    march = stored.scan().where("month = 202403")
+    assert re.search(r"PartitionFilters: \[.*202403", march._jdf.queryExecution().executedPlan().toString())
+    assert march.count() == 10
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, stored, tmp_path):
+    shutil.copytree(warehouse.root, tmp_path / "a copy")
+    copied = Warehouse(spark, str(tmp_path / "a copy")).table(PRICES)
+    assert all("a%20copy" in file for file in copied.read().inputFiles())
+    assert (copied.read().count(), copied.state()) == (70, stored.state())
+
+
+def test_a_path_that_spark_would_read_as_a_pattern_is_refused(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="must not hold"):
+        transform.daily_indicators(spark, awkward_dir, out_dir=str(tmp_path / "wh[1]"))
 
 
 @pytest.mark.parametrize("write", [merge_into, lambda table, rows: materialize_table(rows, table, unique=True)])
@@ -93,15 +130,16 @@ def test_bad_or_failed_writes_keep_the_old_rows(spark, stored, write):
     assert values(stored.read()) == before
 
 
-def test_catalog_view_shows_the_rows_as_last_registered(spark, warehouse, tmp_path):
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS raw LOCATION '{tmp_path / 'catalog'}'")
-    table = warehouse.table(PRICES)
-    for days in ((), (1, 400), (2,)):
-        merge_into(table, frame(spark, "stock_prices", [series("AAA", [1.0], n)[0] for n in days]))
-        table.register()
+def test_a_name_given_once_shows_every_later_write(spark, warehouse, tmp_path):
+    former_owner, table = Warehouse(spark, str(tmp_path / "other")).table(PRICES), warehouse.table(PRICES)
+    former_owner.register()
+    table.register()
+    for days in ((), (1, 400), (1, 2)):
+        merge_into(table, frame(spark, "stock_prices", [series("AAA", [float(sum(days))], n)[0] for n in days]))
         view = spark.sql("SELECT * FROM raw.stock_prices")
         assert (view.dtypes, values(view)) == (table.read().dtypes, values(table.read()))
-    assert view.count() == 3
+    merge_into(former_owner, frame(spark, "stock_prices", series("BBB", [1.0])))
+    assert spark.table("raw.stock_prices").count() == 3
 
 
 def test_a_draft_is_unseen_and_loses_to_an_earlier_publish(spark, stored):
