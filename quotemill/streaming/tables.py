@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -87,11 +88,17 @@ class LiveTables:
         return SymbolView(table, predict, f"{run.start_date} {run.horizon_days}", since=run.start_date)
 
     def scores(self, stored: Inputs) -> View:
-        """A view of the bars: the error of each stored forecast whose day has a close."""
+        """A view of the bars: the error of each stored forecast whose day has a close. There may be none yet."""
+
+        def forecasts(start: date | None, end: date | None) -> DataFrame:
+            if stored.stored_paths(schemas.FORECASTS):
+                return stored.forecasts(start, end)
+            return stored.spark.createDataFrame([], schemas.FORECASTS.schema)
+
         key = {"symbol": TEXT, "ts": DATE, "model_name": TEXT}
         types = key | dict.fromkeys(("predicted_close", "actual_close", "error"), DOUBLE)
         table = self._table("forecast_errors", types, list(key), schemas.by_month("ts"))
-        return ScoreView(table, closes, stored.state(schemas.FORECASTS), forecasts=stored.forecasts)
+        return ScoreView(table, closes, stored.state(schemas.FORECASTS), forecasts=forecasts)
 
     def reports(self, views: Views) -> LiveTable:
         """The close that each delivery reported for each bar."""
