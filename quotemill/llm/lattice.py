@@ -29,19 +29,22 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     pieces = words.sparkSession.createDataFrame(table, "piece string, id int, score double, right int")
 
     end, size, longest = F.col("end"), F.col("size"), max(map(len, model.pieces))
+    # Spark groups the edges by sorting them, which costs little if they come in order.
     substrings = (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        words.sortWithinPartitions("word")
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
-        .withColumn("piece", F.substring("word", end - size + 1, size))
+        .withColumns({"start": end - size, "piece": F.substring("word", end - size + 1, size)})
     )
     # A character without a piece keeps its edge, with a null id, and is spelled in bytes.
     edges = substrings.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (size == 1))
-    edge = F.struct(end, size, F.coalesce("score", F.lit(model.unknown_score)).alias("score"), "right", "id")
+    edges = edges.withColumns({"middle": end - F.col("right"), "score": F.ifnull("score", F.lit(model.unknown_score))})
+    edge = F.struct("end", "size", "start", "middle", "score", "id")
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
-    nothing = F.array().cast("array<struct<end: int, size: int, score: double, right: int, id: int>>")
+    nothing = F.slice("edges", 1, 0)
     winners = F.aggregate("edges", nothing, _relax_by_merge if model.merges else _relax_by_score)
-    path = F.reverse(F.aggregate(F.reverse(winners), nothing, _step_back))
+    path = F.aggregate(winners, nothing, _step_back)
     return lattices.select(*words.columns, F.flatten(F.transform(path, lambda step: _ids(step, model))).alias("ids"))
 
 
@@ -75,24 +78,22 @@ def segment_long_word(word: str, model: PieceModel, longest: int) -> list[int]:
 
 
 def _relax_by_score(winners: Column, edge: Column) -> Column:
-    """``winners`` holds the best edge to each position so far, with the score of its whole path."""
-    before = F.coalesce(F.get(winners, edge.end - edge.size - 1).score, F.lit(0.0))
-    extended = F.array(edge.withField("score", before + edge.score))
-    wins = (edge.size == 1) | (before + edge.score >= _last(winners).score)
-    return F.when(wins, F.concat(F.slice(winners, 1, edge.end - 1), extended)).otherwise(winners)
+    """``winners`` holds the edges that have won so far, the latest first, each with the score of its whole path."""
+    before = _first(F.filter(winners, lambda left: left.end == edge.start))
+    total = F.coalesce(before.score, F.lit(0.0)) + edge.score
+    wins = (edge.size == 1) | (total >= _first(winners).score)
+    return F.when(wins, F.array_prepend(winners, edge.withField("score", total))).otherwise(winners)
 
 
 def _relax_by_merge(winners: Column, edge: Column) -> Column:
-    """``winners`` holds each piece that at some time ends the word's prefix of that length, in order."""
-    middle = edge.end - edge.right
-    lefts = F.filter(winners, lambda left: (left.end == middle) & ((left.size == 1) | (left.score >= edge.score)))
-    wins = (edge.size == 1) | ((_last(winners).size == edge.right) & (_last(lefts).size == edge.size - edge.right))
-    return F.when(wins, F.concat(winners, F.array(edge))).otherwise(winners)
+    """``winners`` holds each piece that at some time ends a prefix of the word, the latest first."""
+    lefts = F.filter(winners, lambda left: (left.end == edge.middle) & ((left.size == 1) | (left.score >= edge.score)))
+    wins = (edge.size == 1) | ((_first(winners).start == edge.middle) & (_first(lefts).start == edge.start))
+    return F.when(wins, F.array_prepend(winners, edge)).otherwise(winners)
 
 
 def _step_back(path: Column, edge: Column) -> Column:
-    is_next = (F.size(path) == 0) | (edge.end == _last(path).end - _last(path).size)
-    return F.when(is_next, F.concat(path, F.array(edge))).otherwise(path)
+    return F.when(edge.end != _first(path).start, path).otherwise(F.array_prepend(path, edge))
 
 
 def _ids(edge: Column, model: PieceModel) -> Column:
@@ -102,5 +103,5 @@ def _ids(edge: Column, model: PieceModel) -> Column:
     return F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(spelled)
 
 
-def _last(edges: Column) -> Column:
-    return F.try_element_at(edges, F.lit(-1))
+def _first(edges: Column) -> Column:
+    return F.get(edges, 0)
