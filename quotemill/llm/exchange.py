@@ -33,7 +33,8 @@ SENT = "target long, settled boolean, places binary"
 
 _PLACES_PER_BUCKET = 2**19
 _BYTES_PER_BLOCK = 4 * 2**20
-_BYTES_PER_SLICE = 2**17
+_BYTES_PER_SLICE = 2**15
+_FILTER_SLOTS = 2**21
 
 
 @dataclass(frozen=True)
@@ -193,12 +194,17 @@ class Exchange:
                 held, settled = self._settle(held)
                 limit = max(limit, 2 * len(held))
                 yield self._to_blocks(settled)
+        held = held.compress(_may_repeat(held))
         verdict = self.rule(held)
         yield self._to_blocks(_marks(held, verdict, verdict.marked))
 
     def _settle(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        verdict = self.rule(found)
-        return found.compress(verdict.witnesses), _marks(found, verdict, verdict.marked & ~verdict.witnesses)
+        """The witnesses among some places, and the marks on the others."""
+        is_contested = _may_repeat(found)
+        contested, is_witness = found.compress(is_contested), ~is_contested
+        verdict = self.rule(contested)
+        is_witness[is_contested] = verdict.witnesses
+        return found.compress(is_witness), _marks(contested, verdict, verdict.marked & ~verdict.witnesses)
 
     def _to_blocks(self, marks: np.ndarray) -> pa.RecordBatch:
         return _pack(marks, marks["doc_id"] % self.blocks.count, settled=True)
@@ -234,6 +240,14 @@ def span_lists(n_rows: int, rows: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), spans)
 
 
+def _may_repeat(found: np.ndarray) -> np.ndarray:
+    """True for every place whose key occurs twice, and for a few more. Most keys occur once and need no rule."""
+    short_keys = found["key"].astype(np.uint32)
+    ordered, is_repeated = np.sort(short_keys), np.zeros(_FILTER_SLOTS, bool)
+    is_repeated[ordered[1:][ordered[1:] == ordered[:-1]] & (_FILTER_SLOTS - 1)] = True
+    return is_repeated[short_keys & (_FILTER_SLOTS - 1)]
+
+
 def _marks(found: np.ndarray, verdict: Verdict, chosen: np.ndarray) -> np.ndarray:
     marks = found.compress(chosen)
     marks["key"], marks["check"] = 0 if verdict.labels is None else verdict.labels[chosen], 0

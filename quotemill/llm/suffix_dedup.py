@@ -12,15 +12,17 @@ No machine can hold the suffix array of a corpus, so the text is dealt into smal
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import exchange
-from quotemill.llm.arrays import MULTIPLIERS, Texts, equal_runs, mix, runs, window_places
+from quotemill.llm.arrays import MULTIPLIERS, Texts, equal_runs, even_slices, mix, ranges, runs
 from quotemill.llm.corpus import Corpus
 from quotemill.llm.exchange import Blocks, Exchange, KeyGroups, Verdict
 from quotemill.llm.plumbing import Scratch, group_count, lasting_table
@@ -29,7 +31,8 @@ from quotemill.llm.suffix_array import suffix_arrays
 # A shard collects the windows whose anchors first occur within one tile of one document.
 _TILE_BYTES = 512
 _TILES_PER_SALT = 16
-_BYTES_PER_SORT = 2**20
+_BYTES_PER_GROUP = 2**24
+_BYTES_PER_SORT = 2**19
 # The lowest bit of a shard's label says that its anchors also have other shards.
 _SPREAD = 1
 
@@ -80,10 +83,17 @@ def _anchors(documents: pa.RecordBatch, window: int) -> np.ndarray:
         hashes = np.minimum(hashes[:-step], hashes[step:])
         covered += step
 
-    rows, firsts = window_places(texts.offsets, window)
-    anchors, starts = hashes[firsts], firsts - texts.offsets[rows]
-    heads, counts = runs((anchors[1:] != anchors[:-1]) | (starts[1:] & (_TILE_BYTES - 1) == 0), len(anchors))
-    return exchange.places(documents["doc_id"].to_numpy()[rows[heads]], starts[heads], counts, key=mix(anchors[heads]))
+    # Runs also end at a text's last window. Those that start beyond it would cross into the next text.
+    limits = np.maximum(texts.offsets[1:] - window + 1, texts.offsets[:-1])
+    is_edge = np.zeros(len(texts.data) + 1, bool)
+    is_edge[1 : len(hashes)] = hashes[1:] != hashes[:-1]
+    is_edge[::_TILE_BYTES] = is_edge[texts.offsets] = is_edge[limits] = True
+    edges = np.flatnonzero(is_edge)
+    first_runs = np.searchsorted(edges, texts.offsets[:-1])
+    n_runs = np.searchsorted(edges, limits) - first_runs
+    chosen, docs = ranges(first_runs, n_runs), documents["doc_id"].to_numpy().repeat(n_runs)
+    heads, counts = edges[chosen], np.diff(edges)[chosen]
+    return exchange.places(docs, heads - texts.offsets[:-1].repeat(n_runs), counts, key=mix(hashes[heads]))
 
 
 def _choose_shards(anchors: np.ndarray, crowd: int) -> Verdict:
@@ -117,13 +127,35 @@ def _later_windows(shards: DataFrame, blocks: Blocks, window: int) -> DataFrame:
     n_bytes, n_spread = shards.agg(F.sum(size), F.sum(size * is_spread)).first()
     merge = Exchange.sized(shards, n_spread or 0, exchange.in_an_earlier_document, blocks)
 
-    def sort_shards(passages: pa.Table) -> pa.Table:
-        ordered = passages.sort_by([(name, "ascending") for name in ("shard", "doc_id", "start")])
-        return pa.Table.from_batches(merge.send(*_match_within_shards(ordered, window)))
-
-    sorts = group_count(shards, n_bytes or 0, _BYTES_PER_SORT)
-    dealt = shards.withColumn("sort", F.pmod(F.xxhash64("shard"), F.lit(sorts)))
-    return merge.receive(dealt.groupBy("sort").applyInArrow(sort_shards, exchange.SENT))
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distinct, copies = _fold_copies(pa.Table.from_batches(batches), window)
+        yield from merge.send(copies[:0], copies)
+        for part in _shards_by_size(distinct):
+            yield from merge.send(*_match_within_shards(part, window))
+
+    group = F.pmod(F.xxhash64("shard"), F.lit(group_count(shards, n_bytes or 0, _BYTES_PER_GROUP)))
+    return merge.receive(shards.groupBy(group).applyInArrow(match, exchange.SENT))
+
+
+def _fold_copies(passages: pa.Table, window: int) -> tuple[pa.Table, np.ndarray]:
+    """Spare the sort the passages that a smaller document has in full: give the others, and marks on those."""
+    texts, docs = passages["text"].combine_chunks(), passages["doc_id"].to_numpy()
+    n_windows = pc.binary_length(texts).to_numpy() - window + 1
+    whole = exchange.places(docs, passages["start"].to_numpy(), n_windows)
+    is_copy = exchange.in_an_earlier_document(exchange.places(docs, 0, key=texts.dictionary_encode().indices)).marked
+    return passages.filter(~is_copy), whole.compress(is_copy)
+
+
+def _shards_by_size(passages: pa.Table) -> Iterator[pa.Table]:
+    """Batches of the shards that have anything to compare. Shards of like size finish their sort in like time."""
+    shards, docs = passages["shard"].to_numpy(), passages["doc_id"].to_numpy()
+    is_needed = exchange.in_several_documents(exchange.places(docs, 0, key=shards)).marked | (shards & _SPREAD > 0)
+    passages = passages.filter(is_needed).sort_by([(name, "ascending") for name in ("shard", "doc_id", "start")])
+    first_rows, n_rows = equal_runs(passages["shard"].to_numpy())
+    sizes = np.add.reduceat(pc.binary_length(passages["text"]).to_numpy(), first_rows)
+    order = np.argsort(sizes, kind="stable")
+    for part in even_slices(sizes[order], _BYTES_PER_SORT):
+        yield passages.take(ranges(first_rows[order[part]], n_rows[order[part]]))
 
 
 def _match_within_shards(passages: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
