@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from quotemill.session import shuffle_partitions
 from quotemill.sources.scratch import cut_lineage, staged
 
-_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Free an action's shuffle files as it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is copied several times outside the heap on its way to Python, and by default it takes up to 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _FEWEST_ROWS_PER_SALT = 100
 _BYTES_PER_PARTIAL_SUM = 128 * 2**20
 _VALUES_PER_SLICE = 2**15
@@ -23,19 +28,21 @@ _FAN_IN = 64
 
 
 @contextmanager
-def releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as it ends, not at some later collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLE_FILES)
-    spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+def frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Run the actions in the block with settings that save disk and memory, and then restore the session's own."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def lasting_table(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back. The copy stays, for a lazy result to read."""
-    with releasing_shuffle_files(rows.sparkSession):
+    with frugal_settings(rows.sparkSession):
         return cut_lineage(rows)
 
 
@@ -44,7 +51,7 @@ class Scratch(ExitStack):
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write rows and read them back."""
-        with releasing_shuffle_files(rows.sparkSession):
+        with frugal_settings(rows.sparkSession):
             return self.enter_context(staged(rows))
 
 
@@ -91,7 +98,9 @@ def sum_over_tasks(
         parts = math.ceil(parts / _FAN_IN)
         sums = sums.withColumn("part", F.col("part") % parts).groupBy("slice", "part").applyInArrow(add, schema)
     result = np.zeros(math.prod(shape))
-    for row in sums.collect():
+    with frugal_settings(rows.sparkSession):
+        totals = sums.collect()
+    for row in totals:
         result[row.slice * _VALUES_PER_SLICE : (row.slice + 1) * _VALUES_PER_SLICE] = np.frombuffer(row["values"])
     return result.reshape(shape)
 

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.plumbing import releasing_shuffle_files
+from quotemill.llm.plumbing import frugal_settings
 from quotemill.sources.files import OwnFolder
 from quotemill.sources.scratch import new_folder
 
@@ -73,7 +73,7 @@ class SortedRuns:
         run = Run(level, new_folder(self._spark, "run"))
         self.runs.append(run)
         writer = entries.repartition(self._buckets, "line_hash").write.bucketBy(self._buckets, "line_hash")
-        with releasing_shuffle_files(self._spark):
+        with frugal_settings(self._spark):
             writer.sortBy("line_hash").saveAsTable(run.table, "parquet", path=run.folder.absolute(run.folder.path))
 
     def _discard(self, runs: list[Run]) -> None:
