@@ -40,7 +40,7 @@ RULES = (
     Rule("upper_case_ratio", most=0.3),
     Rule("stop_word_ratio", least=0.02),
     Rule("repeat_word_ratio", most=0.5),
-    Rule("duplicate_line_ratio", most=0.3),
+    Rule("duplicate_line_ratio", most=0.5),
     Rule("bullet_line_ratio", most=0.9),
     Rule("ellipsis_line_ratio", most=0.3),
 )

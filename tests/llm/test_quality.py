@@ -62,7 +62,7 @@ def test_each_rule_names_its_own_fault(spark):
         "upper_case_ratio": " ".join(word if len(word) < 4 else word.upper() for word in words),
         "stop_word_ratio": " ".join(prose(3, 80, "ka lo mi ne ta")),
         "repeat_word_ratio": " ".join(words * 2),
-        "duplicate_line_ratio": "\nso\n".join(lines) + "\nso",
+        "duplicate_line_ratio": "\nso\nso\n".join(lines),
         "bullet_line_ratio": "\n".join(f"•{line}" for line in lines),
         "ellipsis_line_ratio": "...\n".join(lines),
     }
