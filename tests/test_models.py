@@ -104,7 +104,8 @@ def test_only_models_that_saw_a_corrected_close_are_retrained(spark, tmp_path):
 
 
 def test_automatic_model_matches_a_plain_loop(spark, awkward_dir):
-    bars = closes(Inputs(spark, awkward_dir).prices())
+    noisy_line = frame(spark, "stock_prices", series("RAMP", [50.0 + n + n % 3 for n in range(60)]))
+    bars = closes(Inputs(spark, awkward_dir).prices().unionByName(noisy_line))
     grouped = itertools.groupby(sorted(bars.collect()), key=lambda row: row.symbol)
     histories = {symbol: [row[1:] for row in rows] for symbol, rows in grouped}
     expected = [(symbol, *automatic_by_hand(points)) for symbol, points in histories.items() if len(points) > 1]
