@@ -31,8 +31,8 @@ class Change:
     batch: DataFrame | None
 
     def rows(self) -> DataFrame:
-        """The rows that may have changed."""
-        return self.source.read(self.partitions) if self.batch is None else self.batch
+        """The bars that may have changed."""
+        return closes(self.source.read(self.partitions) if self.batch is None else self.batch)
 
     def dates(self) -> tuple[date, date]:
         """The first and last trade date among them."""
