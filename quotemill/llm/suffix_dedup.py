@@ -5,7 +5,8 @@ No machine can hold the suffix array of a corpus, so the text is dealt into smal
 1. A window's anchor is the smallest hash among its 32-byte strings, so equal windows have equal anchors. A window
    whose anchor is in no other document cannot repeat. The others go to the shard of the anchor's first occurrence.
    A copied passage thus stays in one piece and lands beside its original.
-2. Each shard gets a suffix array. Equal windows are neighbours in it, and all but the smallest document lose theirs.
+2. Each shard gets a suffix array over its distinct passages. Equal windows are neighbours in it, and all but the
+   smallest document lose theirs.
 3. An anchor with very many occurrences is spread over several shards. What survives in each of those is compared
    across them by a 128-bit hash.
 """
