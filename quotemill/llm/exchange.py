@@ -38,10 +38,10 @@ _FILTER_SLOTS = 2**21
 
 
 @dataclass(frozen=True)
-class Verdict:
+class Ruling:
     """What a rule makes of some places: which ones to mark, and with what labels.
 
-    A rule is first shown part of the places. Its verdict then stands for all but the ``witnesses``, a few for each
+    A rule is first shown part of the places. Its ruling then stands for all but the ``witnesses``, a few for each
     key, which must be enough to judge the other parts by. So a key costs a few places for each task, however hot.
     """
 
@@ -50,7 +50,7 @@ class Verdict:
     labels: np.ndarray | None = None
 
 
-Rule = Callable[[np.ndarray], Verdict]
+Rule = Callable[[np.ndarray], Ruling]
 
 
 def places(doc_id: np.ndarray, start: np.ndarray, count: np.ndarray | int = 1, **hashes: np.ndarray) -> np.ndarray:
@@ -98,18 +98,18 @@ class KeyGroups:
         return result
 
 
-def in_several_documents(found: np.ndarray) -> Verdict:
+def in_several_documents(found: np.ndarray) -> Ruling:
     """Mark each place whose hash also occurs in another document."""
     groups, docs = KeyGroups(found), found["doc_id"].copy()
     first, last = groups.least(docs), groups.greatest(docs)
-    return Verdict(marked=first != last, witnesses=(docs == first) | (docs == last))
+    return Ruling(marked=first != last, witnesses=(docs == first) | (docs == last))
 
 
-def in_an_earlier_document(found: np.ndarray) -> Verdict:
+def in_an_earlier_document(found: np.ndarray) -> Ruling:
     """Mark each place whose hash also occurs in a document with a smaller id."""
     docs = found["doc_id"].copy()
     later = docs > KeyGroups(found).least(docs)
-    return Verdict(marked=later, witnesses=~later)
+    return Ruling(marked=later, witnesses=~later)
 
 
 @dataclass(frozen=True)
@@ -195,16 +195,16 @@ class Exchange:
                 limit = max(limit, 2 * len(held))
                 yield self._to_blocks(settled)
         held = held.compress(_may_repeat(held))
-        verdict = self.rule(held)
-        yield self._to_blocks(_marks(held, verdict, verdict.marked))
+        ruling = self.rule(held)
+        yield self._to_blocks(_marks(held, ruling, ruling.marked))
 
     def _settle(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The witnesses among some places, and the marks on the others."""
         is_contested = _may_repeat(found)
         contested, is_witness = found.compress(is_contested), ~is_contested
-        verdict = self.rule(contested)
-        is_witness[is_contested] = verdict.witnesses
-        return found.compress(is_witness), _marks(contested, verdict, verdict.marked & ~verdict.witnesses)
+        ruling = self.rule(contested)
+        is_witness[is_contested] = ruling.witnesses
+        return found.compress(is_witness), _marks(contested, ruling, ruling.marked & ~ruling.witnesses)
 
     def _to_blocks(self, marks: np.ndarray) -> pa.RecordBatch:
         return _pack(marks, marks["doc_id"] % self.blocks.count, settled=True)
@@ -248,9 +248,9 @@ def _may_repeat(found: np.ndarray) -> np.ndarray:
     return is_repeated[short_keys & (_FILTER_SLOTS - 1)]
 
 
-def _marks(found: np.ndarray, verdict: Verdict, chosen: np.ndarray) -> np.ndarray:
+def _marks(found: np.ndarray, ruling: Ruling, chosen: np.ndarray) -> np.ndarray:
     marks = found.compress(chosen)
-    marks["key"], marks["check"] = 0 if verdict.labels is None else verdict.labels[chosen], 0
+    marks["key"], marks["check"] = 0 if ruling.labels is None else ruling.labels[chosen], 0
     return marks
 
 

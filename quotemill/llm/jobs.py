@@ -111,7 +111,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main counts and verdict. ``base_failed`` says that it is too short or mostly repeats itself."""
+    """Each document's counts and whether it is kept. ``base_failed`` means too short, or mostly repeating itself."""
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
     base_failed = F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_ratio"]))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quotemill.llm import exchange
 from quotemill.llm.arrays import MULTIPLIERS, Texts, equal_runs, even_slices, mix, ranges, runs
 from quotemill.llm.corpus import Corpus
-from quotemill.llm.exchange import Blocks, Exchange, KeyGroups, Verdict
+from quotemill.llm.exchange import Blocks, Exchange, KeyGroups, Ruling
 from quotemill.llm.plumbing import Scratch, group_count, lasting_table
 from quotemill.llm.suffix_array import suffix_arrays
 
@@ -97,7 +97,7 @@ def _anchors(documents: pa.RecordBatch, window: int) -> np.ndarray:
     return exchange.places(docs, heads - texts.offsets[:-1].repeat(n_runs), counts, key=mix(hashes[heads]))
 
 
-def _choose_shards(anchors: np.ndarray, crowd: int) -> Verdict:
+def _choose_shards(anchors: np.ndarray, crowd: int) -> Ruling:
     """Label each anchor that may repeat with its shard. One witness more than ``crowd`` shows that it is spread."""
     groups, docs, tiles = KeyGroups(anchors), anchors["doc_id"].copy(), anchors["start"] // _TILE_BYTES
     first_doc, sizes = groups.least(docs), groups.sizes()
@@ -110,7 +110,7 @@ def _choose_shards(anchors: np.ndarray, crowd: int) -> Verdict:
     labels = np.zeros(len(anchors), np.uint64)
     shards = mix(mix(first_doc[marked]) + first_tile[marked].astype(np.uint64) + (salts << 32))
     labels[marked] = shards << 1 | (sizes[marked] > crowd)
-    return Verdict(marked, witnesses=groups.ranks() <= crowd, labels=labels)
+    return Ruling(marked, witnesses=groups.ranks() <= crowd, labels=labels)
 
 
 def _shard_passages(documents: pa.Table, routes: np.ndarray, window: int) -> pa.Table:
