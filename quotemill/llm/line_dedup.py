@@ -44,7 +44,8 @@ def drop_common_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3,
         common = index.entries().where(F.col("n_docs") >= min_docs)
         surplus = lookup(hashed, common, "line_hash", "doc_id", "inner").where("doc_id != keeper")
         drops = lasting_table(surplus.groupBy("doc_id").agg(F.collect_list("line").alias("dropped")))
-    return _without_lines(texts.join(drops, "doc_id", "left"))
+    # The lists grow with the corpus and compress too well for their file size to justify a broadcast.
+    return _without_lines(texts.join(drops.hint("merge"), "doc_id", "left"))
 
 
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:

@@ -43,6 +43,12 @@ def test_empty_table(spark):
     assert drop_common_lines(documents(spark, [])).collect() == []
 
 
+def test_dropped_lines_are_never_broadcast(spark):
+    docs = documents(spark, [(doc_id, "a line that all the documents share") for doc_id in range(4)])
+    plan = plan_of(drop_common_lines(docs, batches=1))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_runs_are_compacted_and_the_first_batch_names_the_keeper(spark):
     def batch(*entries):
         return spark.createDataFrame(list(entries), "line_hash string, n_docs long, keeper long")
