@@ -17,8 +17,8 @@ from quotemill.functions.dates import parse_trade_date
 from quotemill.functions.numbers import coerce_price, coerce_volume, finite, whole_number
 from quotemill.functions.text import normalize_symbol
 from quotemill.operators.merging import keep_greatest
+from quotemill.operators.skew import broadcast_or_lookup
 from quotemill.schemas import BAR_KEY, MEASURES
-from quotemill.sources.scratch import cut_lineage
 
 REPORT_KEY = ("delivery_id", *BAR_KEY)
 
@@ -124,8 +124,7 @@ def discarded_quotes(quotes: DataFrame) -> DataFrame:
         .when(F.col("close").isNull(), "bad_close")
         .when(F.col("seq") > F.col("first_seq"), "duplicate")
     )
-    # Once the contested bars are in files their size is known, and if they are few the feed is not shuffled again.
-    judged = typed.join(cut_lineage(contested), list(REPORT_KEY), "left").withColumn("reason", reason)
+    judged = broadcast_or_lookup(typed, contested, REPORT_KEY, spread_by="seq").withColumn("reason", reason)
     return judged.where(F.col("reason").isNotNull()).select("delivery_id", "seq", "raw.*", "reason").distinct()
 
 

@@ -18,6 +18,7 @@ from quotemill.functions.text import unquote
 from quotemill.operators.holt import fit_automatic, fit_damped_holt
 from quotemill.operators.indicators import closes
 from quotemill.operators.merging import keep_greatest
+from quotemill.operators.skew import broadcast_or_lookup
 from quotemill.operators.trend import FEWEST_TRAINING_BARS, fit_lines, line_at
 from quotemill.operators.watchlists import watchlist_join
 from quotemill.schemas import ACCEPTED_OUTPUT, MODELS
@@ -109,7 +110,7 @@ def retrained(pairs: DataFrame, bars: DataFrame, run: RunSettings) -> DataFrame:
 def complete_runs(output: DataFrame) -> DataFrame:
     """An outside forecaster's rows, without the runs that have a null in a required column on any row."""
     faulty = output.where(any_of(F.col(name).isNull() for name in ACCEPTED_OUTPUT.required))
-    return output.join(faulty.select("run_id").distinct(), "run_id", "left_anti")
+    return broadcast_or_lookup(output, faulty.select("run_id").distinct(), ["run_id"], "(series, ts)", "left_anti")
 
 
 def label_model_output(output: DataFrame, model_name: str) -> DataFrame:

@@ -6,6 +6,7 @@ versions, and one symbol any number of followers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import epoch_micros
+from quotemill.functions.numbers import any_of
 from quotemill.session import shuffle_partitions
 from quotemill.sources.scratch import cut_lineage
 
@@ -25,6 +27,7 @@ _OVERHEAD_BYTES_PER_ROW = 64
 _FEWEST_PIECES = 8
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 100
+_FEWEST_ROWS_PER_SALT = 100
 _BINS_PER_DOUBLING = 64
 _BINS_PER_ZOOM = 4096
 # Two cells of 2^58 microseconds cover the years 1 to 9999.
@@ -131,6 +134,34 @@ class OrderedGroups:
         return pieces.groupBy(*self.keys, "_piece").agg(*edges)
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join rows, any share of which may have the same key or a null one, to a table with one row for each key.
+
+    A key that holds more than one task's share of the rows is salted by ``spread_by``, a column or SQL expression.
+    There cannot be more such keys than shuffle partitions, so their list is safe to broadcast. ``how`` must not keep
+    unmatched rows of the table. ``rows`` is read three times, so it should be cheap to read.
+    """
+    keys, tasks = [on] if isinstance(on, str) else list(on), shuffle_partitions(rows.sparkSession)
+    share = max(math.ceil(rows.count() / tasks), _FEWEST_ROWS_PER_SALT)
+    hot = F.broadcast(rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts")).where("_salts > 1"))
+    salts = F.coalesce("_salts", F.lit(1))
+    # A null key matches nothing, so its rows may go to any task.
+    choices = F.when(any_of(F.col(key).isNull() for key in keys), _PIECES_PER_PARTITION * tasks).otherwise(salts)
+    spread = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(F.expr(spread_by)), choices))
+    copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_or_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """The result of ``lookup``, without any shuffle of the rows if the table, computed once and measured, is small."""
+    table = cut_lineage(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table.hint("merge"), on, spread_by, how)
+
+
 def salted_join(members: DataFrame, details: DataFrame, key: str, spread_by: str, per_salt: int = 256) -> DataFrame:
     """An inner join in which a key has any number of ``members`` and a bounded number of ``details``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import lookback_bounds
 from quotemill.functions.numbers import day_count
 from quotemill.functions.text import json_strings, normalize_symbol, normalize_symbols, split_symbols
+from quotemill.operators.skew import broadcast_or_lookup
 from quotemill.settings import DEFAULT_HORIZON_DAYS, DEFAULT_LOOKBACK_DAYS
 from quotemill.sources.scratch import cut_lineage
 
@@ -37,6 +38,12 @@ def watchlist_join(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return rows.join(_clean_entries(watchlist), "symbol", "left_semi").select(rows.columns)
 
 
+def watched_quotes(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The typed quotes whose symbol is watched. Unlike its bars, one symbol's quotes may be too many for a task."""
+    watched = watched_symbols(watchlist)
+    return broadcast_or_lookup(quotes, watched, ["symbol"], "(delivery_id, seq)", "left_semi").select(quotes.columns)
+
+
 def explode_symbols(settings: DataFrame) -> DataFrame:
     """One row for each setting and clean symbol, numbered from 1 in ``list_position``."""
     others = [name for name in settings.columns if name != "stock_symbols"]
@@ -60,7 +67,7 @@ def resolve_settings(settings: DataFrame, as_of: date) -> DataFrame:
 def aggregate_since(
     entries: DataFrame, bars_from: Callable[[date], DataFrame], aggregates: Mapping[str, Column]
 ) -> DataFrame:
-    """Add to each entry some aggregates over the bars of its ``symbol`` from its ``start_date`` on.
+    """Add to each entry of a ``setting_id`` aggregates over the bars of its ``symbol`` from its ``start_date`` on.
 
     Entries are never paired with bars. Each series is read once, from its newest bar back to the earliest date asked
     for, and every distinct start picks up the running aggregates as its day goes by. So however many users follow a
@@ -79,7 +86,7 @@ def aggregate_since(
     )
     running = [value.over(backwards).alias(name) for name, value in aggregates.items()]
     answers = timeline.select("symbol", "start_date", *running).where(F.col("start_date").isNotNull())
-    return entries.join(answers, ["symbol", "start_date"])
+    return broadcast_or_lookup(entries, answers, ["symbol", "start_date"], "setting_id", "inner")
 
 
 def audit_symbol_lists(settings: DataFrame, prices: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def audit_symbol_lists(settings: DataFrame, prices: DataFrame) -> DataFrame:
         "unmatched_entries": F.when(F.col("stored").isNull(), F.col("count")),
     }
     found = (
-        entries.join(stored, "symbol", "left")
+        broadcast_or_lookup(entries, stored, ["symbol"], spread_by="setting_id")
         .groupBy("setting_id")
         .agg(*[F.sum(count).alias(name) for name, count in counts.items()])
     )

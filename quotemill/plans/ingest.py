@@ -15,7 +15,7 @@ from quotemill.operators import cleaning, reshaping
 from quotemill.operators.merging import stamp_load_ts
 from quotemill.operators.quality import load_effect
 from quotemill.operators.skew import fits_broadcast
-from quotemill.operators.watchlists import watchlist_join
+from quotemill.operators.watchlists import watched_quotes, watchlist_join
 from quotemill.settings import DEFAULT_BASKET, PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.sinks import materialize_table, merge_into
@@ -119,7 +119,7 @@ def read_quotes(spark: SparkSession, data_dir: str, run: RunSettings = PINNED_RU
     """The watchlist's quotes of the lookback as typed rows, with repeats and incomplete rows still in them."""
     inputs = Inputs(spark, data_dir)
     recent = cleaning.dated_between(cleaning.type_quotes(inputs.quote_feed()), run.start_date, run.as_of)
-    return watchlist_join(recent, inputs.watchlist()).select("delivery_id", "seq", *schemas.BAR_COLUMNS)
+    return watched_quotes(recent, inputs.watchlist()).select("delivery_id", "seq", *schemas.BAR_COLUMNS)
 
 
 def quarantine_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,14 +3,25 @@
 import random
 import re
 import statistics
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators import cleaning, hindsight, history, indicators, signals, smoothing
-from quotemill.operators.skew import OrderedGroups, exact_median, latest_covering, salted_join
-from quotemill.plans import history_sql, scoring, transform
+from quotemill.operators.skew import OrderedGroups, exact_median, latest_covering, lookup, salted_join
+from quotemill.plans import (
+    forecast,
+    forecast_sql,
+    history_sql,
+    ingest,
+    ingest_sql,
+    scoring,
+    transform,
+    users,
+    users_sql,
+)
 from quotemill.sources.inputs import Inputs
 from tests.support import assert_matches_sql, values
 
@@ -32,6 +43,14 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def test_hot_group_is_cut_and_scans_like_a_plain_window(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key")
     rows = spark.range(3000).select(key, (F.col("id") ** 3).alias("at"), F.expr("nullif(id % 7, 0) AS value"), "id")
@@ -68,6 +87,33 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
+@pytest.mark.usefixtures("fixed_partitions")
+@pytest.mark.parametrize(("hot_key", "how"), [(0, "inner"), (0, "left_semi"), (None, "left"), (-1, "left_anti")])
+def test_lookup_spreads_a_hot_or_null_key_and_equals_a_plain_join(spark, hot_key, how):
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") < 3600, hot_key).otherwise(F.col("id") - 3599))
+    table = spark.range(200).select(F.col("id").alias("key"), (-F.col("id")).alias("detail"))
+    placed = values(lookup(rows, table.hint("merge"), "key", "id", how).withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in placed) == Counter(values(rows.join(table, "key", how)))
+    assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 2
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (ingest.read_quotes, ingest_sql.TYPED_QUOTES),
+        (ingest.quarantine_quotes, ingest_sql.DISCARDED_QUOTES),
+        (users.check_watchlist_settings, users_sql.SYMBOL_LIST_AUDIT),
+        (users.forecasts_per_setting, users_sql.FORECASTS_PER_SETTING),
+        (forecast.upsert_model_output, forecast_sql.MERGED_MODEL_OUTPUT),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_results_stay_the_same_when_a_table_is_too_large_to_broadcast(spark, awkward_dir, monkeypatch, job, statement):
+    monkeypatch.setattr("quotemill.operators.skew.LARGEST_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("quotemill.operators.skew._FEWEST_ROWS_PER_SALT", 1)
+    assert_matches_sql(job(spark, awkward_dir), statement, awkward_dir)
+
+
 @pytest.mark.parametrize("small_group_rows", [2, 10_000])
 def test_median_is_exact(spark, small_group_rows):
     rng = random.Random(0)
