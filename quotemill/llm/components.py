@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.plumbing import Scratch, lookup
+from quotemill.llm.plumbing import Scratch
+from quotemill.operators.skew import lookup
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.corpus import Corpus
 from quotemill.llm.expressions import WHITE_SPACE, ascii_lower, bind, lines
-from quotemill.llm.plumbing import Scratch, group_count, lasting_table, lookup
+from quotemill.llm.plumbing import Scratch, group_count, lasting_table
 from quotemill.llm.sorted_runs import SortedRuns
+from quotemill.operators.skew import lookup
 
 _LINES_PER_BUCKET = 4_000_000
 _HASH_BYTES = 16

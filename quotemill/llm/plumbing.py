@@ -1,4 +1,4 @@
-"""Intermediate tables, a join that splits hot keys, and a distributed sum of arrays."""
+"""Intermediate tables and a distributed sum of arrays."""
 
 from __future__ import annotations
 
@@ -21,7 +21,6 @@ _FRUGAL_SETTINGS = {
     # A batch is copied several times outside the heap on its way to Python, and by default it takes up to 64 MB.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-_FEWEST_ROWS_PER_SALT = 100
 _BYTES_PER_PARTIAL_SUM = 128 * 2**20
 _VALUES_PER_SLICE = 2**15
 _FAN_IN = 64
@@ -60,20 +59,6 @@ def group_count(rows: DataFrame, amount: int, per_group: int) -> int:
     return max(shuffle_partitions(rows.sparkSession), math.ceil(amount / per_group))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join rows, any share of which may have the same key, to a table with one row for each key.
-
-    A key that holds more than one task's share of the rows is salted by ``spread_by``. There cannot be more such
-    keys than shuffle partitions, so their list is safe to broadcast. ``rows`` should lie in files.
-    """
-    share = max(math.ceil(rows.count() / shuffle_partitions(rows.sparkSession)), _FEWEST_ROWS_PER_SALT)
-    hot = F.broadcast(rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_salts")).where("_salts > 1"))
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
-
-
 def sum_over_tasks(
     rows: DataFrame, n_bytes: int, partial_sum: Callable[[Iterable[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

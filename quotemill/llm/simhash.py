@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from quotemill.llm.arrays import even_slices, mix, ranges
 from quotemill.llm.components import connected_components, join_labels
 from quotemill.llm.corpus import Corpus
-from quotemill.llm.plumbing import Scratch, group_count, lasting_table, lookup
+from quotemill.llm.plumbing import Scratch, group_count, lasting_table
+from quotemill.operators.skew import lookup
 
 _SEED = 42
 _PIVOTS = mix(np.arange(1, 25))

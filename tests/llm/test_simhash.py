@@ -8,8 +8,9 @@ import xxhash
 
 from quotemill.llm import jobs
 from quotemill.llm.components import connected_components
-from quotemill.llm.plumbing import Scratch, lookup
+from quotemill.llm.plumbing import Scratch
 from quotemill.llm.simhash import group_fingerprints, near_duplicate_groups
+from quotemill.operators.skew import lookup
 from tests.llm.support import by_id, documents, prose, with_odd_rows
 from tests.support import values
 
