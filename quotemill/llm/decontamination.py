@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, word for word or reworded, by latent semantic retrieval.
 
 Every passage of the corpus is projected into a latent space and compared by cosine with the passages of the benchmark.
-Each close pair is then checked on its words. The benchmark is the set of queries: it is broadcast in blocks of a
-bounded size, and no text is shuffled.
+Each close pair is then checked on its words. A short excerpt need not bring a pair close, so every run of words is also
+looked up exactly. The benchmark is the set of queries: it is broadcast in blocks of a bounded size, and no text is
+shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotemill.llm.arrays import small_batches
+from quotemill.llm.arrays import small_batches, window_places
 from quotemill.llm.corpus import Corpus
 from quotemill.llm.latent_space import BYTES_PER_SLICE, Passages, TfIdf, Vocabulary, inverse_frequencies, latent_axes
 from quotemill.llm.plumbing import lasting_table
@@ -34,16 +36,19 @@ _LEAKS = pa.schema(
 )
 _CLOSING_WORDS = 5
 _QUERIES_PER_PRODUCT = 1024
+_RUN_BUCKETS = 2**22
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak, and the sizes that the search works with.
 
-    A close pair is a leak if it shares ``excerpt_words`` successive words. Otherwise the document must hold
-    ``min_overlap`` of the item's words by weight, and their longest common subsequence must cover ``copy_ratio`` of the
-    item, or ``paraphrase_ratio`` if the item's answer is there too. A pair is close if its cosine is ``min_cosine``
-    of what a copy would reach. Items of under ``min_words`` words could be anywhere by chance and are not sought.
+    A document and an item that share ``excerpt_words`` successive words are a leak, whatever their cosine.
+
+    Otherwise they must be a close pair, the document must hold ``min_overlap`` of the item's words by weight, and
+    their longest common subsequence must cover ``copy_ratio`` of the item, or ``paraphrase_ratio`` if the item's
+    answer is there too. A pair is close if its cosine is ``min_cosine`` of what a copy would reach. Items of under
+    ``min_words`` words could be anywhere by chance and are not sought.
     """
 
     passage_words: int = 32
@@ -140,8 +145,8 @@ def _search_block(corpus: Corpus, items: list[Row], idf: np.ndarray, axes: np.nd
             passages, doc_ids = Passages(batch["text"], search.passage_words), batch["doc_id"].to_pylist()
             leaks = [
                 {"doc_id": doc_ids[passages.text_of[passage]], "cosine": round(cosine, 4), **leak}
-                for passage, query, cosine in queries.close_pairs(passages, space, points)
-                if (leak := queries.check(passages, passage, query))
+                for passage, query, cosine, is_excerpt in queries.candidates(passages, space, points)
+                if (leak := queries.check(passages, passage, query, is_excerpt))
             ]
             yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
@@ -150,6 +155,36 @@ def _search_block(corpus: Corpus, items: list[Row], idf: np.ndarray, axes: np.nd
     return found
 
 
+class _Excerpts:
+    """Every run of ``length`` successive words in some items, and the ``sought`` queries that hold it."""
+
+    def __init__(self, items: Passages, sought: np.ndarray, length: int) -> None:
+        self._length, wanted = length, set(sought.tolist())
+        starts, buckets = self._hash_runs(items)
+        self._is_used = np.zeros(_RUN_BUCKETS, bool)
+        self._is_used[buckets] = True
+        self._queries: dict[bytes, set[int]] = {}
+        for run, queries in self._read_runs(items, starts):
+            self._queries.setdefault(run, set()).update(wanted.intersection(queries))
+
+    def pairs(self, passages: Passages) -> set[tuple[int, int]]:
+        """Each passage and query that share a run. Hash buckets rule out most runs, and the terms decide the rest."""
+        starts, buckets = self._hash_runs(passages)
+        likely = self._read_runs(passages, starts[self._is_used[buckets]])
+        return {pair for run, holders in likely for pair in product(holders, self._queries.get(run, ()))}
+
+    def _hash_runs(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run starts, and its bucket by the sum of its terms."""
+        _, starts = window_places(passages.offsets, self._length)
+        sums = np.concatenate([np.zeros(1, np.uint64), passages.terms.cumsum()])
+        return starts, ((sums[starts + self._length] - sums[starts]) & (_RUN_BUCKETS - 1)).astype(np.intp)
+
+    def _read_runs(self, passages: Passages, starts: np.ndarray) -> Iterator[tuple[bytes, list[int]]]:
+        """The terms of the runs at ``starts``, and the passages that hold each."""
+        runs = (passages.terms[start : start + self._length].tobytes() for start in starts.tolist())
+        return zip(runs, passages.holding(starts, self._length).tolist())
+
+
 class _Queries:
     """A block of benchmark items, cut into passages twice as long as the corpus's, so that most items stay whole."""
 
@@ -165,14 +200,28 @@ class _Queries:
         # If one passage lies within the other, their cosine is about the root of the ratio of their lengths.
         ratios = sizes[self.sought] / search.passage_words
         self._thresholds = (search.min_cosine * np.sqrt(np.minimum(ratios, 1 / ratios))).astype(np.float32)
-
-    def close_pairs(self, passages: Passages, axes: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Each passage and query that are close in the latent space, where the queries lie at ``points``.
+        self._excerpts = _Excerpts(self._passages, self.sought, search.excerpt_words)
+
+    def candidates(
+        self, passages: Passages, axes: np.ndarray, points: np.ndarray
+    ) -> Iterator[tuple[int, int, float, bool]]:
+        """Each passage and query that are close or share an excerpt, with their cosine and whether they share one."""
+        latent, excerpts = TfIdf(passages, self.vocabulary).times(axes), self._excerpts.pairs(passages)
+        for passage, query, cosine in self._close_pairs(latent, points):
+            yield passage, query, cosine, (passage, query) in excerpts
+            excerpts.discard((passage, query))
+        for passage, query in excerpts:
+            point = points[self.sought.searchsorted(query)]
+            own = np.linalg.norm(point)
+            scale = own * max(np.linalg.norm(latent[passage]), own)
+            yield passage, query, float(latent[passage] @ point / scale) if scale else 0.0, True
+
+    def _close_pairs(self, latent: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Each passage and query that are close in the latent space, where they lie at ``latent`` and ``points``.
 
         A passage that shares one word with the benchmark points straight at that item. So a passage that is shorter
         than the query in the latent space counts as having the query's length.
         """
-        latent = TfIdf(passages, self.vocabulary).times(axes)
         lengths = np.linalg.norm(points, axis=1)
         for start in range(0, len(points), _QUERIES_PER_PRODUCT):
             part = slice(start, start + _QUERIES_PER_PRODUCT)
@@ -184,13 +233,14 @@ class _Queries:
             close = cosines >= self._thresholds[part][columns]
             yield from zip(rows[close].tolist(), self.sought[part][columns[close]].tolist(), cosines[close].tolist())
 
-    def check(self, passages: Passages, passage: int, query: int) -> dict | None:
-        """Compare a query with the words around a passage, and describe the leak if it is one."""
+    def check(self, passages: Passages, passage: int, query: int, is_excerpt: bool) -> dict | None:
+        """Compare a query with the words around a passage, and describe the leak if it is one. An excerpt always is."""
         search, item, place = self._search, self._passages.text_of[query], self._passages.word_range(query)
         wanted = self._passages.terms[place].tolist()
         nearby = passages.terms[passages.word_range(passage, margin=len(wanted))].tolist()
         common = common_subsequence(wanted, nearby)
-        is_excerpt = common >= search.excerpt_words and _share_a_run(wanted, nearby, search.excerpt_words)
+        if not is_excerpt and common >= search.excerpt_words:
+            is_excerpt = _share_a_run(wanted, nearby, search.excerpt_words)
         if not is_excerpt and self._share_found(self._passages, place, nearby) < search.min_overlap:
             return None
 

@@ -55,6 +55,12 @@ class Passages:
         start = low + self.first_word(passage)
         return slice(max(start - margin, low), min(start + 2 * self._stride + margin, high))
 
+    def holding(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """For each run of ``length`` words, the two passages, perhaps the same, that hold it or else its two ends."""
+        first, last = self.half_of[starts], self.half_of[starts + length - 1]
+        texts = self.text_of[first]
+        return np.clip([first, last - 1], self._first_half[texts], self._first_half[texts + 1] - 2).T
+
 
 @dataclass(frozen=True)
 class Vocabulary:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -44,6 +45,35 @@ def test_recall_with_more_items_than_latent_axes_and_several_blocks(spark):
     assert len(found) >= 0.98 * len(leaked)
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(passage_words=8, rank=2, block_chars=15_000)])
+def test_short_excerpts_match_a_direct_search(spark, search):
+    def runs(text):
+        words = text.split()
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    chance = random.Random(2)
+    items = [prose(f"item{number}", size) for number, size in enumerate([16, 32, 33, 64, 65, 200] * 8)]
+    items.append(prose("overlapping", 20) + items[3])
+    # The first two texts hold a run only if they are read as one.
+    texts = {0: " ".join(items[1][:7]), 1: " ".join(items[1][7:14]), 2: " ".join(items[5][-13:])}
+    for number in range(3, 400):
+        item, size = chance.choice(items), chance.randint(13, 16)
+        start = chance.choice([0, len(item) - size, chance.randint(0, len(item) - size)])
+        texts[number] = planted(number, item[start : start + size])
+    texts |= {400: planted(400, items[5][90:102]), 401: planted(401, items[5][90:103][::-1])}
+    rows = [(number, " ".join(words), None) for number, words in enumerate(items)]
+    sought = {number: runs(text) for number, text, _ in rows}
+    held = {number: runs(text) for number, text in texts.items()}
+    expected = {(doc, item) for doc in held for item in sought if held[doc] & sought[item]}
+
+    leaks = find_leaks(documents(spark, texts.items()), spark.createDataFrame(rows, ITEMS), search).collect()
+    assert expected - {(leak.doc_id, leak.item_id) for leak in leaks} == set()
+    for leak in leaks:
+        needed = search.paraphrase_ratio if leak.answer_found else search.copy_ratio
+        assert (leak.doc_id, leak.item_id) in expected or leak.lcs_ratio >= needed
+        assert -1 <= leak.cosine <= 1
+
+
 def test_paraphrases_excerpts_and_odd_rows(spark):
     question, long_item = prose("question", 30), prose("long", 400)
     reworded = [word if place % 5 else "reworded" for place, word in enumerate(question[18:] + question[:18])]
