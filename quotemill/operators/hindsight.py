@@ -31,12 +31,12 @@ def known_at(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     def holds_at(moment: Column) -> Column:
         return (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
 
+    def latest(rows: DataFrame) -> DataFrame:
+        holding = rows.select(F.explode(F.array(*stamps)).alias("known_at"), "*").where(holds_at(F.col("known_at")))
+        return keep_greatest(holding.drop("valid_to"), ("known_at", *BAR_KEY), "valid_from")
+
     versions = history.where(any_of(map(holds_at, stamps))).select(*BAR_KEY, *MEASURES, "valid_from", "valid_to")
-    if len(stamps) > 1:
-        # Where no bar is hot, a version is shuffled once rather than once for each moment.
-        versions = OrderedGroups.of(history, BAR_KEY, "valid_from").gathered(versions)
-    holding = versions.select(F.explode(F.array(*stamps)).alias("known_at"), "*").where(holds_at(F.col("known_at")))
-    return keep_greatest(holding.drop("valid_to"), ("known_at", *BAR_KEY), "valid_from")
+    return OrderedGroups.of(history, BAR_KEY, "valid_from").reduced(versions, latest, copies=len(stamps))
 
 
 def restated_indicators(history: DataFrame, prices: DataFrame, published_at: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import epoch_micros
@@ -21,6 +21,8 @@ from quotemill.sources.scratch import cut_lineage
 # A group up to this size is never worth splitting.
 SMALL_GROUP_ROWS = 50_000
 LARGEST_BROADCAST_BYTES = 64 * 2**20
+# A task can sort or aggregate this many bars in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 _OVERHEAD_BYTES_PER_ROW = 64
 # A table of fewer pieces than this is scanned sooner than it is sampled.
@@ -41,6 +43,15 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return (size or 0) <= LARGEST_BROADCAST_BYTES
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to spread rows over so that each holds a bounded number.
+
+    Adaptive execution goes by compressed bytes, of which bars have few, and never exceeds the shuffle partitions.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / SMALL_GROUP_ROWS))
+    return max(math.ceil(rows / ROWS_PER_TASK), busy, 1)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """``lag``, ``lead`` and running sums within groups, with large groups cut into ranges of ``order``.
@@ -54,6 +65,7 @@ class OrderedGroups:
     order: str
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    total: int = 0
 
     @classmethod
     def of(
@@ -69,8 +81,8 @@ class OrderedGroups:
         As in a range shuffle, a sample places the cuts. There are a few for each shuffle partition at most,
         whatever the size of the data, which is what makes them safe to broadcast.
         """
-        whole = cls(tuple(keys), order)
         total = source.count()
+        whole = cls(tuple(keys), order, total=total)
         if total <= _FEWEST_PIECES * small_group_rows:
             return whole
         piece_rows = max(small_group_rows, total // (_PIECES_PER_PARTITION * shuffle_partitions(source.sparkSession)))
@@ -80,11 +92,22 @@ class OrderedGroups:
         marks = ranked.where(F.col("_rank") % step == 0)
         cuts = cut_lineage(marks.groupBy(*keys).agg(F.sort_array(F.collect_set(order)).alias("_cuts")))
         most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        return cls(tuple(keys), order, cuts, most_cuts) if most_cuts else whole
+        return cls(tuple(keys), order, cuts, most_cuts, total) if most_cuts else whole
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each group together if none is large, so that deduplicating it and scanning it share one shuffle."""
-        return rows.repartition(*self.keys) if self.cuts is None else rows
+        return self._spread(rows) if self.cuts is None else rows
+
+    def reduced(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], copies: int = 1) -> DataFrame:
+        """Apply an ``aggregate`` that works within groups, and that may first make some ``copies`` of each row.
+
+        Ordinary groups are shuffled before they are copied. The few large ones shrink before they are shuffled.
+        """
+        if self.cuts is None:
+            return aggregate(self._spread(rows, copies))
+        large, keys = F.broadcast(self.cuts), list(self.keys)
+        ordinary = self._spread(rows.join(large, keys, "left_anti"), copies)
+        return aggregate(ordinary).unionByName(aggregate(rows.join(large, keys, "left_semi")))
 
     def scan(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = (), totals: Sequence[str] = ()
@@ -111,6 +134,9 @@ class OrderedGroups:
         stitched |= {name: F.coalesce(value, f"_{name}") for name, value in neighbours.items()}
         return pieces.drop("_cuts").join(edges, piece, "left").withColumns(stitched).select(*rows.columns, *stitched)
 
+    def _spread(self, rows: DataFrame, copies: int = 1) -> DataFrame:
+        return rows.repartition(tasks_for(rows.sparkSession, self.total * copies), *self.keys)
+
     def _numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``_piece``, the number of the group's cuts at or before the row, found by binary search."""
         rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left").withColumn("_piece", F.lit(0))

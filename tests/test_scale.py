@@ -22,7 +22,9 @@ from quotemill.plans import (
     users,
     users_sql,
 )
+from quotemill.schemas import BAR_KEY, MEASURES
 from quotemill.sources.inputs import Inputs
+from quotemill.sources.scratch import cut_lineage
 from tests.support import assert_matches_sql, values
 
 # HotSpot never compiles a method with more bytes than this.
@@ -78,6 +80,37 @@ def test_history_results_are_the_same_when_their_groups_are_cut(spark, awkward_d
         assert_matches_sql(result, statement, awkward_dir)
 
 
+def open_versions(spark, count, symbol):
+    """Versions of one trading day that open a second apart and are never closed. Their measures are their number."""
+    versions = spark.range(count).selectExpr(
+        f"cast({symbol} as string) AS symbol",
+        "date '2024-01-02' AS trade_date",
+        *[f"id AS {name}" for name in MEASURES],
+        "timestamp_ntz '2024-01-03' + make_dt_interval(0, 0, 0, id) AS valid_from",
+        "cast(null as timestamp_ntz) AS valid_to",
+    )
+    # Read from files like a stored history, or Spark would drop the constant date from the grouping.
+    return cut_lineage(versions)
+
+
+@pytest.mark.parametrize("bars", [4000, 12_000])
+def test_a_task_holds_no_more_past_bars_as_the_history_grows(spark, monkeypatch, bars):
+    monkeypatch.setattr("quotemill.operators.skew.ROWS_PER_TASK", 1000, raising=False)
+    known = hindsight.known_at(open_versions(spark, bars, "id"), [datetime(2024, month, 1) for month in (2, 3, 4)])
+    per_task = Counter(values(known.select(F.spark_partition_id())))
+    assert per_task.total() == 3 * bars and max(per_task.values()) < 1300
+
+
+def test_past_bars_are_right_beside_a_hot_bar(spark):
+    versions = open_versions(spark, 410_000, "least(id, 2)")
+    assert values(OrderedGroups.of(versions, BAR_KEY, "valid_from").cuts, "symbol") == [("2",)]
+    early, late = datetime(2024, 1, 3, 0, 1), datetime(2024, 2, 1)
+    expected = [(moment, str(n), n) for moment in (early, late) for n in (0, 1)]
+    expected += [(early, "2", 60), (late, "2", 409_999)]
+    found = values(hindsight.known_at(versions, [early, late]), "known_at", "symbol", "close")
+    assert sorted(found) == sorted(expected)
+
+
 def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     members = spark.range(900).withColumn("key", F.when(F.col("id") < 800, 0).otherwise(F.col("id") - 799))
     details = spark.range(250).select((F.col("id") % 50).alias("key"), F.col("id").alias("detail"))
