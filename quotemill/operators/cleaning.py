@@ -66,16 +66,23 @@ def valid_quotes(quotes: DataFrame, measures: Sequence[str] = ("close",), keep:
     return drop_incomplete(type_quotes(quotes, measures, keep))
 
 
-def dedupe_bars(valid: DataFrame, per_delivery: bool = False) -> DataFrame:
+def dedupe_bars(valid: DataFrame, per_delivery: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """One quote for each bar, or for each bar of each delivery.
 
     The latest delivery wins, and within it the first row. A row without a delivery loses to any that has one.
+    ``within`` names further columns to group by.
     """
     # The complement reverses the order and, unlike negation, cannot overflow.
     first_row = F.bitwise_not("seq")
     if per_delivery:
-        return keep_greatest(valid, REPORT_KEY, first_row)
-    return keep_greatest(valid, BAR_KEY, "delivery_id", first_row)
+        return keep_greatest(valid, (*within, *REPORT_KEY), first_row)
+    return keep_greatest(valid, (*within, *BAR_KEY), "delivery_id", first_row)
+
+
+def pending_deliveries(quotes: DataFrame) -> DataFrame:
+    """The deliveries with any quote that is not ``absorbed`` yet. They stay whole, for :func:`fill_adj_close`."""
+    done = quotes.groupBy("delivery_id").agg(F.bool_and("absorbed").alias("done")).where("done").select("delivery_id")
+    return broadcast_or_lookup(quotes.drop("absorbed"), done, ["delivery_id"], "seq", "left_anti")
 
 
 def fill_adj_close(bars: DataFrame, dated: DataFrame) -> DataFrame:

@@ -21,6 +21,19 @@ from quotemill.operators.skew import SMALL_GROUP_ROWS, OrderedGroups
 from quotemill.schemas import BAR_KEY, CHECKED_MEASURES, HISTORY, MEASURES
 
 
+def unsettled_bars(history: DataFrame, prices: DataFrame, checked: Sequence[str] = CHECKED_MEASURES) -> DataFrame:
+    """The keys of :func:`unsettled_prices`, from one shuffle of the ``checked`` columns alone.
+
+    The shuffle keeps each series together, as neighbouring bars compress well.
+    """
+    still_open = history.where(F.col("valid_to").isNull()).select(*BAR_KEY, *checked, F.lit(False).alias("priced"))
+    both = prices.select(*BAR_KEY, *checked, F.lit(True).alias("priced")).unionByName(still_open)
+    differ = any_of((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in checked)
+    unsettled = F.bool_or("priced") & (F.bool_and("priced") | differ)
+    bars = OrderedGroups.of(both, ["symbol"], "trade_date").gathered(both).groupBy(*BAR_KEY)
+    return bars.agg(unsettled.alias("unsettled")).where("unsettled").select(*BAR_KEY)
+
+
 def unsettled_prices(history: DataFrame, prices: DataFrame, checked: Sequence[str] = CHECKED_MEASURES) -> DataFrame:
     """The price rows that lack an open version or differ from one. Only these can change the history.
 

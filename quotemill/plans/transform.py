@@ -9,34 +9,45 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators import indicators, smoothing
+from quotemill.operators.bar_sets import BarSet
 from quotemill.operators.cleaning import dedupe_bars, valid_quotes
-from quotemill.operators.history import apply_changes, snapshot_changes, unsettled_prices
+from quotemill.operators.history import apply_changes, snapshot_changes, unsettled_bars, unsettled_prices
 from quotemill.operators.merging import stamp_load_ts, upsert
+from quotemill.operators.skew import OrderedGroups, tasks_for
 from quotemill.schemas import BAR_KEY
 from quotemill.settings import PINNED_RUN, RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.scratch import cut_lineage, staged
-from quotemill.sources.sinks import materialize_table, merge_staged
+from quotemill.sources.sinks import arranged_for, gathered_for, materialize_table, merge_staged
 from quotemill.sources.tables import Label, Table, Warehouse
 
 SWEEP_LENGTHS = (5, 10, 14, 20, 50, 200)
 
+_FEWEST_ROWS_PER_FILE = 5000
+
 
 def take_snapshot(prices: DataFrame, history: Table, run: RunSettings, label: Label | None = None) -> DataFrame:
     """Bring the history table up to date, and return the versions that were closed or opened.
 
     They appear together or not at all. The whole history is read twice: to find the unsettled bars, and to fetch
-    their open versions. After that only the months that change are read.
+    their open versions. After that only the months that change are read, and their other bars are not shuffled.
     """
     versions = history.ensure().read()
-    with staged(unsettled_prices(versions, prices)) as unsettled:
-        still_open = versions.where(F.col("valid_to").isNull()).join(unsettled, list(BAR_KEY), "left_semi")
-        with staged(still_open) as at_stake:
-            changes = cut_lineage(history.conform(snapshot_changes(at_stake, unsettled, run.run_ts)))
-    # Only a history taken over from elsewhere can hold repeated rows. Its first write drops them.
-    merge_staged(history, changes, None if history.is_split() else apply_changes, label)
+    bars = BarSet.of(unsettled_bars(versions, prices))
+    with (
+        staged(bars.inside(versions.where(F.col("valid_to").isNull()))) as at_stake,
+        staged(unsettled_prices(at_stake, bars.inside(prices))) as unsettled,
+    ):
+        changes = cut_lineage(history.conform(snapshot_changes(at_stake, unsettled, run.run_ts)))
+
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        # Only a history taken over from elsewhere can hold repeated rows. Its first write drops them.
+        others = bars.outside(stored) if history.is_split() else _without_repeats(bars.outside(stored), history)
+        return others.unionByName(gathered_for(history, apply_changes(bars.inside(stored), batch)))
+
+    merge_staged(history, changes, combine, label, unique=history.is_split(), gather=False)
     if not history.is_split():
-        materialize_table(versions.distinct(), history, label=label)
+        materialize_table(_without_repeats(versions, history), history, label=label, gather=False)
     return changes
 
 
@@ -44,8 +55,12 @@ def rebuild_indicators(
     prices: DataFrame, table: Table, run: RunSettings, test_keys: bool = True, label: Label | None = None
 ) -> DataFrame:
     """Rebuild the analytics table. A null in a required column or a repeated key raises, and nothing is published."""
-    rows = stamp_load_ts(indicators.indicator_rows(prices), run.run_ts)
-    return materialize_table(rows, table, unique=test_keys, label=label)
+    bars, months = prices.agg(F.count("*"), F.size(F.collect_set(F.trunc("trade_date", "month")))).first()
+    tasks = tasks_for(table.spark, bars)
+    rows = stamp_load_ts(indicators.indicator_rows(prices.repartition(tasks, "symbol")), run.run_ts)
+    # Each task writes a file for each month. A second shuffle pays only where those would be tiny.
+    gather = bars < tasks * months * _FEWEST_ROWS_PER_FILE
+    return materialize_table(rows, table, unique=test_keys, label=label, gather=gather)
 
 
 def ensure_analytics(inputs: Inputs, warehouse: Warehouse, run: RunSettings) -> Table:
@@ -141,3 +156,10 @@ def wilder_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's 12- and 26-bar exponential averages, their difference (MACD) and its 9-bar signal line."""
     return smoothing.macd(Inputs(spark, data_dir).prices())
+
+
+def _without_repeats(versions: DataFrame, history: Table) -> DataFrame:
+    """Each version once, ready to be written. It takes one shuffle, and another before it if a bar is hot."""
+    if OrderedGroups.of(history.read(), BAR_KEY, "valid_from").cuts is not None:
+        return arranged_for(history, versions.distinct()).drop("_partition")
+    return arranged_for(history, versions).distinct().drop("_partition")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import bit_mask, bit_word
 from quotemill.operators.merging import upsert
+from quotemill.operators.skew import tasks_for
 from quotemill.schemas import TableSpec
 from quotemill.sources.scratch import staged
 from quotemill.sources.tables import Label, Table
@@ -74,9 +75,25 @@ def stage_batch(batch: DataFrame, table: Table) -> AbstractContextManager[DataFr
     return staged(table.conform(batch))
 
 
-def materialize_table(rows: DataFrame, table: Table, unique: bool = False, label: Label | None = None) -> DataFrame:
+def arranged_for(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle rows, with their ``_partition`` added, into ranges of the table's partitions and keys.
+
+    They can then be grouped by both, and written, without another shuffle. No key may be hot.
+    """
+    tasks = tasks_for(table.spark, rows.count())
+    return rows.withColumn("_partition", table.partition()).repartitionByRange(tasks, "_partition", *table.spec.key)
+
+
+def gathered_for(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring rows together by the table's partitions, where only they and not the rest of a write are scattered."""
+    return rows.withColumn("_partition", table.partition()).hint("rebalance", "_partition").drop("_partition")
+
+
+def materialize_table(
+    rows: DataFrame, table: Table, unique: bool = False, label: Label | None = None, gather: bool = True
+) -> DataFrame:
     """Replace all of a table's rows, keeping its declared schema, and return what it now holds."""
-    draft = table.draft(rows)
+    draft = table.draft(rows, gather=gather)
     if table.spec.required or unique:
         log.info("%s: rebuilt with %d rows", table.spec.name, enforce_required(draft.rows, table, unique).rows)
     draft.publish(label)
@@ -100,13 +117,20 @@ def merge_into(table: Table, batch: DataFrame, combine: Combine | None = None, l
     return audit
 
 
-def merge_staged(table: Table, batch: DataFrame, combine: Combine | None = None, label: Label | None = None) -> Audit:
+def merge_staged(
+    table: Table,
+    batch: DataFrame,
+    combine: Combine | None = None,
+    label: Label | None = None,
+    unique: bool = False,
+    gather: bool = True,
+) -> Audit:
     """Merge a batch that is already in files. Only its partitions are rewritten; an empty batch changes nothing."""
-    audit = enforce_required(batch, table, unique=combine is None)
+    audit = enforce_required(batch, table, unique=unique or combine is None)
     combine = combine or partial(upsert, keys=table.spec.key)
     if audit.rows and table.is_split():
-        table.patch(combine(table.read(audit.partitions), batch), audit.partitions).publish(label)
+        table.patch(combine(table.read(audit.partitions), batch), audit.partitions, gather).publish(label)
     elif audit.rows:
-        table.draft(combine(table.read(), batch)).publish(label)
+        table.draft(combine(table.read(), batch), gather=gather).publish(label)
     log.info("%s: merged %d rows into %d partitions", table.spec.name, audit.rows, len(audit.partitions))
     return audit

@@ -34,6 +34,9 @@ Label = Mapping[str, str]
 
 # Spark reads a path with one of these as a pattern.
 _PATTERN_CHARACTERS = "*?[]{}\\"
+# Patches that are not gathered add files to their partitions, so one in this many is gathered regardless.
+_GATHER_EVERY = 13
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -123,18 +126,21 @@ class Table:
         types = {column.name: column.dataType.simpleString() for column in self.spec.schema}
         return rows.selectExpr(*[f"cast(`{name}` as {data_type}) as `{name}`" for name, data_type in types.items()])
 
-    def draft(self, rows: DataFrame, layout: Layout | None = None) -> Draft:
-        """Write rows that are to replace the whole table, in a new layout if one is given, without publishing them."""
+    def draft(self, rows: DataFrame, layout: Layout | None = None, gather: bool = True) -> Draft:
+        """Write rows that are to replace the whole table, in a new layout if one is given, without publishing them.
+
+        Without ``gather`` the rows are not shuffled, which suits those that already lie together by partition.
+        """
         base = self.version()
         layout = layout or base.layout or self.spec.layout
-        written = self._write(rows, layout)
+        written = self._write(rows, layout, gather)
         return Draft(self, Version(base.number + 1, written, layout), self._rows(written.values(), layout))
 
-    def patch(self, rows: DataFrame, partitions: Collection[int]) -> Draft:
+    def patch(self, rows: DataFrame, partitions: Collection[int], gather: bool = True) -> Draft:
         """Write rows that are to replace some partitions of a split table, without publishing them."""
         base = self.version()
         kept = {value: folder for value, folder in base.folders.items() if int(value) not in partitions}
-        written = self._write(rows, base.layout)
+        written = self._write(rows, base.layout, gather or base.number % _GATHER_EVERY == 0)
         if kept.keys() & written.keys():
             raise ValueError(f"rows for {self.spec.name} lie outside the partitions that they replace")
         version = Version(base.number + 1, kept | written, base.layout)
@@ -193,16 +199,17 @@ class Table:
         own = [folder.removeprefix(prefix) for folder in folders if folder.startswith(prefix)]
         return own, [folder for folder in folders if not folder.startswith(prefix)]
 
-    def _write(self, rows: DataFrame, layout: Layout | None) -> dict[str, str]:
+    def _write(self, rows: DataFrame, layout: Layout | None, gather: bool) -> dict[str, str]:
         rows, key, folder = self.conform(rows), self.spec.key, f"{self.path}/write={uuid.uuid4().hex}"
         if layout is None:
-            (rows.sortWithinPartitions(*key) if key else rows).write.parquet(folder)
+            (rows.sortWithinPartitions(*key) if key else rows).write.parquet(folder, compression=_COMPRESSION)
             return {"all": folder}
         rows = rows.withColumn(layout.name, F.expr(layout.expression))
-        if layout.gather:
+        if gather and layout.gather:
             # Adaptive execution then splits large partitions over several tasks and joins small ones.
             rows = rows.hint("rebalance", layout.name)
-        rows.sortWithinPartitions(layout.name, *key).write.partitionBy(layout.name).parquet(folder)
+        rows = rows.sortWithinPartitions(layout.name, *key)
+        rows.write.partitionBy(layout.name).parquet(folder, compression=_COMPRESSION)
         found = {file.split("/")[-2] for file in self._scan([folder], layout).inputFiles()}
         return {name.partition("=")[2]: f"{folder}/{name}" for name in sorted(found)}
 

@@ -5,10 +5,11 @@ Called again with the same ``out_dir``, a job carries on from where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import wall_clock
@@ -41,7 +42,8 @@ def stream_to_forecasts(
     """Stream quotes into the price table, then snapshot, test, forecast and publish from it. Returns the forecasts.
 
     The nights missed before ``run`` are made up first, each from the quotes that had been fetched by then. A night
-    is not gone back to once a later one has begun, as the prices have moved on.
+    is not gone back to once a later one has begun, as the prices have moved on. Deliveries that the night before
+    absorbed are not cleaned again. A file that lands in between counts as new, however old its quotes are.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = continued_warehouse(inputs, out_dir)
@@ -51,9 +53,11 @@ def stream_to_forecasts(
         moment = run.run_ts - timedelta(days=len(nights))
         fetched = feed.where(F.col("fetched_at") <= wall_clock(moment))
         nights.insert(0, (replace(run, run_ts=moment), f"-{moment:%Y%m%d%H%M%S}", fetched))
+    landed, absorbed = _is_from(inputs.quote_feed().inputFiles()), None
     for night, reader, quotes in nights:
-        prices.catch_up(quotes, reader)
+        prices.catch_up(quotes if absorbed is None else quotes.withColumn("absorbed", absorbed), reader)
         DailyRun(inputs.watchlist(), warehouse, night).finish()
+        absorbed = (landed & (F.col("fetched_at") <= wall_clock(night.run_ts))).eqNullSafe(True)
     return warehouse.table(FORECASTS).read().drop("load_ts")
 
 
@@ -124,3 +128,9 @@ def stream_feed_monitor(
 
 def _feed(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     return read_feed_stream(spark, Inputs(spark, data_dir).path("quote_feed"), files_per_batch)
+
+
+def _is_from(files: Sequence[str]) -> Column:
+    """Whether a row was read from one of some files. A listing spells a path without a host with two more slashes."""
+    paths = [file.replace(":///", ":/", 1) for file in files]
+    return F.col("_metadata.file_path").isin(paths)

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.operators.skew import fits_broadcast
-from quotemill.schemas import QUOTE_FEED
+from quotemill.operators.bar_sets import BarSet
+from quotemill.operators.skew import fits_broadcast, tasks_for
+from quotemill.schemas import BAR_KEY, QUOTE_FEED
 from quotemill.sources.files import Files
 from quotemill.sources.inputs import FORMATS
-from quotemill.sources.sinks import merge_into, merge_staged, stage_batch
+from quotemill.sources.sinks import arranged_for, gathered_for, merge_into, merge_staged, stage_batch
 from quotemill.sources.tables import Table
 from quotemill.streaming.views import Step, View
 
@@ -79,15 +80,13 @@ class LiveTable:
     def absorb(self, parsed: DataFrame) -> None:
         """Apply one micro-batch. Spark repeats a batch that was cut short, which is harmless."""
         if not self.table.is_split():
-            merge_into(self.table, self.reduce(parsed), partial(self._combine, touched=None))
+            self._merge_first(self.reduce(parsed))
             self.refresh_views()
             return
         # A view that has fallen behind must catch up first, as only this batch's changes are passed on below.
         self.refresh_views()
         with stage_batch(self.reduce(parsed), self.table) as batch:
-            scopes = batch.select(*self.scope).distinct()
-            touched = F.broadcast(scopes) if fits_broadcast(scopes) else None
-            merge_staged(self.table, batch, partial(self._combine, touched=touched))
+            self._merge(batch)
             self.refresh_views(batch)
 
     def refresh_views(self, batch: DataFrame | None = None) -> None:
@@ -98,9 +97,45 @@ class LiveTable:
     def _checkpoint(self, reader: str) -> str:
         return f"{self.table.path}/_checkpoint{reader}"
 
+    def _merge_first(self, batch: DataFrame) -> None:
+        merge_into(self.table, batch, partial(self._combine, touched=None))
+
+    def _merge(self, batch: DataFrame) -> None:
+        scopes = batch.select(*self.scope).distinct()
+        touched = F.broadcast(scopes) if fits_broadcast(scopes) else None
+        merge_staged(self.table, batch, partial(self._combine, touched=touched))
+
     def _combine(self, stored: DataFrame, batch: DataFrame, touched: DataFrame | None) -> DataFrame:
         """Settle the ``touched`` scopes, or all rows if the batch has too many scopes to broadcast."""
         if touched is None:
             return self.settle(stored.unionByName(batch))
         settled = self.settle(stored.join(touched, touched.columns, "left_semi").unionByName(batch))
         return stored.join(touched, touched.columns, "left_anti").unionByName(settled)
+
+
+class LiveBars(LiveTable):
+    """A live table with one row for each bar, whose ``settle`` chooses by ``delivery_id`` and ``seq`` alone.
+
+    So a batch is settled on those columns, and the bars that stay go from file to file without a shuffle. ``settle``
+    must also take ``within``, as :func:`~quotemill.operators.cleaning.dedupe_bars` does.
+    """
+
+    def _merge_first(self, batch: DataFrame) -> None:
+        if not self.table.version().folders:
+            super()._merge_first(batch)
+            return
+        with stage_batch(batch, self.table) as rows:
+            merge_staged(self.table, rows, self._settle_all, gather=False)
+
+    def _merge(self, batch: DataFrame) -> None:
+        merge_staged(self.table, batch, self._replace_beaten, gather=False)
+
+    def _settle_all(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return self.settle(arranged_for(self.table, stored.unionByName(batch)), within=["_partition"])
+
+    def _replace_beaten(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+        origins = both.select(*BAR_KEY, "delivery_id", "seq", "is_new")
+        winners = self.settle(origins.repartition(tasks_for(self.table.spark, both.count()), *self.scope))
+        beaten = BarSet.of(winners.where("is_new"))
+        return beaten.outside(stored).unionByName(gathered_for(self.table, beaten.inside(batch)))

@@ -23,7 +23,7 @@ from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BIGINT, DATE, DOUBLE, TEXT,
 from quotemill.settings import RunSettings
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import Table, Warehouse
-from quotemill.streaming.live import LiveTable, Views
+from quotemill.streaming.live import LiveBars, LiveTable, Views
 from quotemill.streaming.views import FrameView, ScoreView, SymbolView, View
 
 # A stored bar remembers the row it came from, so that an older delivery which lands late loses to it.
@@ -44,25 +44,28 @@ class LiveTables:
         """The winning bar of every symbol and day. A delivery must arrive whole, such as in one file."""
         table = self._table("prices", BAR_COLUMNS | _ORIGIN, BAR_KEY).ensure(start_from)
         # Cleaning reads a batch twice. Parsing after the stream lets each reading parse only what it needs.
-        return LiveTable(table, ["symbol"], lambda quotes: quotes, cleaning.clean_quotes, cleaning.dedupe_bars, views)
+        return LiveBars(table, ["symbol"], lambda quotes: quotes, cleaning.clean_quotes, cleaning.dedupe_bars, views)
 
     def stored_prices(self, views: Views = ()) -> LiveTable:
         """Like :meth:`prices`, but fed straight into the price table that the snapshot and the forecasts read.
 
         A streamed bar's ``load_ts`` is the time of its fetch. The stream must then be that table's only writer.
+        Quotes may be marked as ``absorbed`` by another reader, which spares cleaning them again.
         """
 
         def reduce(quotes: DataFrame) -> DataFrame:
+            if "absorbed" in quotes.columns:
+                quotes = cleaning.pending_deliveries(quotes)
             return cleaning.clean_quotes(quotes, keep=["fetched_at"]).withColumnRenamed("fetched_at", "load_ts")
 
         spec = replace(schemas.PRICES, schema=schemas.columns(**BAR_COLUMNS, load_ts=TIME, **_ORIGIN))
         table = self.warehouse.table(spec).ensure()
-        return LiveTable(table, ["symbol"], lambda quotes: quotes, reduce, cleaning.dedupe_bars, views)
+        return LiveBars(table, ["symbol"], lambda quotes: quotes, reduce, cleaning.dedupe_bars, views)
 
     def closes(self, views: Views, name: str = "closes", start_from: Sequence[str] = ()) -> LiveTable:
         """Like :meth:`prices` but with the close alone, which is all that the views need."""
         table = self._table(name, _CLOSE | _ORIGIN, BAR_KEY).ensure(start_from)
-        return LiveTable(table, ["symbol"], cleaning.valid_quotes, cleaning.dedupe_bars, cleaning.dedupe_bars, views)
+        return LiveBars(table, ["symbol"], cleaning.valid_quotes, cleaning.dedupe_bars, cleaning.dedupe_bars, views)
 
     def indicators(self) -> View:
         """A view of the bars: their indicators. A corrected bar restates the rows after it."""

@@ -7,9 +7,12 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from quotemill import RunSettings
 from quotemill.operators import cleaning, hindsight, history, indicators, signals, smoothing
+from quotemill.operators.bar_sets import BarSet
 from quotemill.operators.skew import OrderedGroups, exact_median, latest_covering, lookup, salted_join
 from quotemill.plans import (
     forecast,
@@ -22,10 +25,11 @@ from quotemill.plans import (
     users,
     users_sql,
 )
-from quotemill.schemas import BAR_KEY, MEASURES
+from quotemill.schemas import BAR_KEY, HISTORY, INDICATORS, MEASURES
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.scratch import cut_lineage
-from tests.support import assert_matches_sql, values
+from quotemill.streaming.tables import LiveTables
+from tests.support import assert_matches_sql, day, frame, quote, values
 
 # HotSpot never compiles a method with more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -204,6 +208,53 @@ def test_the_transform_report_does_not_read_the_history(spark, sample_dir, plan)
     assert not any("stock_snapshot" in file for file in report.inputFiles())
 
 
+def unshuffled_scans(text):
+    """The lines of a plan that read files and have no exchange above them."""
+    above, found = {}, []
+    for line in text.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = {level: node for level, node in above.items() if level < depth} | {depth: line}
+        if "FileScan" in line and not any("Exchange " in node for node in above.values()):
+            found.append(line)
+    return found
+
+
+def test_a_night_rewrites_unchanged_bars_and_versions_without_a_shuffle(spark, warehouse, plan, monkeypatch):
+    def night(number, days):
+        run = RunSettings(datetime(2024, 2, number))
+        prices.absorb(frame(spark, "quote_feed", [quote(number, n, "AAA", day(n), str(number)) for n in days]))
+        transform.take_snapshot(prices.table.read().drop("delivery_id", "seq"), versions, run)
+        transform.rebuild_indicators(prices.table.read(), analytics, run)
+
+    def recording(writer, path, **options):
+        plans[path.partition("/write=")[0]] = plan(writer._df)
+        write(writer, path, **options)
+
+    prices, plans, write = LiveTables(warehouse).stored_prices(), {}, DataFrameWriter.parquet
+    versions, analytics = warehouse.table(HISTORY), warehouse.table(INDICATORS)
+    night(1, days=(1, 2, 3))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr(transform, "_FEWEST_ROWS_PER_FILE", 1, raising=False)
+    night(2, days=(3, 4))
+    for table in (prices.table, versions):
+        assert any("month#" in scan for scan in unshuffled_scans(plans[table.path]))
+    assert plans[analytics.path].count("Exchange ") == 1
+    assert values(analytics.read(), "trade_date", "close") == [(day(1), 1), (day(2), 1), (day(3), 2), (day(4), 2)]
+    assert values(versions.read().where("valid_to IS NOT NULL"), "trade_date", "close") == [(day(3), 1)]
+    assert versions.read().count() == 5
+
+
+@pytest.mark.parametrize("largest_broadcast", [-1, 2**20])
+def test_a_bar_set_holds_exactly_its_bars(spark, monkeypatch, largest_broadcast):
+    monkeypatch.setattr("quotemill.operators.skew.LARGEST_BROADCAST_BYTES", largest_broadcast)
+    days = [None, *[date(1970, 1, 1) + timedelta(days=n) for n in range(-70, 69)]]
+    bars = [{"symbol": symbol, "trade_date": when} for symbol in ("AAA", "BBB", None) for when in days]
+    rows, chosen = (frame(spark, "stock_prices", some).select(*BAR_KEY) for some in (bars, bars[::3]))
+    bar_set = BarSet.of(chosen.union(chosen))
+    assert values(bar_set.inside(rows)) == values(chosen)
+    assert values(bar_set.outside(rows)) == values(rows.exceptAll(chosen))
+
+
 def test_backtest_dates_reach_the_scan(spark, sample_dir, plan):
     text = plan(scoring.forecast_backtest(spark, sample_dir), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trade_date,2025-01-01\)", text)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill import RunSettings, cli
+from quotemill.operators.cleaning import clean_quotes
 from quotemill.operators.indicators import indicator_rows
 from quotemill.plans import daily
 from quotemill.schemas import FINAL, FORECASTS, HISTORY, QUOTE_FEED, by_symbol
@@ -156,6 +157,28 @@ def test_nightly_runs_resume_after_a_stop_without_seeing_later_quotes(spark, tmp
     assert assert_matches_sql(resumed, jobs_sql.NIGHTLY_FORECASTS, folder) == 15
 
 
+def test_a_night_cleans_only_deliveries_with_new_quotes_and_takes_them_whole(spark, tmp_path, monkeypatch):
+    def fetch(delivery, seq, number):
+        return quote(delivery, seq, "AAA", day(seq), "1", fetched_at=datetime(2025, 9, number, 22))
+
+    def recording(quotes, **options):
+        cleaned.append(values(quotes, "delivery_id", "seq"))
+        return clean_quotes(quotes, **options)
+
+    def an_old_fetch_lands_during_the_first_night(_):
+        if len(cleaned) == 1:
+            land(feed, [fetch(4, 5, 27)])
+
+    cleaned, feed = [], tmp_path / "landed quotes" / "quote_feed.parquet"
+    feed.mkdir(parents=True)
+    pq.write_table(arrow_table(INPUT_SCHEMAS["watchlist"], []), feed.parent / "watchlist.parquet")
+    land(feed, [fetch(1, 1, 28), fetch(2, 2, 29), fetch(2, 3, 30), fetch(3, 4, 30)])
+    monkeypatch.setattr("quotemill.operators.cleaning.clean_quotes", recording)
+    monkeypatch.setattr(daily.DailyRun, "finish", an_old_fetch_lands_during_the_first_night)
+    jobs.stream_to_forecasts(spark, str(feed.parent), RunSettings(datetime(2025, 9, 30, 23)), missed_nights=1)
+    assert cleaned == [[(1, 1), (2, 2)], [(2, 2), (2, 3), (3, 4), (4, 5)]]
+
+
 def test_command_line_runs_the_day_from_the_stream(warehouse, landing):
     land(landing, [quote(1, n, "AAA", day(n), str(n)) for n in (1, 2)])
     places = ["--feed", str(landing), "--warehouse", warehouse.root]
